@@ -1,5 +1,8 @@
 """Rounding and searching."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ def round_half_away(value: Column | str, places: int) -> Column:
     return F.round(F.round(value, _NOISE_PLACES), places)
 
 
+def array_literal(values: Sequence[float], element_type: str) -> Column:
+    """A long constant array as one literal; ``lit`` would build an expression for each element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def count_below(ascending: Column, size: int, probe: Column) -> Column:
     """How many of the ``size`` entries of a sorted array are less than ``probe``, by binary search."""
     strides = F.lit([1 << bit for bit in reversed(range(max(size.bit_length(), 1)))])

@@ -67,7 +67,7 @@ class SlicedWindow:
         offsets = F.struct(*(before(name, self._across()).alias(name) for name in terms))
         return (
             self._attach(summed, totals, offsets)
-            .withColumns({name: F.col(name) + F.col("_carried")[name] for name in terms})
+            .withColumns({name: F.expr(f"{name} + coalesce(_carried.{name}, 0)") for name in terms})
             .drop(_SLICE, "_carried")
         )
 

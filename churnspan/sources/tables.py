@@ -61,3 +61,8 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
     if table.num_rows > limit:
         raise ValueError(f"More than {limit:,} {what}")
     return table
+
+
+def write_report(summary: DataFrame, path: str) -> None:
+    """Replace the Parquet table at ``path`` with a small result, such as one row per predictor, in a single file."""
+    summary.repartition(1).write.parquet(path, "overwrite")
