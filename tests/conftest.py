@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from churnspan.operators.skew import SLICE_ROWS_SETTING
 from tests.shop_data import messy_tables
-from tests.support import write_tables
+from tests.support import setting, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -40,9 +40,8 @@ def small_dir():
 @pytest.fixture
 def thin_slices(spark):
     """Treat every key with more than a few rows as heavy, so that small inputs take the paths for skewed data."""
-    spark.conf.set(SLICE_ROWS_SETTING, "5")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    with setting(spark, SLICE_ROWS_SETTING, 5):
+        yield
 
 
 @pytest.fixture(scope="session")

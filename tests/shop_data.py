@@ -11,10 +11,48 @@ GENDERS = ["F", "M", "F", "M", "f", None]
 STATUSES = ["Complete", "Complete", "Shipped", "Cancelled", "Returned", "cancelled", "Returned ", None]
 EVENT_TYPES = ["product", "product", "cart", "cart", "home", "Product", None]
 
+HEADER = ",".join(MART.names)
+GOOD_LINES = [
+    "1,30,F,Search,999,1.5,0,0.5,0,1.0,0,1",
+    "1,30,F,Search,999,1.5,0,0.5,0,1.0,0,1",
+    '"2","","","","1e2","+.5","5.","-0.0","0","1","7","0"',
+    '+3,-1, m ,"Partner, ""Gold""",1,1,1,1,1,1,007,+1',
+    '9223372036854775807,,"""",メール\u2028\\,1,1,1,1,1,1,1,1',
+    "4,1,F," + '"' + 'long ""text"", ' * 3000 + '",1,1,1,1,1,1,1,1',
+]
+# Deliberately corrupted lines.
+BROKEN_LINES = [
+    HEADER,
+    " ",
+    "12345",
+    "1,30,F,Search,1,1,1,1,1,1,1",
+    "1,30,F,Search,1,1,1,1,1,1,1,1,",
+    "1,30,F,Search,1,1,1,1,1,1,1,1,0",
+    ",30,F,Search,1,1,1,1,1,1,1,1",
+    "1,forty,F,Search,1,1,1,1,1,1,1,1",
+    "1,30.0,F,Search,1,1,1,1,1,1,1,1",
+    "1,٣٠,F,Search,1,1,1,1,1,1,1,1",
+    "1,9223372036854775808,F,Search,1,1,1,1,1,1,1,1",
+    "9223372036854775808,30,F,Search,1,1,1,1,1,1,1,1",
+    '1,30,F,"Search,1,1,1,1,1,1,1,1',
+    '1,30,F,"Sea"rch,1,1,1,1,1,1,1,1',
+    '1,30,F,Search,1,1,1,1,1,1,1,"1',
+    '1,30,F,Search,"41,5",1,1,1,1,1,1,1',
+    "1,30,F,Search,NaN,1,1,1,1,1,1,1",
+    "1,30,F,Search,Infinity,1,1,1,1,1,1,1",
+    "1,30,F,Search,1e999,1,1,1,1,1,1,1",
+    "1,30,F,Search,1d,1,1,1,1,1,1,1",
+    "1,30,F,Search, 1,1,1,1,1,1,1,1",
+    "1,30,F,Search,1,,1,1,1,1,1,1",
+    "1,30,F,Search,1,1,1,1,1,1,-1,1",
+    "1,30,F,Search,1,1,1,1,1,1,1,2",
+]
+
 
 def messy_tables(seed=7):
     rng = random.Random(seed)
     extract = [mart_row(rng, user_id) for user_id in range(400)]
+    extract[0].update(age=30, tenure_days=2000, is_churned=0)
     items = _items(rng)
     return {
         "shop_users": _users(rng),
@@ -22,6 +60,7 @@ def messy_tables(seed=7):
         "web_events": _events(rng, items),
         "mart_extract": extract,
         "mart_updates": _updates(rng),
+        "mart_csv_lines": _csv_lines(),
         "model_nodes": _nodes(),
         "map_selections": _selections(),
     }
@@ -136,6 +175,20 @@ def _updates(rng):
     return _with_copies(rng, rows)
 
 
+def _csv_lines():
+    files = {
+        "mixed.csv": [HEADER, "", *BROKEN_LINES, *GOOD_LINES, ""],
+        "header only.csv": [HEADER],
+        "_odd+name: 100%/é.csv": [GOOD_LINES[0], GOOD_LINES[2]],
+        "007": ["", GOOD_LINES[0]],
+    }
+    lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
+    return [
+        {"line_id": line_id, "file_name": name, "line_no": number, "line_text": text}
+        for line_id, (name, number, text) in enumerate(reversed(lines))
+    ]
+
+
 def _nodes():
     trees = [
         {1: ("first_day_burnout_ratio", 1.0, False), 2: -0.25, 3: ("age", 30.0, True), 6: 0.375, 7: 0.25},

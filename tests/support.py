@@ -1,9 +1,11 @@
 """Helpers that the tests share."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,8 +25,8 @@ def run_sql(sql, data_dir):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def records(frame):
-    return frame.toArrow().to_pylist()
+def records(result):
+    return result.toArrow().to_pylist()
 
 
 def write_tables(folder, **tables):
@@ -56,21 +58,39 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
                 assert got[name] == wanted[name], (name, got, wanted)
 
 
-def assert_matches_sql(frame, sql, data_dir):
-    assert_same_rows(records(frame), run_sql(sql, data_dir))
+def assert_matches_sql(result, sql, data_dir):
+    assert_same_rows(records(result), run_sql(sql, data_dir))
 
 
 def assert_is_quantile(value, values, share, error):
     """``value`` is one of ``values``, and its rank is within ``error`` of ``share``."""
+    values = np.asarray(values)
     assert value in values
-    assert sum(other < value for other in values) <= (share + error) * len(values) + 1
-    assert sum(other <= value for other in values) >= (share - error) * len(values) - 1
+    assert (values < value).sum() <= (share + error) * len(values) + 1
+    assert (values <= value).sum() >= (share - error) * len(values) - 1
 
 
-def jobs_with_sql(jobs, statements):
-    """Names of the jobs in one module whose result the other module states in SQL."""
-    return [name.lower() for name in vars(statements) if name.isupper() and callable(getattr(jobs, name.lower(), None))]
+def frame(spark, rows, columns):
+    """A DataFrame from dicts, in which missing fields are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(columns)), columns)
 
 
-def physical_plan(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
+def stored_rows(data_dir, name):
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+@contextmanager
+def setting(spark, name, value):
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)
+
+
+def physical_plan(result):
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -1,32 +1,48 @@
-import pytest
-
-from churnspan.plans import features, features_sql
-from tests.support import assert_is_quantile, assert_matches_sql, jobs_with_sql, records, run_sql
-
-JOBS = jobs_with_sql(features, features_sql)
-
-
-def check(spark, name, data_dir):
-    assert_matches_sql(getattr(features, name)(spark, data_dir), getattr(features_sql, name.upper()), data_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql_on_messy_tables_with_heavy_keys(spark, messy_dir, thin_slices, name):
-    check(spark, name, messy_dir)
+"""Every job whose result SQL can state is compared with that statement."""
 
+import pytest
 
-def test_session_thresholds_are_within_their_error(spark, small_dir):
-    months = {row["session_month"]: row for row in run_sql(features_sql.MONTHLY_SESSION_VALUES, small_dir)}
-    suggested = records(features.approx_session_thresholds(spark, small_dir))
-    assert {row["session_month"] for row in suggested} == set(months)
-    for row in suggested:
-        exact = months[row["session_month"]]
-        assert row["n_sessions"] == len(exact["densities"])
-        assert row["n_users"] == pytest.approx(exact["n_users"], rel=0.05, abs=3)
-        assert_is_quantile(row["density_p99"], exact["densities"], 0.99, 0.002)
-        assert_is_quantile(row["velocity_p05"], exact["velocities"], 0.05, 0.002)
+from churnspan.plans import (
+    features,
+    features_sql,
+    live,
+    live_sql,
+    monitoring,
+    monitoring_sql,
+    preparation,
+    preparation_sql,
+    runs,
+    runs_sql,
+    scoring,
+    scoring_sql,
+    survival,
+    survival_sql,
+)
+from tests.support import assert_matches_sql
+
+MODULES = [
+    (features, features_sql),
+    (preparation, preparation_sql),
+    (survival, survival_sql),
+    (scoring, scoring_sql),
+    (monitoring, monitoring_sql),
+    (runs, runs_sql),
+    (live, live_sql),
+]
+
+STATED_JOBS = [
+    pytest.param(job, getattr(statements, name.upper()), id=name)
+    for jobs, statements in MODULES
+    for name, job in vars(jobs).items()
+    if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper())
+]
+
+
+@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
+def test_on_the_shop_tables(spark, small_dir, job, sql):
+    assert_matches_sql(job(spark, small_dir), sql, small_dir)
+
+
+@pytest.mark.parametrize(("job", "sql"), STATED_JOBS)
+def test_on_messy_tables_with_heavy_keys(spark, messy_dir, thin_slices, job, sql):
+    assert_matches_sql(job(spark, messy_dir), sql, messy_dir)
