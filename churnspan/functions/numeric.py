@@ -3,7 +3,7 @@
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NOISE_PLACES = 10
@@ -19,11 +19,15 @@ def array_literal(values: Sequence[float], element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def count_below(ascending: Column, size: int, probe: Column) -> Column:
-    """How many of the ``size`` entries of a sorted array are less than ``probe``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size.bit_length(), 1)))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(ascending, found + stride - 1) < probe, found + stride).otherwise(found),
-    )
+def with_count_below(rows: DataFrame, name: str, ascending: Column, size: int, probe: Column) -> DataFrame:
+    """Add how many of the ``size`` entries of a sorted array are less than ``probe``; 0 for a null probe.
+
+    The binary search is unrolled, so that Spark compiles it. Each step passes through a one-element explode,
+    without which the optimizer would inline the steps into an expression of exponential size.
+    """
+    rows = rows.withColumns({"_probe": probe, name: F.lit(0)})
+    for bit in reversed(range(size.bit_length())):
+        further = F.col(name) + (1 << bit)
+        passed = F.col("_probe") > F.get(ascending, further - 1)
+        rows = rows.withColumn(name, F.explode(F.array(F.when(passed, further).otherwise(F.col(name)))))
+    return rows.drop("_probe")

@@ -4,6 +4,7 @@ Rows are packed once into blocks of NumPy arrays. A pass turns each block into p
 not depend on the number of rows, and Spark adds these up in a tree.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,14 +14,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from churnspan.operators.skew import slice_rows
+from churnspan.schemas import INT, schema
 
 BLOCK_ROWS = 65_536
 FAN_IN = 16
 
 Sums = list[np.ndarray]
-_KEYED_PAYLOAD = "key int, payload binary"
+_KEYED_PAYLOAD = schema(key=INT, payload=BinaryType())
 
 
 def numbered(values: Iterable[Column]) -> list[Column]:
@@ -64,20 +67,18 @@ def pack(rows: DataFrame, to_blocks: Callable[[pa.Table], Iterable[tuple[int, An
 
 
 def map_blocks(blocks: DataFrame, change: Callable[[int, Any], Any]) -> DataFrame:
-    """Replace each block by ``change(key, block)``, keeping the frame's other columns."""
-    position = blocks.columns.index("payload")
+    """Replace each block by ``change(key, block)``."""
 
     def changed(batches):
-        for batch in batches:
-            payloads = [_dumps(change(key, block)) for key, block in _deserialized([batch])]
-            yield batch.set_column(position, "payload", pa.array(payloads, batch["payload"].type))
+        return _serialized((key, change(key, block)) for key, block in _deserialized(batches))
 
-    return blocks.mapInArrow(changed, blocks.schema)
+    return blocks.mapInArrow(changed, _KEYED_PAYLOAD)
 
 
 def sum_blocks(
     blocks: DataFrame,
     partial: Callable[[int, Any], Sums | None],
+    n_keys: int,
     parts: int,
     finish: Callable[[int, Sums], Any] = lambda key, sums: sums,
 ) -> dict[int, Any]:
@@ -89,6 +90,7 @@ def sum_blocks(
 
     def stage(frame: DataFrame, read: Callable, is_last: bool) -> DataFrame:
         def run(batches):
+            _settle_imports()
             totals = _added((key, read(key, payload)) for key, payload in _deserialized(batches))
             return _serialized((key, finish(key, sums) if is_last else sums) for key, sums in totals.items())
 
@@ -96,9 +98,9 @@ def sum_blocks(
 
     sums = stage(blocks, partial, parts == 1)
     if parts > FAN_IN:
-        tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         while parts > 1:
             parts = math.ceil(parts / FAN_IN)
+            tasks = min(n_keys * parts, blocks.sparkSession.sparkContext.defaultParallelism)
             grouped = sums.withColumn("group", F.spark_partition_id() % parts).repartition(tasks, "key", "group")
             sums = stage(grouped, lambda key, payload: payload, parts == 1)
     results = _deserialized(sums.toArrow().to_batches())
@@ -109,7 +111,16 @@ def sum_rows(rows: DataFrame, partial: Callable[[pa.Table], Sums], n_rows: int)
     """Add up ``partial`` over all rows in a single pass; None if there are none."""
     parts = shard_count(rows.sparkSession, n_rows)
     partials = pack(rows.coalesce(parts), lambda table: [(0, partial(table))])
-    return sum_blocks(partials, lambda key, sums: sums, parts).get(0)
+    return sum_blocks(partials, lambda key, sums: sums, 1, parts).get(0)
+
+
+def _settle_imports() -> None:
+    """Spare a reused worker from walking through its imported libraries in the garbage collection after each task.
+
+    That walk takes longer than a whole pass over a small block. Once done, too few objects are left to do it again.
+    """
+    if len(gc.get_objects()) > 50_000:
+        gc.freeze()
 
 
 def _added(partials: Iterable[tuple[int, Sequence[np.ndarray] | None]]) -> dict[int, Sums]:

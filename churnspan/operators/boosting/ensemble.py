@@ -1,6 +1,6 @@
 """A tree model: its table of nodes, and scoring with it."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
+from churnspan.operators.boosting.routing import Router
 from churnspan.operators.encoding import MartEncoding, predictor_column
 from churnspan.schemas import DOUBLE, MODEL_NODES, TEXT, schema
 from churnspan.sources.tables import collect_bounded, small_frame
@@ -18,21 +19,15 @@ MAX_NODES = 2_000_000
 
 _ENCODING = schema(velocity_median=DOUBLE, levels=MapType(TEXT, ArrayType(TEXT)))
 
-
-def route(n_rows: int, n_splits: int, splits: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
-    """Each row's leaf. All start in leaf 0, and the k-th split moves those of its leaf that go right to leaf k."""
-    kind = np.min_scalar_type(n_splits).type
-    leaves = np.zeros(n_rows, kind)
-    for new_leaf, (leaf, goes_right) in enumerate(splits, 1):
-        leaves += ((leaves == leaf) & goes_right).view(np.uint8) * kind(new_leaf - leaf)
-    return leaves
+# A feature, the threshold from which its values go right, and whether a missing value goes left.
+Condition = tuple[str, float, bool]
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Splits in the order of ``route``, each as (leaf, feature, threshold, missing_left), and the leaves' values."""
+    """Splits as a ``Router`` takes them, and the leaves' values."""
 
-    splits: list[tuple[int, str, float, bool]]
+    splits: list[tuple[int, Condition]]
     values: list[float]
 
     @classmethod
@@ -41,7 +36,7 @@ class Tree:
         for number, node in sorted(nodes.items()):
             if not node["is_leaf"]:
                 leaf = node_at_leaf.index(number)
-                splits.append((leaf, node["feature"], node["threshold"], node["missing_left"]))
+                splits.append((leaf, (node["feature"], node["threshold"], node["missing_left"])))
                 node_at_leaf[leaf] = 2 * number
                 node_at_leaf.append(2 * number + 1)
         return cls(splits, [nodes[number]["leaf_value"] for number in node_at_leaf])
@@ -49,7 +44,7 @@ class Tree:
     def nodes(self) -> Iterator[tuple]:
         """Rows of the node table without the tree's number. Node k has the children 2k, on the left, and 2k + 1."""
         node_at_leaf = [1]
-        for leaf, *condition in self.splits:
+        for leaf, condition in self.splits:
             number = node_at_leaf[leaf]
             yield number, False, *condition, 0.0
             node_at_leaf[leaf] = 2 * number
@@ -57,13 +52,16 @@ class Tree:
         for number, value in zip(node_at_leaf, self.values):
             yield number, True, "", 0.0, False, value
 
-    def predict(self, inputs: Mapping[str, np.ndarray], n_rows: int) -> np.ndarray:
-        """A missing input is NaN, which fails every comparison."""
-        conditions = (
-            (leaf, inputs[feature] >= threshold if missing_left else ~(inputs[feature] < threshold))
-            for leaf, feature, threshold, missing_left in self.splits
-        )
-        return np.take(self.values, route(n_rows, len(self.splits), conditions))
+
+def leaf_values(trees: Sequence[Tree], inputs: Mapping[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """For each tree, the value of the leaf that each row reaches. A missing input is NaN."""
+
+    def goes_right(condition: Condition) -> np.ndarray:
+        feature, threshold, missing_left = condition
+        return inputs[feature] >= threshold if missing_left else ~(inputs[feature] < threshold)
+
+    router = Router(len(next(iter(inputs.values()))), goes_right)
+    return (np.take(tree.values, router.leaves(tree.splits)) for tree in trees)
 
 
 @dataclass(frozen=True)
@@ -94,30 +92,30 @@ class TreeModel:
         rows = [(number, *node) for number, tree in enumerate(self.trees) for node in sorted(tree.nodes())]
         return small_frame(spark, rows, MODEL_NODES)
 
-    def inputs(self) -> dict[str, Column]:
-        """The predictors that the trees ask about. Age is always among them, so that there is at least one."""
-        used = {feature for tree in self.trees for _, feature, _, _ in tree.splits}
-        return {name: predictor_column(name, self.encoding.velocity_median) for name in sorted({"age", *used})}
+    def score(self, mart: DataFrame) -> DataFrame:
+        """Add ``margin`` and ``risk``, the relative hazard."""
+        return mart.withColumn("margin", margins([self])[0]).withColumn("risk", F.exp("margin"))
+
 
-    def margin(self) -> Column:
-        """The margin of mart rows.
+def used_inputs(models: Sequence[TreeModel]) -> dict[str, Column]:
+    """The predictors that models with one encoding ask about. Age is always included, so that there is one."""
+    used = {feature for model in models for tree in model.trees for _, (feature, _, _) in tree.splits}
+    return {name: predictor_column(name, models[0].encoding.velocity_median) for name in sorted({"age", *used})}
 
-        Trees are evaluated on Arrow batches: as CASE expressions, a thousand splits exceed what
-        Spark can compile into one method.
-        """
-        inputs, trees = self.inputs(), self.trees
-        names = list(inputs)
 
-        @F.arrow_udf("double")
-        def tree_margin(*columns: pa.Array) -> pa.Array:
-            values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)}
-            margin = np.zeros(len(columns[0]))
-            for tree in trees:
-                margin += tree.predict(values, len(margin))
-            return pa.array(margin)
+def margins(models: Sequence[TreeModel]) -> Column:
+    """An array of the margins that models with one encoding give a mart row.
 
-        return tree_margin(*inputs.values())
+    Trees are evaluated on Arrow batches. As CASE expressions, a thousand splits are more than Spark can
+    compile into one fast method.
+    """
+    inputs = used_inputs(models)
+    names, forests = list(inputs), [model.trees for model in models]
 
-    def score(self, mart: DataFrame) -> DataFrame:
-        """Add ``margin`` and ``risk``, the relative hazard."""
-        return mart.withColumn("margin", self.margin()).withColumn("risk", F.exp("margin"))
+    @F.arrow_udf(ArrayType(DOUBLE))
+    def tree_margins(*columns: pa.Array) -> pa.Array:
+        values = {name: column.to_numpy(zero_copy_only=False) for name, column in zip(names, columns)}
+        sums = np.column_stack([sum(leaf_values(trees, values), np.zeros(len(columns[0]))) for trees in forests])
+        return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(forests)), sums.ravel())
+
+    return tree_margins(*inputs.values())

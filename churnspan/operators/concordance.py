@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType
 
 from churnspan.functions.resampling import poisson_draws
+from churnspan.operators.skew import KeySet
 from churnspan.schemas import BIGINT, CHURNED, TENURE, schema
 from churnspan.sources.storage import materialize
 from churnspan.sources.tables import small_frame
@@ -41,7 +42,7 @@ def concordance(customers: DataFrame, risk: str, by: Sequence[str] = (), always:
 
     The groups listed in ``always`` get a row even without customers.
     """
-    counts = _pair_counts(_cells(customers.withColumn("is_exact", F.lit(True)), risk, by), by, always)
+    counts = _pair_counts(_cells(customers, risk, by), by, always)
     return counts.drop("unresolved").withColumn("c_index", F.expr("try_divide(concordant + tied / 2, comparable)"))
 
 
@@ -60,19 +61,15 @@ def concordance_bounds(
     # Each cut is a bucket of its own, in which pairs are known ties.
     edges = np.unique([-np.inf, 0.0, *cuts, *np.nextafter(cuts, np.inf), np.inf])
     single_values = ", ".join(str(bucket) for bucket in [-1, *np.searchsorted(edges, cuts)])
-    bucketed = (
-        Bucketizer(splits=edges.tolist(), inputCol=risk, outputCol="bucket")
-        .transform(customers)
-        .withColumn("is_exact", F.expr(f"bucket IN ({single_values})"))
-    )
-    rough = materialize(_pair_counts(_cells(bucketed, "bucket", by), by, always))
+    bucketed = Bucketizer(splits=edges.tolist(), inputCol=risk, outputCol="bucket").transform(customers)
+    rough = materialize(_pair_counts(_cells(bucketed, "bucket", by, f"bucket IN ({single_values})"), by, always))
     too_wide = F.col("unresolved") > 0.999 * width * F.col("comparable")
     counts = rough.filter(~too_wide)
     if not rough.filter(too_wide).isEmpty():
-        group = F.struct(*by, F.lit(0)).alias("group")
-        cells = _cells(customers.withColumn("is_exact", F.lit(True)), risk, by).select("*", group)
-        unsettled = cells.join(rough.filter(too_wide).select(group), "group", "left_semi") if by else cells
-        counts = counts.unionByName(_pair_counts(unsettled.drop("group"), by))
+        group = F.to_json(F.struct(*by))
+        unsettled = KeySet(rough.filter(too_wide).withColumn("group", group), "group")
+        members = unsettled.inside(customers.withColumn("group", group)) if by else customers
+        counts = counts.unionByName(_pair_counts(_cells(members, risk, by), by))
     return counts.selectExpr(
         *by,
         "comparable",
@@ -95,8 +92,7 @@ def bootstrap_concordance(
         sizes = cells["n"].to_numpy()
         return np.column_stack([sizes, poisson_draws(sizes, cells["draw"].to_numpy(), replicates)])
 
-    cells = _cells(customers.withColumn("is_exact", F.lit(True)), risk, ())
-    cells = cells.withColumn("draw", F.xxhash64(F.lit(seed), "risk", "day", "censored"))
+    cells = _cells(customers, risk, ()).withColumn("draw", F.xxhash64(F.lit(seed), "risk", "day", "censored"))
     samples = _pair_counts(cells, (), weigh=weigh, weightings=replicates + 1).selectExpr(
         "weighting", "try_divide(concordant + tied / 2, comparable) AS c"
     )
@@ -149,12 +145,12 @@ class _Tally:
         return spread
 
 
-def _cells(customers: DataFrame, risk: str, by: Sequence[str]) -> DataFrame:
-    return (
-        customers.selectExpr(*by, f"double({risk}) AS risk", "is_exact", f"{TENURE} AS day", f"1 - {CHURNED} AS censored")
-        .groupBy(*by, "risk", "is_exact", "day", "censored")
-        .agg(F.count("*").alias("n"))
+def _cells(customers: DataFrame, risk: str, by: Sequence[str], is_exact: str = "true") -> DataFrame:
+    """Customers counted per cell. Where ``is_exact`` is false, equal risks stand for a range and are no ties."""
+    placed = customers.selectExpr(
+        *by, f"double({risk}) AS risk", f"{is_exact} AS is_exact", f"{TENURE} AS day", f"1 - {CHURNED} AS censored"
     )
+    return placed.groupBy(*placed.columns).agg(F.count("*").alias("n"))
 
 
 def _pair_counts(

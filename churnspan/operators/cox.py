@@ -19,6 +19,7 @@ from churnspan.operators import blocks
 from churnspan.operators.curves import distinct_tenures
 from churnspan.operators.moments import Moments, predictor_moments, require_complete
 from churnspan.schemas import CHURNED, TENURE
+from churnspan.sources.storage import cached
 
 PENALTY = 0.1
 _TOLERANCE = 1e-9
@@ -77,10 +78,8 @@ class CoxModel:
 
 def fit_cox(customers: DataFrame, predictors: Mapping[str, Column], penalty: float = PENALTY) -> CoxModel:
     """Maximise the partial log-likelihood minus ``rows * penalty / 2`` times the squared standardised coefficients."""
-    models = fit_cox_models(customers, predictors, [penalty])
-    if not models:
-        raise ValueError("A Cox model cannot be fitted when nobody churned")
-    return models[0]
+    [model] = fit_cox_models(customers, predictors, [penalty])
+    return model
 
 
 def fit_cox_models(
@@ -92,19 +91,19 @@ def fit_cox_models(
     max_steps: int = 100,
 ) -> list[CoxModel]:
     """Fit one model per penalty and per value of the column ``by`` that has at least ``min_events`` churners."""
-    groups = {g: found for g, found in predictor_moments(customers, predictors, by).items() if found.n_events >= min_events}
+    every_group = predictor_moments(customers, predictors, by)
+    groups = {group: moments for group, moments in every_group.items() if moments.n_events >= min_events}
     if not groups:
+        if by is None:
+            raise ValueError("A Cox model cannot be fitted when nobody churned")
         return []
     for moments in groups.values():
         require_complete(predictors, moments)
     searches = [[_Newton(moments, penalty) for penalty in penalties] for moments in groups.values()]
     days = distinct_tenures(customers)
     shards = blocks.shard_count(customers.sparkSession, sum(moments.n_rows for moments in groups.values()))
-    packed = _pack(customers, predictors, by, groups, days, shards).persist()
-    try:
+    with cached(_pack(customers, predictors, by, groups, days, shards)) as packed:
         _converge(searches, packed, len(days), shards, max_steps)
-    finally:
-        packed.unpersist()
     return [search.model(group, predictors) for group, each in zip(groups, searches) for search in each]
 
 
@@ -281,7 +280,7 @@ def _day_sums(packed: DataFrame, coefs: list[list[np.ndarray]], n_days: int, sha
             results.append(sums.reshape(n_days, 2, -1))
         return results
 
-    return blocks.sum_blocks(packed, partial, shards)
+    return blocks.sum_blocks(packed, partial, len(coefs), shards)
 
 
 def _cross_products(packed: DataFrame, weights: list[list[_Weights]], shards: int) -> dict[int, blocks.Sums]:
@@ -289,4 +288,4 @@ def _cross_products(packed: DataFrame, weights: list[list[_Weights]], shards: in
         cells, values = block
         return [(values * (np.exp(coef @ values) * by_cell[cells])) @ values.T for coef, by_cell in weights[group]]
 
-    return blocks.sum_blocks(packed, partial, shards)
+    return blocks.sum_blocks(packed, partial, len(weights), shards)

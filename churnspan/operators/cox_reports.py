@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnspan.functions.distributions import chi_square_tail, normal_limit
-from churnspan.functions.numeric import array_literal, count_below
+from churnspan.functions.numeric import array_literal, with_count_below
 from churnspan.operators.concordance import concordance
 from churnspan.operators.cox import CoxModel
 from churnspan.operators.curves import MAX_TENURE_DAYS, from_day_on, through_day
@@ -93,20 +93,20 @@ def churn_forecast(customers: DataFrame, model: CoxModel, spans: Sequence[int] =
     baseline = baseline_hazard(customers, model).withColumns(ahead).select("day", "cumulative_hazard", *ahead)
     baseline = collect_bounded(baseline.fillna(0.0), MAX_TENURE_DAYS, "days of baseline hazard").sort_by("day")
     per_day = customers.sparkSession.createDataFrame(baseline).withColumnRenamed("day", TENURE)
-    steps = array_literal(baseline["cumulative_hazard"].to_pylist(), "double")
-    half_gone = count_below(steps, baseline.num_rows, F.expr("cumulative_hazard + ln(2) / relative_hazard"))
-    median_day = F.get(array_literal(baseline["day"].to_pylist(), "bigint"), half_gone)
-    return (
+    active = (
         customers.filter(F.col(CHURNED) == 0)
         .select("user_id", TENURE, F.exp(model.log_hazard()).alias("relative_hazard"))
         .join(F.broadcast(per_day), TENURE)
-        .select(
-            "user_id",
-            TENURE,
-            "relative_hazard",
-            *(F.expr(f"abs(expm1(-relative_hazard * hazard_{span}))").alias(f"churn_within_{span}") for span in spans),
-            (median_day - F.col(TENURE)).alias("median_days_left"),
-        )
+    )
+    steps = array_literal(baseline["cumulative_hazard"].to_pylist(), "double")
+    half_gone_at = F.expr("cumulative_hazard + try_divide(ln(2), relative_hazard)")
+    median_day = F.get(array_literal(baseline["day"].to_pylist(), "bigint"), F.col("step"))
+    return with_count_below(active, "step", steps, baseline.num_rows, half_gone_at).select(
+        "user_id",
+        TENURE,
+        "relative_hazard",
+        *(F.expr(f"abs(expm1(-relative_hazard * hazard_{span}))").alias(f"churn_within_{span}") for span in spans),
+        F.when(F.col("relative_hazard") > 0, median_day - F.col(TENURE)).alias("median_days_left"),
     )
 
 

@@ -47,21 +47,21 @@ def visit_window(skew: SkewProfile) -> SlicedWindow:
 def count_copies(clicks: DataFrame, window: SlicedWindow) -> DataFrame:
     """Add ``copies``, the number of delivered rows that a row stands for.
 
-    No cut can separate exact copies, so those in heavy sessions are folded into one row before the shuffle.
+    An event with more copies than one task should take is folded into one row before the shuffle.
     """
     if "copies" in clicks.columns:
         return clicks
     single = clicks.withColumn("copies", F.lit(1).cast("bigint"))
-    if not window.is_sliced:
+    if window.is_heavy_tie is None:
         return single
-    folded = clicks.filter(window.is_heavy).groupBy(*clicks.columns).agg(F.count("*").alias("copies"))
-    return single.filter(~window.is_heavy).unionByName(folded)
+    folded = clicks.filter(window.is_heavy_tie).groupBy(*clicks.columns).agg(F.count("*").alias("copies"))
+    return single.filter(~window.is_heavy_tie).unionByName(folded)
 
 
 def clickstream(clicks: DataFrame, window: SlicedWindow) -> DataFrame:
     """Every click with the type of, and whole seconds to, the next one. A copy counts as a next click."""
     stepped = _with_next_click(clicks.select(*CLICK_COLUMNS), window)
-    if window.is_sliced:
+    if window.is_heavy_tie is not None:
         stepped = repeat_rows(stepped, "copies", "copy_no").withColumns(
             {
                 "next_event_type": F.expr("if(copy_no < copies, event_type, next_event_type)"),

@@ -5,14 +5,15 @@ keys are that heavy and where to cut them. The sample only decides which task ge
 processed, and the results are the same for any sample. Without heavy keys the plans are the plain ones.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from churnspan.functions.numeric import count_below
+from churnspan.functions.numeric import with_count_below
 from churnspan.sources.storage import materialize
 from churnspan.sources.tables import collect_bounded
 
@@ -35,16 +36,20 @@ class SlicedWindow:
     Each slice is ordered by a task of its own. What it needs from its neighbours comes from a summary
     with one row per heavy slice, which the checked number of cuts keeps small enough to broadcast.
     ``within`` names further partitioning columns with a handful of values each.
+
+    No cut can part rows that are equal in keys and order. If very many are, ``is_heavy_tie`` holds for them.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    n_cuts: int = 0
+    cuts: Column | None = None
     is_heavy: Column | None = None
-    slice_no: Column | None = None
+    is_heavy_tie: Column | None = None
 
     @property
     def is_sliced(self) -> bool:
-        return self.slice_no is not None
+        return self.n_cuts > 0
 
     def lead(self, rows: DataFrame, columns: Mapping[str, str], within: Sequence[str] = ()) -> DataFrame:
         """Add the following row's values. ``columns`` maps each new name to the column it is taken from."""
@@ -60,7 +65,7 @@ class SlicedWindow:
         def before(term: Column | str, window: WindowSpec) -> Column:
             return F.coalesce(F.sum(term).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-        summed = self._assign(rows).withColumns({name: before(term, self._inside()) for name, term in terms.items()})
+        summed = self.assign(rows).withColumns({name: before(term, self._inside()) for name, term in terms.items()})
         if not self.is_sliced:
             return summed
         totals = self._per_slice(rows).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
@@ -75,9 +80,16 @@ class SlicedWindow:
         """Number each group's rows from 1, as a bigint."""
         return self.sums_before(rows, {name: F.lit(1)}).withColumn(name, F.col(name) + 1)
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's slice, as ``_slice``, if there are slices."""
+        if not self.is_sliced or _SLICE in rows.columns:
+            return rows
+        position = F.when(self.is_heavy, F.struct(*self.keys, *self.order))
+        return with_count_below(rows, _SLICE, self.cuts, self.n_cuts, position)
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into their slices now, so that they can be multiplied without another shuffle."""
-        return self._assign(rows).repartition(*self._partition_columns())
+        return self.assign(rows).repartition(*self._partition_columns())
 
     def _neighbour(
         self, rows: DataFrame, columns: Mapping[str, str], within: Sequence[str], shift: Callable, edge: Callable
@@ -86,7 +98,7 @@ class SlicedWindow:
         if not self.is_sliced:
             return rows.withColumns({name: shift(source).over(inside) for name, source in columns.items()})
         values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-        shifted = self._assign(rows).withColumn("_near", shift(values).over(inside))
+        shifted = self.assign(rows).withColumn("_near", shift(values).over(inside))
         edges = self._per_slice(rows, within).agg(edge(values, F.struct(*self.order)).alias("_edge"))
         return (
             self._attach(shifted, edges, shift("_edge").over(self._across(within)), within)
@@ -94,11 +106,6 @@ class SlicedWindow:
             .drop(_SLICE, "_near", "_carried")
         )
 
-    def _assign(self, rows: DataFrame) -> DataFrame:
-        if not self.is_sliced or _SLICE in rows.columns:
-            return rows
-        return rows.withColumn(_SLICE, F.when(self.is_heavy, self.slice_no).otherwise(-1))
-
     def _partition_columns(self, within: Sequence[str] = ()) -> list[str]:
         return [*self.keys, *within, *([_SLICE] if self.is_sliced else [])]
 
@@ -109,7 +116,7 @@ class SlicedWindow:
         return Window.partitionBy(*self.keys, *within).orderBy(_SLICE)
 
     def _per_slice(self, rows: DataFrame, within: Sequence[str] = ()):
-        return self._assign(rows.filter(self.is_heavy)).groupBy(*self._partition_columns(within))
+        return self.assign(rows.filter(self.is_heavy)).groupBy(*self._partition_columns(within))
 
     def _attach(self, rows: DataFrame, summary: DataFrame, carried: Column, within: Sequence[str] = ()) -> DataFrame:
         # Joining on a struct lets null keys match.
@@ -146,21 +153,23 @@ class SkewProfile:
         plain = SlicedWindow(tuple(keys), tuple(order))
         if self.sample is None:
             return plain
-        position = F.struct(*keys, *order)
+        position = [*keys, *order]
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         chosen = self.sample.withColumn("_place", place).filter(f"_place % {self.step} = 0")
-        cuts = collect_bounded(
-            chosen.select(F.expr(_digest(keys)).alias("digest"), F.to_json(position).alias("position")),
-            2 * MAX_SLICES,
-            "cuts through heavy keys",
-        )
-        if not cuts.num_rows:
+        described = chosen.select(F.expr(_digest(keys)), F.expr(_digest(position)), F.struct(*position))
+        heavy_keys, places, cuts = collect_bounded(described, 2 * MAX_SLICES, "cuts through heavy keys").columns
+        if not len(cuts):
             return plain
-        positions = F.from_json(
-            F.lit(f"[{','.join(cuts['position'].to_pylist())}]"), ArrayType(chosen.select(*keys, *order).schema)
+        # As a subquery the cuts stay out of the plan's text, where a literal would stand once per search step.
+        listed = pa.table({"cuts": pa.ListArray.from_arrays([0, len(cuts)], cuts.combine_chunks())})
+        ties = [place for place, times_cut in Counter(places.to_pylist()).items() if times_cut > 1]
+        return replace(
+            plain,
+            n_cuts=len(cuts),
+            cuts=self.sample.sparkSession.createDataFrame(listed).select(F.sort_array("cuts")).scalar(),
+            is_heavy=_digest_in(keys, heavy_keys.to_pylist()),
+            is_heavy_tie=_digest_in(position, ties) if ties else None,
         )
-        slice_no = count_below(F.sort_array(positions), cuts.num_rows, position)
-        return SlicedWindow(plain.keys, plain.order, _digest_in(keys, cuts["digest"].to_pylist()), slice_no)
 
     def join(self, facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join to a table with one row per key. A heavy key's facts are salted and its lookup row repeated."""
@@ -178,6 +187,29 @@ class SkewProfile:
         return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
+class KeySet:
+    """The values that one column takes in some rows, for finding the rows with those values in large tables.
+
+    Few values are broadcast, so that the table is only scanned. Many are joined, with salt for heavy keys.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._key = key
+        self._values = rows.select(key).distinct()
+        self._is_small = self._values.count() <= slice_rows(rows.sparkSession)
+
+    def inside(self, table: DataFrame) -> DataFrame:
+        return self._join(table, "left_semi")
+
+    def outside(self, table: DataFrame) -> DataFrame:
+        return self._join(table, "left_anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        if self._is_small:
+            return table.join(F.broadcast(self._values), self._key, how)
+        return SkewProfile.of(table, self._key).join(table, self._values, self._key, how)
+
+
 def with_row_number(
     rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
 ) -> DataFrame:

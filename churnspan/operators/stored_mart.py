@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from churnspan.functions.timing import time_literal
 from churnspan.operators import lifecycle, purchases, sessions
 from churnspan.operators.mart import assemble_mart, onboarding_clicks
-from churnspan.operators.skew import SkewProfile
+from churnspan.operators.skew import KeySet, SkewProfile
 from churnspan.schemas import BEHAVIOUR_FEATURES, BIGINT, DOUBLE, MART, PURCHASE_FEATURES, TEXT, TIME, schema
 from churnspan.sources.storage import materialize
 from churnspan.sources.tables import ShopTables
-from churnspan.sources.versioned import KeyedTable
+from churnspan.sources.versioned import KeyedTable, everything
 
 _BUYERS = schema(
     user_id=BIGINT, first_purchase_time=TIME, last_purchase_time=TIME, **dict.fromkeys(PURCHASE_FEATURES, DOUBLE)
@@ -52,7 +52,7 @@ class StoredMart:
     def _update_buyers(self, delivery: int, items: DataFrame, since: datetime | None) -> None:
         skew = SkewProfile.of(items, "user_id")
         if since is not None:
-            items = skew.join(items, _received(items, since).select("user_id").distinct(), "user_id", "left_semi")
+            items = KeySet(_received(items, since), "user_id").inside(items)
         self._buyers.upsert(delivery, purchases.purchase_features(purchases.onboarding_items(items, skew=skew)))
 
     def _update_sessions(self, delivery: int, events: DataFrame, skew: SkewProfile, since: datetime | None) -> None:
@@ -60,21 +60,17 @@ class StoredMart:
 
         Sessions are redone whole, for all their users, since one user's event can be another's next one.
         """
-        touched = None
+        touched = everything
         if since is not None:
-            moved = (
-                self._buyers.changes.read([delivery])
-                .join(self._buyers.read(before=delivery), ["user_id", "first_purchase_time"], "left_anti")
-                .select("user_id")
-            )
-            reframed = skew.join(events, moved, "user_id", "left_semi").select("session_id")
-            touched = materialize(_received(events, since).select("session_id").union(reframed).distinct())
-            events = skew.join(events, touched, "session_id", "left_semi")
-        clicks = onboarding_clicks(events, self._buyers.read(), skew)
+            updated, earlier = self._buyers.changes.read([delivery]), self._buyers.read(before=delivery)
+            moved = KeySet(updated.join(earlier, ["user_id", "first_purchase_time"], "left_anti"), "user_id")
+            affected = _received(events, since).unionByName(moved.inside(events))
+            touched = KeySet(materialize(affected.select("session_id").distinct()), "session_id").inside
+        clicks = onboarding_clicks(touched(events), self._buyers.read(), skew)
         self._sessions.reconcile(delivery, sessions.session_metrics(clicks, sessions.click_window(skew)), touched)
 
     def _update_browsing(self, delivery: int, skew: SkewProfile, since: datetime | None) -> None:
-        visitors = None if since is None else self._sessions.changes.read([delivery]).select("user_id").distinct()
+        visitors = everything if since is None else KeySet(self._sessions.changes.read([delivery]), "user_id").inside
         browsed = sessions.behaviour_features(self._sessions.read(scope=visitors), sessions.visit_window(skew))
         self._browsing.reconcile(delivery, browsed, visitors)
 

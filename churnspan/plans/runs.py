@@ -1,7 +1,8 @@
 """Whole modelling runs, from a mart or from the raw tables to statistics, a tuned model and alerts.
 
 Under its output folder, a run writes ``alerts`` and ``alerts_backup``, adds its figures to ``metrics``, and
-keeps everything else in ``runs/<run_id>``. Starting it again under the same id skips the finished stages.
+keeps everything else in ``runs/<run_id>``. Started again under the same id, a stopped run skips the stages
+that it finished, and a completed run replaces its results.
 """
 
 from collections.abc import Sequence

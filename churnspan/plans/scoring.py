@@ -7,7 +7,7 @@ from churnspan.operators.alerts import LEVEL, AlertScale, stored_model
 from churnspan.operators.mart import build_mart
 from churnspan.schemas import ALERTS, BIGINT, CHANNEL, TEXT, schema
 from churnspan.sources.csv_export import read_csv, write_csv
-from churnspan.sources.storage import materialize, new_folder
+from churnspan.sources.storage import cached, materialize, new_folder
 from churnspan.sources.tables import read_shop, read_table, small_frame
 
 
@@ -42,8 +42,7 @@ def dashboard_refresh(
     """
     output_dir = output_dir or new_folder(spark, "dashboard")
     alerts = read_csv(spark, alerts_path, ALERTS) if alerts_path else alert_export(spark, data_dir, output_dir)
-    alerts.persist()
-    try:
+    with cached(alerts):
         critical = write_csv(dashboard.critical_list(alerts), f"{output_dir}/critical_alert_list")
         points = write_csv(dashboard.map_points(alerts), f"{output_dir}/segment_map")
         steps = write_csv(curves.nelson_aalen(alerts, [CHANNEL]), f"{output_dir}/channel_cumulative_hazard")
@@ -52,8 +51,6 @@ def dashboard_refresh(
             ("segment_map", points, points),
             ("channel_cumulative_hazard", steps, alerts.count()),
         ]
-    finally:
-        alerts.unpersist()
     return small_frame(spark, delivered, schema(extract_name=TEXT, n_rows=BIGINT, n_customers=BIGINT))
 
 

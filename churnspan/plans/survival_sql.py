@@ -40,7 +40,8 @@ def compared_pairs(customers: str, by: str, risk: str) -> str:
             WHERE a.is_churned = 1 AND b.tenure_days - b.is_churned >= a.tenure_days GROUP BY a.team)
         SELECT unnest(teams.team), ifnull(concordant, 0) AS concordant, ifnull(tied, 0) AS tied,
                ifnull(comparable, 0) AS comparable
-        FROM (SELECT DISTINCT team FROM ranked) teams LEFT JOIN counted ON teams.team IS NOT DISTINCT FROM counted.team)"""
+        FROM (SELECT DISTINCT team FROM ranked) teams
+        LEFT JOIN counted ON teams.team IS NOT DISTINCT FROM counted.team)"""
 
 
 def _logrank(customers: str, by: str) -> str:
@@ -65,8 +66,9 @@ BURNOUT_SURVIVAL_CURVES = f"""
            if(survival IN (0, 1), survival, pow(survival, exp(-w))) AS band_upper
     FROM (
         SELECT *, 1.959963984540054 / abs(ln(nullif(survival, 0)))
-            * sqrt(sum(churned / at_risk / nullif(at_risk - churned, 0)) OVER (PARTITION BY is_burnout ORDER BY day)) AS w
-        FROM ({survival_curve(_BY_BURNOUT, "is_burnout")}))"""
+            * sqrt(sum(churned / at_risk / nullif(at_risk - churned, 0)) OVER so_far) AS w
+        FROM ({survival_curve(_BY_BURNOUT, "is_burnout")})
+        WINDOW so_far AS (PARTITION BY is_burnout ORDER BY day))"""
 
 BURNOUT_LOGRANK_TEST = f"""
     SELECT n_group AS n_burnout, n_rest AS n_other, observed, expected, variance, chi2, p_value
@@ -84,7 +86,8 @@ _CHANNEL_PAIRS = """
     FROM channels a JOIN channels b ON a.channel < b.channel
     JOIN mart_extract ON acquisition_channel IN (a.channel, b.channel)"""
 
-CHANNEL_PAIRWISE_LOGRANK = f"SELECT * EXCLUDE (n_group, n_rest) FROM ({_logrank(_CHANNEL_PAIRS, 'channel_a, channel_b')})"
+CHANNEL_PAIRWISE_LOGRANK = f"""
+    SELECT * EXCLUDE (n_group, n_rest) FROM ({_logrank(_CHANNEL_PAIRS, "channel_a, channel_b")})"""
 
 _DECILE_SPLITS = f"""
     WITH measured AS ({_MEASURED}),
@@ -92,7 +95,8 @@ _DECILE_SPLITS = f"""
         SELECT feature, measure, count(*) OVER (PARTITION BY feature ORDER BY measure) AS through,
                count(*) OVER (PARTITION BY feature) AS total, unnest(range(1, 10)) AS k
         FROM measured),
-    cuts AS (SELECT DISTINCT feature, min(measure) AS cut FROM placed WHERE 10 * through >= k * total GROUP BY feature, k)
+    cuts AS (
+        SELECT DISTINCT feature, min(measure) AS cut FROM placed WHERE 10 * through >= k * total GROUP BY feature, k)
     SELECT *, measure >= cut AS in_group FROM measured JOIN cuts USING (feature)"""
 
 FEATURE_LOGRANK_SCREEN = f"""
@@ -108,7 +112,8 @@ SEGMENT_LIFETIME_SUMMARY = f"""
            daily[31] AS survival_30, daily[91] AS survival_90, daily[366] AS survival_365,
            median_days, list_sum(daily[1:365]) AS expected_days_365
     FROM (
-        SELECT *, list_transform(range(366), lambda t: list_min([step.survival FOR step IN steps IF step.day <= t])) AS daily
+        SELECT *, list_transform(range(366),
+            lambda t: list_min([step.survival FOR step IN steps IF step.day <= t])) AS daily
         FROM (
             SELECT acquisition_channel, is_burnout, max(at_risk) AS customers, sum(churned)::BIGINT AS churned,
                    min(day) FILTER (survival <= 0.5 + 1e-9) AS median_days, list(struct_pack(day, survival)) AS steps

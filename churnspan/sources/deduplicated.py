@@ -1,8 +1,11 @@
 """A Parquet table that stores each row once, however often and however late it is delivered."""
 
+import math
 import secrets
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnspan.schemas import DATE, schema
@@ -10,6 +13,8 @@ from churnspan.sources.storage import list_names
 from churnspan.sources.tables import collect_bounded, small_frame
 
 _MAX_DATES = 100_000
+_ROWS_PER_FILE = 1_000_000
+_FILES_PER_TASK = 32
 
 
 class DeduplicatedTable:
@@ -28,23 +33,30 @@ class DeduplicatedTable:
         self._date_column = date_column
 
     def append(self, rows: DataFrame) -> None:
+        counted = collect_bounded(rows.groupBy(self._date_column).count(), _MAX_DATES, "dates in one batch")
+        sizes = dict(zip(*counted.to_pydict().values()))
+        if not sizes:
+            return
         fresh = rows.select(*self._columns.names).distinct()
-        if stored := self._stored_folders():
-            dates = collect_bounded(rows.select(self._date_column).distinct(), _MAX_DATES, "dates in one batch")
-            touched = stored & {f"{self._date_column}={date}" for date in dates[0].to_pylist()}
-            if touched:
-                folders = [f"{self._path}/{name}" for name in sorted(touched)]
-                known = self._spark.read.schema(StructType([self._columns[self._key]])).parquet(*folders)
-                fresh = fresh.join(known, self._key, "left_anti").select(*self._columns.names)
+        if touched := self._stored_folders() & {f"{self._date_column}={day}" for day in sizes}:
+            reader = rows.sparkSession.read.schema(StructType([self._columns[self._key]]))
+            known = reader.parquet(*(f"{self._path}/{name}" for name in sorted(touched)))
+            fresh = fresh.join(known, self._key, "left_anti").select(*self._columns.names)
         # With a staging folder of its own, this write cannot publish files that a killed one left behind.
         own_staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        writer = fresh.hint("rebalance", self._date_column).write.options(**own_staging)
-        writer.parquet(self._path, "append", self._date_column)
+        self._by_file(fresh, sizes).write.options(**own_staging).parquet(self._path, "append", self._date_column)
 
     def read(self) -> DataFrame:
         if not self._stored_folders():
             return small_frame(self._spark, [], self._columns)
         return self._spark.read.schema(self._columns).parquet(self._path)
 
+    def _by_file(self, rows: DataFrame, sizes: dict[date, int]) -> DataFrame:
+        """Give each date to one task, so that it gets one file, unless it has too many rows for that."""
+        tasks = math.ceil(sum(sizes.values()) / _ROWS_PER_FILE + len(sizes) / _FILES_PER_TASK)
+        is_large = F.col(self._date_column).isin([day for day, size in sizes.items() if size > _ROWS_PER_FILE])
+        share = F.pmod(F.xxhash64(self._key), math.ceil(max(sizes.values()) / _ROWS_PER_FILE))
+        return rows.repartition(tasks, self._date_column, F.when(is_large, share))
+
     def _stored_folders(self) -> set[str]:
         return {name for name in list_names(self._spark, self._path) if name.startswith(f"{self._date_column}=")}

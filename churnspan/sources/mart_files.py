@@ -22,7 +22,7 @@ SORTED_LINES = schema(MART, file_name=TEXT, line_text=TEXT, outcome=TEXT)
 
 _OPTIONAL_COLUMNS = ("age", *CATEGORIES)
 _NUMBER_PATTERNS = {BIGINT: r"[+-]?\d++", DOUBLE: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"}
-_TEXT_PATTERN = r'"(?:[^"]++|"")*+"|[^",]*+'
+_QUOTED_TEXT, _BARE_TEXT = '(?:[^"]++|"")*+', '[^",]*+'
 _LINES_PER_PART = 1_000_000
 
 
@@ -118,30 +118,25 @@ def _file_name() -> Column:
 
 
 def _fields() -> Column:
-    """A well-formed line's twelve fields, still in their quotes. Any other line stays in one piece."""
+    """A well-formed line's twelve fields, without their outer quotes. Any other line stays in one piece."""
     patterns = []
     for field in MART:
         number = _NUMBER_PATTERNS.get(field.dataType)
-        patterns.append(f'("(?:{number})?"|(?:{number})?)' if number else f"({_TEXT_PATTERN})")
-    one_per_line = "\n".join(f"${group}" for group in range(1, len(MART) + 1))
+        patterns.append(f'(?:"({number or _QUOTED_TEXT})?"|({number or _BARE_TEXT})?)')
+    one_per_line = "\n".join(f"${2 * place - 1}${2 * place}" for place in range(1, len(MART) + 1))
     return F.split(F.regexp_replace("line_text", rf"\A{','.join(patterns)}\z", one_per_line), "\n")
 
 
-def _unquoted(position: int) -> str:
-    field = f"get(fields, {position})"
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')"""
-
-
 def _typed(position: int) -> Column:
-    return F.expr(f"try_cast({_unquoted(position)} AS {MART[position].dataType.simpleString()})")
+    field, kind = f"nullif(get(fields, {position}), '')", MART[position].dataType
+    return F.expr(f"""replace({field}, '""', '"')""" if kind == TEXT else f"try_cast({field} AS {kind.simpleString()})")
 
 
 def _is_good() -> Column:
     conditions = [
         *(f"{name} IS NOT NULL" for name in MART.names if name not in _OPTIONAL_COLUMNS),
         *(f"abs({name}) < double('infinity')" for name in FEATURES),
-        f"(age IS NOT NULL OR {_unquoted(MART.names.index('age'))} IS NULL)",
+        f"(age IS NOT NULL OR get(fields, {MART.names.index('age')}) = '')",
         f"{TENURE} >= 0",
         f"{CHURNED} IN (0, 1)",
     ]

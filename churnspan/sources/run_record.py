@@ -28,8 +28,9 @@ class Run:
         self.folder = f"{output_dir}/runs/{run_id}"
 
     def stage(self, name: str, work: Callable[[], dict | None]) -> dict:
-        """Do ``work`` unless an earlier attempt finished it. Returns the figures that the work reported."""
-        marker = f"{self.folder}/stages/{name}.json"
+        """Do ``work`` and return the figures it reports, unless an attempt since the last success finished it."""
+        successes = sum(attempt.get("status") == SUCCEEDED for attempt in self.attempts())
+        marker = f"{self.folder}/stages/{successes}/{name}.json"
         if exists(self.spark, marker):
             log.info("Run %s: stage %s is already finished", self.run_id, name)
         else:

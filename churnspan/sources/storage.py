@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a ``with`` block."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 class WorkTable:
     """An intermediate result written to a folder of its own, which can be given back when it is done with."""
 

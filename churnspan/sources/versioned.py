@@ -4,7 +4,7 @@ A batch is written to a folder of its own and becomes visible when its commit no
 stops halfway therefore leaves the previous state readable, and writing a committed batch again does nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,13 @@ from churnspan.sources.tables import small_frame
 
 SNAPSHOT_EVERY = 16
 
+# Selects part of a table by its key columns.
+Scope = Callable[[DataFrame], DataFrame]
+
+
+def everything(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class BatchFolder:
     """An append-only table of numbered batches."""
@@ -63,7 +70,7 @@ class BatchFolder:
 class KeyedTable:
     """A table with one current row per key. A batch stores only the rows that it changes or withdraws.
 
-    Readers take each key's newest row from the last snapshot and the few batches since.
+    Readers lay the few batches since the last snapshot over it, which needs no shuffle while they are small.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str]):
@@ -73,26 +80,29 @@ class KeyedTable:
         self._snapshots = BatchFolder(spark, f"{path}/snapshots", self.changes.columns)
         self._values = [name for name in self.columns if name not in keys]
 
-    def read(self, before: int | None = None, scope: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, or were before a batch. ``scope`` lists values of key columns to keep."""
+    def read(self, before: int | None = None, scope: Scope = everything) -> DataFrame:
+        """The rows in ``scope`` as they are now, or were before a batch."""
         snapshot = next(self._snapshots.batches(before=before), -1)
         since = list(self.changes.batches(after=snapshot, before=before))
-        log = self.changes.read(since)
         if snapshot >= 0:
-            log = log.unionByName(self._snapshots.read([snapshot]))
-        if len(since) + (snapshot >= 0) > 1:
-            newest = (F.max_by(name, "batch").alias(name) for name in [*self._values, "withdrawn"])
-            log = log.groupBy(*self.keys).agg(*newest)
-        if scope is not None:
-            log = log.join(scope, scope.columns, "left_semi")
-        return log.filter("NOT withdrawn").select(*self.columns)
+            rows = scope(self._snapshots.read([snapshot]))
+        else:
+            rows, since = scope(self.changes.read(since[-1:])), since[:-1]
+        if since:
+            changed = scope(self.changes.read(since))
+            unchanged = rows.join(changed, self.keys, "left_anti")
+            if len(since) > 1:
+                newest = (F.max_by(name, "batch").alias(name) for name in changed.columns if name not in self.keys)
+                changed = changed.groupBy(*self.keys).agg(*newest)
+            rows = unchanged.unionByName(changed)
+        return rows.filter("NOT withdrawn").select(*self.columns)
 
     def upsert(self, batch: int, rows: DataFrame, note: dict | None = None) -> None:
         """Insert or replace rows by key, without reading the table."""
         self._commit(batch, rows.withColumn("withdrawn", F.lit(False)), note)
 
-    def reconcile(self, batch: int, rows: DataFrame, scope: DataFrame | None = None, note: dict | None = None) -> None:
-        """Make ``rows`` the content of ``scope``, or of the whole table: insert, correct and withdraw as needed."""
+    def reconcile(self, batch: int, rows: DataFrame, scope: Scope = everything, note: dict | None = None) -> None:
+        """Make ``rows`` the content of ``scope``: insert, correct and withdraw as needed."""
         if next(self.changes.batches(before=batch), None) is None:
             self.upsert(batch, rows, note)
             return

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from churnspan.operators.alerts import CRITICAL_FROM, LEVEL, SCORE, AlertScale
-from churnspan.operators.skew import SkewProfile
+from churnspan.operators.skew import KeySet, SkewProfile
 from churnspan.schemas import BIGINT, DOUBLE, TEXT, TIME, schema
 from churnspan.sources.deduplicated import DeduplicatedTable
+from churnspan.sources.storage import cached
 from churnspan.sources.versioned import BatchFolder, KeyedTable
 from churnspan.streaming.job import StreamJob, each_batch, upserts
 
@@ -25,7 +26,7 @@ class AlertFeed(StreamJob):
         self._alerts = DeduplicatedTable(spark, f"{folder}/alerts", schema(_UPDATE, _VERDICT), "update_id", "month")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(self.scored(stream), lambda updates, _: self.append(updates))
+        return each_batch(self.scored(stream), lambda updates, _: self.append(updates), cache=True)
 
     def scored(self, updates: DataFrame) -> DataFrame:
         return self._scale.alerts(updates).select(*_UPDATE.names, *_VERDICT.names)
@@ -77,22 +78,21 @@ class CriticalEntries(StreamJob):
         self._starting.write(0, scale.alerts(mart))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(self._history.scored(stream), self._take_in)
+        return each_batch(self._history.scored(stream), self._take_in, cache=True)
 
     def read(self) -> DataFrame:
         return self.entries.read()
 
     def _take_in(self, updates: DataFrame, batch: int) -> None:
         self._history.append(updates)
-        customers = updates.select("user_id").distinct()
-        history = self._history.read()
-        skew = SkewProfile.of(history, "user_id", *_VERSION_ORDER)
+        theirs = KeySet(updates, "user_id").inside
         # A starting score has no version, which sorts it before the customer's updates.
-        versions = history.unionByName(self._starting.read().drop("batch"), allowMissingColumns=True)
-        entries = (
-            skew.window(["user_id"], _VERSION_ORDER)
-            .lag(skew.join(versions, customers, "user_id", "left_semi"), {"previous_score": SCORE})
-            .filter(f"update_id IS NOT NULL AND {SCORE} >= {CRITICAL_FROM}")
-            .filter(f"previous_score IS NULL OR previous_score < {CRITICAL_FROM}")
-        )
-        self.entries.reconcile(batch, entries, customers)
+        history = self._history.read().unionByName(self._starting.read(), allowMissingColumns=True)
+        with cached(theirs(history.select(*_UPDATE.names, SCORE))) as versions:
+            window = SkewProfile.of(versions, *_UPDATE.names).window(["user_id"], _VERSION_ORDER)
+            entries = (
+                window.lag(versions, {"previous_score": SCORE})
+                .filter(f"update_id IS NOT NULL AND {SCORE} >= {CRITICAL_FROM}")
+                .filter(f"previous_score IS NULL OR previous_score < {CRITICAL_FROM}")
+            )
+            self.entries.reconcile(batch, entries, theirs)

@@ -17,6 +17,7 @@ from churnspan.operators import sessions
 from churnspan.operators.sessions import CART_EVENT, CLICK_COLUMNS, LATE_AFTER_HOURS, PRODUCT_EVENT, SESSION
 from churnspan.operators.skew import SkewProfile
 from churnspan.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIME, WEB_EVENTS, schema
+from churnspan.sources.storage import cached
 from churnspan.sources.versioned import BatchFolder
 from churnspan.streaming.job import StreamJob, each_batch
 
@@ -109,12 +110,9 @@ class SessionOverload(StreamJob):
             clicks = clicks.filter(F.col("created_at") >= time_literal(passed)).unionByName(waiting)
             complete_until = max(complete_until, passed)
         is_closed = F.col("burst_end") + seconds(PAUSE_SECONDS) < time_literal(complete_until)
-        placed = with_burst(clicks).persist()
-        try:
+        with cached(with_burst(clicks)) as placed:
             self._flagged.write(step, self._judge(placed.filter(is_closed)))
             self._waiting.write(step, placed.filter(~is_closed), {"complete_until": complete_until.isoformat()})
-        finally:
-            placed.unpersist()
 
     def _judge(self, clicks: DataFrame) -> DataFrame:
         burst = [*SESSION, "burst_start"]

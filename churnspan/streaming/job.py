@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from churnspan.sources.storage import cached
 from churnspan.sources.versioned import KeyedTable
 
 # Used where the session does not say otherwise. RocksDB lets state outgrow an executor's heap.
@@ -17,6 +18,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Task counts that Spark does not adapt to the size of a batch. Unless the session sets them, they follow the cores.
+_TASK_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its results in ``folder``. Started again there, it goes on where it was."""
@@ -37,7 +41,7 @@ class StreamJob(ABC):
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         conf = stream.sparkSession.conf
-        defaults = _STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        defaults = _STATE_SETTINGS | dict.fromkeys(_TASK_SETTINGS, self.spark.sparkContext.defaultParallelism)
         unset = {name: value for name, value in defaults.items() if conf.get(name, None) is None}
         # A query copies the session's settings as it starts, so they can be put back at once.
         try:
@@ -53,19 +57,23 @@ class StreamJob(ABC):
         self.start(stream, availableNow=True).awaitTermination()
 
 
-def each_batch(stream: DataFrame, step: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
-    """Hand every micro-batch to ``step``, which has to be idempotent and may read the batch many times."""
+def each_batch(stream: DataFrame, step: Callable[[DataFrame, int], None], cache: bool = False) -> DataStreamWriter:
+    """Hand every micro-batch with rows to ``step``, which has to be idempotent and may read the batch many times.
+
+    A stream that is scored or aggregated on its way here needs ``cache``, so that this happens only once.
+    """
 
     def run(rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            # Counting runs every partition once, which stateful operators need even if ``step`` skips the batch.
+        if not rows.isEmpty():
+            step(rows, batch)
+
+    def run_cached(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            # Counting runs every partition, which stateful operators need even if ``step`` skips the batch.
             if rows.count():
                 step(rows, batch)
-        finally:
-            rows.unpersist()
 
-    return stream.writeStream.outputMode(mode).foreachBatch(run)
+    return stream.writeStream.foreachBatch(run_cached if cache else run)
 
 
 def upserts(aggregate: DataFrame, table: KeyedTable, first_batch: int = 0) -> DataStreamWriter:

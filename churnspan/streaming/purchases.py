@@ -13,9 +13,10 @@ from pyspark.sql.types import StructType
 from churnspan.functions.timing import time_literal
 from churnspan.operators.lifecycle import INACTIVE_DAYS, is_undone, valid_purchases
 from churnspan.operators.purchases import FOLLOWUP_OFFSETS, in_first_day, onboarding_items
-from churnspan.operators.skew import SkewProfile
+from churnspan.operators.skew import KeySet
 from churnspan.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME, schema
 from churnspan.sources.deduplicated import DeduplicatedTable
+from churnspan.sources.storage import cached
 from churnspan.sources.versioned import KeyedTable
 from churnspan.streaming.job import StreamJob, each_batch, upserts
 
@@ -67,21 +68,19 @@ class Lapses(StreamJob):
         changed = stream.groupBy("user_id").agg(
             F.sort_array(F.collect_set(bought_on)).alias("dates"), F.max("created_at").alias("created_at")
         )
-        return each_batch(changed, self._take_in, "update")
+        return each_batch(changed, self._take_in, cache=True).outputMode("update")
 
     def read(self) -> DataFrame:
         return self._schedule.due()
 
     def _take_in(self, buyers: DataFrame, batch: int) -> None:
+        successive = "transform(dates, (day, i) -> struct(day AS last_purchase_date, get(dates, i + 1) AS return_date))"
         lapses = (
-            buyers.selectExpr(
-                "user_id",
-                "inline(transform(dates, (day, i) -> struct(day, get(dates, i + 1)))) AS (last_purchase_date, return_date)",
-            )
+            buyers.select("user_id", F.inline(F.expr(successive)))
             .withColumn("churn_date", F.date_add("last_purchase_date", self._inactive_days))
             .filter("return_date IS NULL OR return_date > churn_date")
         )
-        self._schedule.update(batch, buyers, lapses)
+        self._schedule.update(batch, KeySet(buyers, "user_id"), lapses, _latest(buyers))
 
 
 class FollowupTriggers(StreamJob):
@@ -106,21 +105,28 @@ class FollowupTriggers(StreamJob):
     def _take_in(self, items: DataFrame, batch: int) -> None:
         known = items.filter("user_id IS NOT NULL")
         self._items.append(known.withColumn("quarter", F.trunc(F.to_date("created_at"), "quarter")))
-        history = self._items.read()
-        skew = SkewProfile.of(history, "user_id")
-        theirs = skew.join(history, known.select("user_id").distinct(), "user_id", "left_semi")
-        triggers = (
-            onboarding_items(theirs, max(FOLLOWUP_OFFSETS), skew)
-            .groupBy("user_id", "first_purchase_time")
-            .agg(
-                F.sum(F.when(in_first_day(), F.col("sale_price"))).alias("first_day_spend"),
-                F.min(F.when(~in_first_day() & (F.col("sale_price") > 0), F.col("created_at"))).alias("spent_again_at"),
-            )
-            .withColumn("day_offset", F.explode(F.lit(list(FOLLOWUP_OFFSETS))))
-            .withColumn("due_at", F.expr("first_purchase_time + make_dt_interval(day_offset)"))
-            .filter("first_day_spend > 0 AND (spent_again_at IS NULL OR spent_again_at > due_at)")
+        buyers = KeySet(known, "user_id")
+        with cached(buyers.inside(self._items.read())) as history:
+            self._schedule.update(batch, buyers, _triggers(history), _latest(items))
+
+
+def _triggers(items: DataFrame) -> DataFrame:
+    """The follow-ups that these items call for, due yet or not."""
+    return (
+        onboarding_items(items, max(FOLLOWUP_OFFSETS))
+        .groupBy("user_id", "first_purchase_time")
+        .agg(
+            F.sum(F.when(in_first_day(), F.col("sale_price"))).alias("first_day_spend"),
+            F.min(F.when(~in_first_day() & (F.col("sale_price") > 0), F.col("created_at"))).alias("spent_again_at"),
         )
-        self._schedule.update(batch, items, triggers)
+        .withColumn("day_offset", F.explode(F.lit(list(FOLLOWUP_OFFSETS))))
+        .withColumn("due_at", F.expr("first_purchase_time + make_dt_interval(day_offset)"))
+        .filter("first_day_spend > 0 AND (spent_again_at IS NULL OR spent_again_at > due_at)")
+    )
+
+
+def _latest(rows: DataFrame) -> datetime:
+    return rows.agg(F.max("created_at")).first()[0]
 
 
 class _Schedule:
@@ -135,16 +141,14 @@ class _Schedule:
         self._falls_due = falls_due
         self._table = KeyedTable(spark, path, schema(columns, is_due=BOOLEAN), ["user_id", key])
 
-    def update(self, batch: int, activity: DataFrame, rows: DataFrame) -> None:
-        """Replace the rows of the users in ``activity`` by ``rows``, and move the clock to its latest time."""
-        times = [activity.agg(F.max("created_at")).first()[0]]
+    def update(self, batch: int, users: KeySet, rows: DataFrame, clock: datetime) -> None:
+        """Replace the rows of ``users`` by ``rows``, and move the clock on unless it is further already."""
         if note := self._table.changes.note_before(batch):
-            times.append(datetime.fromisoformat(note["clock"]))
-        is_due = self._falls_due <= time_literal(max(times))
-        active = activity.select("user_id").distinct()
-        reached = self._table.read(before=batch).filter(is_due & ~F.col("is_due")).join(active, "user_id", "left_anti")
+            clock = max(clock, datetime.fromisoformat(note["clock"]))
+        is_due = self._falls_due <= time_literal(clock)
+        reached = users.outside(self._table.read(before=batch).filter(is_due & ~F.col("is_due")))
         fresh = rows.select(*self._columns).unionByName(reached.drop("is_due")).withColumn("is_due", is_due)
-        self._table.reconcile(batch, fresh, active, {"clock": max(times).isoformat()})
+        self._table.reconcile(batch, fresh, users.inside, {"clock": clock.isoformat()})
 
     def due(self) -> DataFrame:
         return self._table.read().filter("is_due").drop("is_due")

@@ -26,7 +26,8 @@ def pair_counts(tenure, churned, risk, weights=None):
     counts = np.zeros(3, int)
     for i in np.flatnonzero(churned):
         outlasting = weights * ((tenure > tenure[i]) | (tenure == tenure[i]) & ~churned)
-        counts += weights[i] * np.array([outlasting @ (risk < risk[i]), outlasting @ (risk == risk[i]), outlasting.sum()])
+        pairs = weights[i] * outlasting
+        counts += [pairs @ (risk < risk[i]), pairs @ (risk == risk[i]), pairs.sum()]
     return tuple(counts.tolist())
 
 
@@ -112,5 +113,6 @@ def walk_trees(nodes, names, x):
             values[tree_no, here] = node["leaf_value"]
         else:
             given = x[here, names.index(node["feature"])]
-            ends[tree_no, here] = 2 * node_no + np.where(np.isnan(given), not node["missing_left"], given >= node["threshold"])
+            goes_right = np.where(np.isnan(given), not node["missing_left"], given >= node["threshold"])
+            ends[tree_no, here] = 2 * node_no + goes_right
     return ends, values

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from churnspan.operators.skew import SLICE_ROWS_SETTING
-from tests.shop_data import messy_tables
+from tests.shop_data import messy_tables, roomy_tables
 from tests.support import setting, write_tables
 
 
@@ -47,3 +47,8 @@ def thin_slices(spark):
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
+
+
+@pytest.fixture(scope="session")
+def roomy_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("roomy"), **roomy_tables())

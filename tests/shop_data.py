@@ -1,5 +1,7 @@
 """Small source tables, all made up for the tests, that are far dirtier than real ones."""
 
+import csv
+import io
 import random
 from datetime import datetime, timedelta
 
@@ -66,6 +68,26 @@ def messy_tables(seed=7):
     }
 
 
+def roomy_tables(seed=8):
+    """The messy tables with enough further customers, whose behaviour tells their tenure, to judge a model on."""
+    rng = random.Random(seed)
+    tables = messy_tables(seed)
+    tables["mart_extract"] += [mart_row(rng, user_id) for user_id in range(400, 6000)]
+    for user_id in range(100, 900):
+        tables["shop_users"].append(rng.choice(tables["shop_users"]) | {"id": user_id})
+        hour = rng.choice([2, 14])
+        first = START + timedelta(days=rng.randrange(520), hours=hour)
+        for days in range(0, 1 + int(rng.expovariate(1 / (20 * hour))), rng.choice([25, 45])):
+            if first + timedelta(days=days) < START + timedelta(days=620):
+                bought = {"user_id": user_id, "status": "Complete", "created_at": first + timedelta(days=days)}
+                tables["order_items"].append(rng.choice(tables["order_items"]) | bought | {"id": 1000 * user_id + days})
+    exported = io.StringIO()
+    customers = [mart_row(rng, rng.randrange(900)) for _ in range(1000)]
+    csv.writer(exported).writerows(row.values() for row in customers + customers[:1] * 500)
+    lines = [HEADER, *exported.getvalue().splitlines(), *BROKEN_LINES]
+    return tables | {"mart_csv_lines": _archive({"export.csv": lines})}
+
+
 def mart_row(rng, user_id):
     burnout = rng.choice([1.0, 1.0, round(rng.random(), 3)])
     density = rng.choice([0.0, -0.0, round(rng.uniform(0, 5), 2), round(rng.uniform(0, 5), 2)])
@@ -182,6 +204,10 @@ def _csv_lines():
         "_odd+name: 100%/é.csv": [GOOD_LINES[0], GOOD_LINES[2]],
         "007": ["", GOOD_LINES[0]],
     }
+    return _archive(files)
+
+
+def _archive(files):
     lines = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     return [
         {"line_id": line_id, "file_name": name, "line_no": number, "line_text": text}
@@ -191,11 +217,13 @@ def _csv_lines():
 
 def _nodes():
     trees = [
-        {1: ("first_day_burnout_ratio", 1.0, False), 2: -0.25, 3: ("age", 30.0, True), 6: 0.375, 7: 0.25},
+        {1: ("first_day_burnout_ratio", 1.0, False), 2: -0.25, 3: ("age", 24.0, True), 6: 0.375, 7: 0.25},
         {1: 0.125},
         {1: ("acquisition_channel_Search", 0.5, True), 2: ("gender_f", 0.5, False), 3: 0.0625, 4: 0.0, 5: -0.125},
         {1: ("cart_add_velocity_mean", 90.0, False), 2: ("age", 25.0, False), 3: -0.0625, 4: 0.0, 5: 0.03125},
         {1: ("acquisition_channel_Radio", 0.5, False), 2: 0.0, 3: 2.0},
+        *({1: ("context_switch_density_mean", limit / 4, False), 2: 0.0, 3: limit / 4096} for limit in range(1, 20)),
+        *({1: ("session_interval_volatility_30d", limit * 20.0, True), 2: 0.0, 3: 2.0**-16} for limit in range(1, 12)),
     ]
     rows = []
     for tree_no, tree in enumerate(trees):

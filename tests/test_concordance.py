@@ -49,8 +49,11 @@ def test_counts_are_exact_for_any_ranges_and_batches(spark, ranges, batch_rows):
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False),
         setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows),
     ):
-        found = {row["team"]: counts(row) for row in records(concordance(as_frame(spark, *customers), "risk", ["team"]))}
-    assert found == {t: brute_force.pair_counts(tenure[team == t], churned[team == t], risk[team == t]) for t in set(team)}
+        found = records(concordance(as_frame(spark, *customers), "risk", ["team"]))
+    assert len(found) == len(set(team))
+    for row in found:
+        own = team == row["team"]
+        assert counts(row) == brute_force.pair_counts(tenure[own], churned[own], risk[own])
 
 
 def test_without_comparable_pairs_there_is_a_row_but_no_index(spark):
@@ -58,14 +61,15 @@ def test_without_comparable_pairs_there_is_a_row_but_no_index(spark):
     nothing = {"n_rows": 0, "concordant": 0, "tied": 0, "comparable": 0, "c_index": None}
     assert records(concordance(nobody, "risk")) == [nothing]
     assert records(concordance(nobody, "risk", ["team"], always=[(None,)])) == [{"team": None} | nothing]
-    assert records(concordance_bounds(nobody, "risk")) == [{"comparable": 0} | dict.fromkeys(["c_index", "c_lower", "c_upper"])]
+    assert [tuple(row) for row in concordance_bounds(nobody, "risk").collect()] == [(0, None, None, None)]
     [row] = records(bootstrap_concordance(small_frame(spark, [("", 1, 0, 1.0), ("", 2, 0, 2.0)], COLUMNS), "risk"))
     assert list(row.values()) == [200, None, None, None, None]
 
 
-def test_bounds_enclose_the_exact_index(spark, small_dir):
-    exact = {(row["scope"], row["acquisition_channel"]): row for row in run_sql(monitoring_sql.MODEL_CONCORDANCE, small_dir)}
-    bounded = records(monitoring.approx_concordance(spark, small_dir))
+def test_bounds_enclose_the_exact_index(spark, roomy_dir):
+    counted = run_sql(monitoring_sql.MODEL_CONCORDANCE, roomy_dir)
+    exact = {(row["scope"], row["acquisition_channel"]): row for row in counted}
+    bounded = records(monitoring.approx_concordance(spark, roomy_dir))
     assert len(bounded) == len(exact)
     for row in bounded:
         wanted = exact[row["scope"], row["acquisition_channel"]]
@@ -78,7 +82,8 @@ def test_a_group_inside_one_bucket_is_counted_exactly(spark):
     team, tenure, churned, risk = random_customers(20_000)
     team[:] = "wide"
     team[:12], risk[:12] = None, 0.7001 + np.arange(12) * 1e-9
-    found = {row["team"]: row for row in records(concordance_bounds(as_frame(spark, team, tenure, churned, risk), "risk", ["team"]))}
+    bounded = concordance_bounds(as_frame(spark, team, tenure, churned, risk), "risk", ["team"])
+    found = {row["team"]: row for row in records(bounded)}
     concordant, _, comparable = brute_force.pair_counts(tenure[:12], churned[:12], risk[:12])
     assert found[None]["c_lower"] == found[None]["c_upper"] == concordant / comparable
     assert 0 < found["wide"]["c_upper"] - found["wide"]["c_lower"] <= 0.01
@@ -96,7 +101,8 @@ def test_bootstrap_agrees_with_resampling_customers(spark):
     [row] = records(bootstrap_concordance(as_frame(spark, *customers), "risk"))
     assert row["c_index"] == c_index(None)
     assert row["std_error"] == pytest.approx(spread, rel=0.2)
-    assert (row["c_lower"], row["c_upper"]) == pytest.approx(row["c_index"] + np.array([-1.96, 1.96]) * spread, abs=spread)
+    assert row["c_lower"] == pytest.approx(row["c_index"] - 1.96 * spread, abs=spread)
+    assert row["c_upper"] == pytest.approx(row["c_index"] + 1.96 * spread, abs=spread)
     reordered = as_frame(spark, *(column[::-1] for column in customers)).repartition(3)
     assert records(bootstrap_concordance(reordered, "risk")) == [row]
 

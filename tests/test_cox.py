@@ -46,7 +46,8 @@ def test_remission_trial(spark, penalty, coef, se, penalised, aic):
 def test_tie_sums_equal_their_terms(ties, share):
     left = ((ties - np.arange(ties)) + np.arange(ties) * (1 - share)) / ties
     found = [value[0] for value in efron_sums(np.array([float(ties)]), np.array([share]))]
-    assert found == pytest.approx([np.log(left).sum(), (1 / left).sum(), (1 / left**2).sum()], rel=1e-9, abs=ties * 1e-14)
+    term_by_term = [np.log(left).sum(), (1 / left).sum(), (1 / left**2).sum()]
+    assert found == pytest.approx(term_by_term, rel=1e-9, abs=ties * 1e-14)
 
 
 def test_hazard_summary(spark, messy_dir, thin_slices, expected):
@@ -127,7 +128,8 @@ def test_proportionality_check(spark, messy_dir, expected):
 
 def test_penalty_path(spark, messy_dir, expected):
     rows = [
-        {"penalty": penalty, "feature": name, "standardised_coef": coef * scale, "coef": coef, "hazard_ratio": math.exp(coef)}
+        {"penalty": penalty, "feature": name, "standardised_coef": coef * scale}
+        | {"coef": coef, "hazard_ratio": math.exp(coef)}
         for penalty in (0.001, 0.01, 0.1, 1.0, 10.0)
         for name, coef, scale in zip(
             expected.names,

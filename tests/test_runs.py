@@ -1,4 +1,4 @@
-"""Whole runs, with fewer trials and trees than their defaults."""
+"""Whole runs, most of them with fewer trials and trees than their defaults."""
 
 from collections import Counter
 
@@ -7,15 +7,13 @@ import pytest
 
 from churnspan import cli
 from churnspan.operators.alerts import CRITICAL, STABLE, WARNING
-from churnspan.operators.encoding import MartEncoding
 from churnspan.plans import features_sql, preparation, regression, runs, runs_sql, survival, training
 from churnspan.plans.preparation_sql import filled
 from churnspan.schemas import BURNOUT, MART
 from churnspan.sources.run_record import Run, open_run, unfinished_run
 from churnspan.sources.storage import list_names, read_note
-from churnspan.sources.tables import read_table
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, records, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, stored_rows
 
 EFFORT = {"n_trials": 2, "trial_trees": 3, "final_trees": 6}
 
@@ -30,27 +28,28 @@ def assert_alerts_on(alerts, mart_sql, data_dir):
     assert brute_force.c_index(alerts, "predicted_risk_score") > brute_force.c_index(alerts, BURNOUT)
 
 
-def test_training_records_agree_with_its_risks(spark, small_dir, tmp_path):
-    mart = read_table(spark, small_dir, "mart_extract")
-    scored = records(training.tune_and_refit(mart, MartEncoding.fit(mart), str(tmp_path), **EFFORT))
+def test_the_records_of_a_full_training_agree_with_its_risks(spark, roomy_dir, tmp_path):
+    scored = records(training.boosted_survival_training(spark, roomy_dir, str(tmp_path)))
     trials, [final], losses, importance, nodes = (
         records(spark.read.parquet(f"{tmp_path}/{name}"))
         for name in ("trials", "final", "losses", "importance", "model/nodes")
     )
-    tested = [row for row in scored if row["split"] == "test"]
+    mart = {row["user_id"]: row for row in stored_rows(roomy_dir, "mart_extract")}
+    assert sorted(row["user_id"] for row in scored) == sorted(mart)
+    tested = [mart[row["user_id"]] | row for row in scored if row["split"] == "test"]
     assert final["trial"] == max(trials, key=lambda row: row["c_index"])["trial"]
     assert final["c_index"] == brute_force.c_index(tested, "risk") > brute_force.c_index(tested, BURNOUT)
     loss = brute_force.breslow_loss(*brute_force.labels(tested), np.log([row["risk"] for row in tested]))
-    assert {row["epoch"]: row["test_loss"] for row in losses}[5] == pytest.approx(loss)
+    assert {row["epoch"]: row["test_loss"] for row in losses}[149] == pytest.approx(loss)
     splits = [row["splits"] for row in importance]
     assert splits == sorted(splits, reverse=True) and sum(splits) == sum(not node["is_leaf"] for node in nodes)
 
 
-def test_run_from_mart_files(spark, small_dir, tmp_path):
-    alerts = records(runs.churn_alert_run(spark, small_dir, str(tmp_path), run_id="first", **EFFORT))
-    assert_alerts_on(alerts, runs_sql.MART_CSV_LOAD, small_dir)
+def test_run_from_mart_files(spark, roomy_dir, tmp_path):
+    alerts = records(runs.churn_alert_run(spark, roomy_dir, str(tmp_path), run_id="first", **EFFORT))
+    assert_alerts_on(alerts, runs_sql.MART_CSV_LOAD, roomy_dir)
     folder = tmp_path / "runs" / "first"
-    loaded, exported = (read_note(spark, f"{folder}/stages/{stage}.json") for stage in ("load", "alerts"))
+    loaded, exported = (read_note(spark, f"{folder}/stages/0/{stage}.json") for stage in ("load", "alerts"))
     [final] = records(spark.read.parquet(f"{folder}/final"))
     assert loaded["loaded"] == exported["exported"] == final["n_train"] + final["n_test"] == len(alerts)
     for name in ("collinearity", "survival_curves", "logrank", "cox_summary", "cox_fit", "../../alerts_backup"):
@@ -64,18 +63,18 @@ def test_a_failure_is_recorded_and_raised(spark, tmp_path):
     assert attempt["status"] == "failed" and "No mart files" in attempt["error"]
 
 
-def test_a_stopped_run_resumes_to_the_same_alerts(spark, small_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_resumes_to_the_same_alerts(spark, roomy_dir, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise InterruptedError
 
-    unbroken = records(runs.raw_to_alerts_run(spark, small_dir, **EFFORT))
-    assert_alerts_on(unbroken, features_sql.FEATURE_MART, small_dir)
+    unbroken = records(runs.raw_to_alerts_run(spark, roomy_dir, **EFFORT))
+    assert_alerts_on(unbroken, features_sql.FEATURE_MART, roomy_dir)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(runs, "tune_and_refit", stop)
-        runs.raw_to_alerts_run(spark, small_dir, str(tmp_path), **EFFORT)
+        runs.raw_to_alerts_run(spark, roomy_dir, str(tmp_path), **EFFORT)
     for finished in ("feature_mart", "variance_inflation", "burnout_curves", "fit_cox"):
         monkeypatch.setattr(runs, finished, stop)
-    resumed = records(runs.raw_to_alerts_run(spark, small_dir, str(tmp_path), **EFFORT))
+    resumed = records(runs.raw_to_alerts_run(spark, roomy_dir, str(tmp_path), **EFFORT))
     assert_same_rows(resumed, unbroken, tolerance=0)
     [run_id] = list_names(spark, f"{tmp_path}/runs")
     assert [attempt["status"] for attempt in Run(spark, str(tmp_path), run_id).attempts()] == ["failed", "succeeded"]
@@ -91,10 +90,10 @@ def test_only_the_last_run_on_the_same_subject_is_resumed(spark, tmp_path):
     assert unfinished_run(spark, str(tmp_path), "shop A") is None
 
 
-def test_metrics_of_several_runs_share_one_table(spark, tiny_dir, tmp_path):
-    logged = records(runs.run_metrics_log(spark, tiny_dir, str(tmp_path), "007", **EFFORT))
+def test_metrics_of_several_runs_share_one_table(spark, messy_dir, tmp_path):
+    logged = records(runs.run_metrics_log(spark, messy_dir, str(tmp_path), "007", **EFFORT))
     values = {(row["metric"], row["item"], row["step"]): row["metric_value"] for row in logged}
-    report = records(preparation.collinearity_report(spark, tiny_dir))
+    report = records(preparation.collinearity_report(spark, messy_dir))
     assert Counter(metric for metric, _, _ in values) == Counter(row["metric"] for row in logged) == {
         **dict.fromkeys(["vif", "split_count"], len(report)),
         **dict.fromkeys(["logrank_p_value", "cox_aic", "final_c_index"], 1),
@@ -102,19 +101,19 @@ def test_metrics_of_several_runs_share_one_table(spark, tiny_dir, tmp_path):
         **dict.fromkeys(["train_loss", "test_loss"], 6),
     }
     assert [values["vif", row["feature"], 0] for row in report] == pytest.approx([row["vif"] for row in report])
-    assert values["cox_aic", "", 0] == pytest.approx(regression.cox_fit_statistics(spark, tiny_dir).first().aic)
-    assert values["logrank_p_value", "", 0] == survival.burnout_logrank_test(spark, tiny_dir).first().p_value
+    assert values["cox_aic", "", 0] == pytest.approx(regression.cox_fit_statistics(spark, messy_dir).first().aic)
+    assert values["logrank_p_value", "", 0] == survival.burnout_logrank_test(spark, messy_dir).first().p_value
     for run_id in ("another", "007"):
-        assert runs.run_metrics_log(spark, tiny_dir, str(tmp_path), run_id, **EFFORT).count() == len(logged)
+        runs.run_metrics_log(spark, messy_dir, str(tmp_path), run_id, **EFFORT | {"final_trees": 4})
     stored = Counter(row.run_id for row in runs.read_metrics(spark, str(tmp_path)).collect())
-    assert stored == {"007": len(logged), "another": len(logged)}
+    assert stored == {"007": len(logged) - 4, "another": len(logged) - 4}
 
 
-def test_the_command_line_runs_a_job(spark, tiny_dir, tmp_path):
-    cli.main(["feature_mart", "--input", tiny_dir, "--output", str(tmp_path)])
+def test_the_command_line_runs_a_job(spark, messy_dir, tmp_path):
+    cli.main(["feature_mart", "--input", messy_dir, "--output", str(tmp_path)])
     assert list((tmp_path / "mart").glob("*.csv"))
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/feature_mart.parquet"), features_sql.FEATURE_MART, tiny_dir)
-    cli.main(["churn_labels_backfill", "--input", tiny_dir, "--output", str(tmp_path), "--month-end", "2024-02-29"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/feature_mart.parquet"), features_sql.FEATURE_MART, messy_dir)
+    cli.main(["churn_labels_backfill", "--input", messy_dir, "--output", str(tmp_path), "--month-end", "2024-02-29"])
     assert list_names(spark, f"{tmp_path}/labels") == ["as_of_date=2024-02-29"]
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import functions as F
 
 from churnspan.operators import sessions
 from churnspan.operators.quantiles import exact_median, exact_quantiles
-from churnspan.operators.skew import SLICE_ROWS_SETTING, SkewProfile, SlicedWindow, repeat_rows
+from churnspan.operators.skew import SLICE_ROWS_SETTING, KeySet, SkewProfile, SlicedWindow, repeat_rows
 from churnspan.schemas import DOUBLE, schema
 from churnspan.sources.tables import read_table, small_frame
-from tests.support import assert_same_rows, records, setting
+from tests.support import assert_same_rows, physical_plan, records, setting
 
 
 @pytest.fixture
@@ -35,7 +35,7 @@ def test_sliced_windows_equal_plain_ones(rows, keys):
 
 def test_no_slice_is_much_larger_than_asked(rows):
     window = SkewProfile.of(rows, "key", "position", "id").window(["key"], ["position", "id"])
-    assert rows.groupBy("key", window.slice_no).count().agg(F.max("count")).first()[0] < 2 * 300
+    assert window.assign(rows).groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 2 * 300
 
 
 def test_evenly_spread_keys_keep_the_plain_window(rows):
@@ -56,7 +56,17 @@ def test_a_salted_join_spreads_the_heavy_key(spark, rows):
     assert np.bincount([row["task"] for row in placed if row["key"] == "hot"]).max() <= 1500
 
 
-def test_copies_in_heavy_sessions_are_folded_before_the_shuffle(spark, messy_dir, thin_slices):
+@pytest.mark.parametrize("n_keys", [20, 400])
+def test_key_sets_are_broadcast_only_while_small(spark, rows, n_keys):
+    wanted = {"hot", *map(str, range(n_keys))}
+    keys = KeySet(rows.filter(F.col("key").isin(wanted) | F.col("key").isNull()), "key")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert ("Broadcast" in physical_plan(keys.inside(rows))) == (n_keys < 300)
+    assert {row["key"] for row in records(keys.inside(rows))} == wanted
+    assert keys.inside(rows).count() + keys.outside(rows).count() == 9000
+
+
+def test_masses_of_copies_are_folded_before_the_shuffle(spark, messy_dir, thin_slices):
     events = read_table(spark, messy_dir, "web_events")
     folded = sessions.count_copies(events, sessions.click_window(sessions.event_skew(events)))
     total, most = folded.agg(F.sum("copies"), F.max("copies")).first()

@@ -100,9 +100,11 @@ def test_mart_files_missing_in_both_places(spark, tmp_path):
         mart_files.load_mart_files(spark, f"{tmp_path}/first", f"{tmp_path}/lines", f"{tmp_path}/second")
 
 
-def test_a_long_archived_file_is_restored_in_parts(spark, messy_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_a_long_archived_file_is_restored_in_parts(spark, messy_dir, tmp_path, monkeypatch, adaptive):
     monkeypatch.setattr(mart_files, "_LINES_PER_PART", 4)
-    mart_files.restore_files(read_table(spark, messy_dir, "mart_csv_lines"), f"{tmp_path}/files")
+    with setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        mart_files.restore_files(read_table(spark, messy_dir, "mart_csv_lines"), f"{tmp_path}/files")
     load = mart_files.load_mart_files(spark, f"{tmp_path}/files", f"{tmp_path}/lines")
     assert len(list((tmp_path / "files" / "file_name=mixed.csv").rglob("part-*.txt"))) > 5
     assert (load.counts["loaded"], load.counts["rejected"]) == (len(GOOD_LINES) + 2, len(BROKEN_LINES))
@@ -121,7 +123,7 @@ def test_a_keyed_table_follows_its_batches_across_snapshots(spark, tmp_path, mon
 
     assert content() == []
     table.upsert(0, rows((1, 1, "a"), (1, 2, None), (1, 3, "c"), (2, 1, "d")))
-    table.reconcile(1, rows((1, 1, None), (1, 2, None), (1, 4, "e")), scope=spark.range(1, 2).toDF("user_id"))
+    table.reconcile(1, rows((1, 1, None), (1, 2, None), (1, 4, "e")), scope=lambda part: part.filter("user_id = 1"))
     assert table.changes.read([1]).count() == 3
     table.upsert(1, rows((9, 9, "a committed batch stays as it is")))
     table.upsert(2, rows((2, 1, "f")))

@@ -34,8 +34,8 @@ def deliver(job, table, rows):
 
 
 def item(user_id, days, price=10.0):
-    created_at = NOON + timedelta(days=days)
-    return {"id": next(_numbers), "user_id": user_id, "status": "Complete", "sale_price": price, "created_at": created_at}
+    bought = {"status": "Complete", "sale_price": price, "created_at": NOON + timedelta(days=days)}
+    return {"id": next(_numbers), "user_id": user_id, **bought}
 
 
 def click(number, kind, seconds, delay=0, session="s"):
