@@ -75,6 +75,9 @@ class CoxModel:
             terms = [sum(terms[start + 1 : start + 2], terms[start]) for start in range(0, len(terms), 2)]
         return terms[0] if terms else F.lit(0.0)
 
+    def score(self, customers: DataFrame) -> DataFrame:
+        return customers.withColumn("relative_hazard", F.exp(self.log_hazard()))
+
 
 def fit_cox(customers: DataFrame, predictors: Mapping[str, Column], penalty: float = PENALTY) -> CoxModel:
     """Maximise the partial log-likelihood minus ``rows * penalty / 2`` times the squared standardised coefficients."""
@@ -245,7 +248,7 @@ def _pack(
                 yield number, (cells[members], centred / moments.deviations[varying, None])
 
     rows = customers.select(TENURE, CHURNED, *([by] if by else []), *blocks.numbered(predictors.values()))
-    return blocks.pack(rows.repartition(shards), to_blocks)
+    return blocks.pack(rows.coalesce(shards), to_blocks)
 
 
 def _converge(searches: list[list[_Newton]], packed: DataFrame, n_days: int, shards: int, max_steps: int) -> None:

@@ -1,4 +1,4 @@
-"""What a fitted Cox model says: hazard ratios, goodness of fit, its baseline, and forecasts."""
+"""What a fitted Cox model says: hazard ratios, goodness of fit, and whether its assumption holds."""
 
 from collections.abc import Sequence
 
@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnspan.functions.distributions import chi_square_tail, normal_limit
-from churnspan.functions.numeric import array_literal, with_count_below
 from churnspan.operators.concordance import concordance
 from churnspan.operators.cox import CoxModel
-from churnspan.operators.curves import MAX_TENURE_DAYS, from_day_on, through_day
+from churnspan.operators.curves import from_day_on
 from churnspan.schemas import BIGINT, CHURNED, DOUBLE, TENURE, TEXT, schema
-from churnspan.sources.tables import collect_bounded, small_frame
+from churnspan.sources.tables import small_frame
 
 _COEFFICIENTS = schema(
     group=TEXT, penalty=DOUBLE, n_rows=BIGINT, feature=TEXT, standardised_coef=DOUBLE, coef=DOUBLE, se=DOUBLE
@@ -68,48 +67,6 @@ def fit_statistics(customers: DataFrame, model: CoxModel) -> DataFrame:
     return figures.select(*figures.columns[:-1], p_value.alias("lr_p_value"), "c_index")
 
 
-def baseline_hazard(customers: DataFrame, model: CoxModel) -> DataFrame:
-    """Breslow's estimate of the average customer's hazard on each day on which a tenure ends."""
-    days = customers.groupBy(F.col(TENURE).alias("day")).agg(
-        F.count("*").alias("ended"), F.sum(CHURNED).alias("churned"), F.sum(F.exp(model.log_hazard())).alias("hazard")
-    )
-    return (
-        days.select(
-            "day",
-            F.sum("ended").over(from_day_on([])).alias("at_risk"),
-            "churned",
-            (F.col("churned") / F.sum("hazard").over(from_day_on([]))).alias("baseline_hazard"),
-        )
-        .withColumn("cumulative_hazard", F.sum("baseline_hazard").over(through_day([])))
-        .withColumn("baseline_survival", F.exp(-F.col("cumulative_hazard")))
-    )
-
-
-def churn_forecast(customers: DataFrame, model: CoxModel, spans: Sequence[int] = (30, 90)) -> DataFrame:
-    """For each active customer, the chance of churning within each span and the days until it reaches one half."""
-    ahead = {
-        f"hazard_{span}": F.sum("baseline_hazard").over(Window.orderBy("day").rangeBetween(1, span)) for span in spans
-    }
-    baseline = baseline_hazard(customers, model).withColumns(ahead).select("day", "cumulative_hazard", *ahead)
-    baseline = collect_bounded(baseline.fillna(0.0), MAX_TENURE_DAYS, "days of baseline hazard").sort_by("day")
-    per_day = customers.sparkSession.createDataFrame(baseline).withColumnRenamed("day", TENURE)
-    active = (
-        customers.filter(F.col(CHURNED) == 0)
-        .select("user_id", TENURE, F.exp(model.log_hazard()).alias("relative_hazard"))
-        .join(F.broadcast(per_day), TENURE)
-    )
-    steps = array_literal(baseline["cumulative_hazard"].to_pylist(), "double")
-    half_gone_at = F.expr("cumulative_hazard + try_divide(ln(2), relative_hazard)")
-    median_day = F.get(array_literal(baseline["day"].to_pylist(), "bigint"), F.col("step"))
-    return with_count_below(active, "step", steps, baseline.num_rows, half_gone_at).select(
-        "user_id",
-        TENURE,
-        "relative_hazard",
-        *(F.expr(f"abs(expm1(-relative_hazard * hazard_{span}))").alias(f"churn_within_{span}") for span in spans),
-        F.when(F.col("relative_hazard") > 0, median_day - F.col(TENURE)).alias("median_days_left"),
-    )
-
-
 def proportionality(customers: DataFrame, model: CoxModel) -> DataFrame:
     """Correlate each predictor's Schoenfeld residuals with tenure. A constant effect gives about 0.
 
@@ -119,13 +76,13 @@ def proportionality(customers: DataFrame, model: CoxModel) -> DataFrame:
     inputs = F.array(*model.standardised_inputs()).cast("array<double>")
     later, overall = from_day_on(["position"]), Window.partitionBy("position")
     days = (
-        customers.withColumn("hazard", F.exp(model.log_hazard()))
-        .select(F.col(TENURE).alias("day"), CHURNED, "hazard", F.posexplode(inputs).alias("position", "x"))
+        model.score(customers)
+        .select(F.col(TENURE).alias("day"), CHURNED, "relative_hazard", F.posexplode(inputs).alias("position", "x"))
         .groupBy("position", "day")
         .agg(
             F.sum(CHURNED).alias("churned"),
-            F.sum("hazard").alias("hazard"),
-            F.expr("sum(hazard * x)").alias("weighted"),
+            F.sum("relative_hazard").alias("hazard"),
+            F.expr("sum(relative_hazard * x)").alias("weighted"),
             F.expr(f"avg(x) FILTER (WHERE {CHURNED} = 1)").alias("churner_mean"),
             F.expr(f"var_pop(x) FILTER (WHERE {CHURNED} = 1)").alias("churner_variance"),
         )

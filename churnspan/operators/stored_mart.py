@@ -1,6 +1,6 @@
 """A stored mart that follows new deliveries of purchases and events without being rebuilt."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from churnspan.operators import lifecycle, purchases, sessions
 from churnspan.operators.mart import assemble_mart, onboarding_clicks
 from churnspan.operators.skew import KeySet, SkewProfile
 from churnspan.schemas import BEHAVIOUR_FEATURES, BIGINT, DOUBLE, MART, PURCHASE_FEATURES, TEXT, TIME, schema
-from churnspan.sources.storage import materialize
+from churnspan.sources.storage import exists, materialize, read_note, write_note
 from churnspan.sources.tables import ShopTables
 from churnspan.sources.versioned import KeyedTable, everything
 
@@ -26,22 +26,35 @@ class StoredMart:
 
     A delivery recomputes only the buyers and sessions that it touches. Labels are then refreshed for
     everybody, because a new horizon also moves the tenure of customers who did nothing. The mart is
-    committed last: after a stop it still reads as before, and the same call completes the work.
+    committed last: after a stop it still reads as before, and the next call completes the work.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._log = f"{folder}/deliveries"
         self.mart = KeyedTable(spark, f"{folder}/mart", MART, ["user_id"])
         self._buyers = KeyedTable(spark, f"{folder}/buyers", _BUYERS, ["user_id"])
         self._sessions = KeyedTable(spark, f"{folder}/sessions", _SESSIONS, sessions.SESSION)
         self._browsing = KeyedTable(spark, f"{folder}/browsing", _BROWSING, ["user_id"])
 
-    def take_in(self, delivery: int, shop: ShopTables, since: datetime | None = None) -> None:
-        """Bring the mart up to ``shop``, the tables as they stand after the numbered delivery.
-
-        Rows received from ``since`` on are new; without it, all are.
-        """
-        if self.mart.changes.has(delivery):
-            return
+    def advance(self, shop: ShopTables, until: datetime | None = None) -> None:
+        """Take in the shop's rows that were received since the last call and before ``until``; without it, all."""
+        limits = []
+        while exists(self._spark, f"{self._log}/{len(limits)}.json"):
+            limits.append(datetime.fromisoformat(read_note(self._spark, f"{self._log}/{len(limits)}.json")["until"]))
+        until = until or _after_last_arrival(shop)
+        # A delivery's limit is recorded first, so that a restart finishes it with the very same rows.
+        if until and (not limits or until > limits[-1]):
+            write_note(self._spark, f"{self._log}/{len(limits)}.json", {"until": until.isoformat()})
+            limits.append(until)
+        for delivery in range(next(self.mart.changes.batches(), -1) + 1, len(limits)):
+            arrived = shop.where(F.col("received_at") < time_literal(limits[delivery]))
+            self._take_in(delivery, arrived, limits[delivery - 1] if delivery else None)
+
+    def before_last_delivery(self) -> DataFrame:
+        return self.mart.read(before=next(self.mart.changes.batches(), 0))
+
+    def _take_in(self, delivery: int, shop: ShopTables, since: datetime | None) -> None:
         self._update_buyers(delivery, shop.items, since)
         skew = sessions.event_skew(shop.events)
         self._update_sessions(delivery, shop.events, skew, since)
@@ -75,5 +88,11 @@ class StoredMart:
         self._browsing.reconcile(delivery, browsed, visitors)
 
 
+def _after_last_arrival(shop: ShopTables) -> datetime | None:
+    arrivals = shop.items.select("received_at").union(shop.events.select("received_at"))
+    latest = arrivals.agg(F.max("received_at")).first()[0]
+    return latest and latest + timedelta(microseconds=1)
+
+
 def _received(rows: DataFrame, since: datetime) -> DataFrame:
     return rows.filter(F.col("received_at") >= time_literal(since))

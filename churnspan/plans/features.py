@@ -5,14 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnspan.functions.timing import time_literal
 from churnspan.operators import lifecycle, mart, purchases, quality, sessions
 from churnspan.operators.skew import SkewProfile
 from churnspan.operators.stored_mart import StoredMart
 from churnspan.schemas import CHANNEL, CHURNED, MART, PURCHASE_FEATURES, TENURE
 from churnspan.sources.csv_export import read_csv, write_csv
 from churnspan.sources.storage import new_folder
-from churnspan.sources.tables import ShopTables, read_shop, read_table
+from churnspan.sources.tables import read_shop, read_table
 
 
 def feature_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,16 +26,15 @@ def feature_mart_incremental(
 ) -> DataFrame:
     """Store the mart as it stood before the last ``delivery_days`` of arrivals, then merge those arrivals in.
 
-    Each customer's earlier label is returned beside the current row, to show whom the delivery affected.
+    On a mart that is already stored, only the arrivals since its last update are merged. Each customer's
+    earlier label is returned beside the current row, to show whom the delivery affected.
     """
     shop = read_shop(spark, data_dir)
     stored = StoredMart(spark, output_dir or new_folder(spark, "stored-mart"))
-    latest = shop.items.agg(F.max("received_at")).first()[0]
-    cutoff = latest and latest - timedelta(days=delivery_days)
-    earlier = F.col("received_at") < time_literal(cutoff)
-    stored.take_in(0, ShopTables(shop.users, shop.items.filter(earlier), shop.events.filter(earlier)))
-    stored.take_in(1, shop, since=cutoff)
-    previous = stored.mart.read(before=1).selectExpr(
+    if latest := shop.items.agg(F.max("received_at")).first()[0]:
+        stored.advance(shop, until=latest - timedelta(days=delivery_days))
+    stored.advance(shop)
+    previous = stored.before_last_delivery().selectExpr(
         "user_id", f"{TENURE} AS previous_{TENURE}", f"{CHURNED} AS previous_{CHURNED}"
     )
     return stored.mart.read().join(previous, "user_id", "left")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnspan.operators import concordance, loss
+from churnspan.operators import concordance, forecast, loss
 from churnspan.operators.alerts import stored_model
 from churnspan.operators.dashboard import OVERALL, SCOPE, in_both_scopes
 from churnspan.operators.encoding import indicator_levels, predictor_names
@@ -46,6 +46,12 @@ def model_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     return loss.loss_by_epoch(mart, model).select("epoch", "loss")
 
 
+def model_calibration(spark: SparkSession, data_dir: str, day: int = 90) -> DataFrame:
+    """Set the churn that the model predicts by a day of tenure against the observed churn, for each tenth of risk."""
+    hazards = _margins(spark, data_dir).selectExpr(TENURE, CHURNED, "exp(margin) AS relative_hazard")
+    return forecast.calibration(materialize(hazards), day)
+
+
 def _margins(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = read_table(spark, data_dir, "mart_extract")
     model = stored_model(read_table(spark, data_dir, "model_nodes"), mart)

@@ -1,8 +1,8 @@
 """The results of the monitoring jobs in DuckDB SQL, stated as directly as possible."""
 
 from churnspan.plans.preparation_sql import PREDICTORS
-from churnspan.plans.scoring_sql import in_both_scopes, leaves_reached, with_margin
-from churnspan.plans.survival_sql import compared_pairs
+from churnspan.plans.scoring_sql import BASELINE_BY_DAY, in_both_scopes, leaves_reached, with_margin
+from churnspan.plans.survival_sql import compared_pairs, survival_curve
 
 FEATURE_IMPORTANCE = f"""
     SELECT feature, count(node_no) AS splits, count(node_no) / nullif(sum(count(node_no)) OVER (), 0) AS share,
@@ -30,3 +30,16 @@ MODEL_LOSS_BY_ROUND = f"""
     SELECT epoch, avg(ln(risk_set) - margin) FILTER (is_churned = 1) AS loss
     FROM (SELECT *, sum(exp(margin)) OVER (PARTITION BY epoch ORDER BY tenure_days DESC) AS risk_set FROM staged)
     GROUP BY epoch"""
+
+MODEL_CALIBRATION = f"""
+    WITH banded AS MATERIALIZED (
+        SELECT *, (1 + 10 * (rank() OVER (ORDER BY margin) - 1) // count(*) OVER ())::INT AS band,
+               (SELECT ifnull(max(hazard), 0) FROM ({BASELINE_BY_DAY}) WHERE day <= 90) AS baseline
+        FROM ({with_margin()}))
+    FROM (
+        SELECT band, count(*) AS customers, avg(exp(margin)) AS mean_hazard,
+               avg(1 - exp(-baseline * exp(margin))) AS predicted_churn
+        FROM banded GROUP BY band)
+    JOIN (
+        SELECT band, 1 - min(survival) AS observed_churn
+        FROM ({survival_curve("FROM banded", "band")}) WHERE day <= 90 GROUP BY band) USING (band)"""

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnspan.operators import cox_reports
+from churnspan.operators import cox_reports, forecast
 from churnspan.operators.cox import CoxModel, fit_cox, fit_cox_models
 from churnspan.operators.encoding import MartEncoding, velocity_median, with_known_age
 from churnspan.operators.importance import rank_features, split_counts
@@ -25,12 +25,14 @@ def cox_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cox_baseline_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the hazard and survival of the average customer under the Cox model."""
-    return cox_reports.baseline_hazard(*_fit(spark, data_dir))
+    customers, model = _fit(spark, data_dir)
+    return forecast.baseline_hazard(model.score(customers))
 
 
 def cox_churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast when each active customer will churn."""
-    return cox_reports.churn_forecast(*_fit(spark, data_dir))
+    customers, model = _fit(spark, data_dir)
+    return forecast.churn_forecast(model.score(customers))
 
 
 def cox_proportionality_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,16 @@ def mart_csv_load(
     return _load(spark, data_dir, folder, csv_path, fallback_path).mart
 
 
+def mart_csv_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_path: str | None = None
+) -> DataFrame:
+    """Count each mart file's broken lines by what is wrong with them, with an example to send to its producer."""
+    rejected = _load(spark, data_dir, output_dir or new_folder(spark, "mart-load"), csv_path, None).rejected
+    return rejected.groupBy("file_name", "reason").agg(
+        F.count("*").alias("n_lines"), F.min("line_text").alias("example")
+    )
+
+
 def churn_alert_run(
     spark: SparkSession,
     data_dir: str,

@@ -2,28 +2,33 @@
 
 from churnspan.schemas import BIGINT, DOUBLE, MART
 
-_SPELLING = {BIGINT: "[-+]?[0-9]+", DOUBLE: "[-+]?[0-9.]+([eE][-+]?[0-9]+)?"}
+_SPELLING = {BIGINT: "[-+]?[0-9]+", DOUBLE: "[-+]?([0-9]+[.]?|[0-9]*[.][0-9]+)([eE][-+]?[0-9]+)?"}
 
 _TYPED = ", ".join(
     f"try_cast(fields[{place}] AS {field.dataType.simpleString()}) AS {field.name}"
     for place, field in enumerate(MART, 1)
 )
 
-_NUMBERS_ARE_SOUND = " AND ".join(
-    f"(regexp_full_match(fields[{place}], '{_SPELLING[field.dataType]}') AND isfinite({field.name})"
-    + (f" OR fields[{place}] IS NULL)" if field.name == "age" else ")")
-    for place, field in enumerate(MART, 1)
-    if field.dataType in _SPELLING
-)
+_NUMBERS = [(f"fields[{place}]", field) for place, field in enumerate(MART, 1) if field.dataType in _SPELLING]
+_MISSPELT = " OR ".join(f"NOT regexp_full_match({text}, '{_SPELLING[field.dataType]}')" for text, field in _NUMBERS)
+_MISSING = " OR ".join(f"{text} IS NULL" for text, field in _NUMBERS if field.name != "age")
+_TOO_LARGE = " OR ".join(f"{text} IS NOT NULL AND isfinite({field.name}) IS NOT TRUE" for text, field in _NUMBERS)
 
 JUDGED_LINES = f"""
     WITH cut AS (
         SELECT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),', 1) AS pieces FROM mart_csv_lines),
     unquoted AS (
         SELECT *, [nullif(if(p[1] = '"', replace(p[2:-2], '""', '"'), p), '') FOR p IN pieces] AS fields FROM cut)
-    SELECT file_name, {_TYPED}, line_no > 1 AND line_text <> '' AS is_record,
-           (is_record AND len(pieces) = 12 AND array_to_string(pieces, ',') = line_text AND {_NUMBERS_ARE_SOUND}
-            AND tenure_days >= 0 AND is_churned IN (0, 1)) IS TRUE AS is_good
+    SELECT file_name, line_text, {_TYPED}, line_no > 1 AND line_text <> '' AS is_record,
+           CASE WHEN len(pieces) <> 12 OR array_to_string(pieces, ',') <> line_text OR {_MISSPELT} THEN 'malformed'
+                WHEN {_MISSING} THEN 'missing_value'
+                WHEN {_TOO_LARGE} THEN 'number_too_large'
+                WHEN tenure_days < 0 OR is_churned NOT IN (0, 1) THEN 'impossible_label' END AS reason,
+           is_record AND reason IS NULL AS is_good
     FROM unquoted"""
 
-MART_CSV_LOAD = f"SELECT * EXCLUDE (file_name, is_record, is_good) FROM ({JUDGED_LINES}) WHERE is_good"
+MART_CSV_LOAD = f"SELECT {', '.join(MART.names)} FROM ({JUDGED_LINES}) WHERE is_good"
+
+MART_CSV_REJECTS = f"""
+    SELECT file_name, reason, count(*) AS n_lines, min(line_text) AS example
+    FROM ({JUDGED_LINES}) WHERE is_record AND NOT is_good GROUP BY file_name, reason"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnspan.operators import curves, dashboard
+from churnspan.operators import curves, dashboard, forecast
 from churnspan.operators.alerts import LEVEL, AlertScale, stored_model
 from churnspan.operators.mart import build_mart
 from churnspan.schemas import ALERTS, BIGINT, CHANNEL, TEXT, schema
@@ -13,9 +13,12 @@ from churnspan.sources.tables import read_shop, read_table, small_frame
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every customer the stored model's margin and relative churn hazard."""
-    mart = read_table(spark, data_dir, "mart_extract")
-    model = stored_model(read_table(spark, data_dir, "model_nodes"), mart)
-    return model.score(mart).select("user_id", "margin", "risk")
+    return _scored(spark, data_dir).select("user_id", "margin", "risk")
+
+
+def model_churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each active customer's risk under the stored model into chances of churning and a median of days left."""
+    return forecast.churn_forecast(_scored(spark, data_dir).withColumnRenamed("risk", "relative_hazard"))
 
 
 def alert_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,6 +96,11 @@ def stored_scale(spark: SparkSession, data_dir: str, mart: DataFrame) -> AlertSc
     return AlertScale.fit(mart, stored_model(read_table(spark, data_dir, "model_nodes"), mart))
 
 
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    mart = read_table(spark, data_dir, "mart_extract")
+    return stored_model(read_table(spark, data_dir, "model_nodes"), mart).score(mart)
+
+
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = read_table(spark, data_dir, "mart_extract")
     return stored_scale(spark, data_dir, mart).alerts(mart)

@@ -48,6 +48,25 @@ def in_both_scopes(rows: str) -> str:
 
 RISK_SCORES = f"SELECT user_id, margin, exp(margin) AS risk FROM ({with_margin()})"
 
+BASELINE_BY_DAY = f"""
+    SELECT day, sum(step) OVER (ORDER BY day) AS hazard
+    FROM (
+        SELECT tenure_days AS day, sum(is_churned) / sum(sum(exp(margin))) OVER (ORDER BY tenure_days DESC) AS step
+        FROM ({with_margin()}) GROUP BY tenure_days)"""
+
+MODEL_CHURN_FORECAST = f"""
+    WITH baseline AS MATERIALIZED ({BASELINE_BY_DAY}),
+    ahead AS (
+        SELECT user_id, tenure_days, exp(margin) AS relative_hazard, later.day - today.day AS days_on,
+               1 - exp(-exp(margin) * (later.hazard - today.hazard)) AS chance
+        FROM ({with_margin()})
+        JOIN baseline today ON today.day = tenure_days JOIN baseline later ON later.day >= tenure_days
+        WHERE is_churned = 0)
+    SELECT user_id, tenure_days, relative_hazard, max(chance) FILTER (days_on <= 30) AS churn_within_30,
+           max(chance) FILTER (days_on <= 90) AS churn_within_90,
+           min(days_on) FILTER (chance >= 0.5) AS median_days_left
+    FROM ahead GROUP BY user_id, tenure_days, relative_hazard"""
+
 ALERT_EXPORT = _alerts("mart_extract")
 
 RAW_CUSTOMER_RESCORING = f"WITH fresh_mart AS MATERIALIZED ({FEATURE_MART}) {_alerts('fresh_mart')}"

@@ -12,13 +12,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from churnspan.schemas import BIGINT, CATEGORIES, CHURNED, DOUBLE, FEATURES, MART, TENURE, TEXT, schema
+from churnspan.schemas import BIGINT, CATEGORIES, CHURNED, DOUBLE, MART, TENURE, TEXT, schema
 from churnspan.sources.storage import exists
 
 log = logging.getLogger(__name__)
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
-SORTED_LINES = schema(MART, file_name=TEXT, line_text=TEXT, outcome=TEXT)
+SORTED_LINES = schema(MART, file_name=TEXT, line_text=TEXT, reason=TEXT, outcome=TEXT)
 
 _OPTIONAL_COLUMNS = ("age", *CATEGORIES)
 _NUMBER_PATTERNS = {BIGINT: r"[+-]?\d++", DOUBLE: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"}
@@ -56,21 +56,21 @@ def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
-    """Give each line of ``read_lines`` its outcome, with typed values if loaded and its text if rejected."""
+    """Give each line of ``read_lines`` its outcome: typed values if loaded, its text and a reason if rejected."""
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     files = (
         placed.groupBy("file_path")
         .agg(F.expr("min(place) FILTER (WHERE in_first_split)").alias("header_place"))
         .withColumn("file_name", _file_name())
     )
-    outcome = (
-        F.when(F.expr("place = header_place OR line_text = ''"), SKIPPED).when(_is_good(), LOADED).otherwise(REJECTED)
-    )
+    is_no_record = F.expr("place = header_place OR line_text = ''")
+    outcome = F.when(is_no_record, SKIPPED).when(F.col("reason").isNull(), LOADED).otherwise(REJECTED)
     return (
         # One row per file: smaller than the listing that Spark holds anyway to plan the scan.
         placed.join(F.broadcast(files), "file_path")
         .withColumn("fields", _fields())
         .withColumns({field.name: _typed(position) for position, field in enumerate(MART)})
+        .withColumn("reason", _flaw())
         .withColumn("outcome", outcome)
         .withColumn("line_text", F.expr(f"if(outcome = '{REJECTED}', line_text, NULL)"))
         .select(*SORTED_LINES.names)
@@ -82,7 +82,7 @@ def good_records(sorted_lines: DataFrame) -> DataFrame:
 
 
 def rejected_lines(sorted_lines: DataFrame) -> DataFrame:
-    return sorted_lines.filter(F.col("outcome") == REJECTED).select("file_name", "line_text")
+    return sorted_lines.filter(F.col("outcome") == REJECTED).select("file_name", "line_text", "reason")
 
 
 def restore_files(archive: DataFrame, folder: str, mode: str = "overwrite") -> None:
@@ -132,12 +132,15 @@ def _typed(position: int) -> Column:
     return F.expr(f"""replace({field}, '""', '"')""" if kind == TEXT else f"try_cast({field} AS {kind.simpleString()})")
 
 
-def _is_good() -> Column:
-    conditions = [
-        *(f"{name} IS NOT NULL" for name in MART.names if name not in _OPTIONAL_COLUMNS),
-        *(f"abs({name}) < double('infinity')" for name in FEATURES),
-        f"(age IS NOT NULL OR get(fields, {MART.names.index('age')}) = '')",
-        f"{TENURE} >= 0",
-        f"{CHURNED} IN (0, 1)",
-    ]
-    return F.expr(" AND ".join(conditions))
+def _flaw() -> Column:
+    """The first thing that is wrong with a line; null if it is a good record."""
+    given = {name: f"get(fields, {position}) != ''" for position, name in enumerate(MART.names)}
+    numbers = [field.name for field in MART if field.dataType != TEXT]
+    demands = {
+        "malformed": [f"size(fields) = {len(MART)}"],
+        "missing_value": [given[name] for name in MART.names if name not in _OPTIONAL_COLUMNS],
+        "number_too_large": [f"(NOT {given[name]} OR abs(double({name})) < double('infinity'))" for name in numbers],
+        "impossible_label": [f"{TENURE} >= 0", f"{CHURNED} IN (0, 1)"],
+    }
+    cases = (f"WHEN ({' AND '.join(demand)}) IS NOT TRUE THEN '{flaw}'" for flaw, demand in demands.items())
+    return F.expr(f"CASE {' '.join(cases)} END")

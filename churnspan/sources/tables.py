@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
@@ -21,6 +21,10 @@ class ShopTables(NamedTuple):
     items: DataFrame
     events: DataFrame
 
+    def where(self, condition: Column) -> "ShopTables":
+        """The shop with only the items and events that meet a condition."""
+        return ShopTables(self.users, self.items.filter(condition), self.events.filter(condition))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.

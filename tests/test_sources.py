@@ -88,7 +88,7 @@ def test_every_line_of_a_mart_file_is_accounted_for(spark, mart_folder, tmp_path
     with setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
         load = mart_files.load_mart_files(spark, f"{tmp_path}/missing", f"{tmp_path}/lines", fallback=mart_folder)
     assert load.counts == {"loaded": 500 + len(GOOD_LINES), "rejected": len(BROKEN_LINES), "skipped": 3}
-    assert sorted(map(tuple, load.rejected.collect())) == sorted(("a b+c.csv", line) for line in BROKEN_LINES)
+    assert sorted(row[:2] for row in load.rejected.collect()) == sorted(("a b+c.csv", line) for line in BROKEN_LINES)
     assert [tuple(row) for row in load.mart.filter("user_id IN (2, 3)").orderBy("user_id").collect()] == [
         (2, None, None, None, 100, 0.5, 5, 0, 0, 1, 7, 0),
         (3, -1, " m ", 'Partner, "Gold"', 1, 1, 1, 1, 1, 1, 7, 1),

@@ -1,23 +1,18 @@
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
-from churnspan.functions.timing import time_literal
 from churnspan.operators.stored_mart import StoredMart
 from churnspan.plans import features, features_sql
 from churnspan.sources import versioned
-from churnspan.sources.tables import ShopTables, read_shop
+from churnspan.sources.tables import read_shop
 from tests.support import assert_matches_sql, assert_same_rows, records, write_tables
 
-CUTOFF = datetime(2024, 1, 1)
-
 
 def test_a_stopped_merge_is_readable_and_a_repeated_one_changes_nothing(spark, messy_dir, tmp_path, monkeypatch):
     shop = read_shop(spark, messy_dir)
-    earlier = F.col("received_at") < time_literal(CUTOFF)
     stored = StoredMart(spark, str(tmp_path))
-    stored.take_in(0, ShopTables(shop.users, shop.items.filter(earlier), shop.events.filter(earlier)))
+    stored.advance(shop, until=datetime(2023, 10, 1))
     before = records(stored.mart.read())
     write_note = versioned.write_note
 
@@ -28,13 +23,13 @@ def test_a_stopped_merge_is_readable_and_a_repeated_one_changes_nothing(spark, m
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(versioned, "write_note", stop_before_the_last_commit)
-        stored.take_in(1, shop, CUTOFF)
+        stored.advance(shop, until=datetime(2024, 2, 1))
     assert_same_rows(records(stored.mart.read()), before)
 
-    for delivery in (1, 1, 2):
-        StoredMart(spark, str(tmp_path)).take_in(delivery, shop, CUTOFF)
+    for until in (None, None, datetime(2024, 2, 1)):
+        StoredMart(spark, str(tmp_path)).advance(shop, until)
         assert_matches_sql(stored.mart.read(), features_sql.FEATURE_MART, messy_dir)
-    assert stored.mart.changes.read([2]).isEmpty()
+    assert list(stored.mart.changes.batches()) == [2, 1, 0]
 
 
 def test_a_late_purchase_reaches_somebody_else_through_a_shared_session(spark, tmp_path):
@@ -57,5 +52,5 @@ def test_a_late_purchase_reaches_somebody_else_through_a_shared_session(spark, t
         ],
     )
     [customer] = records(features.feature_mart_incremental(spark, shop, str(tmp_path / "stored")))
-    [earlier] = records(StoredMart(spark, str(tmp_path / "stored")).mart.read(before=1))
+    [earlier] = records(StoredMart(spark, str(tmp_path / "stored")).before_last_delivery())
     assert (earlier["cart_add_velocity_mean"], customer["cart_add_velocity_mean"]) == (2, 999)

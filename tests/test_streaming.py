@@ -161,7 +161,7 @@ def test_dropped_files_are_loaded_once(spark, tmp_path):
         job = MartFileIntake(spark, str(tmp_path))
         job.catch_up(read_lines(spark.readStream, str(inbox)))
     assert job.mart().count() == len(GOOD_LINES)
-    assert sorted(map(tuple, job.rejected().collect())) == sorted(("broken.csv", line) for line in BROKEN_LINES)
+    assert sorted(row[:2] for row in job.rejected().collect()) == sorted(("broken.csv", line) for line in BROKEN_LINES)
 
 
 def test_starting_a_job_leaves_the_session_settings_alone(spark, tmp_path):
