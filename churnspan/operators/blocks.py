@@ -20,7 +20,13 @@ from churnspan.operators.skew import slice_rows
 from churnspan.schemas import INT, schema
 
 BLOCK_ROWS = 65_536
-FAN_IN = 16
+
+# How many partial sums one task adds up, and how many may be fetched instead.
+_FAN_IN = 16
+_MAX_FETCHED = 48
+
+# Sizes of a shard, in slices.
+_SMALLEST_SHARD, _AMPLE_SHARD, _LARGEST_SHARD = 0.08, 4, 50
 
 Sums = list[np.ndarray]
 _KEYED_PAYLOAD = schema(key=INT, payload=BinaryType())
@@ -50,11 +56,15 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def shard_count(spark: SparkSession, n_rows: int, sharing: int = 1) -> int:
-    """Into how many parts to cut rows: enough for the cores that ``sharing`` models leave each, and none huge."""
-    unit = slice_rows(spark)
-    cores = max(spark.sparkContext.defaultParallelism // sharing, 1)
-    return max(min(cores, math.ceil(12 * n_rows / unit)), math.ceil(n_rows / (10 * unit)), 1)
+def shard_count(spark: SparkSession, n_rows: int, n_models: int = 1) -> int:
+    """Into how many parts to cut the rows.
+
+    Every part of every model yields its own partial sums, so cores are first shared out among the models.
+    Rows are cut further as they grow: over all cores, and beyond that only to keep a cached part moderate.
+    """
+    cores, slices = spark.sparkContext.defaultParallelism, n_rows / slice_rows(spark)
+    for_idle_cores = min(cores // n_models, math.ceil(slices / _SMALLEST_SHARD))
+    return max(1, for_idle_cores, min(cores, math.ceil(slices / _AMPLE_SHARD)), math.ceil(slices / _LARGEST_SHARD))
 
 
 def pack(rows: DataFrame, to_blocks: Callable[[pa.Table], Iterable[tuple[int, Any]]]) -> DataFrame:
@@ -84,36 +94,47 @@ def sum_blocks(
 ) -> dict[int, Any]:
     """Add up ``partial(key, block)`` for each key, and return ``finish(key, total)``.
 
-    ``parts`` is the most partitions that hold blocks of one key. Nowhere do more than about ``FAN_IN``
-    partial sums of a key meet, and a total that is complete inside a task is finished there.
+    ``parts`` is the most partitions that hold blocks of one key.
     """
 
-    def stage(frame: DataFrame, read: Callable, is_last: bool) -> DataFrame:
+    def partials(batches):
+        return ((key, partial(key, block)) for key, block in _deserialized(batches))
+
+    return _sum(blocks, partials, n_keys, parts, finish)
+
+
+def sum_rows(rows: DataFrame, partial: Callable[[pa.Table], Sums], n_rows: int) -> Sums | None:
+    """Add up ``partial`` over all rows in a single pass; None if there are none."""
+
+    def partials(batches):
+        return ((0, partial(table)) for table in in_blocks(batches))
+
+    parts = shard_count(rows.sparkSession, n_rows)
+    return _sum(rows.coalesce(parts), partials, 1, parts, lambda key, sums: sums).get(0)
+
+
+def _sum(frame: DataFrame, partials: Callable, n_keys: int, parts: int, finish: Callable) -> dict[int, Any]:
+    """A few partial sums are fetched. More are added up in further stages, and finished by the last of them."""
+
+    def stage(source: DataFrame, read: Callable, is_last: bool) -> DataFrame:
         def run(batches):
             _settle_imports()
-            totals = _added((key, read(key, payload)) for key, payload in _deserialized(batches))
+            totals = _added(read(batches))
             return _serialized((key, finish(key, sums) if is_last else sums) for key, sums in totals.items())
 
-        return frame.mapInArrow(run, _KEYED_PAYLOAD)
+        return source.mapInArrow(run, _KEYED_PAYLOAD)
 
-    sums = stage(blocks, partial, parts == 1)
-    if parts > FAN_IN:
+    sums = stage(frame, partials, parts == 1)
+    if n_keys * parts > _MAX_FETCHED:
         while parts > 1:
-            parts = math.ceil(parts / FAN_IN)
-            tasks = min(n_keys * parts, blocks.sparkSession.sparkContext.defaultParallelism)
+            parts = math.ceil(parts / _FAN_IN)
+            tasks = min(n_keys * parts, frame.sparkSession.sparkContext.defaultParallelism)
             grouped = sums.withColumn("group", F.spark_partition_id() % parts).repartition(tasks, "key", "group")
-            sums = stage(grouped, lambda key, payload: payload, parts == 1)
+            sums = stage(grouped, _deserialized, parts == 1)
     results = _deserialized(sums.toArrow().to_batches())
     return dict(results) if parts == 1 else {key: finish(key, sums) for key, sums in _added(results).items()}
 
 
-def sum_rows(rows: DataFrame, partial: Callable[[pa.Table], Sums], n_rows: int) -> Sums | None:
-    """Add up ``partial`` over all rows in a single pass; None if there are none."""
-    parts = shard_count(rows.sparkSession, n_rows)
-    partials = pack(rows.coalesce(parts), lambda table: [(0, partial(table))])
-    return sum_blocks(partials, lambda key, sums: sums, 1, parts).get(0)
-
-
 def _settle_imports() -> None:
     """Spare a reused worker from walking through its imported libraries in the garbage collection after each task.
 

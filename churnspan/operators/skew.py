@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnspan.functions.numeric import with_count_below
@@ -115,7 +115,7 @@ class SlicedWindow:
     def _across(self, within: Sequence[str] = ()) -> WindowSpec:
         return Window.partitionBy(*self.keys, *within).orderBy(_SLICE)
 
-    def _per_slice(self, rows: DataFrame, within: Sequence[str] = ()):
+    def _per_slice(self, rows: DataFrame, within: Sequence[str] = ()) -> GroupedData:
         return self.assign(rows.filter(self.is_heavy)).groupBy(*self._partition_columns(within))
 
     def _attach(self, rows: DataFrame, summary: DataFrame, carried: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -137,8 +137,8 @@ class SkewProfile:
     step: int = _SAMPLED_PER_SLICE
 
     @classmethod
-    def of(cls, rows: DataFrame, *columns: str, row_count: int | None = None) -> "SkewProfile":
-        total = rows.count() if row_count is None else row_count
+    def of(cls, rows: DataFrame, *columns: str) -> "SkewProfile":
+        total = rows.count()
         size = max(slice_rows(rows.sparkSession), total // MAX_SLICES)
         if total <= 2 * size:
             return cls()
@@ -210,11 +210,9 @@ class KeySet:
         return SkewProfile.of(table, self._key).join(table, self._values, self._key, how)
 
 
-def with_row_number(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str], row_count: int | None = None
-) -> DataFrame:
+def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the rows of groups of any size from 1, in ascending ``order``."""
-    return SkewProfile.of(rows, *keys, *order, row_count=row_count).window(keys, order).row_number(rows, name)
+    return SkewProfile.of(rows, *keys, *order).window(keys, order).row_number(rows, name)
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:

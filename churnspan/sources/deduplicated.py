@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from churnspan.functions.timing import time_literal
 from churnspan.schemas import DATE, schema
 from churnspan.sources.storage import list_names
 from churnspan.sources.tables import collect_bounded, small_frame
@@ -18,10 +19,10 @@ _FILES_PER_TASK = 32
 
 
 class DeduplicatedTable:
-    """Rows with a unique ``key``, divided by a date that follows from their content.
+    """Rows with a unique ``key`` and a ``received_at``, divided by a date that follows from their content.
 
-    A copy has the same date as its original, so new rows are compared only with the dates that they touch.
-    That keeps the work per batch level as the table grows, and needs no state of every key ever seen.
+    A copy equals its original in every column. A batch is therefore compared only with the stored rows of its
+    own dates that were received no earlier than its oldest row, and no state of every key ever seen is needed.
     Appending is idempotent: a batch that was stored in part is completed by appending it again.
     """
 
@@ -33,14 +34,16 @@ class DeduplicatedTable:
         self._date_column = date_column
 
     def append(self, rows: DataFrame) -> None:
-        counted = collect_bounded(rows.groupBy(self._date_column).count(), _MAX_DATES, "dates in one batch")
-        sizes = dict(zip(*counted.to_pydict().values()))
-        if not sizes:
+        per_date = rows.groupBy(self._date_column).agg(F.count("*"), F.min("received_at"))
+        dates, counts, arrivals = collect_bounded(per_date, _MAX_DATES, "dates in one batch").to_pydict().values()
+        if not dates:
             return
+        sizes = dict(zip(dates, counts))
         fresh = rows.select(*self._columns.names).distinct()
-        if touched := self._stored_folders() & {f"{self._date_column}={day}" for day in sizes}:
-            reader = rows.sparkSession.read.schema(StructType([self._columns[self._key]]))
-            known = reader.parquet(*(f"{self._path}/{name}" for name in sorted(touched)))
+        if touched := self._stored_folders() & {f"{self._date_column}={day}" for day in dates}:
+            reader = rows.sparkSession.read.schema(StructType([self._columns[self._key], self._columns["received_at"]]))
+            stored = reader.parquet(*(f"{self._path}/{name}" for name in sorted(touched)))
+            known = stored.filter(F.col("received_at") >= time_literal(min(arrivals)))
             fresh = fresh.join(known, self._key, "left_anti").select(*self._columns.names)
         # With a staging folder of its own, this write cannot publish files that a killed one left behind.
         own_staging = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}

@@ -6,13 +6,18 @@ built from the mart's schema.
 """
 
 import logging
+import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from churnspan.schemas import BIGINT, CATEGORIES, CHURNED, DOUBLE, MART, TENURE, TEXT, schema
+from churnspan.schemas import BIGINT, BOOLEAN, CATEGORIES, CHURNED, DOUBLE, MART, TENURE, TEXT, schema
 from churnspan.sources.storage import exists
 
 log = logging.getLogger(__name__)
@@ -20,6 +25,7 @@ log = logging.getLogger(__name__)
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
 SORTED_LINES = schema(MART, file_name=TEXT, line_text=TEXT, reason=TEXT, outcome=TEXT)
 
+_LINES = schema(file_name=TEXT, line_text=TEXT, is_header=BOOLEAN)
 _OPTIONAL_COLUMNS = ("age", *CATEGORIES)
 _NUMBER_PATTERNS = {BIGINT: r"[+-]?\d++", DOUBLE: r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"}
 _QUOTED_TEXT, _BARE_TEXT = '(?:[^"]++|"")*+', '[^",]*+'
@@ -49,26 +55,19 @@ def load_mart_files(spark: SparkSession, path: str, target: str, fallback: str |
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of all files under ``path``, as a batch or as a stream."""
-    return reader.text(path, recursiveFileLookup=True).selectExpr(
-        "value AS line_text", "_metadata.file_path AS file_path", "_metadata.file_block_start = 0 AS in_first_split"
+    """The lines of all files under ``path``, as a batch or as a stream, with each file's first line marked."""
+    lines = reader.text(path, recursiveFileLookup=True).selectExpr(
+        "value", "_metadata.file_path", "_metadata.file_block_start = 0 AS in_first_split"
     )
+    return lines.mapInArrow(_describe_lines, _LINES)
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
     """Give each line of ``read_lines`` its outcome: typed values if loaded, its text and a reason if rejected."""
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
-    files = (
-        placed.groupBy("file_path")
-        .agg(F.expr("min(place) FILTER (WHERE in_first_split)").alias("header_place"))
-        .withColumn("file_name", _file_name())
-    )
-    is_no_record = F.expr("place = header_place OR line_text = ''")
+    is_no_record = F.expr("is_header OR line_text = ''")
     outcome = F.when(is_no_record, SKIPPED).when(F.col("reason").isNull(), LOADED).otherwise(REJECTED)
     return (
-        # One row per file: smaller than the listing that Spark holds anyway to plan the scan.
-        placed.join(F.broadcast(files), "file_path")
-        .withColumn("fields", _fields())
+        lines.withColumn("fields", _fields())
         .withColumns({field.name: _typed(position) for position, field in enumerate(MART)})
         .withColumn("reason", _flaw())
         .withColumn("outcome", outcome)
@@ -106,15 +105,26 @@ def restore_files(archive: DataFrame, folder: str, mode: str = "overwrite") -> N
     ordered.write.mode(mode).option("maxRecordsPerFile", 0).partitionBy("file_name", "part").text(folder)
 
 
-def _file_name() -> Column:
-    """A file's own name, or the name of the restored file that it is a part of."""
+def _describe_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads each of its splits in order, so a header is the line with which a file's first split begins."""
+    begun = set()
+    for batch in batches:
+        paths = batch["file_path"].dictionary_encode()
+        early_rows = np.flatnonzero(batch["in_first_split"].to_numpy(zero_copy_only=False))
+        _, firsts = np.unique(paths.indices.to_numpy()[early_rows], return_index=True)
+        is_header = np.zeros(batch.num_rows, bool)
+        for row in early_rows[firsts]:
+            is_header[row] = paths[row].as_py() not in begun
+            begun.add(paths[row].as_py())
+        names = pa.array([_file_name(path) for path in paths.dictionary.to_pylist()], pa.string())
+        yield pa.record_batch([names.take(paths.indices), batch["value"], is_header], _LINES.names)
 
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path = unescape(F.col("file_path"))
-    restored = F.regexp_extract(path, r"/file_name=([^/]+)/part=\d+/[^/]+$", 1)
-    return F.when(restored != "", unescape(restored)).otherwise(F.substring_index(path, "/", -1))
+def _file_name(url: str) -> str:
+    """A file's own name, or the name of the restored file that it is a part of."""
+    path = unquote(url)
+    restored = re.search(r"/file_name=([^/]+)/part=\d+/[^/]+$", path)
+    return unquote(restored[1]) if restored else path.rpartition("/")[2]
 
 
 def _fields() -> Column:

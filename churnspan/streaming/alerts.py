@@ -14,6 +14,7 @@ from churnspan.streaming.job import StreamJob, each_batch, upserts
 
 _UPDATE = schema(update_id=BIGINT, user_id=BIGINT, published_at=TIME)
 _VERDICT = schema(predicted_risk_score=DOUBLE, alert_level=TEXT)
+_SCORED = schema(_UPDATE, _VERDICT, received_at=TIME)
 _VERSION_ORDER = ("published_at", "update_id")
 
 
@@ -23,19 +24,19 @@ class AlertFeed(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scale: AlertScale):
         super().__init__(spark, folder)
         self._scale = scale
-        self._alerts = DeduplicatedTable(spark, f"{folder}/alerts", schema(_UPDATE, _VERDICT), "update_id", "month")
+        self._alerts = DeduplicatedTable(spark, f"{folder}/alerts", _SCORED, "update_id", "month")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return each_batch(self.scored(stream), lambda updates, _: self.append(updates), cache=True)
 
     def scored(self, updates: DataFrame) -> DataFrame:
-        return self._scale.alerts(updates).select(*_UPDATE.names, *_VERDICT.names)
+        return self._scale.alerts(updates).select(*_SCORED.names)
 
     def append(self, scored: DataFrame) -> None:
         self._alerts.append(scored.withColumn("month", F.trunc(F.to_date("published_at"), "month")))
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("month")
+        return self._alerts.read().drop("received_at", "month")
 
 
 class CurrentAlerts(StreamJob):
@@ -48,12 +49,13 @@ class CurrentAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scale: AlertScale, mart: DataFrame):
         super().__init__(spark, folder)
         self._scale = scale
+        no_version = {name: F.lit(None).cast(_UPDATE[name].dataType) for name in _VERSION_ORDER}
+        self._starting = scale.alerts(mart).withColumns(no_version)
         columns = schema(schema(user_id=BIGINT, update_id=BIGINT, published_at=TIME), _VERDICT)
         self._table = KeyedTable(spark, f"{folder}/current", columns, ["user_id"])
-        no_version = {name: F.lit(None).cast(columns[name].dataType) for name in _VERSION_ORDER}
-        self._table.upsert(0, scale.alerts(mart).withColumns(no_version))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._table.upsert(0, self._starting)
         newest = F.max(F.struct(*_VERSION_ORDER, SCORE, LEVEL)).alias("newest")
         changed = self._scale.alerts(stream).groupBy("user_id").agg(newest).select("user_id", "newest.*")
         return upserts(changed, self._table, first_batch=1)
@@ -75,9 +77,10 @@ class CriticalEntries(StreamJob):
         columns = schema(_UPDATE, previous_score=DOUBLE, predicted_risk_score=DOUBLE)
         self.entries = KeyedTable(spark, f"{folder}/entries", columns, ["user_id", "update_id"])
         self._starting = BatchFolder(spark, f"{folder}/starting", schema(user_id=BIGINT, predicted_risk_score=DOUBLE))
-        self._starting.write(0, scale.alerts(mart))
+        self._batch_alerts = scale.alerts(mart)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._starting.write(0, self._batch_alerts)
         return each_batch(self._history.scored(stream), self._take_in, cache=True)
 
     def read(self) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from churnspan.sources.storage import cached
 from churnspan.sources.versioned import KeyedTable
 
-# Used where the session does not say otherwise. RocksDB lets state outgrow an executor's heap.
+# Used where the session does not say otherwise. RocksDB lets state outgrow an executor's heap, and no job here
+# has anything to emit from a batch without data.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,7 +32,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's work on a streaming DataFrame."""
+        """Write what the job starts from, if anything, and declare its work on a streaming DataFrame."""
 
     @abstractmethod
     def read(self) -> DataFrame:

@@ -91,7 +91,7 @@ class FollowupTriggers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        items = schema(id=BIGINT, user_id=BIGINT, status=TEXT, sale_price=DOUBLE, created_at=TIME)
+        items = schema(id=BIGINT, user_id=BIGINT, status=TEXT, sale_price=DOUBLE, created_at=TIME, received_at=TIME)
         self._items = DeduplicatedTable(spark, f"{folder}/items", items, "id", "quarter")
         columns = schema(user_id=BIGINT, day_offset=INT, due_at=TIME, first_day_spend=DOUBLE)
         self._schedule = _Schedule(spark, f"{folder}/triggers", columns, "day_offset", F.col("due_at"))

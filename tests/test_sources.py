@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from churnspan.schemas import BIGINT, DATE, DOUBLE, TEXT, schema
+from churnspan.schemas import BIGINT, DATE, DOUBLE, TEXT, TIME, schema
 from churnspan.sources import mart_files, versioned
 from churnspan.sources.csv_export import read_csv, write_csv
 from churnspan.sources.deduplicated import DeduplicatedTable
@@ -85,7 +85,10 @@ def mart_folder(tmp_path):
 
 
 def test_every_line_of_a_mart_file_is_accounted_for(spark, mart_folder, tmp_path):
-    with setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
+    with (
+        setting(spark, "spark.sql.files.maxPartitionBytes", 4096),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7),
+    ):
         load = mart_files.load_mart_files(spark, f"{tmp_path}/missing", f"{tmp_path}/lines", fallback=mart_folder)
     assert load.counts == {"loaded": 500 + len(GOOD_LINES), "rejected": len(BROKEN_LINES), "skipped": 3}
     assert sorted(row[:2] for row in load.rejected.collect()) == sorted(("a b+c.csv", line) for line in BROKEN_LINES)
@@ -135,11 +138,13 @@ def test_a_keyed_table_follows_its_batches_across_snapshots(spark, tmp_path, mon
 
 
 def test_a_deduplicated_table_takes_each_row_once(spark, tmp_path):
-    table = DeduplicatedTable(spark, str(tmp_path), schema(id=BIGINT), "id", "day")
+    columns = schema(id=BIGINT, received_at=TIME)
+    table = DeduplicatedTable(spark, str(tmp_path), columns, "id", "day")
     # Made-up leftovers of a write that was killed after its tasks had finished.
     leftover = tmp_path / "_temporary" / "0" / "task_202401010000000000_0001_m_000000" / "day=2024-01-01"
     leftover.mkdir(parents=True)
     pq.write_table(pa.table({"id": [0]}), leftover / "part-00000.parquet")
     for ids in ([0, 0, 1, 2], [2, 3, 3, 4], [], [0, 1, 2, 3, 4]):
-        table.append(small_frame(spark, [(n, date(2024, 1, 1 + n // 2)) for n in ids], schema(id=BIGINT, day=DATE)))
+        rows = [(n, datetime(2024, 2, 1, n), date(2024, 1, 1 + n // 2)) for n in ids]
+        table.append(small_frame(spark, rows, schema(columns, day=DATE)))
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]

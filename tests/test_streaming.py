@@ -35,7 +35,7 @@ def deliver(job, table, rows):
 
 def item(user_id, days, price=10.0):
     bought = {"status": "Complete", "sale_price": price, "created_at": NOON + timedelta(days=days)}
-    return {"id": next(_numbers), "user_id": user_id, **bought}
+    return {"id": next(_numbers), "user_id": user_id, **bought, "received_at": bought["created_at"]}
 
 
 def click(number, kind, seconds, delay=0, session="s"):
