@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -230,6 +231,19 @@ def repeat_rows(rows: DataFrame, times: str, number: str) -> DataFrame:
     )
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` shuffles every copy to one task. This goes before it and leaves it only a few.
+    """
+
+    def thin(batches):
+        for batch in batches:
+            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _digest(keys: Sequence[str]) -> str:
     """A number that stands for a key of any type, null included. A collision only makes a light key look heavy."""
     return f"xxhash64({', '.join([*keys, '0'])})"

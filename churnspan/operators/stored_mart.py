@@ -11,7 +11,7 @@ from churnspan.operators.mart import assemble_mart, onboarding_clicks
 from churnspan.operators.skew import KeySet, SkewProfile
 from churnspan.schemas import BEHAVIOUR_FEATURES, BIGINT, DOUBLE, MART, PURCHASE_FEATURES, TEXT, TIME, schema
 from churnspan.sources.storage import exists, materialize, read_note, write_note
-from churnspan.sources.tables import ShopTables
+from churnspan.sources.tables import ShopTables, latest
 from churnspan.sources.versioned import KeyedTable, everything
 
 _BUYERS = schema(
@@ -89,9 +89,8 @@ class StoredMart:
 
 
 def _after_last_arrival(shop: ShopTables) -> datetime | None:
-    arrivals = shop.items.select("received_at").union(shop.events.select("received_at"))
-    latest = arrivals.agg(F.max("received_at")).first()[0]
-    return latest and latest + timedelta(microseconds=1)
+    arrival = latest(shop.items.select("received_at").union(shop.events.select("received_at")), "received_at")
+    return arrival and arrival + timedelta(microseconds=1)
 
 
 def _received(rows: DataFrame, since: datetime) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnspan.operators import lifecycle, mart, purchases, quality, sessions
 from churnspan.operators.skew import SkewProfile
@@ -11,7 +10,7 @@ from churnspan.operators.stored_mart import StoredMart
 from churnspan.schemas import CHANNEL, CHURNED, MART, PURCHASE_FEATURES, TENURE
 from churnspan.sources.csv_export import read_csv, write_csv
 from churnspan.sources.storage import new_folder
-from churnspan.sources.tables import read_shop, read_table
+from churnspan.sources.tables import latest, read_shop, read_table
 
 
 def feature_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,8 +30,8 @@ def feature_mart_incremental(
     """
     shop = read_shop(spark, data_dir)
     stored = StoredMart(spark, output_dir or new_folder(spark, "stored-mart"))
-    if latest := shop.items.agg(F.max("received_at")).first()[0]:
-        stored.advance(shop, until=latest - timedelta(days=delivery_days))
+    if last_arrival := latest(shop.items, "received_at"):
+        stored.advance(shop, until=last_arrival - timedelta(days=delivery_days))
     stored.advance(shop)
     previous = stored.before_last_delivery().selectExpr(
         "user_id", f"{TENURE} AS previous_{TENURE}", f"{CHURNED} AS previous_{CHURNED}"

@@ -1,10 +1,12 @@
 """Source tables, and the passage of small results between Spark and Python."""
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, TimestampType
 
@@ -67,6 +69,10 @@ def collect_bounded(frame: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+def latest(rows: DataFrame, time: str) -> datetime | None:
+    return rows.agg(F.max(time)).first()[0]
+
+
 def write_report(summary: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path`` with a small result, such as one row per predictor, in a single file."""
     summary.repartition(1).write.parquet(path, "overwrite")

@@ -15,9 +15,10 @@ from pyspark.sql.types import StructType
 from churnspan.functions.timing import exact_seconds, instant, seconds, time_cell, time_literal
 from churnspan.operators import sessions
 from churnspan.operators.sessions import CART_EVENT, CLICK_COLUMNS, LATE_AFTER_HOURS, PRODUCT_EVENT, SESSION
-from churnspan.operators.skew import SkewProfile
+from churnspan.operators.skew import SkewProfile, thin_copies
 from churnspan.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIME, WEB_EVENTS, schema
 from churnspan.sources.storage import cached
+from churnspan.sources.tables import latest
 from churnspan.sources.versioned import BatchFolder
 from churnspan.streaming.job import StreamJob, each_batch
 
@@ -102,7 +103,10 @@ class SessionOverload(StreamJob):
         return self._flagged.read().drop("batch")
 
     def _take_in(self, events: DataFrame, step: int) -> None:
-        complete_until = events.agg(F.max("received_at")).first()[0] - timedelta(hours=LATE_AFTER_HOURS)
+        clock = latest(events, "received_at")
+        if clock is None:
+            return
+        complete_until = clock - timedelta(hours=LATE_AFTER_HOURS)
         clicks = timely_clicks(events)
         if note := self._waiting.note_before(step):
             passed = datetime.fromisoformat(note["complete_until"])
@@ -134,8 +138,7 @@ class FastCartAdds(StreamJob):
 
         def clicks_of(event_type: str) -> DataFrame:
             return (
-                timely_clicks(stream)
-                .filter(F.col("event_type") == event_type)
+                thin_copies(timely_clicks(stream).filter(F.col("event_type") == event_type), "id")
                 .withColumns({"instant": instant("created_at"), "second": time_cell("created_at", 1)})
                 .withWatermark("instant", patience)
                 .dropDuplicates(["id", "instant"])

@@ -59,22 +59,18 @@ class StreamJob(ABC):
 
 
 def each_batch(stream: DataFrame, step: Callable[[DataFrame, int], None], cache: bool = False) -> DataStreamWriter:
-    """Hand every micro-batch with rows to ``step``, which has to be idempotent and may read the batch many times.
+    """Hand every micro-batch to ``step``, which has to be idempotent and may read the batch many times.
 
     A stream that is scored or aggregated on its way here needs ``cache``, so that this happens only once.
     """
 
-    def run(rows: DataFrame, batch: int) -> None:
-        if not rows.isEmpty():
-            step(rows, batch)
-
-    def run_cached(rows: DataFrame, batch: int) -> None:
+    def cached_step(rows: DataFrame, batch: int) -> None:
         with cached(rows):
             # Counting runs every partition, which stateful operators need even if ``step`` skips the batch.
-            if rows.count():
-                step(rows, batch)
+            rows.count()
+            step(rows, batch)
 
-    return stream.writeStream.foreachBatch(run_cached if cache else run)
+    return stream.writeStream.foreachBatch(cached_step if cache else step)
 
 
 def upserts(aggregate: DataFrame, table: KeyedTable, first_batch: int = 0) -> DataStreamWriter:

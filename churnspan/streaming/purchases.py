@@ -13,10 +13,11 @@ from pyspark.sql.types import StructType
 from churnspan.functions.timing import time_literal
 from churnspan.operators.lifecycle import INACTIVE_DAYS, is_undone, valid_purchases
 from churnspan.operators.purchases import FOLLOWUP_OFFSETS, in_first_day, onboarding_items
-from churnspan.operators.skew import KeySet
+from churnspan.operators.skew import KeySet, thin_copies
 from churnspan.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME, schema
 from churnspan.sources.deduplicated import DeduplicatedTable
 from churnspan.sources.storage import cached
+from churnspan.sources.tables import latest
 from churnspan.sources.versioned import KeyedTable
 from churnspan.streaming.job import StreamJob, each_batch, upserts
 
@@ -34,8 +35,7 @@ class Lifecycles(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         changed = (
-            valid_purchases(stream)
-            .select("id", "user_id", "created_at")
+            thin_copies(valid_purchases(stream).select("id", "user_id", "created_at"), "id")
             .dropDuplicates(["id"])
             .groupBy("user_id")
             .agg(
@@ -80,7 +80,7 @@ class Lapses(StreamJob):
             .withColumn("churn_date", F.date_add("last_purchase_date", self._inactive_days))
             .filter("return_date IS NULL OR return_date > churn_date")
         )
-        self._schedule.update(batch, KeySet(buyers, "user_id"), lapses, _latest(buyers))
+        self._schedule.update(batch, KeySet(buyers, "user_id"), lapses, latest(buyers, "created_at"))
 
 
 class FollowupTriggers(StreamJob):
@@ -107,7 +107,7 @@ class FollowupTriggers(StreamJob):
         self._items.append(known.withColumn("quarter", F.trunc(F.to_date("created_at"), "quarter")))
         buyers = KeySet(known, "user_id")
         with cached(buyers.inside(self._items.read())) as history:
-            self._schedule.update(batch, buyers, _triggers(history), _latest(items))
+            self._schedule.update(batch, buyers, _triggers(history), latest(items, "created_at"))
 
 
 def _triggers(items: DataFrame) -> DataFrame:
@@ -125,10 +125,6 @@ def _triggers(items: DataFrame) -> DataFrame:
     )
 
 
-def _latest(rows: DataFrame) -> datetime:
-    return rows.agg(F.max("created_at")).first()[0]
-
-
 class _Schedule:
     """Rows per user that each fall due at some time. The clock is the latest item of anybody.
 
@@ -141,8 +137,10 @@ class _Schedule:
         self._falls_due = falls_due
         self._table = KeyedTable(spark, path, schema(columns, is_due=BOOLEAN), ["user_id", key])
 
-    def update(self, batch: int, users: KeySet, rows: DataFrame, clock: datetime) -> None:
+    def update(self, batch: int, users: KeySet, rows: DataFrame, clock: datetime | None) -> None:
         """Replace the rows of ``users`` by ``rows``, and move the clock on unless it is further already."""
+        if clock is None:
+            return
         if note := self._table.changes.note_before(batch):
             clock = max(clock, datetime.fromisoformat(note["clock"]))
         is_due = self._falls_due <= time_literal(clock)

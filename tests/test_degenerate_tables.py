@@ -31,6 +31,8 @@ def empty_dir(tmp_path_factory):
         (monitoring.model_concordance, 1),
         (monitoring.model_partial_loss, 1),
         (live.stream_session_overload, 0),
+        (live.stream_followup_triggers, 0),
+        (live.stream_critical_entries, 0),
         (live.stream_mart_csv_intake, 0),
     ],
     ids=lambda value: getattr(value, "__name__", None),

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from churnspan.operators import sessions
 from churnspan.operators.quantiles import exact_median, exact_quantiles
-from churnspan.operators.skew import SLICE_ROWS_SETTING, KeySet, SkewProfile, SlicedWindow, repeat_rows
+from churnspan.operators.skew import SLICE_ROWS_SETTING, KeySet, SkewProfile, SlicedWindow, repeat_rows, thin_copies
 from churnspan.schemas import DOUBLE, schema
 from churnspan.sources.tables import read_table, small_frame
 from tests.support import assert_same_rows, physical_plan, records, setting
@@ -74,6 +74,11 @@ def test_masses_of_copies_are_folded_before_the_shuffle(spark, messy_dir, thin_s
     assert most > 20
 
 
+def test_thinning_leaves_each_key_but_few_of_its_copies(spark):
+    thinned = thin_copies(spark.range(0, 9000, 1, 4).selectExpr("if(id % 3 = 0, 0, id) AS id"), "id")
+    assert (thinned.distinct().count(), thinned.filter("id = 0").count()) == (6001, 4)
+
+
 def test_repeated_rows_are_numbered_and_spread(spark, thin_slices):
     repeated = repeat_rows(spark.createDataFrame([(1,), (5,), (6,), (200,)], "times long"), "times", "number")
     placed = records(repeated.withColumn("task", F.spark_partition_id()))
