@@ -230,7 +230,7 @@ def _pack(
     days: np.ndarray,
     shards: int,
 ) -> DataFrame:
-    """Blocks keyed by group number: each row's (day, outcome) cell, ascending, and its standardised predictors."""
+    """Blocks keyed by group number: each row's (day, outcome) cell, ascending, and its predictors with their scales."""
     width = len(predictors)
 
     def to_blocks(table):
@@ -244,13 +244,27 @@ def _pack(
             if len(members):
                 members = members[np.argsort(cells[members], kind="stable")]
                 varying = np.flatnonzero(moments.deviations)
-                centred = values[np.ix_(varying, members)] - moments.means[varying, None]
-                yield number, (cells[members], centred / moments.deviations[varying, None])
+                columns = [_narrowed(column) for column in values[np.ix_(varying, members)]]
+                yield number, (cells[members], columns, moments.means[varying], moments.deviations[varying])
 
     rows = customers.select(TENURE, CHURNED, *([by] if by else []), *blocks.numbered(predictors.values()))
     return blocks.pack(rows.coalesce(shards), to_blocks)
 
 
+def _narrowed(column: np.ndarray) -> np.ndarray:
+    """Indicators and small whole numbers as bytes, which more than halves what every pass has to read."""
+    as_bytes = np.clip(column, 0, 255).astype(np.uint8)
+    return as_bytes if np.array_equal(as_bytes, column) else column
+
+
+def _standardised(block: tuple) -> tuple[np.ndarray, np.ndarray]:
+    cells, columns, means, deviations = block
+    values = np.empty((len(columns), len(cells)))
+    for row, column, mean, deviation in zip(values, columns, means, deviations):
+        np.divide(column - mean, deviation, out=row)
+    return cells, values
+
+
 def _converge(searches: list[list[_Newton]], packed: DataFrame, n_days: int, shards: int, max_steps: int) -> None:
     for _ in range(max_steps):
         searching = [[search for search in group if not search.is_done] for group in searches]
@@ -271,7 +285,7 @@ def _converge(searches: list[list[_Newton]], packed: DataFrame, n_days: int, sha
 
 def _day_sums(packed: DataFrame, coefs: list[list[np.ndarray]], n_days: int, shards: int) -> dict[int, blocks.Sums]:
     def partial(group, block):
-        cells, values = block
+        cells, values = _standardised(block)
         starts = np.flatnonzero(np.diff(cells, prepend=-1))
         results = []
         for coef in coefs[group]:
@@ -288,7 +302,7 @@ def _day_sums(packed: DataFrame, coefs: list[list[np.ndarray]], n_days: int, sha
 
 def _cross_products(packed: DataFrame, weights: list[list[_Weights]], shards: int) -> dict[int, blocks.Sums]:
     def partial(group, block):
-        cells, values = block
+        cells, values = _standardised(block)
         return [(values * (np.exp(coef @ values) * by_cell[cells])) @ values.T for coef, by_cell in weights[group]]
 
     return blocks.sum_blocks(packed, partial, len(weights), shards)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnspan.schemas import CHURNED
 from churnspan.sources.tables import collect_bounded
 
-MAX_GROUPS = 100_000
+_MAX_SUMMARIES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -28,24 +28,28 @@ class Moments:
 def predictor_moments(rows: DataFrame, predictors: Mapping[str, Column], by: str | None = None) -> dict[Any, Moments]:
     """Moments for each value of the column ``by``, or of all rows under the key None."""
     group = F.col(by) if by else F.lit(None).cast("string")
-    columns = [f"x{position}" for position in range(len(predictors))]
-    per_predictor = [
-        "count(*) - count({x})",
-        "if(min({x}) < max({x}), avg({x}), coalesce(min({x}), 0))",
-        "if(min({x}) < max({x}), stddev_samp({x}), 0)",
-    ]
     summaries = (
-        rows.select(group, CHURNED, *predictors.values())
-        .toDF("group", CHURNED, *columns)
-        .groupBy("group")
+        rows.select(group.alias("group"), CHURNED, F.posexplode(F.array(*predictors.values())).alias("position", "x"))
+        .groupBy("group", "position")
         .agg(
-            F.count("*"),
-            F.sum(CHURNED),
-            *(F.expr(f"array({', '.join(figure.format(x=x) for x in columns)})") for figure in per_predictor),
+            F.count("*").alias("n_rows"),
+            F.sum(CHURNED).alias("n_events"),
+            F.expr("count(*) - count(x)").alias("n_missing"),
+            F.expr("if(min(x) < max(x), avg(x), coalesce(min(x), 0))").alias("mean"),
+            F.expr("if(min(x) < max(x), stddev_samp(x), 0)").alias("deviation"),
         )
     )
-    found = (row.values() for row in collect_bounded(summaries, MAX_GROUPS, f"values of {by}").to_pylist())
-    return {key: Moments(n_rows, n_events, *map(np.array, arrays)) for key, n_rows, n_events, *arrays in found}
+    groups = {}
+    for row in collect_bounded(summaries, _MAX_SUMMARIES, "groups times predictors").sort_by("position").to_pylist():
+        groups.setdefault(row["group"], []).append(row)
+    return {
+        key: Moments(
+            found[0]["n_rows"],
+            found[0]["n_events"],
+            *(np.array([row[name] for row in found]) for name in ("n_missing", "mean", "deviation")),
+        )
+        for key, found in groups.items()
+    }
 
 
 def require_complete(predictors: Mapping[str, Column], moments: Moments) -> None:
