@@ -179,7 +179,7 @@ def _pair_counts(
         keys = [tallies[name][0].as_py() for name in (*by, "wider_range")]
         return pa.table([[value] for value in (*keys, tally.to_bytes(), *tally.counts())], schema=merged_fields)
 
-    # Many weightings make a cell costly, so Spark must not judge those ranges by their bytes and unite them.
+    # Many weightings make a cell costly, so Spark must not unite ranges because they have few bytes.
     partitions = [ranges] if weightings > 1 else []
     tallies = (
         cells.repartitionByRange(*partitions, *by, "risk")

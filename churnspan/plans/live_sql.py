@@ -1,7 +1,7 @@
 """What the streaming jobs hold after a whole table, in DuckDB SQL over that table."""
 
 from churnspan.plans.features_sql import seconds_between
-from churnspan.plans.runs_sql import JUDGED_LINES
+from churnspan.plans.runs_sql import CHECKED_LINES
 from churnspan.plans.scoring_sql import ALERT_EXPORT, with_margin, with_tier
 
 _VALID_ITEMS = "FROM order_items WHERE user_id IS NOT NULL AND status NOT IN ('Cancelled', 'Returned')"
@@ -88,4 +88,4 @@ STREAM_MART_CSV_INTAKE = f"""
     SELECT file_name, count(*) FILTER (is_good) AS loaded, count(*) FILTER (is_record AND NOT is_good) AS rejected,
            count(*) FILTER (is_good AND is_churned = 1) AS churned,
            count(*) FILTER (is_good AND cart_add_velocity_mean = 999) AS missing_velocity
-    FROM ({JUDGED_LINES}) GROUP BY file_name"""
+    FROM ({CHECKED_LINES}) GROUP BY file_name"""

@@ -14,7 +14,7 @@ _MISSPELT = " OR ".join(f"NOT regexp_full_match({text}, '{_SPELLING[field.dataTy
 _MISSING = " OR ".join(f"{text} IS NULL" for text, field in _NUMBERS if field.name != "age")
 _TOO_LARGE = " OR ".join(f"{text} IS NOT NULL AND isfinite({field.name}) IS NOT TRUE" for text, field in _NUMBERS)
 
-JUDGED_LINES = f"""
+CHECKED_LINES = f"""
     WITH cut AS (
         SELECT *, regexp_extract_all(line_text || ',', '("([^"]|"")*"|[^",]*),', 1) AS pieces FROM mart_csv_lines),
     unquoted AS (
@@ -27,8 +27,8 @@ JUDGED_LINES = f"""
            is_record AND reason IS NULL AS is_good
     FROM unquoted"""
 
-MART_CSV_LOAD = f"SELECT {', '.join(MART.names)} FROM ({JUDGED_LINES}) WHERE is_good"
+MART_CSV_LOAD = f"SELECT {', '.join(MART.names)} FROM ({CHECKED_LINES}) WHERE is_good"
 
 MART_CSV_REJECTS = f"""
     SELECT file_name, reason, count(*) AS n_lines, min(line_text) AS example
-    FROM ({JUDGED_LINES}) WHERE is_record AND NOT is_good GROUP BY file_name, reason"""
+    FROM ({CHECKED_LINES}) WHERE is_record AND NOT is_good GROUP BY file_name, reason"""

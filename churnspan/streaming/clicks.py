@@ -92,11 +92,11 @@ class SessionOverload(StreamJob):
         return each_batch(stream.drop("uri"), lambda events, batch: self._take_in(events, 2 * batch))
 
     def close(self) -> None:
-        """Judge the bursts that are still open, because the stream has ended."""
+        """Rate the bursts that are still open, because the stream has ended."""
         last = next(self._waiting.batches(), None)
         if last is not None and last % 2 == 0:
             waiting = self._waiting.read([last]).drop("batch")
-            self._flagged.write(last + 1, self._judge(with_burst(waiting)))
+            self._flagged.write(last + 1, self._flagged_bursts(with_burst(waiting)))
             self._waiting.write(last + 1, waiting.filter(F.lit(False)), self._waiting.note_before(last + 1))
 
     def read(self) -> DataFrame:
@@ -115,10 +115,10 @@ class SessionOverload(StreamJob):
             complete_until = max(complete_until, passed)
         is_closed = F.col("burst_end") + seconds(PAUSE_SECONDS) < time_literal(complete_until)
         with cached(with_burst(clicks)) as placed:
-            self._flagged.write(step, self._judge(placed.filter(is_closed)))
+            self._flagged.write(step, self._flagged_bursts(placed.filter(is_closed)))
             self._waiting.write(step, placed.filter(~is_closed), {"complete_until": complete_until.isoformat()})
 
-    def _judge(self, clicks: DataFrame) -> DataFrame:
+    def _flagged_bursts(self, clicks: DataFrame) -> DataFrame:
         burst = [*SESSION, "burst_start"]
         window = SkewProfile.of(clicks, *burst, *sessions.CLICK_ORDER).window(burst, sessions.CLICK_ORDER)
         measured = sessions.session_metrics(clicks.drop("burst_end"), window, copies_count=False)

@@ -10,9 +10,9 @@ from tests.support import setting, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # A zone with daylight saving exposes any accidental use of local time.
+    # A failed task gets a second attempt, as on a cluster. A zone with daylight saving exposes any use of local time.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

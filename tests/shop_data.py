@@ -69,7 +69,7 @@ def messy_tables(seed=7):
 
 
 def roomy_tables(seed=8):
-    """The messy tables with enough further customers, whose behaviour tells their tenure, to judge a model on."""
+    """The messy tables with enough further customers, whose behaviour tells their tenure, to rate a model on."""
     rng = random.Random(seed)
     tables = messy_tables(seed)
     tables["mart_extract"] += [mart_row(rng, user_id) for user_id in range(400, 6000)]
