@@ -3,20 +3,23 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope_folders: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("scope_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="churnspan-")
     if not context.getCheckpointDir():
@@ -32,7 +35,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    checkpointed = frame.checkpoint()
+    _enrol(frame.sparkSession, checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return checkpointed
+
+
+@contextmanager
+def work_scope() -> Iterator[None]:
+    """Delete the checkpoints and work tables that a ``with`` block makes, when it ends.
+
+    Frames that rest on them can then no longer be read, so the block has to write its results out.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    outer = _scope_folders.set(made)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer)
+        for spark, own_folder in made:
+            _release(spark, own_folder)
+
+
+def settle(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute`` as a work table, and delete the checkpoints and work tables that led to it."""
+    outer = _scope_folders.get()
+    with work_scope():
+        result = compute()
+        _scope_folders.set(outer)
+        return WorkTable(result).rows
 
 
 @contextmanager
@@ -50,12 +80,12 @@ class WorkTable:
     def __init__(self, frame: DataFrame):
         self._spark = frame.sparkSession
         self._own_folder = new_folder(self._spark, "work")
+        _enrol(self._spark, self._own_folder)
         frame.write.mode("errorifexists").parquet(self._own_folder)
         self.rows = self._spark.read.schema(frame.schema).parquet(self._own_folder)
 
     def discard(self) -> None:
-        files, folder = _locate(self._spark, self._own_folder)
-        files.delete(folder, True)
+        _release(self._spark, self._own_folder)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -93,6 +123,16 @@ def read_note(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def _enrol(spark: SparkSession, own_folder: str) -> None:
+    if (made := _scope_folders.get()) is not None:
+        made.append((spark, own_folder))
+
+
+def _release(spark: SparkSession, own_folder: str) -> None:
+    files, folder = _locate(spark, own_folder)
+    files.delete(folder, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
