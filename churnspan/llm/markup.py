@@ -11,11 +11,12 @@ WORD, LINK_WORD, INLINE_TAG, FURNITURE = "word", "link word", "inline tag", "fur
 # Elements that start a new block of text: those that hold prose, and those that lay a page out.
 PROSE_TAGS = frozenset("blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre ul".split())
 LAYOUT_TAGS = frozenset(
-    """address article aside body center details dialog div fieldset footer form header html main menu nav section
-    summary table tbody td tfoot th thead tr""".split()
+    """address article aside body center details dialog div fieldset footer form head header html main menu nav
+    section summary table tbody td tfoot th thead tr""".split()
 )
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_VOID_TAGS = frozenset("area br col embed hr img input source track wbr".split())
+_UNSEEN_TAGS = frozenset("base link meta".split())
 _SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 
 # Page furniture, which is never part of an article: by element, by role, and by a word of its class or id.
@@ -66,7 +67,7 @@ class _Element:
 
 @dataclass
 class Page:
-    """The ``tokens`` of a page. Scripts, styles and comments give none, and a piece of furniture only one."""
+    """The ``tokens`` of a page. Scripts, styles, comments and metadata give none, and a piece of furniture only one."""
 
     tokens: list[Token] = field(default_factory=list)
     _open: list[_Element] = field(default_factory=lambda: [_Element("", None, False)])
@@ -80,7 +81,7 @@ class Page:
         for text, _, slash, name, attributes, bracket in _TOKEN.findall(html):
             if slash:
                 page._end(name.lower())
-            elif name:
+            elif name and name.lower() not in _UNSEEN_TAGS:
                 page._start(name.lower(), attributes)
             elif (text or bracket) and not page._open[-1].furniture:
                 page._text(unescape(text or bracket))
