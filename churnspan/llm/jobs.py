@@ -93,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str, max_epochs: int = 3) -> DataF
 
 def deduplicated_lines(spark: SparkSession, data_dir: str, window: int = 3) -> DataFrame:
     """Give every document's text without the runs of three lines that have occurred before."""
-    return mark_repeated_lines(read_corpus_table(spark, data_dir), window).withColumn("ranges", F.to_json("ranges"))
+    return mark_repeated_lines(read_corpus_table(spark, data_dir), window).drop("ranges").fillna("", "text")
 
 
 def fingerprint_groups(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
