@@ -1,35 +1,33 @@
 """Distributed sums of arrays, for models that make many passes over the same customers.
 
-Rows are packed once into blocks of NumPy arrays. A pass turns each block into partial sums whose size does
-not depend on the number of rows, and Spark adds these up in a tree.
+Rows are packed once into blocks of NumPy arrays. A pass turns each block into partial sums whose size does not
+depend on the number of rows, and Spark adds these up in a tree. Blocks are RDD elements: a fit can take a thousand
+passes, none of which has anything for the query planner to do.
 """
 
-import gc
+import itertools
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from churnspan.operators.skew import slice_rows
-from churnspan.schemas import INT, schema
 
 BLOCK_ROWS = 65_536
 
-# How many partial sums one task adds up, and how many may be fetched instead.
-_FAN_IN = 16
-_MAX_FETCHED = 48
+# How many partial sums one task or the caller receives at most, and how many bytes unless two of them are more.
+_FAN_IN = 48
+_RECEIVED_BYTES = 128 << 20
 
 # Sizes of a shard, in slices.
-_SMALLEST_SHARD, _AMPLE_SHARD, _LARGEST_SHARD = 0.08, 4, 50
+_SMALLEST_SHARD, _AMPLE_SHARD, _LARGEST_SHARD = 0.08, 0.16, 50
 
-Sums = list[np.ndarray]
-_KEYED_PAYLOAD = schema(key=INT, payload=BinaryType())
+Sums = dict[Hashable, np.ndarray]
 
 
 def numbered(values: Iterable[Column]) -> list[Column]:
@@ -59,7 +57,7 @@ def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 def shard_count(spark: SparkSession, n_rows: int, n_models: int = 1) -> int:
     """Into how many parts to cut the rows.
 
-    Every part of every model yields its own partial sums, so cores are first shared out among the models.
+    Every part of every model yields its own partial sums, so for very few rows cores go to the models first.
     Rows are cut further as they grow: over all cores, and beyond that only to keep a cached part moderate.
     """
     cores, slices = spark.sparkContext.defaultParallelism, n_rows / slice_rows(spark)
@@ -67,101 +65,32 @@ def shard_count(spark: SparkSession, n_rows: int, n_models: int = 1) -> int:
     return max(1, for_idle_cores, min(cores, math.ceil(slices / _AMPLE_SHARD)), math.ceil(slices / _LARGEST_SHARD))
 
 
-def pack(rows: DataFrame, to_blocks: Callable[[pa.Table], Iterable[tuple[int, Any]]]) -> DataFrame:
-    """Turn rows into a frame of keyed blocks."""
+def pack(rows: DataFrame, to_blocks: Callable[[pa.Table], Iterable[Any]]) -> RDD:
+    """Turn each partition's rows into blocks."""
 
-    def packed(batches):
-        return _serialized(block for table in in_blocks(batches) for block in to_blocks(table))
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in itertools.chain.from_iterable(map(to_blocks, in_blocks(batches))):
+            yield pa.record_batch({"block": [pickle.dumps(block, pickle.HIGHEST_PROTOCOL)]})
 
-    return rows.mapInArrow(packed, _KEYED_PAYLOAD)
+    return rows.mapInArrow(packed, "block binary").rdd.map(lambda row: pickle.loads(row.block))
 
 
-def map_blocks(blocks: DataFrame, change: Callable[[int, Any], Any]) -> DataFrame:
-    """Replace each block by ``change(key, block)``."""
+def sum_blocks(blocks: RDD, partial: Callable[[Any], Sums], n_bytes: int) -> Sums:
+    """Add up ``partial(block)`` key by key. The ``n_bytes`` of one partition's sums set the tree's depth."""
 
-    def changed(batches):
-        return _serialized((key, change(key, block)) for key, block in _deserialized(batches))
+    def partition_sums(own: Iterable[Any]) -> Iterator[Sums]:
+        totals: Sums = {}
+        for block in own:
+            totals = _added(totals, partial(block))
+        yield totals
 
-    return blocks.mapInArrow(changed, _KEYED_PAYLOAD)
+    return blocks.mapPartitions(partition_sums).treeReduce(_added, tree_depth(blocks.getNumPartitions(), n_bytes))
 
 
-def sum_blocks(
-    blocks: DataFrame,
-    partial: Callable[[int, Any], Sums | None],
-    n_keys: int,
-    parts: int,
-    finish: Callable[[int, Sums], Any] = lambda key, sums: sums,
-) -> dict[int, Any]:
-    """Add up ``partial(key, block)`` for each key, and return ``finish(key, total)``.
+def tree_depth(n_parts: int, n_bytes: int) -> int:
+    fan_in = min(max(_RECEIVED_BYTES // max(n_bytes, 1), 2), _FAN_IN)
+    return next(depth for depth in itertools.count(1) if fan_in**depth >= n_parts)
 
-    ``parts`` is the most partitions that hold blocks of one key.
-    """
-
-    def partials(batches):
-        return ((key, partial(key, block)) for key, block in _deserialized(batches))
-
-    return _sum(blocks, partials, n_keys, parts, finish)
-
-
-def sum_rows(rows: DataFrame, partial: Callable[[pa.Table], Sums], n_rows: int) -> Sums | None:
-    """Add up ``partial`` over all rows in a single pass; None if there are none."""
-
-    def partials(batches):
-        return ((0, partial(table)) for table in in_blocks(batches))
-
-    parts = shard_count(rows.sparkSession, n_rows)
-    return _sum(rows.coalesce(parts), partials, 1, parts, lambda key, sums: sums).get(0)
-
-
-def _sum(frame: DataFrame, partials: Callable, n_keys: int, parts: int, finish: Callable) -> dict[int, Any]:
-    """A few partial sums are fetched. More are added up in further stages, and finished by the last of them."""
-
-    def stage(source: DataFrame, read: Callable, is_last: bool) -> DataFrame:
-        def run(batches):
-            _settle_imports()
-            totals = _added(read(batches))
-            return _serialized((key, finish(key, sums) if is_last else sums) for key, sums in totals.items())
-
-        return source.mapInArrow(run, _KEYED_PAYLOAD)
-
-    sums = stage(frame, partials, parts == 1)
-    if n_keys * parts > _MAX_FETCHED:
-        while parts > 1:
-            parts = math.ceil(parts / _FAN_IN)
-            tasks = min(n_keys * parts, frame.sparkSession.sparkContext.defaultParallelism)
-            grouped = sums.withColumn("group", F.spark_partition_id() % parts).repartition(tasks, "key", "group")
-            sums = stage(grouped, _deserialized, parts == 1)
-    results = _deserialized(sums.toArrow().to_batches())
-    return dict(results) if parts == 1 else {key: finish(key, sums) for key, sums in _added(results).items()}
 
-
-def _settle_imports() -> None:
-    """Spare a reused worker from walking through its imported libraries in the garbage collection after each task.
-
-    That walk takes longer than a whole pass over a small block. Once done, too few objects are left to do it again.
-    """
-    if len(gc.get_objects()) > 50_000:
-        gc.freeze()
-
-
-def _added(partials: Iterable[tuple[int, Sequence[np.ndarray] | None]]) -> dict[int, Sums]:
-    totals = {}
-    for key, sums in partials:
-        if sums is not None:
-            totals[key] = [a + b for a, b in zip(totals[key], sums)] if key in totals else list(sums)
-    return totals
-
-
-def _dumps(value: Any) -> bytes:
-    return pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
-
-
-def _serialized(pairs: Iterable[tuple[int, Any]]) -> Iterator[pa.RecordBatch]:
-    for key, value in pairs:
-        yield pa.record_batch({"key": pa.array([key], pa.int32()), "payload": [_dumps(value)]})
-
-
-def _deserialized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Any]]:
-    for batch in batches:
-        for key, payload in zip(batch["key"], batch["payload"]):
-            yield key.as_py(), pickle.loads(payload.as_buffer())
+def _added(totals: Sums, more: Sums) -> Sums:
+    return totals | {key: totals[key] + sums if key in totals else sums for key, sums in more.items()}

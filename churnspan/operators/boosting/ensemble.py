@@ -41,6 +41,10 @@ class Tree:
                 node_at_leaf.append(2 * number + 1)
         return cls(splits, [nodes[number]["leaf_value"] for number in node_at_leaf])
 
+    def in_node_order(self) -> "Tree":
+        """The same tree as it is read back from its nodes."""
+        return Tree.from_nodes({node[0]: dict(zip(MODEL_NODES.names[1:], node)) for node in self.nodes()})
+
     def nodes(self) -> Iterator[tuple]:
         """Rows of the node table without the tree's number. Node k has the children 2k, on the left, and 2k + 1."""
         node_at_leaf = [1]
@@ -53,14 +57,19 @@ class Tree:
             yield number, True, "", 0.0, False, value
 
 
-def leaf_values(trees: Sequence[Tree], inputs: Mapping[str, np.ndarray]) -> Iterator[np.ndarray]:
-    """For each tree, the value of the leaf that each row reaches. A missing input is NaN."""
+def router_for(inputs: Mapping[str, np.ndarray]) -> Router:
+    """Routes rows by their named predictors. A missing one is NaN."""
 
     def goes_right(condition: Condition) -> np.ndarray:
         feature, threshold, missing_left = condition
         return inputs[feature] >= threshold if missing_left else ~(inputs[feature] < threshold)
 
-    router = Router(len(next(iter(inputs.values()))), goes_right)
+    return Router(len(next(iter(inputs.values()))), goes_right)
+
+
+def leaf_values(trees: Sequence[Tree], inputs: Mapping[str, np.ndarray]) -> Iterator[np.ndarray]:
+    """For each tree, the value of the leaf that each row reaches."""
+    router = router_for(inputs)
     return (np.take(tree.values, router.leaves(tree.splits)) for tree in trees)
 
 

@@ -21,10 +21,8 @@ class Router:
         members = np.zeros((1 << len(splits).bit_length(), (self._n_rows + 7) // 8), np.uint8)
         members[0] = 0xFF
         for (leaf, condition), moved in zip(splits, members[1:]):
-            if condition not in self._meeting:
-                self._meeting[condition] = np.packbits(self._goes_right(condition))
             staying = members[leaf]
-            staying ^= np.bitwise_and(staying, self._meeting[condition], out=moved)
+            staying ^= np.bitwise_and(staying, self._rows_meeting(condition), out=moved)
 
         # Folding the upper half of the leaves onto the lower yields their numbers bit by bit, highest first.
         leaves = np.zeros(self._n_rows, np.min_scalar_type(len(splits)))
@@ -32,3 +30,13 @@ class Router:
             leaves += leaves + np.unpackbits(np.bitwise_or.reduce(members[half:]), count=self._n_rows)
             members = members[:half] | members[half:]
         return leaves
+
+    def taking(self, turns: Sequence[tuple[Hashable, bool]]) -> np.ndarray:
+        """1 for the rows that take all these turns, each a condition and whether it is to the right; else 0."""
+        sides = [self._rows_meeting(condition) ^ np.uint8(0 if right else 0xFF) for condition, right in turns]
+        return np.unpackbits(np.bitwise_and.reduce(sides), count=self._n_rows)
+
+    def _rows_meeting(self, condition: Hashable) -> np.ndarray:
+        if condition not in self._meeting:
+            self._meeting[condition] = np.packbits(self._goes_right(condition))
+        return self._meeting[condition]

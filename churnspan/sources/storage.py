@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -74,18 +76,43 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-class WorkTable:
+class OwnFolder:
+    """A folder that this object creates, and may therefore delete again. One that exists already is refused."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        files, folder = _locate(spark, path)
+        if files.exists(folder) or not files.mkdirs(folder):
+            raise FileExistsError(f"{path} cannot be created")
+        self._spark, self._own_folder = spark, path
+
+    def discard(self) -> None:
+        _release(self._spark, self._own_folder)
+
+
+class WorkTable(OwnFolder):
     """An intermediate result written to a folder of its own, which can be given back when it is done with."""
 
     def __init__(self, frame: DataFrame):
-        self._spark = frame.sparkSession
-        self._own_folder = new_folder(self._spark, "work")
+        super().__init__(frame.sparkSession, new_folder(frame.sparkSession, "work"))
         _enrol(self._spark, self._own_folder)
-        frame.write.mode("errorifexists").parquet(self._own_folder)
+        frame.write.parquet(self._own_folder, "append")
         self.rows = self._spark.read.schema(frame.schema).parquet(self._own_folder)
 
-    def discard(self) -> None:
-        _release(self._spark, self._own_folder)
+
+class HeldBlocks:
+    """An RDD that is cached on the executors. A lost executor's share comes back from a checkpoint."""
+
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        shared_folder(spark)
+        self._spark = spark
+        # Elements that are pickled one by one can be zipped without being pickled anew.
+        self.blocks = blocks._reserialize(BatchedSerializer(CPickleSerializer(), 1))
+        self.blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
+        self.blocks.count()
+
+    def close(self) -> None:
+        self.blocks.unpersist()
+        _release(self._spark, self.blocks.getCheckpointFile())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -101,6 +128,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def list_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files at or under a path, each with a stamp that changes when it is rewritten."""
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return dict(files.selectExpr("path", "concat(length, '@', unix_millis(modificationTime))").collect())
+
+
 def write_note(spark: SparkSession, path: str, content: dict) -> None:
     """Publish a new, small JSON file, so that readers find all of it or nothing."""
     files, location = _locate(spark, path)

@@ -94,3 +94,7 @@ def setting(spark, name, value):
 
 def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_files(folder):
+    return set(Path(folder).rglob("part-*"))

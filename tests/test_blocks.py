@@ -4,18 +4,23 @@ import pytest
 from churnspan.operators import blocks
 
 
-@pytest.mark.parametrize("parts", [1, 5, 40])
-def test_totals_are_the_same_however_many_stages_add_them_up(spark, parts):
+@pytest.mark.parametrize(("parts", "n_bytes"), [(1, 16), (5, 16), (12, 2**30)])
+def test_totals_are_the_same_however_many_stages_add_them_up(spark, parts, n_bytes):
     def by_remainder(table):
         ids = table["id"].to_numpy()
         return [(key, ids[ids % 3 == key]) for key in range(3)]
 
-    def count_and_sum(key, ids):
-        return None if key == 1 else [np.array(len(ids)), np.array(ids.sum())]
+    def count_and_sum(block):
+        key, ids = block
+        return {} if key == 1 else {key: np.array([len(ids), ids.sum()])}
 
-    packed = blocks.pack(spark.range(0, 300_000, 1, parts), by_remainder)
-    means = blocks.sum_blocks(packed, count_and_sum, 3, parts, lambda key, sums: sums[1] / sums[0])
-    assert means == {0: 149_998.5, 2: 150_000.5}
+    totals = blocks.sum_blocks(blocks.pack(spark.range(0, 300_000, 1, parts), by_remainder), count_and_sum, n_bytes)
+    assert {key: total / count for key, (count, total) in totals.items()} == {0: 149_998.5, 2: 150_000.5}
+
+
+def test_large_sums_are_fetched_only_a_few_at_a_time():
+    assert [blocks.tree_depth(32, megabytes << 20) for megabytes in (1, 16, 200)] == [1, 2, 5]
+    assert blocks.tree_depth(100_000, 8) == 3
 
 
 def test_no_shard_grows_with_the_data(spark):
