@@ -1,7 +1,7 @@
 """Rounding and searching."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ def round_half_away(value: Column | str, places: int) -> Column:
     return F.round(F.round(value, _NOISE_PLACES), places)
 
 
-def array_literal(values: Sequence[float], element_type: str) -> Column:
+def array_literal(values: Iterable[float | str], element_type: str) -> Column:
     """A long constant array as one literal; ``lit`` would build an expression for each element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

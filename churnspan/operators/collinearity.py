@@ -1,15 +1,16 @@
 """How much predictors repeat each other. One distributed matrix of cross products answers for all of them."""
 
-import itertools
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from churnspan.operators import blocks
-from churnspan.operators.moments import predictor_moments, require_complete
-from churnspan.schemas import BIGINT, DOUBLE, INT, TEXT, schema
+from churnspan.operators.design import CodedRows, Design, shifted_products
+from churnspan.operators.moments import Moments, predictor_moments, require_complete
+from churnspan.schemas import DOUBLE, INT, TEXT, schema
 from churnspan.sources.tables import small_frame
 
 # An inflation beyond this is an exact dependency that rounding has blurred.
@@ -22,18 +23,13 @@ def variance_inflation(rows: DataFrame, predictors: Mapping[str, Column]) -> Dat
 
     ``vif`` regresses a predictor on the others without an intercept, ``centred_vif`` with one.
     """
-    width = len(predictors)
-    centred = uncentred = np.zeros((width, width))
-    if moments := predictor_moments(rows, predictors).get(None):
-        require_complete(predictors, moments)
-        means = moments.means
-
-        def cross_products(table):
-            deviations = blocks.matrix(table, width) - means[:, None]
-            return [deviations @ deviations.T]
-
-        [centred] = blocks.sum_rows(rows.select(blocks.numbered(predictors.values())), cross_products, moments.n_rows)
-        uncentred = centred + moments.n_rows * np.outer(means, means)
+    design = Design.of(predictors)
+    centred = uncentred = np.zeros((len(design), len(design)))
+    if moments := predictor_moments(rows, design).get(None):
+        require_complete(design, moments)
+        totals = _sum_rows(rows, design, moments, lambda block: {"products": block.cross_products(block.dense[0])})
+        centred = shifted_products(totals["products"], moments.shifts)
+        uncentred = centred + moments.n_rows * np.outer(moments.means, moments.means)
     ranked = sorted(
         zip(predictors, _inflation(uncentred), _inflation(centred)),
         key=lambda row: (-math.inf if row[1] is None else -round(row[1], 6), row[0]),
@@ -44,36 +40,51 @@ def variance_inflation(rows: DataFrame, predictors: Mapping[str, Column]) -> Dat
 
 def pairwise_correlations(rows: DataFrame, predictors: Mapping[str, Column]) -> DataFrame:
     """The Pearson correlation of every two predictors, over the rows that have both."""
-    names = sorted(predictors)
-    ordered = {name: predictors[name] for name in names}
-    width = len(names)
-    counts = sums = squares = products = np.zeros((width, width))
-    if moments := predictor_moments(rows, ordered).get(None):
-        means = moments.means
-
-        def pair_sums(table):
-            deviations = blocks.matrix(table, width) - means[:, None]
-            present = (~np.isnan(deviations)).astype(float)
-            deviations = np.nan_to_num(deviations)
-            return [present @ present.T, deviations @ present.T, deviations**2 @ present.T, deviations @ deviations.T]
-
-        values = rows.select(blocks.numbered(ordered.values()))
-        counts, sums, squares, products = blocks.sum_rows(values, pair_sums, moments.n_rows)
-    spread = squares - sums**2 / np.maximum(counts, 1)
-    covariance = products - sums * sums.T / np.maximum(counts, 1)
-    varies = spread > 100 * _ROUNDING * squares
+    design = Design.of(predictors)
+    names = np.array(list(design), object)
+    first, second = np.argsort(names)[np.array(np.triu_indices(len(names), 1))]
+    counts, correlations = np.zeros(len(first)), np.full(len(first), np.nan)
+    if moments := predictor_moments(rows, design).get(None):
+        totals = _sum_rows(rows, design, moments, _sums_where_present)
+        # An indicator is present in the same rows as the constant column, and equals its own square.
+        presence = np.where(np.arange(len(names)) < moments.n_numeric, np.arange(len(names)) + 1, 0)
+        all_squares = np.column_stack([totals["squares"], totals["sums"][:, moments.n_numeric + 1 :]])
+        each_beside_other = presence[[second, first]], np.array([first, second]) + 1
+        sums, squares = totals["sums"][each_beside_other], all_squares[each_beside_other]
+        counts = totals["counts"][presence[first], presence[second]]
+        spreads = squares - sums**2 / np.maximum(counts, 1)
+        covariances = totals["products"][first + 1, second + 1] - sums.prod(axis=0) / np.maximum(counts, 1)
+        vary = (spreads > 100 * _ROUNDING * squares).all(axis=0)
+        correlations[vary] = np.clip(covariances[vary] / np.sqrt(spreads[:, vary]).prod(axis=0), -1, 1)
+    listed = pa.array(names, pa.string())
+    pairs = {"feature_a": listed.take(first), "feature_b": listed.take(second), "n_rows": counts.astype(np.int64)}
+    pairs["correlation"] = pa.array(correlations, mask=np.isnan(correlations))
+    return rows.sparkSession.createDataFrame(pa.table(pairs))
+
+
+def _sum_rows(
+    rows: DataFrame, design: Design, moments: Moments, partial: Callable[[CodedRows], blocks.Sums]
+) -> blocks.Sums:
+    columns, centres, level_counts = blocks.numbered(design.coded_columns()), moments.centres, design.level_counts
+    coded = rows.select(columns).coalesce(blocks.shard_count(rows.sparkSession, moments.n_rows))
+    return blocks.sum_blocks(
+        blocks.pack(coded, lambda table: [blocks.matrix(table, table.num_columns)]),
+        lambda values: partial(CodedRows.of(values, values.shape[1], centres, level_counts)),
+        8 * (len(design) + 1) ** 2,
+    )
 
-    def correlation(a: int, b: int) -> float | None:
-        if not (varies[a, b] and varies[b, a]):
-            return None
-        return float(np.clip(covariance[a, b] / math.sqrt(spread[a, b]) / math.sqrt(spread[b, a]), -1, 1))
 
-    pairs = itertools.combinations(range(width), 2)
-    return small_frame(
-        rows.sparkSession,
-        [(names[a], names[b], int(counts[a, b]), correlation(a, b)) for a, b in pairs],
-        schema(feature_a=TEXT, feature_b=TEXT, n_rows=BIGINT, correlation=DOUBLE),
-    )
+def _sums_where_present(block: CodedRows) -> blocks.Sums:
+    """Cross products, and for each dense column the counts, sums and squares over the rows that have it."""
+    present = (~np.isnan(block.dense)).astype(float)
+    block = block._replace(dense=np.nan_to_num(block.dense))
+    one_group = np.zeros(present.shape[1], np.intp)
+    return {
+        "products": block.cross_products(present[0]),
+        "counts": present @ present.T,
+        "sums": np.concatenate([block.sums(has, one_group, 1) for has in present]),
+        "squares": present @ (block.dense**2).T,
+    }
 
 
 def _inflation(cross_products: np.ndarray) -> list[float | None]:

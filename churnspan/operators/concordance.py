@@ -22,7 +22,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, DecimalType
 
 from churnspan.functions.resampling import poisson_draws
 from churnspan.operators.skew import KeySet
@@ -33,17 +33,21 @@ from churnspan.sources.tables import small_frame
 _RANGES_PER_MERGE = 128
 _COUNTS = ("n_rows", "concordant", "tied", "unresolved", "comparable")
 
-# Beyond this many customers in a group, the number of pairs no longer fits a bigint.
-_MAX_CUSTOMERS = 2**32
+# The pairs of more than four billion customers do not fit a bigint.
+_COUNT = DecimalType(30, 0)
+_AS_BIGINT = "coalesce(try_cast({0} AS bigint), raise_error('Too many {0} pairs for a bigint')) AS {0}"
+_SETTLED = "double(concordant) + double(tied) / 2"
 
 
 def concordance(customers: DataFrame, risk: str, by: Sequence[str] = (), always: Sequence[tuple] = ()) -> DataFrame:
     """Per group: ``n_rows``, the ``concordant``, ``tied`` and ``comparable`` pairs, and ``c_index``.
 
-    The groups listed in ``always`` get a row even without customers.
+    The groups listed in ``always`` get a row even without customers. ``c_index`` has no limit on their number.
+    A pair count that is beyond a bigint is an error only for callers that select it.
     """
     counts = _pair_counts(_cells(customers, risk, by), by, always)
-    return counts.drop("unresolved").withColumn("c_index", F.expr("try_divide(concordant + tied / 2, comparable)"))
+    narrowed = (_AS_BIGINT.format(name) for name in _COUNTS if name != "unresolved")
+    return counts.selectExpr(*by, *narrowed, f"try_divide({_SETTLED}, comparable) AS c_index")
 
 
 def concordance_bounds(
@@ -72,10 +76,10 @@ def concordance_bounds(
         counts = counts.unionByName(_pair_counts(_cells(members, risk, by), by))
     return counts.selectExpr(
         *by,
-        "comparable",
-        "try_divide(concordant + tied / 2 + unresolved / 2, comparable) AS c_index",
-        "try_divide(concordant + tied / 2, comparable) AS c_lower",
-        "try_divide(concordant + tied / 2 + unresolved, comparable) AS c_upper",
+        _AS_BIGINT.format("comparable"),
+        f"try_divide({_SETTLED} + double(unresolved) / 2, comparable) AS c_index",
+        f"try_divide({_SETTLED}, comparable) AS c_lower",
+        f"try_divide({_SETTLED} + unresolved, comparable) AS c_upper",
     )
 
 
@@ -94,7 +98,7 @@ def bootstrap_concordance(
 
     cells = _cells(customers, risk, ()).withColumn("draw", F.xxhash64(F.lit(seed), "risk", "day", "censored"))
     samples = _pair_counts(cells, (), weigh=weigh, weightings=replicates + 1).selectExpr(
-        "weighting", "try_divide(concordant + tied / 2, comparable) AS c"
+        "weighting", f"try_divide({_SETTLED}, comparable) AS c"
     )
     return samples.selectExpr(
         f"{replicates:d} AS replicates",
@@ -111,7 +115,7 @@ class _Tally:
 
     ``customers[d, 0]`` churned on ``days[d]`` and ``customers[d, 1]`` were censored on it, so that the
     first two axes, flattened, are the order of outlasting. ``pairs`` holds the concordant, tied and
-    unresolved pairs.
+    unresolved pairs, as integers of any size.
     """
 
     days: np.ndarray
@@ -126,15 +130,13 @@ class _Tally:
         """The tally of this range together with a range of higher risks."""
         days = np.union1d(self.days, riskier.days)
         low, high = self._spread_over(days), riskier._spread_over(days)
-        pairs = self.pairs + riskier.pairs
+        pairs = self.pairs.astype(object) + riskier.pairs
         pairs[0] += _outlasted(high, low)
         return _Tally(days, low + high, pairs)
 
-    def counts(self) -> list[np.ndarray]:
-        n_rows = self.customers.sum(axis=(0, 1))
-        if n_rows.max() > _MAX_CUSTOMERS:
-            raise OverflowError(f"The pairs of {n_rows.max():,} customers cannot be counted in 64 bits")
-        return [n_rows, *self.pairs, _outlasted(self.customers, self.customers)]
+    def counts(self) -> list[list[int]]:
+        counts = [self.customers.sum(axis=(0, 1)), *self.pairs, _outlasted(self.customers, self.customers)]
+        return [count.tolist() for count in counts]
 
     def to_bytes(self) -> bytes:
         return pickle.dumps((self.days, self.customers, self.pairs))
@@ -164,7 +166,7 @@ def _pair_counts(
     spark = cells.sparkSession
     ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tally_schema = schema(cells.select(*by).schema, range_no=BIGINT, tally=BinaryType()).toNullable()
-    merged_schema = schema(tally_schema, **dict.fromkeys(_COUNTS, ArrayType(BIGINT)))
+    merged_schema = schema(tally_schema, **dict.fromkeys(_COUNTS, ArrayType(_COUNT)))
     tally_fields, merged_fields = to_arrow_schema(tally_schema), to_arrow_schema(merged_schema)
 
     def tally_range(batches):
@@ -218,9 +220,9 @@ def _tally(runs: Iterable[pa.RecordBatch], weigh: Callable, weightings: int) ->
     for cells in runs:
         risk, censored, weights = cells["risk"].to_numpy(), cells["censored"].to_numpy(), weigh(cells)
         days, day_no = np.unique(cells["day"].to_numpy(), return_inverse=True)
-        churned = weights * (censored == 0)[:, None]
         customers = np.zeros((len(days), 2, weightings), np.int64)
         np.add.at(customers, (day_no, censored), weights)
+        churned = _wide_enough(weights * (censored == 0)[:, None], customers, total.customers)
 
         churned_at_same_risk = _sum_since_change(churned, risk)
         churned_at_same_risk[risk == last_risk] += churned_at_last_risk
@@ -237,7 +239,7 @@ def _tally(runs: Iterable[pa.RecordBatch], weigh: Callable, weightings: int) ->
 def _inversions(places: np.ndarray, weights: np.ndarray, churned: np.ndarray) -> np.ndarray:
     """Pairs of a churner and an earlier entry with a greater place, counted at the highest bit that differs."""
     places = places.astype(np.min_scalar_type(places.max()))
-    total = np.zeros(weights.shape[1], np.int64)
+    total = np.zeros(weights.shape[1], churned.dtype)
     for bit in range(int(places.max()).bit_length()):
         order = np.argsort(places >> (bit + 1), kind="stable")
         is_greater = (places[order] >> bit & 1).astype(bool)
@@ -260,4 +262,9 @@ def _outlasted(churners: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Pairs of a churner in one tally and a customer in the other who outlasts them."""
     in_order = others.reshape(-1, others.shape[-1])
     outlasting = (in_order.sum(axis=0) - np.cumsum(in_order, axis=0))[::2]
-    return (churners[:, 0] * outlasting).sum(axis=0)
+    return (churners[:, 0] * _wide_enough(outlasting, churners, others)).sum(axis=0)
+
+
+def _wide_enough(counts: np.ndarray, *tallied: np.ndarray) -> np.ndarray:
+    """Counts as integers of any size, if the pairs among the ``tallied`` customers could overflow 64 bits."""
+    return counts.astype(object) if sum(part.sum(axis=(0, 1)).max() for part in tallied) >= 2**31 else counts

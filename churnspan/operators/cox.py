@@ -5,21 +5,22 @@ likelihood and its gradient. The second sums cross products with weights from th
 information matrix. Models for several groups or penalties share their passes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnspan.operators import blocks
 from churnspan.operators.curves import distinct_tenures
+from churnspan.operators.design import CodedRows, Design, shifted_products
 from churnspan.operators.moments import Moments, predictor_moments, require_complete
 from churnspan.schemas import CHURNED, TENURE
-from churnspan.sources.storage import cached
 
 PENALTY = 0.1
 _TOLERANCE = 1e-9
@@ -36,7 +37,7 @@ class CoxModel:
 
     group: Any
     penalty: float
-    predictors: dict[str, Column]
+    predictors: Design
     means: np.ndarray
     deviations: np.ndarray
     standardised_coef: np.ndarray
@@ -63,17 +64,9 @@ class CoxModel:
     def aic(self) -> float:
         return 2 * len(self.predictors) - 2 * self.penalised_log_likelihood
 
-    def standardised_inputs(self) -> list[Column]:
-        scales = zip(self.predictors.values(), self.means.tolist(), self.deviations.tolist())
-        return [(value - mean) / deviation for value, mean, deviation in scales]
-
     def log_hazard(self) -> Column:
         """A customer's log hazard relative to the average customer."""
-        terms = [value * coef for value, coef in zip(self.standardised_inputs(), self.standardised_coef.tolist())]
-        # Adding in pairs keeps the expression shallow however many predictors there are.
-        while len(terms) > 1:
-            terms = [sum(terms[start + 1 : start + 2], terms[start]) for start in range(0, len(terms), 2)]
-        return terms[0] if terms else F.lit(0.0)
+        return self.predictors.weighted_sum(self.coef.tolist(), self.means.tolist())
 
     def score(self, customers: DataFrame) -> DataFrame:
         return customers.withColumn("relative_hazard", F.exp(self.log_hazard()))
@@ -94,7 +87,8 @@ def fit_cox_models(
     max_steps: int = 100,
 ) -> list[CoxModel]:
     """Fit one model per penalty and per value of the column ``by`` that has at least ``min_events`` churners."""
-    every_group = predictor_moments(customers, predictors, by)
+    design = Design.of(predictors)
+    every_group = predictor_moments(customers, design, by)
     groups = {group: moments for group, moments in every_group.items() if moments.n_events >= min_events}
     if not groups:
         if by is None:
@@ -105,9 +99,12 @@ def fit_cox_models(
     searches = [[_Newton(moments, penalty) for penalty in penalties] for moments in groups.values()]
     days = distinct_tenures(customers)
     shards = blocks.shard_count(customers.sparkSession, sum(moments.n_rows for moments in groups.values()))
-    with cached(_pack(customers, predictors, by, groups, days, shards)) as packed:
-        _converge(searches, packed, len(days), shards, max_steps)
-    return [search.model(group, predictors) for group, each in zip(groups, searches) for search in each]
+    packed = _pack(customers, design, by, groups, days, shards).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _converge(searches, packed, len(days), max_steps)
+    finally:
+        packed.unpersist()
+    return [search.model(group, design) for group, each in zip(groups, searches) for search in each]
 
 
 class _Weights(NamedTuple):
@@ -118,13 +115,15 @@ class _Weights(NamedTuple):
 
 
 class _Newton:
-    """The search for one model's coefficients, on the standardised scale."""
+    """The search for one model's coefficients, on the standardised scale. Its sums come on that of ``CodedRows``."""
 
     def __init__(self, moments: Moments, penalty: float):
         self.moments = moments
         self.penalty = penalty
         self.ridge = moments.n_rows * penalty
-        self.coef = self.step = np.zeros(np.count_nonzero(moments.deviations))
+        self.varying = np.flatnonzero(moments.deviations)
+        self.shifts, self.scales = moments.shifts[self.varying], moments.deviations[self.varying]
+        self.coef = self.step = np.zeros(len(self.varying))
         self.objective = -np.inf
         self.null_objective = self.churner_sums = self.gradient = self.mean_products = self.covariance = None
 
@@ -132,11 +131,21 @@ class _Newton:
     def is_done(self) -> bool:
         return self.covariance is not None
 
+    def unscaled(self, coef: np.ndarray) -> np.ndarray:
+        """The vector that turns ``CodedRows`` into log hazards."""
+        vector = np.zeros(1 + len(self.moments.means))
+        vector[1 + self.varying] = coef / self.scales
+        vector[0] = -vector[1 + self.varying] @ self.shifts
+        return vector
+
     def try_step(self, day_sums: np.ndarray) -> _Weights | None:
         """Take the pending step if it helps, and say how to weigh the cross products. Otherwise halve it.
 
         ``day_sums[day, churned]`` holds the sum of hazards and the sums of hazards times each predictor.
         """
+        with np.errstate(all="ignore"):
+            hazards = day_sums[..., :1]
+            day_sums = np.dstack([hazards, (day_sums[..., 1 + self.varying] - hazards * self.shifts) / self.scales])
         if self.churner_sums is None:
             self.churner_sums = day_sums[:, 1]
         coef = self.coef + self.step
@@ -165,10 +174,12 @@ class _Newton:
         by_cell[busy] = (inverses / at_risk[:, 0])[:, None]
         by_cell = np.cumsum(by_cell, axis=0)
         by_cell[busy, 1] -= (inverses - ties) / leaving[:, 0]
-        return _Weights(coef, by_cell.ravel())
+        return _Weights(self.unscaled(coef), by_cell.ravel())
 
     def plan_step(self, cross_products: np.ndarray) -> None:
-        information = cross_products - self.mean_products + self.ridge * np.eye(len(self.coef))
+        used = np.append(0, 1 + self.varying)
+        standardised = shifted_products(cross_products[np.ix_(used, used)], self.shifts) / self.scales
+        information = standardised / self.scales[:, None] - self.mean_products + self.ridge * np.eye(len(self.coef))
         try:
             covariance = np.linalg.inv(information)
         except np.linalg.LinAlgError as error:
@@ -177,12 +188,12 @@ class _Newton:
         if np.all(np.abs(self.step) < _TOLERANCE):
             self.coef, self.covariance = self.coef + self.step, covariance
 
-    def model(self, group: Any, predictors: Mapping[str, Column]) -> CoxModel:
+    def model(self, group: Any, design: Design) -> CoxModel:
         varying = self.moments.deviations > 0
         return CoxModel(
             group=group,
             penalty=self.penalty,
-            predictors={name: value for (name, value), kept in zip(predictors.items(), varying) if kept},
+            predictors=design.only(varying),
             means=self.moments.means[varying],
             deviations=self.moments.deviations[varying],
             standardised_coef=self.coef,
@@ -223,86 +234,69 @@ def efron_sums(ties: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _pack(
-    customers: DataFrame,
-    predictors: Mapping[str, Column],
-    by: str | None,
-    groups: Mapping[Any, Moments],
-    days: np.ndarray,
-    shards: int,
-) -> DataFrame:
-    """Blocks keyed by group number: each row's (day, outcome) cell, ascending, and its predictors with their scales."""
-    width = len(predictors)
-
-    def to_blocks(table):
+    customers: DataFrame, design: Design, by: str | None, groups: Mapping[Any, Moments], days: np.ndarray, shards: int
+) -> RDD:
+    """Blocks of one group each: its number, each row's (day, outcome) cell, and the arguments of ``CodedRows.of``."""
+    columns, level_counts = blocks.numbered(design.coded_columns()), design.level_counts
+    width, names, centres = len(columns), list(groups), [moments.centres for moments in groups.values()]
+
+    def to_blocks(table: pa.Table) -> Iterator[tuple]:
         values = blocks.matrix(table, width)
-        cells = 2 * np.searchsorted(days, table[TENURE].to_numpy()) + table[CHURNED].to_numpy()
+        cells = (2 * np.searchsorted(days, table[TENURE].to_numpy()) + table[CHURNED].to_numpy()).astype(np.int32)
         owners = np.zeros(table.num_rows, int)
         if by:
-            owners = pc.index_in(table[by], pa.array(list(groups), table[by].type)).fill_null(-1).to_numpy()
-        for number, moments in enumerate(groups.values()):
+            owners = pc.index_in(table[by], pa.array(names, table[by].type)).fill_null(-1).to_numpy()
+        for number in np.unique(owners[owners >= 0]).tolist():
             members = np.flatnonzero(owners == number)
-            if len(members):
-                members = members[np.argsort(cells[members], kind="stable")]
-                varying = np.flatnonzero(moments.deviations)
-                columns = [_narrowed(column) for column in values[np.ix_(varying, members)]]
-                yield number, (cells[members], columns, moments.means[varying], moments.deviations[varying])
+            coded = [_narrowed(column) for column in values[:, members]]
+            yield number, cells[members], (coded, len(members), centres[number], level_counts)
 
-    rows = customers.select(TENURE, CHURNED, *([by] if by else []), *blocks.numbered(predictors.values()))
-    return blocks.pack(rows.coalesce(shards), to_blocks)
+    return blocks.pack(customers.select(TENURE, CHURNED, *([by] if by else []), *columns).coalesce(shards), to_blocks)
 
 
 def _narrowed(column: np.ndarray) -> np.ndarray:
-    """Indicators and small whole numbers as bytes, which more than halves what every pass has to read."""
+    """Level codes and small whole numbers as bytes, so that every pass has less to read."""
     as_bytes = np.clip(column, 0, 255).astype(np.uint8)
     return as_bytes if np.array_equal(as_bytes, column) else column
 
 
-def _standardised(block: tuple) -> tuple[np.ndarray, np.ndarray]:
-    cells, columns, means, deviations = block
-    values = np.empty((len(columns), len(cells)))
-    for row, column, mean, deviation in zip(values, columns, means, deviations):
-        np.divide(column - mean, deviation, out=row)
-    return cells, values
-
-
-def _converge(searches: list[list[_Newton]], packed: DataFrame, n_days: int, shards: int, max_steps: int) -> None:
+def _converge(searches: list[list[_Newton]], packed: RDD, n_days: int, max_steps: int) -> None:
     for _ in range(max_steps):
         searching = [[search for search in group if not search.is_done] for group in searches]
-        day_sums = _day_sums(packed, [[s.coef + s.step for s in group] for group in searching], n_days, shards)
+        day_sums = _day_sums(packed, [[s.unscaled(s.coef + s.step) for s in group] for group in searching], n_days)
         tried = [
-            [(search, search.try_step(sums)) for search, sums in zip(group, day_sums[number])]
+            [(search, search.try_step(day_sums[number, place])) for place, search in enumerate(group)]
             for number, group in enumerate(searching)
         ]
         moved = [[(search, weights) for search, weights in group if weights] for group in tried]
-        products = _cross_products(packed, [[weights for _, weights in group] for group in moved], shards)
-        for number, group in enumerate(moved):
-            for (search, _), cross_products in zip(group, products[number]):
-                search.plan_step(cross_products)
+        products = _cross_products(packed, [[weights for _, weights in group] for group in moved])
+        for (number, place), cross_products in products.items():
+            moved[number][place][0].plan_step(cross_products)
         if all(search.is_done for group in searches for search in group):
             return
     raise NotConverged(f"The Cox fit did not converge in {max_steps} steps")
 
 
-def _day_sums(packed: DataFrame, coefs: list[list[np.ndarray]], n_days: int, shards: int) -> dict[int, blocks.Sums]:
-    def partial(group, block):
-        cells, values = _standardised(block)
-        starts = np.flatnonzero(np.diff(cells, prepend=-1))
-        results = []
-        for coef in coefs[group]:
-            sums = np.zeros((2 * n_days, 1 + len(coef)))
-            with np.errstate(all="ignore"):
-                hazards = np.exp(coef @ values)
-                sums[cells[starts], 0] = np.add.reduceat(hazards, starts)
-                sums[cells[starts], 1:] = np.add.reduceat(values * hazards, starts, axis=1).T
-            results.append(sums.reshape(n_days, 2, -1))
-        return results
+def _day_sums(packed: RDD, coefs: list[list[np.ndarray]], n_days: int) -> blocks.Sums:
+    def partial(block: tuple) -> blocks.Sums:
+        group, cells, coded = block
+        rows = CodedRows.of(*coded)
+        with np.errstate(all="ignore"):
+            return {
+                (group, place): rows.sums(np.exp(rows.times(coef)), cells, 2 * n_days).reshape(n_days, 2, -1)
+                for place, coef in enumerate(coefs[group])
+            }
 
-    return blocks.sum_blocks(packed, partial, len(coefs), shards)
+    return blocks.sum_blocks(packed, partial, sum(2 * n_days * coef.nbytes for group in coefs for coef in group))
 
 
-def _cross_products(packed: DataFrame, weights: list[list[_Weights]], shards: int) -> dict[int, blocks.Sums]:
-    def partial(group, block):
-        cells, values = _standardised(block)
-        return [(values * (np.exp(coef @ values) * by_cell[cells])) @ values.T for coef, by_cell in weights[group]]
+def _cross_products(packed: RDD, weights: list[list[_Weights]]) -> blocks.Sums:
+    def partial(block: tuple) -> blocks.Sums:
+        group, cells, coded = block
+        rows = CodedRows.of(*coded)
+        return {
+            (group, place): rows.cross_products(np.exp(rows.times(coef)) * by_cell.take(cells))
+            for place, (coef, by_cell) in enumerate(weights[group])
+        }
 
-    return blocks.sum_blocks(packed, partial, len(weights), shards)
+    return blocks.sum_blocks(packed, partial, sum(len(coef) * coef.nbytes for group in weights for coef, _ in group))

@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnspan.functions.distributions import chi_square_tail, normal_limit
+from churnspan.functions.numeric import array_literal
 from churnspan.operators.concordance import concordance
 from churnspan.operators.cox import CoxModel
 from churnspan.operators.curves import from_day_on
+from churnspan.operators.moments import EVERY_ROW, entries
 from churnspan.schemas import BIGINT, CHURNED, DOUBLE, TENURE, TEXT, schema
+from churnspan.sources.storage import materialize
 from churnspan.sources.tables import small_frame
 
 _COEFFICIENTS = schema(
@@ -73,20 +76,31 @@ def proportionality(customers: DataFrame, model: CoxModel) -> DataFrame:
     All churners of a day are measured against the same mean, so the correlation follows from their count,
     mean and spread on each day, and no residual has to be joined back to a customer.
     """
-    inputs = F.array(*model.standardised_inputs()).cast("array<double>")
-    later, overall = from_day_on(["position"]), Window.partitionBy("position")
-    days = (
+    is_indicator, churners_x = F.col("position") >= len(model.predictors.numeric), f"(x) FILTER (WHERE {CHURNED} = 1)"
+    # A customer has entries only for the indicators that they set. The days without any are filled in afterwards.
+    sums = materialize(
         model.score(customers)
-        .select(F.col(TENURE).alias("day"), CHURNED, "relative_hazard", F.posexplode(inputs).alias("position", "x"))
+        .select(F.col(TENURE).alias("day"), CHURNED, "relative_hazard", F.inline(entries(model.predictors)))
+        .withColumn("x", F.when(is_indicator, F.col("x")).otherwise(_standardised(model)))
         .groupBy("position", "day")
         .agg(
             F.sum(CHURNED).alias("churned"),
             F.sum("relative_hazard").alias("hazard"),
             F.expr("sum(relative_hazard * x)").alias("weighted"),
-            F.expr(f"avg(x) FILTER (WHERE {CHURNED} = 1)").alias("churner_mean"),
-            F.expr(f"var_pop(x) FILTER (WHERE {CHURNED} = 1)").alias("churner_variance"),
+            F.expr(f"sum{churners_x}").alias("churner_sum"),
+            F.expr(f"var_pop{churners_x}").alias("churner_variance"),
         )
-        .withColumn("residual", F.col("churner_mean") - F.sum("weighted").over(later) / F.sum("hazard").over(later))
+    )
+    positions = F.explode(array_literal(range(len(model.predictors)), "int")).alias("position")
+    later, overall = from_day_on(["position"]), Window.partitionBy("position")
+    mean = F.try_divide("churner_sum", "churned")
+    days = (
+        sums.filter(F.col("position") == EVERY_ROW)
+        .select("day", "churned", "hazard", positions)
+        .join(sums.drop("churned", "hazard"), ["position", "day"], "left")
+        .fillna(0.0, ["weighted", "churner_sum"])
+        .withColumn("churner_variance", F.when(is_indicator, mean * (1 - mean)).otherwise(F.col("churner_variance")))
+        .withColumn("residual", mean - F.sum("weighted").over(later) / F.sum("hazard").over(later))
         .filter("churned > 0")
     )
     churners = F.sum("churned").over(overall)
@@ -94,7 +108,7 @@ def proportionality(customers: DataFrame, model: CoxModel) -> DataFrame:
         name: F.col(name) - F.sum(F.col(name).cast("double") * F.col("churned")).over(overall) / churners
         for name in ("residual", "day")
     }
-    sums = (
+    spreads = (
         days.withColumns(centred)
         .groupBy("position")
         .agg(
@@ -107,8 +121,14 @@ def proportionality(customers: DataFrame, model: CoxModel) -> DataFrame:
     )
     # Residuals are on the standardised scale, where a spread this small is rounding error.
     both_vary = F.expr("n_days > 1 AND residual_spread > 1e-24 * n_events")
-    return sums.select(
-        F.get(F.lit(list(model.predictors)).cast("array<string>"), F.col("position")).alias("feature"),
+    return spreads.select(
+        F.get(array_literal(model.predictors, "string"), F.col("position")).alias("feature"),
         "n_events",
         F.when(both_vary, F.expr("covariance / sqrt(residual_spread * day_spread)")).alias("time_correlation"),
     )
+
+
+def _standardised(model: CoxModel) -> Column:
+    """An entry's ``x`` as its distance from its predictor's mean, in deviations."""
+    means, deviations = (array_literal(values.tolist(), "double") for values in (model.means, model.deviations))
+    return (F.col("x") - F.get(means, F.col("position"))) / F.get(deviations, F.col("position"))

@@ -1,12 +1,13 @@
 """The views of the alert table that a dashboard and a service team work from."""
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspan.operators.alerts import CRITICAL, LEVEL, SCORE, STABLE, WARNING
-from churnspan.operators.skew import with_row_number
+from churnspan.operators.skew import SkewProfile, with_row_number
 from churnspan.schemas import CHANNEL, CHURNED, DENSITY, TENURE, VELOCITY
 from churnspan.sources.storage import materialize
 
@@ -48,7 +49,7 @@ def map_grid(alerts: DataFrame) -> DataFrame:
     return (
         on_map(alerts)
         .groupBy(
-            _velocity_cell(F.col(VELOCITY)).alias("velocity_cell"),
+            _velocity_cell(VELOCITY).alias("velocity_cell"),
             F.floor(F.col(DENSITY) / DENSITY_CELL).alias("density_cell"),
         )
         .agg(
@@ -62,18 +63,22 @@ def map_grid(alerts: DataFrame) -> DataFrame:
 def map_sample(alerts: DataFrame, per_tier: int = 2000, seed: int = 42) -> DataFrame:
     """A uniform sample of ``per_tier`` points from each tier, weighted by the customers each stands for.
 
-    The sample is a tier's smallest draws. Draws too large to be among them, but for a chance below 1e-20,
-    are dropped before anything is sorted (Meng 2013).
+    The sample is a tier's smallest draws. Only a shortlist of small draws is sorted (Meng 2013), and it is
+    widened if a count shows that it is too short.
     """
+    draw = F.xxhash64(F.lit(f"map-{seed}"), "user_id") / 2.0**64 + 0.5
     points = materialize(map_points(alerts).drop("draw_order"))
+    sizes = dict(points.groupBy(LEVEL).count().collect())
     tier_size = F.lit(None).cast("bigint")
-    for tier, size in points.groupBy(LEVEL).count().collect():
+    for tier, size in sizes.items():
         tier_size = F.when(F.col(LEVEL) == tier, size).otherwise(tier_size)
-    shortlist = per_tier + 10 * math.sqrt(per_tier) + 100
+    for doublings in itertools.count():
+        shortlist = points.filter(draw * tier_size <= _shortlist_length(per_tier) * 2**doublings)
+        listed = dict(shortlist.groupBy(LEVEL).count().collect())
+        if all(listed.get(tier, 0) >= min(size, per_tier) for tier, size in sizes.items()):
+            break
     return (
-        points.withColumn("draw", F.xxhash64(F.lit(f"map-{seed}"), "user_id") / 2.0**64 + 0.5)
-        .filter(F.col("draw") * tier_size <= shortlist)
-        .withColumn("place", F.row_number().over(Window.partitionBy(LEVEL).orderBy("draw", "user_id")))
+        shortlist.withColumn("place", F.row_number().over(Window.partitionBy(LEVEL).orderBy(draw, "user_id")))
         .filter(F.col("place") <= per_tier)
         .select(*points.columns, F.greatest(tier_size / per_tier, F.lit(1.0)).alias("weight"))
     )
@@ -85,7 +90,7 @@ def drilldown(alerts: DataFrame, selections: DataFrame) -> DataFrame:
     Rectangles are cut along the map's velocity cells, which turns the containment test into an equi-join.
     """
     slowest, fastest = (F.lit(float(edge)) for edge in reversed(MAP_VELOCITIES))
-    first_cell, last_cell = _velocity_cell(F.col("velocity_min")), _velocity_cell(F.col("velocity_max"))
+    first_cell, last_cell = _velocity_cell("velocity_min"), _velocity_cell("velocity_max")
     strips = (
         selections.withColumn("velocity_min", F.greatest("velocity_min", fastest))
         .withColumn("velocity_max", F.least("velocity_max", slowest))
@@ -93,11 +98,12 @@ def drilldown(alerts: DataFrame, selections: DataFrame) -> DataFrame:
         .fillna({"density_min": -math.inf, "density_max": math.inf})
         .withColumn("cell", F.explode(F.sequence(first_cell, last_cell)))
     )
+    critical = on_map(alerts).filter(F.col(LEVEL) == CRITICAL)
+    # Every customer whose velocity was filled in lies in the same cell.
+    points = materialize(critical.select("user_id", SCORE, VELOCITY, DENSITY, _velocity_cell(VELOCITY).alias("cell")))
     selected = (
-        on_map(alerts)
-        .filter(F.col(LEVEL) == CRITICAL)
-        .withColumn("cell", _velocity_cell(F.col(VELOCITY)))
-        .join(strips, "cell")
+        SkewProfile.of(points, "cell")
+        .join(points, strips, "cell")
         .filter(f"{VELOCITY} BETWEEN velocity_min AND velocity_max AND {DENSITY} BETWEEN density_min AND density_max")
         .select("selection_id", "user_id", SCORE)
     )
@@ -124,8 +130,12 @@ def tier_summary(alerts: DataFrame) -> DataFrame:
     )
 
 
-def _velocity_cell(velocity: Column) -> Column:
-    return F.floor(velocity / VELOCITY_CELL)
+def _shortlist_length(wanted: int) -> float:
+    return wanted + 5 * math.sqrt(wanted) + 25
+
+
+def _velocity_cell(velocity: str) -> Column:
+    return F.floor(F.col(velocity) / VELOCITY_CELL)
 
 
 def _with_priority(customers: DataFrame, by: list[str]) -> DataFrame:

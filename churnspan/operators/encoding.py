@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnspan.functions.numeric import array_literal
+from churnspan.operators.design import Design, indicator
 from churnspan.operators.quantiles import exact_median
 from churnspan.schemas import CATEGORIES, CHURNED, MISSING_VELOCITY, NUMERIC_PREDICTORS, TENURE, VELOCITY
 from churnspan.sources.tables import collect_bounded
 
-# Every level becomes a predictor, so a column with more levels than this is not a category.
-MAX_LEVELS = 4096
+# An encoding travels with its model to every task, so its size is checked when it is fetched.
+MAX_LEVELS = 2_000_000
 
 
 def observed_velocity() -> Column:
@@ -50,15 +52,17 @@ def fill_velocity_approximately(mart: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def indicator_levels(mart: DataFrame) -> dict[str, list[str]]:
-    """Each category's levels in code point order, without the first, which the others are measured against."""
+def indicator_levels(mart: DataFrame) -> DataFrame:
+    """Each ``category`` and ``level``, but for the first in code point order, which the others are measured against."""
     seen = mart.select(*CATEGORIES).unpivot([], list(CATEGORIES), "category", "level").dropna().distinct()
-    pairs = collect_bounded(seen, MAX_LEVELS, f"levels in {' and '.join(CATEGORIES)}").to_pylist()
-    return {name: sorted(pair["level"] for pair in pairs if pair["category"] == name)[1:] for name in CATEGORIES}
+    firsts = seen.groupBy("category").agg(F.min("level").alias("level"))
+    return seen.join(firsts, ["category", "level"], "left_anti")
 
 
-def predictor_names(levels: dict[str, list[str]]) -> list[str]:
-    return [*NUMERIC_PREDICTORS, *(f"{name}_{level}" for name in CATEGORIES for level in levels.get(name, ()))]
+def predictor_table(mart: DataFrame) -> DataFrame:
+    """The names of a mart's predictors, as ``feature``, without fetching them."""
+    numeric = mart.sparkSession.range(1).select(F.explode(F.lit(list(NUMERIC_PREDICTORS))).alias("feature"))
+    return numeric.union(indicator_levels(mart).select(F.concat_ws("_", "category", "level")))
 
 
 def predictor_column(name: str, median: float | None) -> Column:
@@ -73,7 +77,7 @@ def predictor_column(name: str, median: float | None) -> Column:
         return F.col(name).cast("double")
     for category in CATEGORIES:
         if name.startswith(f"{category}_"):
-            return F.col(category).eqNullSafe(name.removeprefix(f"{category}_")).cast("double")
+            return indicator(category, name.removeprefix(f"{category}_"))
     raise ValueError(f"The mart has no predictor {name!r}")
 
 
@@ -91,17 +95,20 @@ class MartEncoding:
 
     @classmethod
     def fit(cls, mart: DataFrame) -> "MartEncoding":
-        return cls(velocity_median(mart), indicator_levels(mart))
+        found = collect_bounded(indicator_levels(mart), MAX_LEVELS, "category levels").to_pylist()
+        levels = {name: sorted(row["level"] for row in found if row["category"] == name) for name in CATEGORIES}
+        return cls(velocity_median(mart), levels)
 
     @property
     def predictors(self) -> list[str]:
         """The predictors' names in model order: age, the six features, then the indicators."""
-        return predictor_names(self.levels)
+        return list(self.inputs())
 
-    def inputs(self) -> dict[str, Column]:
-        return {name: predictor_column(name, self.velocity_median) for name in self.predictors}
+    def inputs(self) -> Design:
+        numeric = {name: predictor_column(name, self.velocity_median) for name in NUMERIC_PREDICTORS}
+        return Design(numeric, {name: self.levels.get(name, []) for name in CATEGORIES})
 
-    def linear_inputs(self) -> dict[str, Column]:
+    def linear_inputs(self) -> Design:
         """The inputs for methods that cannot do without a value."""
         if self.velocity_median is None:
             raise ValueError(f"Every value of {VELOCITY} is missing")
@@ -109,11 +116,16 @@ class MartEncoding:
 
     def model_frame(self, mart: DataFrame) -> DataFrame:
         """The encoded mart. The metadata of ``indicators`` lists the names of all ``predictors``."""
-        flags = (predictor_column(name, None).cast("int") for name in self.predictors[len(NUMERIC_PREDICTORS) :])
+        design = self.inputs()
+        # A row's flags are a stretch of one constant array of zeros with a single 1; its code says where that starts.
+        flags = (
+            F.slice(array_literal([0] * (count - 1) + [1] + [0] * count, "int"), count + 1 - code, count)
+            for code, count in zip(design.coded_columns()[len(NUMERIC_PREDICTORS) :], design.level_counts)
+        )
         return fill_velocity(mart, self.velocity_median).select(
             "user_id",
             *NUMERIC_PREDICTORS,
-            F.array(*flags).cast("array<int>").alias("indicators", metadata={"predictors": self.predictors}),
+            F.concat(*flags).alias("indicators", metadata={"predictors": self.predictors}),
             TENURE,
             CHURNED,
             signed_label().alias("signed_label"),

@@ -8,11 +8,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnspan.operators.design import Design
 from churnspan.schemas import CHURNED
 from churnspan.sources.tables import collect_bounded
 
 _MAX_SUMMARIES = 1_000_000
 
+# The position of an entry that every row has, whatever its predictors.
+EVERY_ROW = -1
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -20,16 +24,35 @@ class Moments:
 
     n_rows: int
     n_events: int
+    n_numeric: int
     n_missing: np.ndarray
     means: np.ndarray
     deviations: np.ndarray
 
+    @property
+    def centres(self) -> np.ndarray:
+        """The means that tasks take off: those of the numeric predictors."""
+        return self.means[: self.n_numeric]
+
+    @property
+    def shifts(self) -> np.ndarray:
+        """The means that are left to be taken off the tasks' sums, since centred indicators would not be sparse."""
+        return np.append(np.zeros(self.n_numeric), self.means[self.n_numeric :])
+
+
+def entries(design: Design) -> Column:
+    """A row's numeric predictors and the indicators that it sets as an array of (position, x), after ``EVERY_ROW``."""
+    numeric = [(F.lit(position), value) for position, value in enumerate(design.numeric.values())]
+    pairs = [(F.lit(EVERY_ROW), F.lit(1)), *numeric, *((place, F.lit(1)) for place in design.indicator_places())]
+    return F.array(*(F.struct(place.alias("position"), x.cast("double").alias("x")) for place, x in pairs))
 
-def predictor_moments(rows: DataFrame, predictors: Mapping[str, Column], by: str | None = None) -> dict[Any, Moments]:
+
+def predictor_moments(rows: DataFrame, design: Design, by: str | None = None) -> dict[Any, Moments]:
     """Moments for each value of the column ``by``, or of all rows under the key None."""
     group = F.col(by) if by else F.lit(None).cast("string")
     summaries = (
-        rows.select(group.alias("group"), CHURNED, F.posexplode(F.array(*predictors.values())).alias("position", "x"))
+        rows.select(group.alias("group"), CHURNED, F.inline(entries(design)))
+        .filter("position IS NOT NULL")
         .groupBy("group", "position")
         .agg(
             F.count("*").alias("n_rows"),
@@ -40,19 +63,24 @@ def predictor_moments(rows: DataFrame, predictors: Mapping[str, Column], by: str
         )
     )
     groups = {}
-    for row in collect_bounded(summaries, _MAX_SUMMARIES, "groups times predictors").sort_by("position").to_pylist():
-        groups.setdefault(row["group"], []).append(row)
-    return {
-        key: Moments(
-            found[0]["n_rows"],
-            found[0]["n_events"],
-            *(np.array([row[name] for row in found]) for name in ("n_missing", "mean", "deviation")),
-        )
-        for key, found in groups.items()
-    }
+    for row in collect_bounded(summaries, _MAX_SUMMARIES, "groups times predictors").to_pylist():
+        groups.setdefault(row["group"], {})[row["position"]] = row
+    return {key: _moments(found, design) for key, found in groups.items()}
 
 
 def require_complete(predictors: Mapping[str, Column], moments: Moments) -> None:
     incomplete = [name for name, missing in zip(predictors, moments.n_missing) if missing]
     if incomplete:
         raise ValueError(f"Missing values in {', '.join(incomplete)}")
+
+
+def _moments(found: dict[int, dict], design: Design) -> Moments:
+    whole, n_numeric = found.pop(EVERY_ROW), len(design.numeric)
+    n_rows, figures = whole["n_rows"], np.zeros((len(design), 3))
+    for position, row in found.items():
+        if position < n_numeric:
+            figures[position] = row["n_missing"], row["mean"], row["deviation"]
+        else:
+            ones = row["n_rows"]
+            figures[position] = 0, ones / n_rows, (ones * (n_rows - ones) / n_rows / max(n_rows - 1, 1)) ** 0.5
+    return Moments(n_rows, whole["n_events"], n_numeric, *figures.T)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from churnspan.functions.numeric import array_literal
 from churnspan.operators.skew import SkewProfile, slice_rows
-from churnspan.sources.storage import materialize
+from churnspan.sources.storage import materialize, work_scope
 
 
 class _Ranks(NamedTuple):
@@ -75,12 +75,13 @@ def _ranks(rows: DataFrame, values: list[Column], parts: int) -> dict[int, _Rank
         .groupBy("position", "value")
         .agg(F.count("*").alias("n"))
     )
-    limit = slice_rows(rows.sparkSession)
-    entries = histogram.limit(limit + 1).toArrow().to_pandas().sort_values(["position", "value"])
-    if len(entries) <= limit:
-        entries["through"] = entries.groupby("position")["n"].cumsum()
-    else:
-        entries = _thin(materialize(histogram), len(values), parts).toArrow().to_pandas().sort_values("through")
+    with work_scope():
+        histogram = materialize(histogram)
+        if histogram.count() <= slice_rows(rows.sparkSession):
+            entries = histogram.toArrow().to_pandas().sort_values(["position", "value"])
+            entries["through"] = entries.groupby("position")["n"].cumsum()
+        else:
+            entries = _thin(histogram, len(values), parts).toArrow().to_pandas().sort_values("through")
     return {
         position: _Ranks(part["value"].to_numpy(), part["through"].to_numpy())
         for position, part in entries.groupby("position")
