@@ -7,25 +7,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspan.functions.timing import hours
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
 from churnspan.operators.skew import SkewProfile
 from churnspan.schemas import CHANNEL, CHURNED, TENURE
 
-# Statuses of items that did not stay bought. They match exactly, case and spaces included.
-UNDONE_STATUSES = ("Cancelled", "Returned")
 
-ONBOARDING_DAYS = 30
-INACTIVE_DAYS = 90
-FOLLOWUP_DAYS = 90
-
-
-def is_undone() -> Column:
+def is_undone(rules: MartRules = DEFAULT_RULES) -> Column:
     """Null for an item without a status, which is neither valid nor undone."""
-    return F.col("status").isin(*UNDONE_STATUSES)
+    return F.col("status").isin(*rules.undone_statuses)
 
 
-def valid_purchases(items: DataFrame) -> DataFrame:
+def valid_purchases(items: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Items that a known buyer bought and kept."""
-    return items.filter("user_id IS NOT NULL").filter(~is_undone())
+    return items.filter("user_id IS NOT NULL AND status IS NOT NULL").filter(~is_undone(rules))
 
 
 def horizon(items: DataFrame) -> Column:
@@ -33,10 +27,10 @@ def horizon(items: DataFrame) -> Column:
     return items.agg(F.max("created_at")).scalar()
 
 
-def user_lifecycle(items: DataFrame) -> DataFrame:
+def user_lifecycle(items: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Each buyer's first and last valid purchase."""
     return (
-        valid_purchases(items)
+        valid_purchases(items, rules)
         .groupBy("user_id")
         .agg(F.min("created_at").alias("first_purchase_time"), F.max("created_at").alias("last_purchase_time"))
     )
@@ -46,17 +40,13 @@ def user_attributes(users: DataFrame) -> DataFrame:
     return users.selectExpr("id AS user_id", "age", "gender", f"traffic_source AS {CHANNEL}")
 
 
-def onboarding(
-    rows: DataFrame, lifecycle: DataFrame, skew: SkewProfile, window_days: int = ONBOARDING_DAYS
-) -> DataFrame:
-    """Buyers' events or items through ``window_days`` after their first purchase, with the lifecycle's columns.
-
-    The window has no start: browsing and cancelled items from before the first purchase belong to it.
-    """
-    attributable = rows.filter("user_id IS NOT NULL AND created_at IS NOT NULL")
-    return skew.join(attributable, lifecycle, "user_id").filter(
-        F.col("created_at") <= F.col("first_purchase_time") + hours(24 * window_days)
-    )
+def onboarding(rows: DataFrame, lifecycle: DataFrame, skew: SkewProfile, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Buyers' events or items inside their onboarding window, with the lifecycle's columns."""
+    time, first = F.col("created_at"), F.col("first_purchase_time")
+    inside = time <= first + hours(24 * rules.window_days)
+    if rules.lookback_days is not None:
+        inside &= time >= first - hours(24 * rules.lookback_days)
+    return skew.join(rows.filter("user_id IS NOT NULL AND created_at IS NOT NULL"), lifecycle, "user_id").filter(inside)
 
 
 def per_window(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
@@ -69,8 +59,8 @@ def per_window(rows: DataFrame, windows: Sequence[int]) -> DataFrame:
 def with_churn_label(
     buyers: DataFrame,
     as_of: Column,
-    inactive_days: int | Column = INACTIVE_DAYS,
-    followup_days: int | Column = FOLLOWUP_DAYS,
+    inactive_days: int | Column = DEFAULT_RULES.inactive_days,
+    followup_days: int | Column = DEFAULT_RULES.followup_days,
 ) -> DataFrame:
     """Keep the buyers watched for ``followup_days`` and label them, counting in calendar days.
 
@@ -88,15 +78,9 @@ def with_churn_label(
     )
 
 
-def labelled_customers(
-    users: DataFrame,
-    buyers: DataFrame,
-    as_of: Column,
-    inactive_days: int = INACTIVE_DAYS,
-    followup_days: int = FOLLOWUP_DAYS,
-) -> DataFrame:
+def labelled_customers(users: DataFrame, buyers: DataFrame, as_of: Column) -> DataFrame:
     """The accounts among ``buyers`` that were watched long enough, with their attributes and label."""
-    return user_attributes(users).join(with_churn_label(buyers, as_of, inactive_days, followup_days), "user_id")
+    return user_attributes(users).join(with_churn_label(buyers, as_of), "user_id")
 
 
 def month_end_labels(items: DataFrame, only: date | None = None) -> DataFrame:

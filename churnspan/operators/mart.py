@@ -1,12 +1,13 @@
 """The customer mart: attributes, six onboarding features and a right-censored churn label."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
 from churnspan.functions.numeric import round_half_away
 from churnspan.operators import lifecycle, purchases, sessions
-from churnspan.operators.lifecycle import FOLLOWUP_DAYS, INACTIVE_DAYS, ONBOARDING_DAYS
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
 from churnspan.operators.skew import SkewProfile
 from churnspan.schemas import (
     BEHAVIOUR_FEATURES,
@@ -18,6 +19,7 @@ from churnspan.schemas import (
     VELOCITY,
     VOLATILITY,
 )
+from churnspan.sources.storage import materialize
 from churnspan.sources.tables import ShopTables
 
 _DECIMAL_PLACES = dict.fromkeys(BEHAVIOUR_FEATURES, 2) | dict.fromkeys(PURCHASE_FEATURES, 3)
@@ -25,11 +27,11 @@ _WITHOUT_SESSIONS = {VELOCITY: MISSING_VELOCITY, DENSITY: 0.0, VOLATILITY: 0.0}
 
 
 def onboarding_clicks(
-    events: DataFrame, buyers: DataFrame, skew: SkewProfile, window_days: int = ONBOARDING_DAYS
+    events: DataFrame, buyers: DataFrame, skew: SkewProfile, rules: MartRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Buyers' page events through ``window_days`` after their first purchase, without the wide columns."""
+    """Buyers' page events during their onboarding, without the wide columns."""
     first_purchases = buyers.select("user_id", "first_purchase_time")
-    return lifecycle.onboarding(events.select(*sessions.CLICK_COLUMNS), first_purchases, skew, window_days)
+    return lifecycle.onboarding(events.select(*sessions.CLICK_COLUMNS), first_purchases, skew, rules)
 
 
 def round_features(frame: DataFrame) -> DataFrame:
@@ -39,32 +41,24 @@ def round_features(frame: DataFrame) -> DataFrame:
     )
 
 
-def assemble_mart(
-    users: DataFrame,
-    bought: DataFrame,
-    browsed: DataFrame,
-    as_of: Column,
-    inactive_days: int = INACTIVE_DAYS,
-    followup_days: int = FOLLOWUP_DAYS,
-) -> DataFrame:
-    """Put accounts, purchase features and browsing features together and label them as of a time."""
-    customers = lifecycle.labelled_customers(users, bought, as_of, inactive_days, followup_days)
-    return round_features(customers.join(browsed, "user_id", "left").fillna(_WITHOUT_SESSIONS)).select(*MART.names)
+def customer_features(users: DataFrame, bought: DataFrame, browsed: DataFrame) -> DataFrame:
+    """The buyers who have an account, with their attributes, first and last purchase, and six rounded features."""
+    customers = lifecycle.user_attributes(users).join(bought, "user_id")
+    return round_features(customers.join(browsed, "user_id", "left").fillna(_WITHOUT_SESSIONS))
 
 
-def build_mart(
-    shop: ShopTables,
-    window_days: int = ONBOARDING_DAYS,
-    inactive_days: int = INACTIVE_DAYS,
-    followup_days: int = FOLLOWUP_DAYS,
-) -> DataFrame:
-    """One row per account whose first purchase lies at least ``followup_days`` before the horizon."""
-    skew = sessions.event_skew(shop.events)
-    clicks = onboarding_clicks(shop.events, lifecycle.user_lifecycle(shop.items), skew, window_days)
-    visits = sessions.session_metrics(clicks, sessions.click_window(skew))
+def labelled_mart(customers: DataFrame, as_of: Column, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    return lifecycle.with_churn_label(customers, as_of, rules.inactive_days, rules.followup_days).select(*MART.names)
+
+
+def build_mart(shop: ShopTables, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """One row per account whose first purchase lies at least ``rules.followup_days`` before the horizon."""
+    buyers, skew = materialize(lifecycle.user_lifecycle(shop.items, rules)), sessions.event_skew(shop.events)
+    visits = sessions.session_metrics(onboarding_clicks(shop.events, buyers, skew, rules), sessions.click_window(skew))
     browsed = sessions.behaviour_features(visits, sessions.visit_window(skew))
-    bought = purchases.purchase_features(purchases.onboarding_items(shop.items, window_days))
-    return assemble_mart(shop.users, bought, browsed, lifecycle.horizon(shop.items), inactive_days, followup_days)
+    taken = lifecycle.onboarding(shop.items, buyers, SkewProfile.of(shop.items, "user_id"), rules)
+    customers = customer_features(shop.users, purchases.purchase_features(taken, rules=rules), browsed)
+    return labelled_mart(customers, lifecycle.horizon(shop.items), rules)
 
 
 def customers_with_purchase_features(users: DataFrame, items: DataFrame) -> DataFrame:
@@ -78,16 +72,15 @@ def features_by_window(items: DataFrame, events: DataFrame, windows: Sequence[in
 
     Events are shuffled to their sessions once and only then repeated for the windows that hold them.
     """
-    within = ["window_days"]
-    skew = sessions.event_skew(events)
+    within, rules = ["window_days"], replace(DEFAULT_RULES, window_days=max(windows))
+    buyers, skew = materialize(lifecycle.user_lifecycle(items)), sessions.event_skew(events)
     by_session = sessions.click_window(skew)
-    clicks = onboarding_clicks(events, lifecycle.user_lifecycle(items), skew, max(windows))
-    clicks = by_session.distribute(sessions.count_copies(clicks, by_session))
+    clicks = by_session.distribute(sessions.count_copies(onboarding_clicks(events, buyers, skew, rules), by_session))
     visits = sessions.session_metrics(lifecycle.per_window(clicks, windows), by_session, within)
     browsed = sessions.behaviour_features(visits, sessions.visit_window(skew), within)
-    taken = lifecycle.per_window(purchases.onboarding_items(items, max(windows)), windows)
+    taken = lifecycle.onboarding(items, buyers, SkewProfile.of(items, "user_id"), rules)
     return (
-        purchases.purchase_features(taken, within)
+        purchases.purchase_features(lifecycle.per_window(taken, windows), within)
         .join(browsed, ["user_id", *within], "left")
         .fillna(_WITHOUT_SESSIONS)
         .select("user_id", *within, *FEATURES)

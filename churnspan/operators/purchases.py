@@ -6,28 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnspan.functions.timing import hours
-from churnspan.operators.lifecycle import ONBOARDING_DAYS, is_undone, onboarding, user_lifecycle
+from churnspan.operators.lifecycle import is_undone, onboarding, user_lifecycle
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
 from churnspan.operators.skew import SkewProfile
 from churnspan.schemas import BURNOUT, MIDNIGHT, UNDONE
 
-NIGHT_ENDS_AT_HOUR = 5
-
-# The first day lasts while at most 24 whole hours have passed, which is until the 25th hour is complete.
-FIRST_DAY_HOURS = 25
-
 # Days after the first purchase on which first-day spenders are contacted.
 FOLLOWUP_OFFSETS = (3, 7)
 
 
-def onboarding_items(
-    items: DataFrame, window_days: int = ONBOARDING_DAYS, skew: SkewProfile | None = None
-) -> DataFrame:
-    """Buyers' items of every status through ``window_days`` after their first valid purchase."""
-    return onboarding(items, user_lifecycle(items), skew or SkewProfile.of(items, "user_id"), window_days)
+def onboarding_items(items: DataFrame, rules: MartRules = DEFAULT_RULES) -> DataFrame:
+    """Buyers' items of every status inside their onboarding window."""
+    return onboarding(items, user_lifecycle(items, rules), SkewProfile.of(items, "user_id"), rules)
 
 
-def in_first_day() -> Column:
-    return F.col("created_at") < F.col("first_purchase_time") + hours(FIRST_DAY_HOURS)
+def in_first_day(rules: MartRules = DEFAULT_RULES) -> Column:
+    return F.col("created_at") < F.col("first_purchase_time") + hours(rules.first_day_hours)
 
 
 def is_burnout() -> Column:
@@ -35,13 +29,13 @@ def is_burnout() -> Column:
     return F.col(BURNOUT) == 1.0
 
 
-def purchase_features(taken: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def purchase_features(taken: DataFrame, within: Sequence[str] = (), rules: MartRules = DEFAULT_RULES) -> DataFrame:
     """Per buyer, unrounded: the shares of night items, undone items and first-day spend among onboarding items."""
     return taken.groupBy("user_id", "first_purchase_time", "last_purchase_time", *within).agg(
         F.count("*").alias("n_items"),
-        _share(_at_night("created_at")).alias(MIDNIGHT),
-        _share(is_undone()).alias(UNDONE),
-        _spend_share(F.when(in_first_day(), F.col("sale_price")), "sale_price").alias(BURNOUT),
+        _share(_at_night("created_at", rules)).alias(MIDNIGHT),
+        _share(is_undone(rules)).alias(UNDONE),
+        _spend_share(F.when(in_first_day(rules), F.col("sale_price")), "sale_price").alias(BURNOUT),
     )
 
 
@@ -81,8 +75,8 @@ def followup_schedule(customers: DataFrame, offsets: Sequence[int] = FOLLOWUP_OF
     )
 
 
-def _at_night(time: str) -> Column:
-    return F.hour(time) < NIGHT_ENDS_AT_HOUR
+def _at_night(time: str, rules: MartRules = DEFAULT_RULES) -> Column:
+    return F.hour(time).isin(*rules.night_hours)
 
 
 def _share(condition: Column) -> Column:

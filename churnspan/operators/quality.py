@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from churnspan.operators import lifecycle, sessions
 from churnspan.operators.mart import onboarding_clicks
+from churnspan.operators.rules import DEFAULT_RULES
 from churnspan.operators.skew import SkewProfile
 from churnspan.schemas import CHANNEL
 from churnspan.sources.tables import ShopTables
@@ -43,7 +44,7 @@ def cohort_attrition(shop: ShopTables) -> DataFrame:
         lifecycle.user_attributes(shop.users)
         .join(shoppers.withColumn("has_item", F.lit(True)), "user_id", "left")
         .join(visits, "user_id", "left")
-        .withColumn("in_mart", watched_days >= lifecycle.FOLLOWUP_DAYS)
+        .withColumn("in_mart", watched_days >= DEFAULT_RULES.followup_days)
         .groupBy(CHANNEL)
         .agg(
             F.count("*").alias("accounts"),

@@ -51,6 +51,7 @@ def count_copies(clicks: DataFrame, window: SlicedWindow) -> DataFrame:
     """
     if "copies" in clicks.columns:
         return clicks
+    clicks = window.stored(clicks)
     single = clicks.withColumn("copies", F.lit(1).cast("bigint"))
     if window.is_heavy_tie is None:
         return single
@@ -107,8 +108,9 @@ def with_session_gap(sessions: DataFrame, window: SlicedWindow, within: Sequence
 
 def behaviour_features(sessions: DataFrame, window: SlicedWindow, within: Sequence[str] = ()) -> DataFrame:
     """Per user, unrounded: cart speed, page switching and irregularity of visits. Each session weighs the same."""
+    measured = sessions.select(*SESSION, *within, "session_start", "density", "cart_velocity")
     return (
-        with_session_gap(sessions, window, within)
+        with_session_gap(measured, window, within)
         .groupBy("user_id", *within)
         .agg(
             F.count("*").alias("n_sessions"),

@@ -8,6 +8,7 @@ processed, and the results are the same for any sample. Without heavy keys the p
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from churnspan.sources.tables import collect_bounded
 SLICE_ROWS_SETTING = "spark.churnspan.sliceRows"
 DEFAULT_SLICE_ROWS = 200_000
 MAX_SLICES = 8192
+MAX_BUCKETS = 1 << 17
 _SAMPLED_PER_SLICE = 32
 _SLICE = "_slice"
 
@@ -35,7 +37,8 @@ class SlicedWindow:
     """``PARTITION BY keys ORDER BY order``, with heavy groups cut into consecutive slices.
 
     Each slice is ordered by a task of its own. What it needs from its neighbours comes from a summary
-    with one row per heavy slice, which the checked number of cuts keeps small enough to broadcast.
+    with one row per heavy slice, which the checked number of cuts keeps small enough to broadcast. The window and
+    the summary read one stored copy of the rows, so whatever leads to them is computed once.
     ``within`` names further partitioning columns with a handful of values each.
 
     No cut can part rows that are equal in keys and order. If very many are, ``is_heavy_tie`` holds for them.
@@ -66,7 +69,8 @@ class SlicedWindow:
         def before(term: Column | str, window: WindowSpec) -> Column:
             return F.coalesce(F.sum(term).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-        summed = self.assign(rows).withColumns({name: before(term, self._inside()) for name, term in terms.items()})
+        rows = self.stored(rows)
+        summed = rows.withColumns({name: before(term, self._inside()) for name, term in terms.items()})
         if not self.is_sliced:
             return summed
         totals = self._per_slice(rows).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
@@ -88,9 +92,13 @@ class SlicedWindow:
         position = F.when(self.is_heavy, F.struct(*self.keys, *self.order))
         return with_count_below(rows, _SLICE, self.cuts, self.n_cuts, position)
 
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The rows with their slices, in a form that can be read twice; as they are if they have them."""
+        return materialize(self.assign(rows)) if self.is_sliced and _SLICE not in rows.columns else rows
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows into their slices now, so that they can be multiplied without another shuffle."""
-        return self.assign(rows).repartition(*self._partition_columns())
+        return self.stored(rows).repartition(*self._partition_columns())
 
     def _neighbour(
         self, rows: DataFrame, columns: Mapping[str, str], within: Sequence[str], shift: Callable, edge: Callable
@@ -99,7 +107,8 @@ class SlicedWindow:
         if not self.is_sliced:
             return rows.withColumns({name: shift(source).over(inside) for name, source in columns.items()})
         values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-        shifted = self.assign(rows).withColumn("_near", shift(values).over(inside))
+        rows = self.stored(rows)
+        shifted = rows.withColumn("_near", shift(values).over(inside))
         edges = self._per_slice(rows, within).agg(edge(values, F.struct(*self.order)).alias("_edge"))
         return (
             self._attach(shifted, edges, shift("_edge").over(self._across(within)), within)
@@ -117,7 +126,7 @@ class SlicedWindow:
         return Window.partitionBy(*self.keys, *within).orderBy(_SLICE)
 
     def _per_slice(self, rows: DataFrame, within: Sequence[str] = ()) -> GroupedData:
-        return self.assign(rows.filter(self.is_heavy)).groupBy(*self._partition_columns(within))
+        return rows.filter(self.is_heavy).groupBy(*self._partition_columns(within))
 
     def _attach(self, rows: DataFrame, summary: DataFrame, carried: Column, within: Sequence[str] = ()) -> DataFrame:
         # Joining on a struct lets null keys match.
@@ -195,20 +204,30 @@ class KeySet:
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._key = key
-        self._values = rows.select(key).distinct()
+        self.key = key
+        self._values = materialize(rows.select(key).distinct())
         self._is_small = self._values.count() <= slice_rows(rows.sparkSession)
 
-    def inside(self, table: DataFrame) -> DataFrame:
-        return self._join(table, "left_semi")
+    @classmethod
+    def of(cls, key: str, *frames: DataFrame) -> "KeySet":
+        return cls(reduce(DataFrame.union, (rows.select(key) for rows in frames)), key)
+
+    def buckets(self, n_buckets: int) -> set[int]:
+        """The buckets that the values fall into. Their number is a power of two up to ``MAX_BUCKETS``."""
+        return {bucket % n_buckets for bucket in self._finest_buckets}
 
-    def outside(self, table: DataFrame) -> DataFrame:
-        return self._join(table, "left_anti")
+    @cached_property
+    def _finest_buckets(self) -> list[int]:
+        return self._values.select(bucket_of(self.key, MAX_BUCKETS)).distinct().toArrow()[0].to_pylist()
 
-    def _join(self, table: DataFrame, how: str) -> DataFrame:
+    def inside(self, table: DataFrame) -> DataFrame:
         if self._is_small:
-            return table.join(F.broadcast(self._values), self._key, how)
-        return SkewProfile.of(table, self._key).join(table, self._values, self._key, how)
+            return table.join(F.broadcast(self._values), self.key, "left_semi").select(*table.columns)
+        return SkewProfile.of(table, self.key).join(table, self._values, self.key, "left_semi").select(*table.columns)
+
+
+def bucket_of(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
 
 
 def with_row_number(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

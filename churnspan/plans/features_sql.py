@@ -1,5 +1,7 @@
 """The results of the feature jobs in DuckDB SQL, stated as directly as possible."""
 
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
+
 _VALID = "user_id IS NOT NULL AND status NOT IN ('Cancelled', 'Returned')"
 
 
@@ -7,29 +9,33 @@ def seconds_between(start: str, end: str) -> str:
     return f"((epoch_us({end}) - epoch_us({start})) // 1000000)"
 
 
-def shop_steps(rows: str = "true", windows: str = "30") -> str:
+def shop_steps(rows: str = "true", windows: str = "30", rules: MartRules = DEFAULT_RULES, copies: str = "ALL") -> str:
     """Named steps from the raw tables, limited to ``rows``, to ``labelled`` customers and their ``features``."""
+    has_churned = f"last_at::DATE + {rules.inactive_days} <= horizon_at::DATE"
+    in_window = "created_at <= first_at + to_days(window_days)"
+    if rules.lookback_days is not None:
+        in_window += f" AND created_at >= first_at - to_days({rules.lookback_days})"
     return f"""
-    items AS (FROM order_items WHERE {rows}),
-    events AS (FROM web_events WHERE {rows}),
+    items AS (SELECT {copies} * FROM order_items WHERE {rows}),
+    events AS (SELECT {copies} * FROM web_events WHERE {rows}),
     buyers AS (
         SELECT user_id, min(created_at) AS first_at, max(created_at) AS last_at,
                (SELECT max(created_at) FROM items) AS horizon_at
-        FROM items WHERE {_VALID} GROUP BY user_id),
+        FROM items WHERE user_id IS NOT NULL AND status NOT IN {rules.undone_statuses} GROUP BY user_id),
     labelled AS (
         SELECT user_id, age, gender, traffic_source AS acquisition_channel,
                first_at::DATE AS first_purchase_date, last_at::DATE AS last_purchase_date,
-               if(last_at::DATE + 90 <= horizon_at::DATE, last_at, horizon_at)::DATE - first_at::DATE AS tenure_days,
-               (last_at::DATE + 90 <= horizon_at::DATE)::BIGINT AS is_churned
+               if({has_churned}, last_at, horizon_at)::DATE - first_at::DATE AS tenure_days,
+               ({has_churned})::BIGINT AS is_churned
         FROM buyers JOIN shop_users ON id = user_id
-        WHERE first_at::DATE + 90 <= horizon_at::DATE),
+        WHERE first_at::DATE + {rules.followup_days} <= horizon_at::DATE),
     spans AS (SELECT user_id, first_at, unnest([{windows}]) AS window_days FROM buyers),
     clicks AS (
         SELECT window_days, id, user_id, session_id, sequence_number, event_type, created_at,
                lead(event_type) OVER visit AS next_event_type,
                {seconds_between("created_at", "lead(created_at) OVER visit")} AS seconds_to_next
         FROM events JOIN spans USING (user_id)
-        WHERE created_at <= first_at + to_days(window_days)
+        WHERE {in_window}
         WINDOW visit AS (PARTITION BY window_days, session_id ORDER BY sequence_number, id)),
     visits AS (
         SELECT window_days, user_id, session_id, min(created_at) AS session_start, count(*) AS n_events,
@@ -46,12 +52,12 @@ def shop_steps(rows: str = "true", windows: str = "30") -> str:
         FROM spaced_visits GROUP BY window_days, user_id),
     buying AS (
         SELECT window_days, user_id, count(*) AS n_items,
-               count(*) FILTER (created_at::TIME < TIME '05:00') AS at_night,
-               count(*) FILTER (status IN ('Cancelled', 'Returned')) AS undone,
-               sum(sale_price) FILTER (created_at < first_at + INTERVAL 25 HOUR) AS early_spend,
+               count(*) FILTER (hour(created_at) IN {rules.night_hours}) AS at_night,
+               count(*) FILTER (status IN {rules.undone_statuses}) AS undone,
+               sum(sale_price) FILTER (created_at < first_at + to_hours({rules.first_day_hours})) AS early_spend,
                sum(sale_price) AS spend
         FROM items JOIN spans USING (user_id)
-        WHERE created_at <= first_at + to_days(window_days) GROUP BY window_days, user_id),
+        WHERE {in_window} GROUP BY window_days, user_id),
     features AS (
         SELECT user_id, window_days, n_sessions, n_items,
                ifnull(velocity, 999) AS cart_add_velocity_mean,
@@ -68,20 +74,20 @@ def shop_steps(rows: str = "true", windows: str = "30") -> str:
         FROM features)"""
 
 
-def _mart(rows: str = "true") -> str:
+def mart_of(rows: str = "true", rules: MartRules = DEFAULT_RULES) -> str:
     return f"""
-    WITH {shop_steps(rows)}
+    WITH {shop_steps(rows, rules=rules)}
     SELECT user_id, age, gender, acquisition_channel, rounded.* EXCLUDE (user_id, n_sessions, n_items),
            tenure_days, is_churned
     FROM labelled JOIN rounded USING (user_id)"""
 
 
-FEATURE_MART = _mart()
+FEATURE_MART = mart_of()
 
 FEATURE_MART_INCREMENTAL = f"""
     SELECT now.*, earlier.tenure_days AS previous_tenure_days, earlier.is_churned AS previous_is_churned
     FROM ({FEATURE_MART}) now
-    LEFT JOIN ({_mart("received_at < (SELECT max(received_at) FROM order_items) - INTERVAL 30 DAY")}) earlier
+    LEFT JOIN ({mart_of("received_at < (SELECT max(received_at) FROM order_items) - INTERVAL 30 DAY")}) earlier
     USING (user_id)"""
 
 USER_LIFECYCLE = f"""

@@ -10,6 +10,7 @@ from churnspan.operators.mart import customers_with_purchase_features
 from churnspan.operators.purchases import is_burnout
 from churnspan.operators.skew import SkewProfile
 from churnspan.plans.features import churn_labels
+from churnspan.operators.rules import DEFAULT_RULES
 from churnspan.schemas import CHANNEL, NUMERIC_PREDICTORS, TENURE
 from churnspan.sources.tables import read_table
 
@@ -84,7 +85,7 @@ def landmark_burnout_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     the feature window has closed, the ratio can no longer give the label away.
     """
     users, items = read_table(spark, data_dir, "shop_users"), read_table(spark, data_dir, "order_items")
-    stayed = customers_with_purchase_features(users, items).filter(F.col(TENURE) > lifecycle.ONBOARDING_DAYS)
+    stayed = customers_with_purchase_features(users, items).filter(F.col(TENURE) > DEFAULT_RULES.window_days)
     curve = curves.kaplan_meier(stayed.withColumn("is_burnout", is_burnout()), ["is_burnout"], from_day_zero=False)
     return curve.drop("censored")
 

@@ -6,6 +6,7 @@ import pytest
 
 from churnspan.operators.encoding import MartEncoding
 from churnspan.operators.mart import build_mart
+from churnspan.operators.rules import MartRules
 from churnspan.plans import features, features_sql
 from churnspan.schemas import MART
 from churnspan.sources.tables import read_shop
@@ -89,7 +90,8 @@ def test_boundaries(spark, tmp_path):
 
 
 def test_other_rules(spark, tmp_path):
-    mart = figures(build_mart(read_shop(spark, write_shop(tmp_path)), window_days=1, inactive_days=89, followup_days=0))
+    rules = MartRules(window_days=1, inactive_days=89, followup_days=0)
+    mart = figures(build_mart(read_shop(spark, write_shop(tmp_path)), rules))
     assert set(mart) == {1, 2, 3, 4, 5, 7}
     assert mart[4] == (240, 0.4, 0, 1, 0, 1, 83, 1)
 

@@ -53,7 +53,32 @@ def test_events_are_shuffled_to_their_sessions_once(spark, tiny_dir, job):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*session_id", physical_plan(job(spark, tiny_dir)))) == 1
 
 
-def test_the_map_is_trimmed_before_its_customers_are_scored_once(spark, tiny_dir):
-    plan = physical_plan(scoring.segment_map(spark, tiny_dir))
-    assert plan.count("ArrowEvalPython") == 1
-    assert plan.index("ArrowEvalPython") < plan.index("<= 180.0")
+@pytest.fixture
+def stored_plans(spark, monkeypatch):
+    """The plans of the frames that a job stores on the way to its result."""
+    plans, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+
+    def recording(frame):
+        plans.append(physical_plan(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(kind, "checkpoint", recording)
+    return plans
+
+
+def whole_mart(spark, data_dir):
+    return build_mart(read_shop(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [whole_mart, features.session_gaps, features.onboarding_window_sensitivity])
+def test_skewed_events_are_read_once_apart_from_their_sample(spark, messy_dir, thin_slices, stored_plans, job):
+    last = physical_plan(job(spark, messy_dir))
+    assert "_slice" in last
+    sampling, reading = (plan for plan in [*stored_plans, last] if "web_events.parquet" in plan)
+    assert "Sample" in sampling and reading.count("web_events.parquet") == 1
+
+
+def test_customers_are_scored_once_for_the_scale_and_the_map(spark, tiny_dir, stored_plans):
+    last = physical_plan(scoring.segment_map(spark, tiny_dir))
+    assert "".join([*stored_plans, last]).count("ArrowEvalPython") == 1

@@ -63,7 +63,7 @@ def test_key_sets_are_broadcast_only_while_small(spark, rows, n_keys):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
         assert ("Broadcast" in physical_plan(keys.inside(rows))) == (n_keys < 300)
     assert {row["key"] for row in records(keys.inside(rows))} == wanted
-    assert keys.inside(rows).count() + keys.outside(rows).count() == 9000
+    assert keys.inside(rows).count() == rows.filter(F.col("key").isin(wanted)).count()
 
 
 def test_masses_of_copies_are_folded_before_the_shuffle(spark, messy_dir, thin_slices):
