@@ -1,97 +1,104 @@
 """A stored mart that follows new deliveries of purchases and events without being rebuilt."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnspan.functions.timing import time_literal
-from churnspan.operators import lifecycle, purchases, sessions
-from churnspan.operators.mart import assemble_mart, onboarding_clicks
-from churnspan.operators.skew import KeySet, SkewProfile
-from churnspan.schemas import BEHAVIOUR_FEATURES, BIGINT, DOUBLE, MART, PURCHASE_FEATURES, TEXT, TIME, schema
-from churnspan.sources.storage import exists, materialize, read_note, write_note
-from churnspan.sources.tables import ShopTables, latest
-from churnspan.sources.versioned import KeyedTable, everything
-
-_BUYERS = schema(
-    user_id=BIGINT, first_purchase_time=TIME, last_purchase_time=TIME, **dict.fromkeys(PURCHASE_FEATURES, DOUBLE)
+from churnspan.operators.history import KeyedTable
+from churnspan.operators.live_features import LiveFeatures
+from churnspan.operators.mart import labelled_mart
+from churnspan.schemas import CHURNED, MART, SOURCE_TABLES, TENURE, TIME, schema
+from churnspan.sources.storage import exists, list_files, read_note, work_scope, write_note
+from churnspan.sources.tables import latest, read_table
+from churnspan.sources.versioned import BatchFolder
+
+_FEEDS = ("order_items", "web_events")
+_CUSTOMERS = schema(
+    StructType([field for field in MART if field.name not in (TENURE, CHURNED)]),
+    first_purchase_time=TIME,
+    last_purchase_time=TIME,
 )
-_SESSIONS = schema(user_id=BIGINT, session_id=TEXT, session_start=TIME, density=DOUBLE, cart_velocity=DOUBLE)
-_BROWSING = schema(user_id=BIGINT, **dict.fromkeys(BEHAVIOUR_FEATURES, DOUBLE))
 
 
 class StoredMart:
-    """The mart and the per-buyer and per-session tables behind it.
+    """The customers' features as a table, with the horizon of each delivery.
 
-    A delivery recomputes only the buyers and sessions that it touches. Labels are then refreshed for
-    everybody, because a new horizon also moves the tenure of customers who did nothing. The mart is
-    committed last: after a stop it still reads as before, and the next call completes the work.
+    A delivery is the source files that no earlier one had, so rows count whatever their arrival times say. It reads
+    only these files and rewrites only the customers that they change. A new horizon also moves the labels of customers
+    who did nothing, so labels are worked out from the stored purchase times as the mart is read. If a file that was
+    taken in is rewritten or removed, the next delivery starts the features afresh.
+
+    Customers are committed last: after a stop the mart still reads as before, and the next call completes the work.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._log = f"{folder}/deliveries"
-        self.mart = KeyedTable(spark, f"{folder}/mart", MART, ["user_id"])
-        self._buyers = KeyedTable(spark, f"{folder}/buyers", _BUYERS, ["user_id"])
-        self._sessions = KeyedTable(spark, f"{folder}/sessions", _SESSIONS, sessions.SESSION)
-        self._browsing = KeyedTable(spark, f"{folder}/browsing", _BROWSING, ["user_id"])
-
-    def advance(self, shop: ShopTables, until: datetime | None = None) -> None:
-        """Take in the shop's rows that were received since the last call and before ``until``; without it, all."""
-        limits = []
-        while exists(self._spark, f"{self._log}/{len(limits)}.json"):
-            limits.append(datetime.fromisoformat(read_note(self._spark, f"{self._log}/{len(limits)}.json")["until"]))
-        until = until or _after_last_arrival(shop)
-        # A delivery's limit is recorded first, so that a restart finishes it with the very same rows.
-        if until and (not limits or until > limits[-1]):
-            write_note(self._spark, f"{self._log}/{len(limits)}.json", {"until": until.isoformat()})
-            limits.append(until)
-        for delivery in range(next(self.mart.changes.batches(), -1) + 1, len(limits)):
-            arrived = shop.where(F.col("received_at") < time_literal(limits[delivery]))
-            self._take_in(delivery, arrived, limits[delivery - 1] if delivery else None)
+        self._spark, self._folder = spark, folder
+        self.customers = KeyedTable(spark, f"{folder}/customers", _CUSTOMERS, ["user_id"])
+        self._held_back = {name: BatchFolder(spark, f"{folder}/held/{name}", SOURCE_TABLES[name]) for name in _FEEDS}
+
+    def advance(self, data_dir: str, until: datetime | None = None) -> None:
+        """Take in the new files of the shop's tables. Rows received from ``until`` on are held for a later call."""
+        users = read_table(self._spark, data_dir, "shop_users")
+        for name in _FEEDS:
+            read_table(self._spark, data_dir, name)
+        delivery = self.n_deliveries()
+        if exists(self._spark, self._plan_path(delivery)):
+            self._take_in(delivery, users)
+            delivery += 1
+        files = {name: list_files(self._spark, f"{data_dir}/{name}.parquet") for name in ("shop_users", *_FEEDS)}
+        if not delivery or files != self._plan(delivery - 1)["files"] or self._holds_rows(delivery - 1, until):
+            # A delivery's files are recorded first, so that a restart finishes it with the very same rows.
+            write_note(self._spark, self._plan_path(delivery), {"files": files, "until": until and until.isoformat()})
+            self._take_in(delivery, users)
+
+    def n_deliveries(self) -> int:
+        return next(self.customers.changes.batches(), -1) + 1
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The mart as it is now, or was before a delivery."""
+        horizon = F.lit(self.customers.changes.note_before(before).get("horizon")).cast(TIME)
+        return labelled_mart(self.customers.read(before), horizon)
 
     def before_last_delivery(self) -> DataFrame:
-        return self.mart.read(before=next(self.mart.changes.batches(), 0))
-
-    def _take_in(self, delivery: int, shop: ShopTables, since: datetime | None) -> None:
-        self._update_buyers(delivery, shop.items, since)
-        skew = sessions.event_skew(shop.events)
-        self._update_sessions(delivery, shop.events, skew, since)
-        self._update_browsing(delivery, skew, since)
-        current = assemble_mart(shop.users, self._buyers.read(), self._browsing.read(), lifecycle.horizon(shop.items))
-        self.mart.reconcile(delivery, current)
-
-    def _update_buyers(self, delivery: int, items: DataFrame, since: datetime | None) -> None:
-        skew = SkewProfile.of(items, "user_id")
-        if since is not None:
-            items = KeySet(_received(items, since), "user_id").inside(items)
-        self._buyers.upsert(delivery, purchases.purchase_features(purchases.onboarding_items(items, skew=skew)))
-
-    def _update_sessions(self, delivery: int, events: DataFrame, skew: SkewProfile, since: datetime | None) -> None:
-        """Redo the sessions with new events, and those of buyers whose onboarding window moved.
-
-        Sessions are redone whole, for all their users, since one user's event can be another's next one.
-        """
-        touched = everything
-        if since is not None:
-            updated, earlier = self._buyers.changes.read([delivery]), self._buyers.read(before=delivery)
-            moved = KeySet(updated.join(earlier, ["user_id", "first_purchase_time"], "left_anti"), "user_id")
-            affected = _received(events, since).unionByName(moved.inside(events))
-            touched = KeySet(materialize(affected.select("session_id").distinct()), "session_id").inside
-        clicks = onboarding_clicks(touched(events), self._buyers.read(), skew)
-        self._sessions.reconcile(delivery, sessions.session_metrics(clicks, sessions.click_window(skew)), touched)
-
-    def _update_browsing(self, delivery: int, skew: SkewProfile, since: datetime | None) -> None:
-        visitors = everything if since is None else KeySet(self._sessions.changes.read([delivery]), "user_id").inside
-        browsed = sessions.behaviour_features(self._sessions.read(scope=visitors), sessions.visit_window(skew))
-        self._browsing.reconcile(delivery, browsed, visitors)
-
-
-def _after_last_arrival(shop: ShopTables) -> datetime | None:
-    arrival = latest(shop.items.select("received_at").union(shop.events.select("received_at")), "received_at")
-    return arrival and arrival + timedelta(microseconds=1)
-
-
-def _received(rows: DataFrame, since: datetime) -> DataFrame:
-    return rows.filter(F.col("received_at") >= time_literal(since))
+        return self.read(before=self.n_deliveries() - 1)
+
+    def _take_in(self, delivery: int, users: DataFrame) -> None:
+        plan, state = self._plan(delivery), self.customers.changes.note_before(delivery)
+        known = self._plan(delivery - 1)["files"] if delivery else None
+        if known is None or any(known[name].items() - plan["files"][name].items() for name in _FEEDS):
+            known, state = dict.fromkeys(plan["files"], {}), {"since": delivery, "horizon": None}
+
+        def due_rows(name: str) -> DataFrame:
+            rows = self._held_back[name].read([delivery - 1] if state["since"] < delivery else []).drop("batch")
+            if new_files := sorted(plan["files"][name].keys() - known[name].keys()):
+                rows = rows.unionByName(self._spark.read.schema(SOURCE_TABLES[name]).parquet(*new_files))
+            is_due = _is_due(plan["until"] and datetime.fromisoformat(plan["until"]))
+            self._held_back[name].write(delivery, rows.filter(~is_due))
+            self._held_back[name].release(before=delivery - 1)
+            return rows.filter(is_due)
+
+        with work_scope():
+            items, events = map(due_rows, _FEEDS)
+            features = LiveFeatures(self._spark, f"{self._folder}/features/{state['since']}")
+            touched = features.take_in(delivery, items, events)
+            if plan["files"]["shop_users"] != known["shop_users"]:
+                touched = []
+            if newest := latest(items, "created_at"):
+                state["horizon"] = max(newest.isoformat(), state["horizon"] or "")
+            self.customers.reconcile(delivery, features.customers(users, touched), touched, state)
+
+    def _holds_rows(self, delivery: int, until: datetime | None) -> bool:
+        return any(not held.read([delivery]).filter(_is_due(until)).isEmpty() for held in self._held_back.values())
+
+    def _plan(self, delivery: int) -> dict:
+        return read_note(self._spark, self._plan_path(delivery))
+
+    def _plan_path(self, delivery: int) -> str:
+        return f"{self._folder}/deliveries/{delivery}.json"
+
+
+def _is_due(until: datetime | None) -> Column:
+    return F.col("received_at") < time_literal(until) if until else F.lit(True)

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from churnspan.operators import lifecycle, mart, purchases, quality, sessions
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
 from churnspan.operators.skew import SkewProfile
 from churnspan.operators.stored_mart import StoredMart
 from churnspan.schemas import CHANNEL, CHURNED, MART, PURCHASE_FEATURES, TENURE
@@ -13,10 +14,12 @@ from churnspan.sources.storage import new_folder
 from churnspan.sources.tables import latest, read_shop, read_table
 
 
-def feature_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def feature_mart(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: MartRules = DEFAULT_RULES
+) -> DataFrame:
     """Build the customer mart, publish it as CSV under ``mart``, and return the published rows."""
     path = f"{output_dir or new_folder(spark, 'feature-mart')}/mart"
-    write_csv(mart.build_mart(read_shop(spark, data_dir)), path)
+    write_csv(mart.build_mart(read_shop(spark, data_dir), rules), path)
     return read_csv(spark, path, MART)
 
 
@@ -25,18 +28,17 @@ def feature_mart_incremental(
 ) -> DataFrame:
     """Store the mart as it stood before the last ``delivery_days`` of arrivals, then merge those arrivals in.
 
-    On a mart that is already stored, only the arrivals since its last update are merged. Each customer's
+    On a mart that is already stored, only the files added since its last update are merged. Each customer's
     earlier label is returned beside the current row, to show whom the delivery affected.
     """
-    shop = read_shop(spark, data_dir)
     stored = StoredMart(spark, output_dir or new_folder(spark, "stored-mart"))
-    if last_arrival := latest(shop.items, "received_at"):
-        stored.advance(shop, until=last_arrival - timedelta(days=delivery_days))
-    stored.advance(shop)
+    if not stored.n_deliveries() and (arrival := latest(read_table(spark, data_dir, "order_items"), "received_at")):
+        stored.advance(data_dir, until=arrival - timedelta(days=delivery_days))
+    stored.advance(data_dir)
     previous = stored.before_last_delivery().selectExpr(
         "user_id", f"{TENURE} AS previous_{TENURE}", f"{CHURNED} AS previous_{CHURNED}"
     )
-    return stored.mart.read().join(previous, "user_id", "left")
+    return stored.read().join(previous, "user_id", "left")
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,25 +4,16 @@ A batch is written to a folder of its own and becomes visible when its commit no
 stops halfway therefore leaves the previous state readable, and writing a committed batch again does nothing.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from churnspan.schemas import BIGINT, BOOLEAN, schema
-from churnspan.sources.storage import exists, list_names, read_note, write_note
+from churnspan.schemas import BIGINT, schema
+from churnspan.sources.storage import OwnFolder, exists, list_names, read_note, write_note
 from churnspan.sources.tables import small_frame
 
-SNAPSHOT_EVERY = 16
-
-# Selects part of a table by its key columns.
-Scope = Callable[[DataFrame], DataFrame]
-
-
-def everything(rows: DataFrame) -> DataFrame:
-    return rows
-
 
 class BatchFolder:
     """An append-only table of numbered batches."""
@@ -31,6 +22,7 @@ class BatchFolder:
         self.spark = spark
         self.path = path
         self.columns = columns
+        self._own: dict[int, OwnFolder] = {}
 
     def has(self, batch: int) -> bool:
         return exists(self.spark, self._note_path(batch))
@@ -42,20 +34,40 @@ class BatchFolder:
         return (n for n in reversed(numbers) if n > after and (before is None or n < before) and self.has(n))
 
     def write(self, batch: int, rows: DataFrame, note: dict | None = None, partition_by: Sequence[str] = ()) -> None:
-        """Store a batch along with a few values, such as a clock, that the next batch starts from."""
-        if not self.has(batch):
-            rows.select(*self.columns.names).write.parquet(self._folder(batch), "overwrite", list(partition_by))
-            write_note(self.spark, self._note_path(batch), note or {})
-
-    def note_before(self, batch: int) -> dict:
-        """The note of the last batch before this one; empty if there was none."""
+        """Store a batch along with a few values, such as a clock. The note also gets the number of ``rows``."""
+        if self.has(batch):
+            return
+        if not exists(self.spark, self._folder(batch)):
+            self._own[batch] = OwnFolder(self.spark, self._folder(batch))
+        seen = Observation()
+        counted = rows.select(*self.columns.names).observe(seen, F.count("*").alias("rows"))
+        counted.write.parquet(self._folder(batch), "overwrite", list(partition_by))
+        write_note(self.spark, self._note_path(batch), (note or {}) | seen.get)
+
+    def note(self, batch: int) -> dict:
+        return read_note(self.spark, self._note_path(batch))
+
+    def note_before(self, batch: int | None = None) -> dict:
+        """The note of the last batch before this one, or of the last of all; empty if there was none."""
         previous = next(self.batches(before=batch), None)
-        return {} if previous is None else read_note(self.spark, self._note_path(previous))
+        return {} if previous is None else self.note(previous)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some committed batches, or of all, with their number as ``batch``."""
+        return self._read([self._folder(batch) for batch in (self.batches() if batches is None else batches)])
+
+    def read_partitions(self, batch: int, column: str, values: set[int]) -> DataFrame:
+        """Some partitions of a batch, without listing the files of the others."""
+        wanted = {f"{column}={value}" for value in values}.intersection(list_names(self.spark, self._folder(batch)))
+        return self._read([f"{self._folder(batch)}/{name}" for name in sorted(wanted)])
+
+    def release(self, before: int, keep: Sequence[int] = ()) -> None:
+        """Delete earlier batches, as far as this object made them. Those from before a restart stay."""
+        for batch in [batch for batch in self._own if batch < before and batch not in keep]:
+            self._own.pop(batch).discard()
+
+    def _read(self, folders: list[str]) -> DataFrame:
         stored = schema(self.columns, batch=BIGINT)
-        folders = [self._folder(batch) for batch in (self.batches() if batches is None else batches)]
         if not folders:
             return small_frame(self.spark, [], stored)
         return self.spark.read.schema(stored).option("basePath", self.path).parquet(*folders).select(*stored.names)
@@ -65,53 +77,3 @@ class BatchFolder:
 
     def _note_path(self, batch: int) -> str:
         return f"{self._folder(batch)}/_commit.json"
-
-
-class KeyedTable:
-    """A table with one current row per key. A batch stores only the rows that it changes or withdraws.
-
-    Readers lay the few batches since the last snapshot over it, which needs no shuffle while they are small.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, keys: Sequence[str]):
-        self.columns = columns.names
-        self.keys = list(keys)
-        self.changes = BatchFolder(spark, f"{path}/changes", schema(columns, withdrawn=BOOLEAN))
-        self._snapshots = BatchFolder(spark, f"{path}/snapshots", self.changes.columns)
-        self._values = [name for name in self.columns if name not in keys]
-
-    def read(self, before: int | None = None, scope: Scope = everything) -> DataFrame:
-        """The rows in ``scope`` as they are now, or were before a batch."""
-        snapshot = next(self._snapshots.batches(before=before), -1)
-        since = list(self.changes.batches(after=snapshot, before=before))
-        if snapshot >= 0:
-            rows = scope(self._snapshots.read([snapshot]))
-        else:
-            rows, since = scope(self.changes.read(since[-1:])), since[:-1]
-        if since:
-            changed = scope(self.changes.read(since))
-            unchanged = rows.join(changed, self.keys, "left_anti")
-            if len(since) > 1:
-                newest = (F.max_by(name, "batch").alias(name) for name in changed.columns if name not in self.keys)
-                changed = changed.groupBy(*self.keys).agg(*newest)
-            rows = unchanged.unionByName(changed)
-        return rows.filter("NOT withdrawn").select(*self.columns)
-
-    def upsert(self, batch: int, rows: DataFrame, note: dict | None = None) -> None:
-        """Insert or replace rows by key, without reading the table."""
-        self._commit(batch, rows.withColumn("withdrawn", F.lit(False)), note)
-
-    def reconcile(self, batch: int, rows: DataFrame, scope: Scope = everything, note: dict | None = None) -> None:
-        """Make ``rows`` the content of ``scope``: insert, correct and withdraw as needed."""
-        if next(self.changes.batches(before=batch), None) is None:
-            self.upsert(batch, rows, note)
-            return
-        fresh = rows.select(*self.keys, F.struct(*self._values).alias("fresh"))
-        stored = self.read(batch, scope).select(*self.keys, F.struct(*self._values).alias("stored"))
-        differences = fresh.join(stored, self.keys, "full").filter("fresh IS DISTINCT FROM stored")
-        self._commit(batch, differences.selectExpr(*self.keys, "fresh.*", "fresh IS NULL AS withdrawn"), note)
-
-    def _commit(self, batch: int, changes: DataFrame, note: dict | None) -> None:
-        self.changes.write(batch, changes, note)
-        if batch - next(self._snapshots.batches(), 0) >= SNAPSHOT_EVERY:
-            self._snapshots.write(batch, self.read(batch + 1).withColumn("withdrawn", F.lit(False)))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from churnspan.operators.alerts import CRITICAL_FROM, LEVEL, SCORE, AlertScale
+from churnspan.operators.alerts import LEVEL, SCORE, AlertScale
+from churnspan.operators.history import History, KeyedTable
 from churnspan.operators.skew import KeySet, SkewProfile
 from churnspan.schemas import BIGINT, DOUBLE, TEXT, TIME, schema
 from churnspan.sources.deduplicated import DeduplicatedTable
-from churnspan.sources.storage import cached
-from churnspan.sources.versioned import BatchFolder, KeyedTable
+from churnspan.sources.storage import materialize
 from churnspan.streaming.job import StreamJob, each_batch, upserts
 
 _UPDATE = schema(update_id=BIGINT, user_id=BIGINT, published_at=TIME)
@@ -27,13 +27,9 @@ class AlertFeed(StreamJob):
         self._alerts = DeduplicatedTable(spark, f"{folder}/alerts", _SCORED, "update_id", "month")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(self.scored(stream), lambda updates, _: self.append(updates), cache=True)
-
-    def scored(self, updates: DataFrame) -> DataFrame:
-        return self._scale.alerts(updates).select(*_SCORED.names)
-
-    def append(self, scored: DataFrame) -> None:
-        self._alerts.append(scored.withColumn("month", F.trunc(F.to_date("published_at"), "month")))
+        month = F.trunc(F.to_date("published_at"), "month").alias("month")
+        scored = self._scale.alerts(stream).select(*_SCORED.names, month)
+        return each_batch(scored, lambda updates, _: self._alerts.append(updates), cache=True)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("received_at", "month")
@@ -49,8 +45,7 @@ class CurrentAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, scale: AlertScale, mart: DataFrame):
         super().__init__(spark, folder)
         self._scale = scale
-        no_version = {name: F.lit(None).cast(_UPDATE[name].dataType) for name in _VERSION_ORDER}
-        self._starting = scale.alerts(mart).withColumns(no_version)
+        self._starting = _without_version(scale.alerts(mart))
         columns = schema(schema(user_id=BIGINT, update_id=BIGINT, published_at=TIME), _VERDICT)
         self._table = KeyedTable(spark, f"{folder}/current", columns, ["user_id"])
 
@@ -67,35 +62,39 @@ class CurrentAlerts(StreamJob):
 class CriticalEntries(StreamJob):
     """Keeps the updates with which a customer entered the critical tier.
 
-    An update that arrives late can fall between any two earlier ones. Each batch therefore works out the
-    entries of its customers from their whole history, and stores what differs.
+    An update that arrives late can fall between any two earlier ones. Each batch therefore looks up the versions of
+    its own customers, works out their entries, and stores what differs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, scale: AlertScale, mart: DataFrame):
         super().__init__(spark, folder)
-        self._history = AlertFeed(spark, folder, scale)
+        self._scale = scale
+        # A starting score has no version, which sorts it before the customer's updates.
+        self._starting = _without_version(scale.alerts(mart))
+        self._versions = History(spark, f"{folder}/versions", schema(_UPDATE, predicted_risk_score=DOUBLE), "user_id")
         columns = schema(_UPDATE, previous_score=DOUBLE, predicted_risk_score=DOUBLE)
         self.entries = KeyedTable(spark, f"{folder}/entries", columns, ["user_id", "update_id"])
-        self._starting = BatchFolder(spark, f"{folder}/starting", schema(user_id=BIGINT, predicted_risk_score=DOUBLE))
-        self._batch_alerts = scale.alerts(mart)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        self._starting.write(0, self._batch_alerts)
-        return each_batch(self._history.scored(stream), self._take_in, cache=True)
+        self._versions.append(0, self._starting)
+        return each_batch(self._scale.alerts(stream).select(*_UPDATE.names, SCORE), self._take_in)
 
     def read(self) -> DataFrame:
         return self.entries.read()
 
     def _take_in(self, updates: DataFrame, batch: int) -> None:
-        self._history.append(updates)
-        theirs = KeySet(updates, "user_id").inside
-        # A starting score has no version, which sorts it before the customer's updates.
-        history = self._history.read().unionByName(self._starting.read(), allowMissingColumns=True)
-        with cached(theirs(history.select(*_UPDATE.names, SCORE))) as versions:
-            window = SkewProfile.of(versions, *_UPDATE.names).window(["user_id"], _VERSION_ORDER)
-            entries = (
-                window.lag(versions, {"previous_score": SCORE})
-                .filter(f"update_id IS NOT NULL AND {SCORE} >= {CRITICAL_FROM}")
-                .filter(f"previous_score IS NULL OR previous_score < {CRITICAL_FROM}")
-            )
-            self.entries.reconcile(batch, entries, theirs)
+        self._versions.append(batch + 1, updates.distinct())
+        theirs = [KeySet(self._versions.changes.read([batch + 1]), "user_id")]
+        versions = materialize(self._versions.read(among=theirs).distinct())
+        window = SkewProfile.of(versions, *_UPDATE.names).window(["user_id"], _VERSION_ORDER)
+        limit = self._scale.tiers.critical_from
+        entries = (
+            window.lag(versions, {"previous_score": SCORE})
+            .filter(F.isnotnull("update_id") & (F.col(SCORE) >= limit))
+            .filter(F.isnull("previous_score") | (F.col("previous_score") < limit))
+        )
+        self.entries.reconcile(batch, entries, theirs)
+
+
+def _without_version(alerts: DataFrame) -> DataFrame:
+    return alerts.withColumns({name: F.lit(None).cast(_UPDATE[name].dataType) for name in _VERSION_ORDER})

@@ -1,31 +1,37 @@
-"""Live signals from the stream of page events, which has to come in order of arrival.
+"""Live signals from the stream of page events, which is expected in order of arrival.
 
 Device clocks can be wrong by any amount. Time therefore advances by ``received_at``: once it is two hours
 past some moment, every event of that moment which is not late has been seen.
 """
 
-import itertools
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from churnspan.functions.timing import exact_seconds, instant, seconds, time_cell, time_literal
 from churnspan.operators import sessions
 from churnspan.operators.sessions import CART_EVENT, CLICK_COLUMNS, LATE_AFTER_HOURS, PRODUCT_EVENT, SESSION
 from churnspan.operators.skew import SkewProfile, thin_copies
 from churnspan.schemas import BIGINT, BOOLEAN, DOUBLE, TEXT, TIME, WEB_EVENTS, schema
-from churnspan.sources.storage import cached
+from churnspan.sources.storage import materialize, work_scope
 from churnspan.sources.tables import latest
 from churnspan.sources.versioned import BatchFolder
 from churnspan.streaming.job import StreamJob, each_batch
 
+log = logging.getLogger(__name__)
+
+SLACK_SECONDS = 10 * 60
 PAUSE_SECONDS = 30 * 60
 DENSE_FROM = 4.0
 HASTY_SECONDS = 5
 
+_CLICKS = StructType([WEB_EVENTS[name] for name in CLICK_COLUMNS])
+# The span of some clicks of a session without a long pause, and the steps in which these clicks were stored.
+_SPANS = schema(user_id=BIGINT, session_id=TEXT, burst_start=TIME, burst_end=TIME, steps=ArrayType(BIGINT))
 _BURSTS = schema(
     user_id=BIGINT,
     session_id=TEXT,
@@ -46,46 +52,34 @@ def timely_clicks(events: DataFrame) -> DataFrame:
     return sessions.signed_in(events).filter(~sessions.is_late()).select(*CLICK_COLUMNS)
 
 
-def with_burst(clicks: DataFrame, pause_seconds: int = PAUSE_SECONDS) -> DataFrame:
-    """Add ``burst_start`` and ``burst_end``: the span of the session's clicks around this one without a longer pause.
-
-    No such pause fits inside a stretch of its own length, so bursts are found among those stretches, of
-    which even the longest session has few.
-    """
-    stretched = clicks.withColumn("stretch", time_cell("created_at", pause_seconds))
-    in_order, burst = Window.partitionBy(*SESSION).orderBy("stretch"), Window.partitionBy(*SESSION, "burst_no")
-    stretches = (
-        stretched.groupBy(*SESSION, "stretch")
-        .agg(F.min("created_at").alias("earliest"), F.max("created_at").alias("latest"))
-        .withColumn("after_pause", F.col("earliest") > F.lag("latest").over(in_order) + seconds(pause_seconds))
-        .withColumn("burst_no", F.count_if("after_pause").over(in_order))
-        .select(
-            *SESSION,
-            "stretch",
-            F.min("earliest").over(burst).alias("burst_start"),
-            F.max("latest").over(burst).alias("burst_end"),
-        )
-    )
-    return stretched.join(stretches, [*SESSION, "stretch"]).drop("stretch")
-
-
 class SessionOverload(StreamJob):
     """Appends each burst of hectic page switching or hasty cart adds, once, when it can no longer grow.
 
-    Clicks of open bursts wait in a table between batches. In a session window they would all sit in one
-    state row, which a bot's endless session would overrun.
+    A click of an open burst is stored once and read once more, when the burst closes. In between, a batch carries only
+    a row per open burst. In a session window all its clicks would sit in one state row, which a bot would overrun.
+
+    Files may come up to ``slack_seconds`` out of their order of arrival. Timely clicks that come later still, when
+    their bursts may have been rated, are stored in ``quarantine`` and counted in the log.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, dense_from: float = DENSE_FROM, hasty_seconds: float = HASTY_SECONDS
+        self,
+        spark: SparkSession,
+        folder: str,
+        dense_from: float = DENSE_FROM,
+        hasty_seconds: float = HASTY_SECONDS,
+        slack_seconds: float = SLACK_SECONDS,
     ):
         super().__init__(spark, folder)
         self._flags = {
             "is_dense": F.col("density") >= dense_from,
             "is_hasty": F.col("cart_velocity").between(0, hasty_seconds).eqNullSafe(True),
         }
+        self._patience = timedelta(hours=LATE_AFTER_HOURS, seconds=slack_seconds)
         self._flagged = BatchFolder(spark, f"{folder}/bursts", _BURSTS)
-        self._waiting = BatchFolder(spark, f"{folder}/waiting", StructType([WEB_EVENTS[n] for n in CLICK_COLUMNS]))
+        self._open = BatchFolder(spark, f"{folder}/open", _SPANS)
+        self._waiting = BatchFolder(spark, f"{folder}/waiting", _CLICKS)
+        self.quarantine = BatchFolder(spark, f"{folder}/quarantine", _CLICKS)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Micro-batches take the even steps, which leaves room for a ``close`` after any of them.
@@ -93,37 +87,88 @@ class SessionOverload(StreamJob):
 
     def close(self) -> None:
         """Rate the bursts that are still open, because the stream has ended."""
-        last = next(self._waiting.batches(), None)
+        last = next(self._open.batches(), None)
         if last is not None and last % 2 == 0:
-            waiting = self._waiting.read([last]).drop("batch")
-            self._flagged.write(last + 1, self._flagged_bursts(with_burst(waiting)))
-            self._waiting.write(last + 1, waiting.filter(F.lit(False)), self._waiting.note_before(last + 1))
+            with work_scope():
+                self._rate(last + 1, self._open.read([last]).drop("batch"), self._waiting.read([]).drop("batch"))
+            self._open.write(last + 1, self._open.read([]), self._open.note(last))
 
     def read(self) -> DataFrame:
         return self._flagged.read().drop("batch")
 
     def _take_in(self, events: DataFrame, step: int) -> None:
-        clock = latest(events, "received_at")
+        clock = None if self._open.has(step) else latest(events, "received_at")
         if clock is None:
             return
-        complete_until = clock - timedelta(hours=LATE_AFTER_HOURS)
-        clicks = timely_clicks(events)
-        if note := self._waiting.note_before(step):
-            passed = datetime.fromisoformat(note["complete_until"])
-            waiting = self._waiting.read(list(itertools.islice(self._waiting.batches(before=step), 1))).drop("batch")
-            clicks = clicks.filter(F.col("created_at") >= time_literal(passed)).unionByName(waiting)
-            complete_until = max(complete_until, passed)
-        is_closed = F.col("burst_end") + seconds(PAUSE_SECONDS) < time_literal(complete_until)
-        with cached(with_burst(clicks)) as placed:
-            self._flagged.write(step, self._flagged_bursts(placed.filter(is_closed)))
-            self._waiting.write(step, placed.filter(~is_closed), {"complete_until": complete_until.isoformat()})
+        clicks, complete_until = timely_clicks(events).distinct(), clock - self._patience
+        previous = next(self._open.batches(before=step), None)
+        if previous is not None:
+            passed = datetime.fromisoformat(self._open.note(previous)["complete_until"])
+            clicks, complete_until = self._without_stragglers(clicks, step, passed), max(complete_until, passed)
+        clicks = materialize(clicks)
+        still_open = self._open.read([] if previous is None else [previous]).drop("batch")
+        bursts = materialize(_joined_spans(_stretch_spans(clicks, step).unionByName(still_open)))
 
-    def _flagged_bursts(self, clicks: DataFrame) -> DataFrame:
-        burst = [*SESSION, "burst_start"]
+        is_closed = F.col("burst_end") + seconds(PAUSE_SECONDS) < time_literal(complete_until)
+        self._rate(step, bursts.filter(is_closed), clicks)
+        self._waiting.write(step, _inside(clicks, bursts.filter(~is_closed)))
+        self._open.write(step, bursts.filter(~is_closed), {"complete_until": complete_until.isoformat()})
+        self._open.release(before=step)
+        self._waiting.release(before=step, keep=_steps_of(bursts.filter(~is_closed)))
+
+    def _without_stragglers(self, clicks: DataFrame, step: int, passed: datetime) -> DataFrame:
+        is_behind = F.col("created_at") < time_literal(passed)
+        self.quarantine.write(step, clicks.filter(is_behind))
+        if n_behind := self.quarantine.note(step)["rows"]:
+            log.warning("%d clicks came too far out of order and were put in %s", n_behind, self.quarantine.path)
+        return clicks.filter(~is_behind)
+
+    def _rate(self, step: int, closed: DataFrame, new_clicks: DataFrame) -> None:
+        waited = self._waiting.read([earlier for earlier in _steps_of(closed) if earlier < step]).drop("batch")
+        clicks, burst = materialize(_inside(new_clicks.unionByName(waited), closed)), [*SESSION, "burst_start"]
         window = SkewProfile.of(clicks, *burst, *sessions.CLICK_ORDER).window(burst, sessions.CLICK_ORDER)
-        measured = sessions.session_metrics(clicks.drop("burst_end"), window, copies_count=False)
+        measured = sessions.session_metrics(clicks, window, copies_count=False)
         flagged = measured.withColumns(self._flags).filter("is_dense OR is_hasty")
-        return flagged.withColumnRenamed("session_end", "burst_end")
+        self._flagged.write(step, flagged.withColumnRenamed("session_end", "burst_end"))
+
+
+def _stretch_spans(clicks: DataFrame, step: int) -> DataFrame:
+    """A span for each stretch of time that is as long as a pause, and therefore cannot hold one."""
+    stretches = clicks.groupBy(*SESSION, time_cell("created_at", PAUSE_SECONDS).alias("stretch"))
+    spans = stretches.agg(F.min("created_at").alias("burst_start"), F.max("created_at").alias("burst_end"))
+    return spans.withColumn("steps", F.expr(f"array({step}L)")).drop("stretch")
+
+
+def _joined_spans(spans: DataFrame) -> DataFrame:
+    """Join the spans that no long pause parts. Even the longest session has few spans."""
+    in_order = Window.partitionBy(*SESSION).orderBy("burst_start")
+    reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_pause", F.col("burst_start") > reached + seconds(PAUSE_SECONDS))
+        .withColumn("burst_no", F.count_if("after_pause").over(in_order))
+        .groupBy(*SESSION, "burst_no")
+        .agg(
+            F.min("burst_start").alias("burst_start"),
+            F.max("burst_end").alias("burst_end"),
+            F.array_distinct(F.flatten(F.collect_list("steps"))).alias("steps"),
+        )
+        .drop("burst_no")
+    )
+
+
+def _inside(clicks: DataFrame, bursts: DataFrame) -> DataFrame:
+    """The clicks of these bursts, with their ``burst_start``. Joining by stretch spreads a long session over tasks."""
+    stretches = F.explode(F.sequence(*(time_cell(end, PAUSE_SECONDS) for end in ("burst_start", "burst_end"))))
+    return (
+        clicks.withColumn("stretch", time_cell("created_at", PAUSE_SECONDS))
+        .join(bursts.drop("steps").withColumn("stretch", stretches), [*SESSION, "stretch"])
+        .filter("created_at BETWEEN burst_start AND burst_end")
+        .select(*CLICK_COLUMNS, "burst_start")
+    )
+
+
+def _steps_of(bursts: DataFrame) -> list[int]:
+    return [step for (step,) in bursts.select(F.explode("steps")).distinct().collect()]
 
 
 class FastCartAdds(StreamJob):

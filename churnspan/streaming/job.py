@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from churnspan.sources.storage import cached
-from churnspan.sources.versioned import KeyedTable
+from churnspan.operators.history import KeyedTable
+from churnspan.sources.storage import cached, work_scope
 
 # Used where the session does not say otherwise. RocksDB lets state outgrow an executor's heap, and no job here
 # has anything to emit from a batch without data.
@@ -31,17 +32,17 @@ class StreamJob(ABC):
         self.folder = folder
 
     @abstractmethod
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """Write what the job starts from, if anything, and declare its work on a streaming DataFrame."""
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """Write what the job starts from, if anything, and declare its work on a stream of each of its tables."""
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The job's result so far."""
 
-    def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
         """Start the job, with the arguments of ``DataStreamWriter.trigger`` if any are given."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        conf = stream.sparkSession.conf
+        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+        conf = self.spark.conf
         defaults = _STATE_SETTINGS | dict.fromkeys(_TASK_SETTINGS, self.spark.sparkContext.defaultParallelism)
         unset = {name: value for name, value in defaults.items() if conf.get(name, None) is None}
         # A query copies the session's settings as it starts, so they can be put back at once.
@@ -53,24 +54,34 @@ class StreamJob(ABC):
             for name in unset:
                 conf.unset(name)
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame) -> None:
         """Work through what has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(*streams, availableNow=True).awaitTermination()
+
+    def watch(self, *streams: DataFrame, seconds: float) -> None:
+        """Look for new files every so many seconds, until the query is stopped or the program interrupted."""
+        query = self.start(*streams, processingTime=f"{round(seconds * 1000)} milliseconds")
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def each_batch(stream: DataFrame, step: Callable[[DataFrame, int], None], cache: bool = False) -> DataStreamWriter:
     """Hand every micro-batch to ``step``, which has to be idempotent and may read the batch many times.
 
     A stream that is scored or aggregated on its way here needs ``cache``, so that this happens only once.
+    The checkpoints that a step makes are deleted when it ends.
     """
 
-    def cached_step(rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            # Counting runs every partition, which stateful operators need even if ``step`` skips the batch.
-            rows.count()
+    def run(rows: DataFrame, batch: int) -> None:
+        with work_scope(), cached(rows) if cache else nullcontext():
+            if cache:
+                # Counting runs every partition, which stateful operators need even if ``step`` skips the batch.
+                rows.count()
             step(rows, batch)
 
-    return stream.writeStream.foreachBatch(cached_step if cache else step)
+    return stream.writeStream.foreachBatch(run)
 
 
 def upserts(aggregate: DataFrame, table: KeyedTable, first_batch: int = 0) -> DataStreamWriter:

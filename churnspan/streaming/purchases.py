@@ -3,22 +3,22 @@
 Items can be years late, so these jobs have no watermark. They publish what is known and correct it later.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from churnspan.functions.timing import time_literal
-from churnspan.operators.lifecycle import INACTIVE_DAYS, is_undone, valid_purchases
+from churnspan.operators.history import History, KeyedTable
+from churnspan.operators.lifecycle import is_undone, valid_purchases
 from churnspan.operators.purchases import FOLLOWUP_OFFSETS, in_first_day, onboarding_items
+from churnspan.operators.rules import DEFAULT_RULES
 from churnspan.operators.skew import KeySet, thin_copies
-from churnspan.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME, schema
-from churnspan.sources.deduplicated import DeduplicatedTable
-from churnspan.sources.storage import cached
+from churnspan.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, TIME, schema
+from churnspan.sources.storage import materialize
 from churnspan.sources.tables import latest
-from churnspan.sources.versioned import KeyedTable
 from churnspan.streaming.job import StreamJob, each_batch, upserts
 
 
@@ -56,12 +56,11 @@ class Lapses(StreamJob):
     A buyer's state is the set of their purchase dates, which the calendar bounds and copies do not change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, inactive_days: int = INACTIVE_DAYS):
+    def __init__(self, spark: SparkSession, folder: str, inactive_days: int = DEFAULT_RULES.inactive_days):
         super().__init__(spark, folder)
         self._inactive_days = inactive_days
-        columns = schema(user_id=BIGINT, last_purchase_date=DATE, churn_date=DATE, return_date=DATE)
-        falls_due = F.col("churn_date").cast(TIME)
-        self._schedule = _Schedule(spark, f"{folder}/lapses", columns, "last_purchase_date", falls_due)
+        columns = schema(last_purchase_date=DATE, churn_date=DATE, return_date=DATE)
+        self._schedule = _Schedule(spark, f"{folder}/lapses", columns, F.col("churn_date").cast(TIME))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         bought_on = F.when(~is_undone() & F.col("user_id").isNotNull(), F.to_date("created_at"))
@@ -74,79 +73,69 @@ class Lapses(StreamJob):
         return self._schedule.due()
 
     def _take_in(self, buyers: DataFrame, batch: int) -> None:
-        successive = "transform(dates, (day, i) -> struct(day AS last_purchase_date, get(dates, i + 1) AS return_date))"
-        lapses = (
-            buyers.select("user_id", F.inline(F.expr(successive)))
-            .withColumn("churn_date", F.date_add("last_purchase_date", self._inactive_days))
-            .filter("return_date IS NULL OR return_date > churn_date")
-        )
-        self._schedule.update(batch, KeySet(buyers, "user_id"), lapses, latest(buyers, "created_at"))
+        silences = F.expr(f"""transform(dates, (day, i) -> struct(
+            day AS last_purchase_date, day + {self._inactive_days:d} AS churn_date, get(dates, i + 1) AS return_date
+        ))""")
+        lapses = F.filter(silences, lambda lapse: lapse.return_date.isNull() | (lapse.return_date > lapse.churn_date))
+        self._schedule.update(batch, buyers.filter("user_id IS NOT NULL"), lapses, latest(buyers, "created_at"))
 
 
 class FollowupTriggers(StreamJob):
     """Keeps the follow-up messages that are due to new buyers who have spent nothing since their first day.
 
-    A late item can move the first purchase, so each batch works its buyers out again from their stored items.
+    A late item can move the first purchase, so each batch looks up the items of its own buyers and starts over.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        items = schema(id=BIGINT, user_id=BIGINT, status=TEXT, sale_price=DOUBLE, created_at=TIME, received_at=TIME)
-        self._items = DeduplicatedTable(spark, f"{folder}/items", items, "id", "quarter")
-        columns = schema(user_id=BIGINT, day_offset=INT, due_at=TIME, first_day_spend=DOUBLE)
-        self._schedule = _Schedule(spark, f"{folder}/triggers", columns, "day_offset", F.col("due_at"))
+        items = schema(id=BIGINT, user_id=BIGINT, status=TEXT, sale_price=DOUBLE, created_at=TIME)
+        self._items = History(spark, f"{folder}/items", items, "user_id")
+        columns = schema(day_offset=INT, due_at=TIME, first_day_spend=DOUBLE)
+        self._schedule = _Schedule(spark, f"{folder}/triggers", columns, F.col("due_at"))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return each_batch(stream, self._take_in)
+        return each_batch(stream.select(*self._items.changes.columns.names), self._take_in)
 
     def read(self) -> DataFrame:
         return self._schedule.due()
 
     def _take_in(self, items: DataFrame, batch: int) -> None:
-        known = items.filter("user_id IS NOT NULL")
-        self._items.append(known.withColumn("quarter", F.trunc(F.to_date("created_at"), "quarter")))
-        buyers = KeySet(known, "user_id")
-        with cached(buyers.inside(self._items.read())) as history:
-            self._schedule.update(batch, buyers, _triggers(history), latest(items, "created_at"))
-
-
-def _triggers(items: DataFrame) -> DataFrame:
-    """The follow-ups that these items call for, due yet or not."""
-    return (
-        onboarding_items(items, max(FOLLOWUP_OFFSETS))
-        .groupBy("user_id", "first_purchase_time")
-        .agg(
-            F.sum(F.when(in_first_day(), F.col("sale_price"))).alias("first_day_spend"),
-            F.min(F.when(~in_first_day() & (F.col("sale_price") > 0), F.col("created_at"))).alias("spent_again_at"),
+        self._items.append(batch, items.filter("user_id IS NOT NULL").distinct())
+        theirs = materialize(self._items.read(among=[KeySet(self._items.changes.read([batch]), "user_id")]).distinct())
+        spends_again = ~in_first_day() & (F.col("sale_price") > 0)
+        buyers = (
+            onboarding_items(theirs, replace(DEFAULT_RULES, window_days=max(FOLLOWUP_OFFSETS)))
+            .groupBy("user_id", "first_purchase_time")
+            .agg(
+                F.sum(F.when(in_first_day(), F.col("sale_price"))).alias("first_day_spend"),
+                F.min(F.when(spends_again, F.col("created_at"))).alias("spent_again_at"),
+            )
         )
-        .withColumn("day_offset", F.explode(F.lit(list(FOLLOWUP_OFFSETS))))
-        .withColumn("due_at", F.expr("first_purchase_time + make_dt_interval(day_offset)"))
-        .filter("first_day_spend > 0 AND (spent_again_at IS NULL OR spent_again_at > due_at)")
-    )
+        messages = f"""transform(array{FOLLOWUP_OFFSETS}, days -> struct(
+            days AS day_offset, first_purchase_time + make_dt_interval(days) AS due_at, first_day_spend))"""
+        is_called_for = "first_day_spend > 0 AND (spent_again_at IS NULL OR spent_again_at > message.due_at)"
+        triggers = F.expr(f"filter({messages}, message -> {is_called_for})")
+        self._schedule.update(batch, buyers, triggers, latest(items, "created_at"))
 
 
 class _Schedule:
-    """Rows per user that each fall due at some time. The clock is the latest item of anybody.
+    """A few rows per user that each fall due at some time. The clock is the latest item of anybody.
 
-    Rows are stored before they are due and marked when the clock reaches them, so a user who stays silent
-    is not overlooked.
+    Rows are stored before they are due, and the clock is committed with every batch. A row thus shows as soon as the
+    clock reaches it, also for a user who stays silent, and a batch never has to read the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: StructType, key: str, falls_due: Column):
-        self._columns = columns.names
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, falls_due: Column):
         self._falls_due = falls_due
-        self._table = KeyedTable(spark, path, schema(columns, is_due=BOOLEAN), ["user_id", key])
-
-    def update(self, batch: int, users: KeySet, rows: DataFrame, clock: datetime | None) -> None:
-        """Replace the rows of ``users`` by ``rows``, and move the clock on unless it is further already."""
-        if clock is None:
-            return
-        if note := self._table.changes.note_before(batch):
-            clock = max(clock, datetime.fromisoformat(note["clock"]))
-        is_due = self._falls_due <= time_literal(clock)
-        reached = users.outside(self._table.read(before=batch).filter(is_due & ~F.col("is_due")))
-        fresh = rows.select(*self._columns).unionByName(reached.drop("is_due")).withColumn("is_due", is_due)
-        self._table.reconcile(batch, fresh, users.inside, {"clock": clock.isoformat()})
+        self._table = KeyedTable(spark, path, schema(user_id=BIGINT, planned=ArrayType(columns)), ["user_id"])
+
+    def update(self, batch: int, users: DataFrame, planned: Column, clock: datetime | None) -> None:
+        """Replace the rows of ``users`` by the array ``planned``, and move the clock on if it is behind."""
+        if clock is not None:
+            note = {"clock": max(clock.isoformat(), self._table.changes.note_before(batch).get("clock", ""))}
+            self._table.upsert(batch, users.withColumn("planned", planned), note)
 
     def due(self) -> DataFrame:
-        return self._table.read().filter("is_due").drop("is_due")
+        next_batch = next(self._table.changes.batches(), -1) + 1
+        clock = F.lit(self._table.changes.note_before(next_batch).get("clock")).cast(TIME)
+        return self._table.read(next_batch).select("user_id", F.inline("planned")).filter(self._falls_due <= clock)

@@ -6,9 +6,12 @@ A backfill that was interrupted goes on with the first delivery that is missing.
 
 import itertools
 import math
+from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnspan.functions.timing import time_cell
 from churnspan.sources.mart_files import read_lines, restore_files
@@ -19,12 +22,20 @@ from churnspan.streaming.job import StreamJob
 DELIVERIES = 3
 
 
-def replay_rows(job: StreamJob, history: DataFrame, deliveries: int = DELIVERIES) -> None:
-    """Stream a table's rows to a job by ascending ``received_at``."""
-    inbox = BatchFolder(job.spark, f"{job.folder}/inbox", history.schema)
-    for number, delivered in enumerate(_stretches(job, history, time_cell("received_at", 1), deliveries)):
-        inbox.write(number, history.filter(delivered))
-        job.catch_up(job.spark.readStream.schema(history.schema).parquet(inbox.path, recursiveFileLookup=True))
+def replay_rows(job: StreamJob, histories: Mapping[str, DataFrame], deliveries: int = DELIVERIES) -> None:
+    """Stream the rows of the job's tables to it by ascending ``received_at``."""
+    spark = job.spark
+    inboxes = [BatchFolder(spark, f"{job.folder}/inbox/{name}", rows.schema) for name, rows in histories.items()]
+    arrivals = reduce(DataFrame.union, (rows.select("received_at") for rows in histories.values()))
+    for number, delivered in enumerate(_stretches(job, arrivals, time_cell("received_at", 1), deliveries)):
+        for inbox, rows in zip(inboxes, histories.values()):
+            inbox.write(number, rows.filter(delivered))
+        job.catch_up(*(arriving_rows(spark, inbox.path, inbox.columns) for inbox in inboxes))
+
+
+def arriving_rows(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    """The stream of the Parquet files that are, or will be, anywhere under a folder."""
+    return spark.readStream.schema(columns).parquet(folder, recursiveFileLookup=True)
 
 
 def replay_files(job: StreamJob, archive: DataFrame, deliveries: int = DELIVERIES) -> None:

@@ -1,7 +1,9 @@
 import os
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameReader, SparkSession
 
 from churnspan.operators.skew import SLICE_ROWS_SETTING
 from tests.shop_data import messy_tables, roomy_tables
@@ -44,6 +46,20 @@ def thin_slices(spark):
         yield
 
 
+@pytest.fixture
+def rows_opened(monkeypatch):
+    """Gives the number of rows in the Parquet files that were opened so far, or in those with a text in their path."""
+    opened, read = [], DataFrameReader.parquet
+
+    def recording(*arguments, **options):
+        rows = read(*arguments, **options)
+        opened.extend((file, pq.read_metadata(unquote(urlparse(file).path)).num_rows) for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    return lambda part="": sum(n_rows for file, n_rows in opened if part in file)
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())

@@ -1,35 +1,37 @@
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from churnspan.operators.stored_mart import StoredMart
 from churnspan.plans import features, features_sql
+from churnspan.schemas import SOURCE_TABLES
 from churnspan.sources import versioned
-from churnspan.sources.tables import read_shop
-from tests.support import assert_matches_sql, assert_same_rows, records, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, records, stored_rows, write_tables
 
 
 def test_a_stopped_merge_is_readable_and_a_repeated_one_changes_nothing(spark, messy_dir, tmp_path, monkeypatch):
-    shop = read_shop(spark, messy_dir)
     stored = StoredMart(spark, str(tmp_path))
-    stored.advance(shop, until=datetime(2023, 10, 1))
-    before = records(stored.mart.read())
+    stored.advance(messy_dir, until=datetime(2023, 10, 1))
+    before = records(stored.read())
     write_note = versioned.write_note
 
     def stop_before_the_last_commit(spark, path, content):
-        if "/mart/" in path:
+        if "/customers/" in path:
             raise InterruptedError
         write_note(spark, path, content)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(versioned, "write_note", stop_before_the_last_commit)
-        stored.advance(shop, until=datetime(2024, 2, 1))
-    assert_same_rows(records(stored.mart.read()), before)
+        stored.advance(messy_dir, until=datetime(2024, 2, 1))
+    assert_same_rows(records(stored.read()), before)
 
     for until in (None, None, datetime(2024, 2, 1)):
-        StoredMart(spark, str(tmp_path)).advance(shop, until)
-        assert_matches_sql(stored.mart.read(), features_sql.FEATURE_MART, messy_dir)
-    assert list(stored.mart.changes.batches()) == [2, 1, 0]
+        StoredMart(spark, str(tmp_path)).advance(messy_dir, until)
+        assert_matches_sql(stored.read(), features_sql.FEATURE_MART, messy_dir)
+    assert stored.n_deliveries() == 3
 
 
 def test_a_late_purchase_reaches_somebody_else_through_a_shared_session(spark, tmp_path):
@@ -54,3 +56,22 @@ def test_a_late_purchase_reaches_somebody_else_through_a_shared_session(spark, t
     [customer] = records(features.feature_mart_incremental(spark, shop, str(tmp_path / "stored")))
     [earlier] = records(StoredMart(spark, str(tmp_path / "stored")).before_last_delivery())
     assert (earlier["cart_add_velocity_mean"], customer["cart_add_velocity_mean"]) == (2, 999)
+
+
+def test_deliveries_are_told_by_their_files_and_not_by_arrival_times(spark, messy_dir, tmp_path):
+    users, items, events = (stored_rows(messy_dir, name) for name in ("shop_users", "order_items", "web_events"))
+    shop, stored = write_tables(tmp_path / "shop", shop_users=users[5:]), StoredMart(spark, str(tmp_path / "stored"))
+
+    def deliver(file, **tables):
+        for name, rows in tables.items():
+            (tmp_path / "shop" / f"{name}.parquet").mkdir(exist_ok=True)
+            table = pa.Table.from_pylist(rows, to_arrow_schema(SOURCE_TABLES[name]))
+            pq.write_table(table, f"{shop}/{name}.parquet/{file}.parquet")
+        stored.advance(shop)
+        assert_matches_sql(stored.read(), features_sql.FEATURE_MART, shop)
+
+    deliver("first", order_items=items[40:], web_events=events[::2])
+    deliver("copies and a lagging feed", order_items=items[:80], web_events=events[1::2] + events[:30])
+    write_tables(shop, shop_users=users)
+    deliver("only new accounts")
+    deliver("first", order_items=items[100:])

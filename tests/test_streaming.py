@@ -1,36 +1,45 @@
 """What a replay in arrival order cannot show: crashes, disorder, and the state between batches."""
 
 import itertools
+import os
 import random
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from churnspan import cli
+from churnspan.operators.alerts import CRITICAL
+from churnspan.operators.skew import SLICE_ROWS_SETTING
 from churnspan.plans import live, live_sql
-from churnspan.plans.scoring import stored_scale
+from churnspan.plans.scoring import Scoring
 from churnspan.schemas import SOURCE_TABLES
 from churnspan.sources.mart_files import read_lines
 from churnspan.sources.tables import read_table
 from churnspan.streaming.alerts import AlertFeed, CriticalEntries, CurrentAlerts
 from churnspan.streaming.clicks import FastCartAdds, SessionOverload
 from churnspan.streaming.landing import EventLanding, MartFileIntake
+from churnspan.streaming.onboarding import OnboardingAlerts
 from churnspan.streaming.purchases import FollowupTriggers, Lapses, Lifecycles
 from tests.shop_data import BROKEN_LINES, GOOD_LINES, HEADER
-from tests.support import assert_matches_sql, assert_same_rows, records, stored_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, records, setting, stored_rows, write_tables
 
 NOON = datetime(2024, 1, 1, 12)
 _numbers = itertools.count()
 
 
-def deliver(job, table, rows):
+def deliver(job, table, rows, read=True):
     """Drop rows into the job's inbox, run it from its checkpoint, and return what it then holds."""
     write_tables(Path(job.folder, "inbox", str(next(_numbers))), **{table: rows})
     reader = job.spark.readStream.schema(SOURCE_TABLES[table])
     job.catch_up(reader.parquet(f"{job.folder}/inbox", recursiveFileLookup=True))
-    return sorted((tuple(row.values()) for row in records(job.read())), key=str)
+    return read and sorted((tuple(row.values()) for row in records(job.read())), key=str)
 
 
 def item(user_id, days, price=10.0):
@@ -79,7 +88,7 @@ def test_any_order_and_a_crash_change_nothing(spark, messy_dir, tmp_path, crash_
     mart = read_table(spark, messy_dir, "mart_extract")
     extras = []
     if table == "mart_updates":
-        extras = [stored_scale(spark, messy_dir, mart), *([] if kind is AlertFeed else [mart])]
+        extras = [Scoring().scale(spark, messy_dir), *([] if kind is AlertFeed else [mart])]
     rows = stored_rows(messy_dir, table)
     random.Random(1).shuffle(rows)
 
@@ -93,11 +102,14 @@ def test_any_order_and_a_crash_change_nothing(spark, messy_dir, tmp_path, crash_
     assert_matches_sql(restarted().read(), sql, messy_dir)
 
 
-@pytest.mark.parametrize("job", [live.stream_session_overload, live.stream_mart_csv_intake])
+@pytest.mark.parametrize(
+    "job",
+    [live.stream_session_overload, live.stream_mart_csv_intake, live.stream_onboarding_alerts],
+)
 def test_an_interrupted_backfill_goes_on(spark, messy_dir, tmp_path, crash_after_second_batch, job):
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        job(spark, messy_dir, str(tmp_path), deliveries=4)
-    result = job(spark, messy_dir, str(tmp_path), deliveries=4)
+        job(spark, messy_dir, str(tmp_path), live.Feed(deliveries=4))
+    result = job(spark, messy_dir, str(tmp_path), live.Feed(deliveries=4))
     assert_matches_sql(result, getattr(live_sql, job.__name__.upper()), messy_dir)
 
 
@@ -119,7 +131,7 @@ def test_a_trigger_falls_due_and_late_items_move_or_withdraw_it(spark, tmp_path)
 
 
 def test_a_burst_is_flagged_once_and_only_when_it_cannot_grow(spark, tmp_path):
-    job = SessionOverload(spark, str(tmp_path))
+    job = SessionOverload(spark, str(tmp_path), slack_seconds=0)
     clock_a_year_ahead = click(9, "home", 3e7, delay=-3e7 + 5, session="other")
     assert deliver(job, "web_events", [click(1, "product", 0), click(2, "cart", 3), clock_a_year_ahead]) == []
     assert deliver(job, "web_events", [click(10, "home", 9003, session="other")]) == []
@@ -130,6 +142,70 @@ def test_a_burst_is_flagged_once_and_only_when_it_cannot_grow(spark, tmp_path):
     assert deliver(job, "web_events", [click(1, "product", 0), click(2, "cart", 3)]) == flagged
 
 
+def test_clicks_out_of_order_are_rated_within_the_slack_and_counted_beyond_it(spark, tmp_path, caplog):
+    job = SessionOverload(spark, str(tmp_path))
+    deliver(job, "web_events", [click(9, "home", 7310, session="other")])
+    far_behind = click(3, "home", -1000, delay=7200, session="old")
+    deliver(job, "web_events", [click(1, "product", 0, delay=7200), click(2, "cart", 3, delay=7197), far_behind])
+    job.close()
+    assert [(row.session_id, row.cart_velocity) for row in job.read().collect()] == [("s", 3)]
+    assert [row.id for row in job.quarantine.read().collect()] == [3]
+    assert "1 clicks came too far out of order" in caplog.text
+
+
+def test_an_endless_burst_stores_each_click_once_and_reads_it_only_to_close(spark, tmp_path, rows_opened):
+    job = SessionOverload(spark, str(tmp_path))
+    for first in (0, 100, 200):
+        deliver(job, "web_events", [click(n, "home", n) for n in [*range(first, first + 100), *[first] * 900]])
+    assert len(stored_clicks := pq.read_table(tmp_path / "waiting")) == len(set(stored_clicks["id"].to_pylist())) == 300
+    assert rows_opened("waiting") == 0
+    job.close()
+    assert [row.n_events for row in job.read().collect()] == [300]
+
+
+@pytest.mark.parametrize("kind", [CriticalEntries, FollowupTriggers, Lapses])
+def test_a_batch_of_one_user_reads_no_more_after_ten_times_the_history(spark, messy_dir, tmp_path, rows_opened, kind):
+    table, extras, [sample, *_] = "order_items", [], stored_rows(messy_dir, "mart_updates")
+    if kind is CriticalEntries:
+        table = "mart_updates"
+        extras = [Scoring().scale(spark, messy_dir), read_table(spark, messy_dir, "mart_extract")]
+    opened = []
+    for n_users in (500, 5000):
+        job = kind(spark, str(tmp_path / str(n_users)), *extras)
+        rows = [sample | item(user, 0) | {"update_id": n} for n, user in enumerate([*range(n_users), 7])]
+        with setting(spark, SLICE_ROWS_SETTING, 100):
+            deliver(job, table, rows[:-1], read=False)
+            before = rows_opened()
+            deliver(job, table, rows[-1:], read=False)
+        opened.append(rows_opened() - before)
+    assert opened[1] <= opened[0] + 200
+
+
+def test_a_watching_job_takes_in_files_that_arrive_while_it_runs(spark, messy_dir, tmp_path):
+    shop, feeds = tmp_path / "shop", ("order_items", "web_events")
+    shutil.copytree(messy_dir, shop, ignore=shutil.ignore_patterns(*(f"{name}.*" for name in feeds)))
+    for name in feeds:
+        (shop / f"{name}.parquet").mkdir()
+    arguments = ["--input", str(shop), "--output", str(tmp_path), "--watch-seconds", "0.2"]
+    job = OnboardingAlerts(spark, str(tmp_path), None, None)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(cli.main, ["stream_onboarding_alerts", *arguments])
+        try:
+            for batch, name in enumerate(reversed(feeds)):
+                os.link(f"{messy_dir}/{name}.parquet", shop / f"{name}.parquet" / "delivery.parquet")
+                deadline = time.monotonic() + 300
+                while not (job.critical.changes.has(batch) or running.done()) and time.monotonic() < deadline:
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+        running.result()
+    assert_matches_sql(job.read(), live_sql.STREAM_ONBOARDING_ALERTS, messy_dir)
+    critical = [row for row in records(job.read()) if row["alert_level"] == CRITICAL]
+    assert_same_rows(records(job.critical.read()), critical)
+
+
 def test_a_fast_add_is_signalled_once_whatever_other_clocks_say(spark, tmp_path):
     job = FastCartAdds(spark, str(tmp_path))
     ahead = [click(number, kind, 3e7, delay=-3e7, session="other") for number, kind in ((7, "product"), (9, "cart"))]
