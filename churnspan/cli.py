@@ -3,24 +3,33 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import is_dataclass
 from datetime import date
+from types import ModuleType, UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnspan.plans import features, live, monitoring, preparation, regression, runs, scoring, survival, training
+from churnspan.sources.storage import work_scope
 
 _MODULES = (features, preparation, survival, regression, training, scoring, monitoring, runs, live)
 
 # How to read the options of a job from text, by the annotation of its parameter.
-_PARSERS = {int: int, str | None: str, date | None: date.fromisoformat}
+_PARSERS = {
+    **{kind: {"type": kind} for kind in (int, float, str)},
+    **{tuple[kind, ...]: {"type": kind, "nargs": "*"} for kind in (int, str)},
+    date: {"type": date.fromisoformat},
+    bool: {"action": argparse.BooleanOptionalAction},
+}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes a session and a data folder, and returns a DataFrame."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
@@ -28,32 +37,59 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
-    job, output = jobs()[options.pop("job")], options.pop("output")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    given = vars(_parser(modules).parse_args(arguments))
+    job, output = jobs(modules)[given["job"]], given["output_dir"]
+    options = _arguments(job, given)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("churnspan").setLevel(logging.INFO)
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = output
     builder = SparkSession.builder.appName(f"churnspan {job.__name__}").config("spark.ui.enabled", "false")
-    result = job(builder.getOrCreate(), **options)
-    if output:
-        result.write.parquet(f"{output}/{job.__name__}.parquet", "overwrite")
-    else:
-        result.show(truncate=40)
+    with work_scope():
+        result = job(builder.getOrCreate(), given["data_dir"], **options)
+        if output:
+            result.write.parquet(f"{output}/{job.__name__}.parquet", "overwrite")
+        else:
+            result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="churnspan", description="Customer survival analytics on Spark.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="churnspan", description="Runs one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         command.add_argument("--input", dest="data_dir", required=True, help="folder of the source tables")
-        command.add_argument("--output", help="folder for the result and the job's files; without it, rows are shown")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            is_option = parameter.default is not parameter.empty and parameter.name != "output_dir"
-            if is_option and parameter.annotation in _PARSERS:
-                flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, type=_PARSERS[parameter.annotation], default=parameter.default)
+        command.add_argument("--output", dest="output_dir", help="folder for the results; without it, rows are shown")
+        for option in _options(job):
+            if is_dataclass(option.annotation):
+                group = command.add_argument_group(option.name, inspect.getdoc(option.annotation))
+                for field in _options(option.annotation):
+                    _add_flag(group.add_argument, field)
+            elif option.name != "output_dir":
+                _add_flag(command.add_argument, option)
     return parser
+
+
+def _options(function: Callable) -> Iterator[inspect.Parameter]:
+    """The optional parameters that can be given as text. One that is a dataclass stands for its fields."""
+    for parameter in inspect.signature(function).parameters.values():
+        kind = parameter.annotation
+        kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+        if (kind in _PARSERS or is_dataclass(kind)) and parameter.default is not parameter.empty:
+            yield parameter.replace(annotation=kind)
+
+
+def _add_flag(add_argument: Callable, option: inspect.Parameter) -> None:
+    flag = f"--{option.name.replace('_', '-')}"
+    add_argument(flag, default=argparse.SUPPRESS, help=f"default: {option.default}", **_PARSERS[option.annotation])
+
+
+def _arguments(function: Callable, given: dict) -> dict:
+    """The options that were given. If some fields of a dataclass were, its others take their own defaults."""
+    arguments = {}
+    for option in _options(function):
+        if is_dataclass(option.annotation) and (fields := _arguments(option.annotation, given)):
+            arguments[option.name] = option.annotation(**fields)
+        elif option.name in given:
+            arguments[option.name] = given[option.name]
+    return arguments

@@ -2,26 +2,40 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnspan.operators.boosting.ensemble import TreeModel
 from churnspan.operators.encoding import MartEncoding, fill_velocity, velocity_median
+from churnspan.schemas import DOUBLE, schema
+from churnspan.sources.storage import materialize
+from churnspan.sources.tables import small_frame, write_report
 
 SCORE = "predicted_risk_score"
 LEVEL = "alert_level"
 
-# The tiers' labels as dashboards show them, and the scores from which the upper two apply.
+# The tiers' labels as dashboards show them.
 CRITICAL = "🚨 CRITICAL (High Churn Risk)"
 WARNING = "⚠️ WARNING (Medium Risk)"
 STABLE = "✅ STABLE (Low Risk)"
-CRITICAL_FROM = 0.75
-WARNING_FROM = 0.40
 
+_EXTREMES = schema(least_risk=DOUBLE, greatest_risk=DOUBLE)
 
-def alert_level(score: Column, critical_from: float = CRITICAL_FROM, warning_from: float = WARNING_FROM) -> Column:
-    """The tier of a score. A missing score is stable."""
-    return F.when(score >= critical_from, CRITICAL).when(score >= warning_from, WARNING).otherwise(STABLE)
+
+@dataclass(frozen=True)
+class Tiers:
+    """The scores from which a customer is critical, and from which they are a warning."""
+
+    critical_from: float = 0.75
+    warning_from: float = 0.40
+
+    def __post_init__(self):
+        if not 0 <= self.warning_from <= self.critical_from <= 1:
+            raise ValueError(f"Tier limits out of range: {self}")
+
+    def level(self, score: Column) -> Column:
+        """The tier of a score. A missing score is stable."""
+        return F.when(score >= self.critical_from, CRITICAL).when(score >= self.warning_from, WARNING).otherwise(STABLE)
 
 
 def stored_model(nodes: DataFrame, mart: DataFrame) -> TreeModel:
@@ -36,10 +50,21 @@ class AlertScale:
     model: TreeModel
     least_risk: float | None
     greatest_risk: float | None
+    tiers: Tiers = Tiers()
+
+    @classmethod
+    def fit(cls, mart: DataFrame, model: TreeModel, tiers: Tiers = Tiers()) -> "AlertScale":
+        """The scale of a mart. As in ``alerts``, a mart that the model has scored already is not scored again."""
+        return cls(model, *_scored(mart, model).agg(F.min("risk"), F.max("risk")).first(), tiers)
 
     @classmethod
-    def fit(cls, mart: DataFrame, model: TreeModel) -> "AlertScale":
-        return cls(model, *model.score(mart).agg(F.min("risk"), F.max("risk")).first())
+    def load(cls, spark: SparkSession, path: str, tiers: Tiers = Tiers()) -> "AlertScale":
+        return cls(TreeModel.load(spark, path), *spark.read.schema(_EXTREMES).parquet(f"{path}/scale").first(), tiers)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store all that scoring needs: the trees, their median and levels, and the scale."""
+        self.model.save(spark, path)
+        write_report(small_frame(spark, [(self.least_risk, self.greatest_risk)], _EXTREMES), f"{path}/scale")
 
     def alerts(self, mart: DataFrame) -> DataFrame:
         """The rows with their velocity filled in, their score and their tier.
@@ -51,5 +76,15 @@ class AlertScale:
         if self.least_risk != self.greatest_risk:
             position = (F.col("risk") - self.least_risk) / (self.greatest_risk - self.least_risk)
             score = F.least(F.greatest(position, F.lit(0.0)), F.lit(1.0))
-        scored = fill_velocity(self.model.score(mart), self.model.encoding.velocity_median)
-        return scored.select(*mart.columns, score.alias(SCORE)).withColumn(LEVEL, alert_level(F.col(SCORE)))
+        scored = fill_velocity(_scored(mart, self.model), self.model.encoding.velocity_median)
+        return scored.select(*mart.columns, score.alias(SCORE)).withColumn(LEVEL, self.tiers.level(F.col(SCORE)))
+
+
+def alerts_on_own_scale(mart: DataFrame, model: TreeModel, tiers: Tiers = Tiers()) -> DataFrame:
+    """A mart's alerts on the scale of its own risks. The scale and the alerts read one scored copy of it."""
+    scored = materialize(model.score(mart).drop("margin"))
+    return AlertScale.fit(scored, model, tiers).alerts(scored).drop("risk")
+
+
+def _scored(mart: DataFrame, model: TreeModel) -> DataFrame:
+    return mart if "risk" in mart.columns else model.score(mart)

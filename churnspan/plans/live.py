@@ -1,111 +1,148 @@
-"""Backfills of the streaming jobs: each replays a stored table as a stream and returns what the job then holds.
+"""The streaming jobs. Each replays its stored tables as streams, or watches their folders, and returns what it holds.
 
-The job can afterwards be started on the same output folder and take new files from its ``inbox``.
+Jobs that score take their scale from the mart and the stored model, or from a saved model at ``model_path``.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from churnspan.plans.scoring import stored_scale
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
+from churnspan.plans.scoring import Scoring
+from churnspan.schemas import SOURCE_TABLES
+from churnspan.sources.mart_files import read_lines
 from churnspan.sources.storage import new_folder
 from churnspan.sources.tables import read_table
 from churnspan.streaming.alerts import AlertFeed, CriticalEntries, CurrentAlerts
-from churnspan.streaming.clicks import FastCartAdds, SessionOverload
+from churnspan.streaming.clicks import SLACK_SECONDS, FastCartAdds, SessionOverload
+from churnspan.streaming.job import StreamJob
 from churnspan.streaming.landing import EventLanding, MartFileIntake
+from churnspan.streaming.onboarding import OnboardingAlerts
 from churnspan.streaming.purchases import FollowupTriggers, Lapses, Lifecycles
-from churnspan.streaming.replay import DELIVERIES, replay_files, replay_rows
+from churnspan.streaming.replay import DELIVERIES, arriving_rows, replay_files, replay_rows
+
+
+@dataclass(frozen=True)
+class Feed:
+    """Where a job's stream comes from.
+
+    By default its stored tables are replayed in ``deliveries`` parts, and the job then ends. With ``watch_seconds``,
+    it takes in the files of each table's folder, and looks for new ones that often until it is stopped.
+    """
+
+    deliveries: int = DELIVERIES
+    watch_seconds: float | None = None
+
+    def run(self, job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
+        if self.watch_seconds is None:
+            replay_rows(job, {name: read_table(job.spark, data_dir, name) for name in tables}, self.deliveries)
+        else:
+            streams = (arriving_rows(job.spark, f"{data_dir}/{name}.parquet", SOURCE_TABLES[name]) for name in tables)
+            job.watch(*streams, seconds=self.watch_seconds)
+        return job.read()
 
 
 def stream_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed(), scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Score every republished mart row as it arrives, on the scale of the last batch."""
-    scale = stored_scale(spark, data_dir, read_table(spark, data_dir, "mart_extract"))
-    job = AlertFeed(spark, output_dir or new_folder(spark, "alert-feed"), scale)
-    replay_rows(job, read_table(spark, data_dir, "mart_updates"), deliveries)
-    return job.read()
+    job = AlertFeed(spark, output_dir or new_folder(spark, "alert-feed"), scoring.scale(spark, data_dir))
+    return feed.run(job, data_dir, "mart_updates")
 
 
 def stream_alert_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed(), scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Keep each customer's current alert while their mart row is republished."""
-    mart = read_table(spark, data_dir, "mart_extract")
     folder = output_dir or new_folder(spark, "current-alerts")
-    job = CurrentAlerts(spark, folder, stored_scale(spark, data_dir, mart), mart)
-    replay_rows(job, read_table(spark, data_dir, "mart_updates"), deliveries)
-    return job.read()
+    job = CurrentAlerts(spark, folder, scoring.scale(spark, data_dir), read_table(spark, data_dir, "mart_extract"))
+    return feed.run(job, data_dir, "mart_updates")
 
 
 def stream_critical_entries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed(), scoring: Scoring = Scoring()
 ) -> DataFrame:
     """Keep the moments at which a customer turned critical, so that nobody is reported twice for staying so."""
-    mart = read_table(spark, data_dir, "mart_extract")
     folder = output_dir or new_folder(spark, "critical-entries")
-    job = CriticalEntries(spark, folder, stored_scale(spark, data_dir, mart), mart)
-    replay_rows(job, read_table(spark, data_dir, "mart_updates"), deliveries)
-    return job.read()
+    job = CriticalEntries(spark, folder, scoring.scale(spark, data_dir), read_table(spark, data_dir, "mart_extract"))
+    return feed.run(job, data_dir, "mart_updates")
+
+
+def stream_onboarding_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    scoring: Scoring = Scoring(),
+    rules: MartRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Keep every buyer's features and tier, and the critical list, current as purchases and page events arrive."""
+    folder, users = output_dir or new_folder(spark, "onboarding-alerts"), read_table(spark, data_dir, "shop_users")
+    job = OnboardingAlerts(spark, folder, scoring.scale(spark, data_dir), users, rules)
+    return feed.run(job, data_dir, "order_items", "web_events")
 
 
 def stream_session_overload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feed: Feed = Feed(),
+    slack_seconds: float = SLACK_SECONDS,
 ) -> DataFrame:
     """Flag bursts of browsing in which a customer seems overwhelmed or acts on impulse."""
-    job = SessionOverload(spark, output_dir or new_folder(spark, "session-overload"))
-    replay_rows(job, read_table(spark, data_dir, "web_events"), deliveries)
-    job.close()
+    job = SessionOverload(spark, output_dir or new_folder(spark, "session-overload"), slack_seconds=slack_seconds)
+    feed.run(job, data_dir, "web_events")
+    if feed.watch_seconds is None:
+        job.close()
     return job.read()
 
 
 def stream_fast_cart_adds(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Signal every product that goes into the cart within five seconds of being viewed."""
-    job = FastCartAdds(spark, output_dir or new_folder(spark, "fast-cart-adds"))
-    replay_rows(job, read_table(spark, data_dir, "web_events"), deliveries)
-    return job.read()
+    return feed.run(FastCartAdds(spark, output_dir or new_folder(spark, "fast-cart-adds")), data_dir, "web_events")
 
 
 def stream_user_lifecycle(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep every buyer's first and last valid purchase as items arrive."""
-    job = Lifecycles(spark, output_dir or new_folder(spark, "lifecycles"))
-    replay_rows(job, read_table(spark, data_dir, "order_items"), deliveries)
-    return job.read()
+    return feed.run(Lifecycles(spark, output_dir or new_folder(spark, "lifecycles")), data_dir, "order_items")
 
 
 def stream_churn_lapses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep every 90-day silence of a buyer, and the purchase that ended it."""
-    job = Lapses(spark, output_dir or new_folder(spark, "lapses"))
-    replay_rows(job, read_table(spark, data_dir, "order_items"), deliveries)
-    return job.read()
+    return feed.run(Lapses(spark, output_dir or new_folder(spark, "lapses")), data_dir, "order_items")
 
 
 def stream_followup_triggers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Keep the day-3 and day-7 messages that have fallen due to buyers who stopped spending after day one."""
     job = FollowupTriggers(spark, output_dir or new_folder(spark, "followup-triggers"))
-    replay_rows(job, read_table(spark, data_dir, "order_items"), deliveries)
-    return job.read()
+    return feed.run(job, data_dir, "order_items")
 
 
 def stream_event_landing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
     """Store arriving page events by date without copies, and account for them date by date."""
-    job = EventLanding(spark, output_dir or new_folder(spark, "event-landing"))
-    replay_rows(job, read_table(spark, data_dir, "web_events"), deliveries)
-    return job.read()
+    return feed.run(EventLanding(spark, output_dir or new_folder(spark, "event-landing")), data_dir, "web_events")
 
 
 def stream_mart_csv_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feed: Feed = Feed()
 ) -> DataFrame:
-    """Load mart CSV files as they appear in a folder, and report what became of each."""
+    """Load mart CSV files as they appear in a folder, and report what became of each.
+
+    When it watches, the input folder is the one that the CSV files are dropped into.
+    """
     job = MartFileIntake(spark, output_dir or new_folder(spark, "mart-intake"))
-    replay_files(job, read_table(spark, data_dir, "mart_csv_lines"), deliveries)
+    if feed.watch_seconds is None:
+        replay_files(job, read_table(spark, data_dir, "mart_csv_lines"), feed.deliveries)
+    else:
+        job.watch(read_lines(spark.readStream, data_dir), seconds=feed.watch_seconds)
     return job.read()

@@ -1,19 +1,25 @@
 """What the streaming jobs hold after a whole table, in DuckDB SQL over that table."""
 
-from churnspan.plans.features_sql import seconds_between
+from churnspan.plans.features_sql import seconds_between, shop_steps
 from churnspan.plans.runs_sql import CHECKED_LINES
-from churnspan.plans.scoring_sql import ALERT_EXPORT, with_margin, with_tier
+from churnspan.plans.scoring_sql import ALERT_EXPORT, on_frozen_scale
 
 _VALID_ITEMS = "FROM order_items WHERE user_id IS NOT NULL AND status NOT IN ('Cancelled', 'Returned')"
 
 _TIMELY_EVENTS = """
     SELECT DISTINCT * FROM web_events WHERE user_id IS NOT NULL AND received_at <= created_at + INTERVAL 2 HOUR"""
 
-STREAM_ALERTS = with_tier(f"""
-    SELECT update_id, user_id, published_at,
-           if(high > low, least(greatest((exp(margin) - low) / (high - low), 0), 1), NULL) AS predicted_risk_score
-    FROM ({with_margin("(SELECT DISTINCT * FROM mart_updates)", key="update_id")}),
-         (SELECT exp(min(margin)) AS low, exp(max(margin)) AS high FROM ({with_margin()}))""")
+STREAM_ALERTS = f"""
+    SELECT update_id, user_id, published_at, predicted_risk_score, alert_level
+    FROM ({on_frozen_scale("(SELECT DISTINCT * FROM mart_updates)", "update_id")})"""
+
+STREAM_ONBOARDING_ALERTS = f"""
+    WITH {shop_steps(copies="DISTINCT")},
+    customers AS MATERIALIZED (
+        SELECT user_id, first_at AS first_purchase_time, age, gender, traffic_source AS acquisition_channel,
+               rounded.* EXCLUDE (user_id, n_sessions, n_items)
+        FROM buyers JOIN rounded USING (user_id) JOIN shop_users ON id = user_id)
+    SELECT * EXCLUDE (age, gender, acquisition_channel, risk) FROM ({on_frozen_scale("customers", "user_id")})"""
 
 _VERSIONS = f"""
     SELECT user_id, update_id, published_at, predicted_risk_score, alert_level FROM ({STREAM_ALERTS})

@@ -1,12 +1,13 @@
-"""Jobs that measure how well the stored tree model does on today's customers."""
+"""Jobs that measure how well a tree model does on today's customers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnspan.operators import concordance, forecast, loss
-from churnspan.operators.alerts import stored_model
+from churnspan.operators import concordance, drift, forecast, loss
 from churnspan.operators.dashboard import OVERALL, SCOPE, in_both_scopes
-from churnspan.operators.encoding import indicator_levels, predictor_names
+from churnspan.operators.encoding import predictor_table
 from churnspan.operators.importance import split_importance
+from churnspan.operators.timing_accuracy import timing_accuracy
+from churnspan.plans.scoring import Scoring
 from churnspan.schemas import CHANNEL, CHURNED, TENURE
 from churnspan.sources.storage import materialize
 from churnspan.sources.tables import read_table
@@ -14,45 +15,55 @@ from churnspan.sources.tables import read_table
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the mart's predictors by the stored model's splits on them."""
-    predictors = predictor_names(indicator_levels(read_table(spark, data_dir, "mart_extract")))
+    predictors = predictor_table(read_table(spark, data_dir, "mart_extract"))
     return split_importance(predictors, read_table(spark, data_dir, "model_nodes"))
 
 
-def model_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_concordance(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Count the pairs of customers that the model puts in the right order, overall and within each channel."""
-    return concordance.concordance(in_both_scopes(_margins(spark, data_dir)), "margin", SCOPE, [OVERALL]).drop("n_rows")
+    scored = in_both_scopes(_margins(spark, data_dir, scoring))
+    return concordance.concordance(scored, "margin", SCOPE, [OVERALL]).drop("n_rows")
 
 
-def approx_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_concordance(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Enclose the same concordances to within 0.01 without sorting the customers."""
-    scored = in_both_scopes(materialize(_margins(spark, data_dir)))
+    scored = in_both_scopes(materialize(_margins(spark, data_dir, scoring)))
     return concordance.concordance_bounds(scored, "margin", SCOPE, [OVERALL])
 
 
-def concordance_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+def concordance_bootstrap(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Say how far the overall concordance could move with another draw of customers."""
-    return concordance.bootstrap_concordance(_margins(spark, data_dir), "margin")
+    return concordance.bootstrap_concordance(_margins(spark, data_dir, scoring), "margin")
 
 
-def model_partial_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_partial_loss(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Compare the model's Cox loss with that of giving everybody the same risk, overall and by channel."""
-    return loss.partial_loss(in_both_scopes(_margins(spark, data_dir)), "margin", SCOPE, [OVERALL])
+    return loss.partial_loss(in_both_scopes(_margins(spark, data_dir, scoring)), "margin", SCOPE, [OVERALL])
 
 
-def model_loss_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_loss_by_round(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Trace the Cox loss tree by tree, to see from where on the model's trees stop helping."""
     mart = read_table(spark, data_dir, "mart_extract")
-    model = stored_model(read_table(spark, data_dir, "model_nodes"), mart)
-    return loss.loss_by_epoch(mart, model).select("epoch", "loss")
+    return loss.loss_by_epoch(mart, scoring.model(data_dir, mart)).select("epoch", "loss")
 
 
-def model_calibration(spark: SparkSession, data_dir: str, day: int = 90) -> DataFrame:
+def model_calibration(spark: SparkSession, data_dir: str, day: int = 90, scoring: Scoring = Scoring()) -> DataFrame:
     """Set the churn that the model predicts by a day of tenure against the observed churn, for each tenth of risk."""
-    hazards = _margins(spark, data_dir).selectExpr(TENURE, CHURNED, "exp(margin) AS relative_hazard")
+    hazards = _margins(spark, data_dir, scoring).selectExpr(TENURE, CHURNED, "exp(margin) AS relative_hazard")
     return forecast.calibration(materialize(hazards), day)
 
 
-def _margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = read_table(spark, data_dir, "mart_extract")
-    model = stored_model(read_table(spark, data_dir, "model_nodes"), mart)
-    return model.score(mart).select(CHANNEL, TENURE, CHURNED, "margin")
+def churn_timing_accuracy(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
+    """Rate how well the model says who has churned after 0 to 365 days, by ranking and by squared error."""
+    return timing_accuracy(_margins(spark, data_dir, scoring))
+
+
+def mart_drift_report(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
+    """Measure how far the inputs and margins of the latest updates are from the mart's, to know when to retrain."""
+    mart, updates = (read_table(spark, data_dir, name) for name in ("mart_extract", "mart_updates"))
+    model = scoring.model(data_dir, mart)
+    return drift.drift_report(model.score(mart), model.score(drift.newest_versions(updates)))
+
+
+def _margins(spark: SparkSession, data_dir: str, scoring: Scoring) -> DataFrame:
+    return scoring.risks(spark, data_dir).select(CHANNEL, TENURE, CHURNED, "margin")

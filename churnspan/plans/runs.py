@@ -13,21 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnspan.operators import cox_reports
-from churnspan.operators.alerts import AlertScale
-from churnspan.operators.boosting.ensemble import TreeModel
+from churnspan.operators.alerts import AlertScale, Tiers
 from churnspan.operators.collinearity import variance_inflation
 from churnspan.operators.cox import fit_cox
 from churnspan.operators.encoding import MartEncoding, with_known_age
+from churnspan.operators.mart import build_mart
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
 from churnspan.operators.skew import repeat_rows
-from churnspan.plans.features import feature_mart
 from churnspan.plans.survival import burnout_curves, burnout_test
-from churnspan.plans.training import tune_and_refit
+from churnspan.plans.training import Search, tune_and_refit
 from churnspan.schemas import ALERTS, DOUBLE, INT, MART, TEXT, schema
 from churnspan.sources import mart_files
 from churnspan.sources.csv_export import read_csv, write_csv
 from churnspan.sources.run_record import Run, open_run, unfinished_run
 from churnspan.sources.storage import materialize, new_folder
-from churnspan.sources.tables import read_table, write_report
+from churnspan.sources.tables import read_shop, read_table, write_report
 
 METRICS = schema(run_id=TEXT, metric=TEXT, item=TEXT, step=INT, metric_value=DOUBLE)
 
@@ -79,45 +79,54 @@ def churn_alert_run(
     csv_path: str | None = None,
     fallback_path: str | None = None,
     run_id: str | None = None,
-    **effort: int,
+    search: Search = Search(),
+    tiers: Tiers = Tiers(),
 ) -> DataFrame:
-    """Model churn on mart CSV files, found as in ``mart_csv_load``, and publish an alert for every good record.
-
-    ``effort`` can change the numbers of trials and trees of ``tune_and_refit``.
-    """
+    """Model churn on mart CSV files, found as in ``mart_csv_load``, and publish an alert for every good record."""
     output_dir = output_dir or new_folder(spark, "alert-run")
     with open_run(spark, output_dir, f"alerts from the mart files in {csv_path or data_dir}", run_id) as run:
         run.stage("load", lambda: _load(spark, data_dir, run.folder, csv_path, fallback_path).counts)
         records = mart_files.good_records(spark.read.schema(mart_files.SORTED_LINES).parquet(f"{run.folder}/lines"))
         # Files may repeat ids and whole records. Numbering the copies gives every record a key of its own.
         keyed = materialize(repeat_rows(records.groupBy(*MART.names).count(), "count", "copy_no").drop("count"))
-        _model(run, keyed, keyed.columns, effort)
-        return _publish_alerts(run, records)
+        _model(run, keyed, keyed.columns, search)
+        return _publish_alerts(run, records, tiers)
 
 
 def raw_to_alerts_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None, **effort: int
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    search: Search = Search(),
+    tiers: Tiers = Tiers(),
+    rules: MartRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Build the mart from the raw tables, model churn on it and publish the alerts.
 
-    If the last run from this input into this output was stopped or failed, it is resumed.
+    If the last run with this input, output and options was stopped or failed, it is resumed.
     """
     output_dir = output_dir or new_folder(spark, "raw-to-alerts")
-    subject = f"alerts from the raw tables in {data_dir}"
+    subject = f"alerts from the raw tables in {data_dir} with {rules}, {search} and {tiers}"
     with open_run(spark, output_dir, subject, run_id or unfinished_run(spark, output_dir, subject)) as run:
-        run.stage("mart", lambda: {"customers": feature_mart(spark, data_dir, run.folder).count()})
-        mart = materialize(read_csv(spark, f"{run.folder}/mart", MART))
-        _model(run, mart, ["user_id"], effort)
-        return _publish_alerts(run, mart)
+        path = f"{run.folder}/mart"
+        run.stage("mart", lambda: {"customers": write_csv(build_mart(read_shop(spark, data_dir), rules), path)})
+        mart = materialize(read_csv(spark, path, MART))
+        _model(run, mart, ["user_id"], search)
+        return _publish_alerts(run, mart, tiers)
 
 
 def run_metrics_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None, **effort: int
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    search: Search = Search(),
 ) -> DataFrame:
     """Model churn on the mart as an experiment, without publishing alerts, and return the figures it logged."""
     output_dir = output_dir or new_folder(spark, "experiments")
     with open_run(spark, output_dir, f"experiment on the mart in {data_dir}", run_id) as run:
-        _model(run, read_table(spark, data_dir, "mart_extract"), ["user_id"], effort)
+        _model(run, read_table(spark, data_dir, "mart_extract"), ["user_id"], search)
         return read_metrics(spark, output_dir).filter(F.col("run_id") == run.run_id)
 
 
@@ -135,7 +144,7 @@ def _load(
     return mart_files.load_mart_files(spark, csv_path, f"{folder}/lines", fallback_path)
 
 
-def _model(run: Run, mart: DataFrame, key: Sequence[str], effort: dict[str, int]) -> None:
+def _model(run: Run, mart: DataFrame, key: Sequence[str], search: Search) -> None:
     """The stages that all runs share. The Cox fit explains churn; only the trees feed the alerts."""
     encoding = MartEncoding(**run.stage("encoding", lambda: asdict(MartEncoding.fit(mart))))
     aged = with_known_age(mart)
@@ -153,7 +162,7 @@ def _model(run: Run, mart: DataFrame, key: Sequence[str], effort: dict[str, int]
         write_report(cox_reports.fit_statistics(aged, model), f"{run.folder}/cox_fit")
 
     def trees() -> None:
-        tune_and_refit(mart, encoding, run.folder, key, **effort)
+        tune_and_refit(mart, encoding, run.folder, key, search)
 
     for stage in (collinearity, survival, cox, trees):
         run.stage(stage.__name__, stage)
@@ -171,11 +180,11 @@ def _log_metrics(run: Run) -> None:
     writer.parquet(f"{run.output_dir}/metrics", "overwrite", "run_id")
 
 
-def _publish_alerts(run: Run, mart: DataFrame) -> DataFrame:
+def _publish_alerts(run: Run, mart: DataFrame, tiers: Tiers) -> DataFrame:
     path = f"{run.output_dir}/alerts"
 
     def export() -> dict:
-        scale = AlertScale.fit(mart, TreeModel.load(run.spark, f"{run.folder}/model"))
+        scale = AlertScale.load(run.spark, f"{run.folder}/model", tiers)
         return {"exported": write_csv(scale.alerts(mart), path, f"{path}_backup")}
 
     run.stage("alerts", export)

@@ -1,41 +1,140 @@
-"""Jobs that apply the stored tree model: risks, alerts, and the dashboard's views of them."""
+"""Jobs that apply a tree model without training: risks, alerts, and the dashboard's views of them."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from churnspan.operators import curves, dashboard, forecast
-from churnspan.operators.alerts import LEVEL, AlertScale, stored_model
+from churnspan.operators.alerts import LEVEL, AlertScale, Tiers, alerts_on_own_scale, stored_model
+from churnspan.operators.boosting.ensemble import TreeModel
 from churnspan.operators.mart import build_mart
-from churnspan.schemas import ALERTS, BIGINT, CHANNEL, TEXT, schema
+from churnspan.operators.reasons import explain_margins
+from churnspan.operators.rules import DEFAULT_RULES, MartRules
+from churnspan.schemas import ALERTS, BIGINT, CATEGORIES, CHANNEL, CHURNED, MART, TEXT, schema
 from churnspan.sources.csv_export import read_csv, write_csv
 from churnspan.sources.storage import cached, materialize, new_folder
 from churnspan.sources.tables import read_shop, read_table, small_frame
 
 
-def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every customer the stored model's margin and relative churn hazard."""
-    return _scored(spark, data_dir).select("user_id", "margin", "risk")
+@dataclass(frozen=True)
+class Scoring:
+    """Which model scores, and where the tiers start.
+
+    ``model_path`` is the ``model`` folder of a training, which brings its own median and scale. Without it, the model
+    is the table model_nodes, and the median and scale are those of the mart.
+    """
+
+    model_path: str | None = None
+    critical_from: float = Tiers.critical_from
+    warning_from: float = Tiers.warning_from
+
+    @property
+    def tiers(self) -> Tiers:
+        return Tiers(self.critical_from, self.warning_from)
+
+    def model(self, data_dir: str, mart: DataFrame) -> TreeModel:
+        if self.model_path:
+            return TreeModel.load(mart.sparkSession, self.model_path)
+        return stored_model(read_table(mart.sparkSession, data_dir, "model_nodes"), mart)
+
+    def scale(self, spark: SparkSession, data_dir: str) -> AlertScale:
+        """A frozen scale, for rows that come later."""
+        if self.model_path:
+            return AlertScale.load(spark, self.model_path, self.tiers)
+        mart = read_table(spark, data_dir, "mart_extract")
+        return AlertScale.fit(mart, self.model(data_dir, mart), self.tiers)
+
+    def risks(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        mart = read_table(spark, data_dir, "mart_extract")
+        return self.model(data_dir, mart).score(mart)
+
+    def alerts(self, spark: SparkSession, data_dir: str, mart: DataFrame | None = None) -> DataFrame:
+        """The alerts of a mart, by default of the table mart_extract."""
+        mart = read_table(spark, data_dir, "mart_extract") if mart is None else mart
+        if self.model_path:
+            return self.scale(spark, data_dir).alerts(mart)
+        return alerts_on_own_scale(mart, self.model(data_dir, mart), self.tiers)
+
+
+# The change that ``rule_change_impact`` tries when it is given no other.
+PROPOSED_RULES = MartRules(
+    undone_statuses=("Cancelled", "cancelled", "Returned"),
+    lookback_days=0,
+    night_hours=(0, 1, 2, 3),
+    first_day_hours=24,
+    inactive_days=60,
+    followup_days=60,
+)
+PROPOSED_SCORING = Scoring(critical_from=0.8, warning_from=0.5)
+
+
+def risk_scores(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
+    """Give every customer the model's margin and relative churn hazard."""
+    return scoring.risks(spark, data_dir).select("user_id", "margin", "risk")
+
+
+def alert_reasons(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
+    """Split every customer's margin into the effects of their nine inputs, to choose how to approach them."""
+    mart = read_table(spark, data_dir, "mart_extract")
+    return explain_margins(mart, scoring.model(data_dir, mart))
 
 
-def model_churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each active customer's risk under the stored model into chances of churning and a median of days left."""
-    return forecast.churn_forecast(_scored(spark, data_dir).withColumnRenamed("risk", "relative_hazard"))
+def model_churn_forecast(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
+    """Turn each active customer's risk under the model into chances of churning and a median of days left."""
+    return forecast.churn_forecast(scoring.risks(spark, data_dir).withColumnRenamed("risk", "relative_hazard"))
 
 
-def alert_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def alert_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring: Scoring = Scoring()
+) -> DataFrame:
     """Publish every customer's score and alert tier as CSV under ``alerts``, with a copy under ``alerts_backup``."""
     output_dir = output_dir or new_folder(spark, "alert-export")
-    write_csv(_alerts(spark, data_dir), f"{output_dir}/alerts", f"{output_dir}/alerts_backup")
+    write_csv(scoring.alerts(spark, data_dir), f"{output_dir}/alerts", f"{output_dir}/alerts_backup")
     return read_csv(spark, f"{output_dir}/alerts", ALERTS)
 
 
-def raw_customer_rescoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def update_rescoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, scoring: Scoring = Scoring()
+) -> DataFrame:
+    """Publish under ``alerts`` the risk and tier of every mart row and every update, all on one frozen scale."""
+    path, scale = f"{output_dir or new_folder(spark, 'update-rescoring')}/alerts", scoring.scale(spark, data_dir)
+    updates = read_table(spark, data_dir, "mart_updates").select("update_id", *MART.names).distinct()
+    rows = updates.unionByName(read_table(spark, data_dir, "mart_extract"), allowMissingColumns=True)
+    alerts = scale.alerts(scale.model.score(rows).drop("margin"))
+    write_csv(alerts, path)
+    return read_csv(spark, path, alerts.schema)
+
+
+def raw_customer_rescoring(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    scoring: Scoring = Scoring(),
+    rules: MartRules = DEFAULT_RULES,
+) -> DataFrame:
     """Rebuild the mart from the raw tables and publish its alerts under ``alerts``, without training."""
     path = f"{output_dir or new_folder(spark, 'rescoring')}/alerts"
-    mart = materialize(build_mart(read_shop(spark, data_dir)))
-    write_csv(stored_scale(spark, data_dir, mart).alerts(mart), path)
+    write_csv(_raw_alerts(spark, data_dir, scoring, rules), path)
     return read_csv(spark, path, ALERTS)
 
 
+def rule_change_impact(
+    spark: SparkSession, data_dir: str, scoring: Scoring | None = None, rules: MartRules | None = None
+) -> DataFrame:
+    """Rebuild features, labels and alerts under other rules, beside each customer's label and tier under the defaults.
+
+    An option that is left out keeps its default. With none at all, the job tries ``PROPOSED_RULES`` and
+    ``PROPOSED_SCORING``. The columns of a side are null for a customer whom its mart lacks.
+    """
+    if scoring is None and rules is None:
+        scoring, rules = PROPOSED_SCORING, PROPOSED_RULES
+    scoring, rules = scoring or Scoring(), rules or DEFAULT_RULES
+    by_default = _raw_alerts(spark, data_dir, Scoring(scoring.model_path), DEFAULT_RULES).selectExpr(
+        "user_id", f"{CHURNED} AS default_{CHURNED}", f"{LEVEL} AS default_{LEVEL}"
+    )
+    return _raw_alerts(spark, data_dir, scoring, rules).drop("age", *CATEGORIES).join(by_default, "user_id", "full")
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, alerts_path: str | None = None
 ) -> DataFrame:
@@ -57,50 +156,40 @@ def dashboard_refresh(
     return small_frame(spark, delivered, schema(extract_name=TEXT, n_rows=BIGINT, n_customers=BIGINT))
 
 
-def critical_alert_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_alert_list(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """List all critical customers in the order in which the service team should reach them."""
-    return dashboard.critical_list(_alerts(spark, data_dir))
+    return dashboard.critical_list(scoring.alerts(spark, data_dir))
 
 
-def segment_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_map(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Place every customer on the map of cart velocity against page switching, with their tier."""
-    return dashboard.map_points(_alerts(spark, data_dir))
+    return dashboard.map_points(scoring.alerts(spark, data_dir))
 
 
-def segment_map_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_map_grid(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Count the tiers in each cell of the map, for marts with too many customers to draw."""
-    return dashboard.map_grid(_alerts(spark, data_dir))
+    return dashboard.map_grid(scoring.alerts(spark, data_dir))
 
 
-def segment_map_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_map_sample(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Sample 2,000 points of each tier from the map, so that the small critical tier stays visible."""
-    return dashboard.map_sample(_alerts(spark, data_dir))
+    return dashboard.map_sample(scoring.alerts(spark, data_dir))
 
 
-def segment_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_drilldown(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """List the critical customers inside each rectangle that analysts drew on the map."""
-    return dashboard.drilldown(_alerts(spark, data_dir), read_table(spark, data_dir, "map_selections"))
+    return dashboard.drilldown(scoring.alerts(spark, data_dir), read_table(spark, data_dir, "map_selections"))
 
 
-def alert_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_tier_summary(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Count the customers in each tier, overall and by channel, to plan outreach."""
-    return dashboard.tier_summary(_alerts(spark, data_dir))
+    return dashboard.tier_summary(scoring.alerts(spark, data_dir))
 
 
-def alert_tier_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_tier_survival(spark: SparkSession, data_dir: str, scoring: Scoring = Scoring()) -> DataFrame:
     """Trace the observed survival of each tier, which shows whether higher tiers really leave sooner."""
-    return curves.kaplan_meier(_alerts(spark, data_dir), [LEVEL]).drop("censored")
-
-
-def stored_scale(spark: SparkSession, data_dir: str, mart: DataFrame) -> AlertScale:
-    return AlertScale.fit(mart, stored_model(read_table(spark, data_dir, "model_nodes"), mart))
+    return curves.kaplan_meier(scoring.alerts(spark, data_dir), [LEVEL]).drop("censored")
 
 
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = read_table(spark, data_dir, "mart_extract")
-    return stored_model(read_table(spark, data_dir, "model_nodes"), mart).score(mart)
-
-
-def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    mart = read_table(spark, data_dir, "mart_extract")
-    return stored_scale(spark, data_dir, mart).alerts(mart)
+def _raw_alerts(spark: SparkSession, data_dir: str, scoring: Scoring, rules: MartRules) -> DataFrame:
+    return scoring.alerts(spark, data_dir, materialize(build_mart(read_shop(spark, data_dir), rules)))

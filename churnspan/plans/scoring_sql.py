@@ -1,8 +1,9 @@
 """The results of the scoring jobs in DuckDB SQL, stated as directly as possible."""
 
-from churnspan.operators.alerts import CRITICAL, STABLE, WARNING
-from churnspan.plans.features_sql import FEATURE_MART
+from churnspan.operators.alerts import CRITICAL, STABLE, WARNING, Tiers
+from churnspan.plans.features_sql import FEATURE_MART, mart_of
 from churnspan.plans.preparation_sql import filled, predictor_values
+from churnspan.plans.scoring import PROPOSED_RULES, PROPOSED_SCORING
 from churnspan.plans.survival_sql import CHANNEL_CUMULATIVE_HAZARD, survival_curve
 
 
@@ -26,18 +27,28 @@ def with_margin(rows: str = "mart_extract", mart: str = "mart_extract", key: str
     FROM scored JOIN (SELECT {key}, sum(leaf_value) AS margin FROM leaves GROUP BY {key}) USING ({key})"""
 
 
-def with_tier(scores: str) -> str:
+def with_tier(scores: str, tiers: Tiers = Tiers()) -> str:
     return f"""
-    SELECT *, CASE WHEN predicted_risk_score >= 0.75 THEN '{CRITICAL}'
-                   WHEN predicted_risk_score >= 0.40 THEN '{WARNING}' ELSE '{STABLE}' END AS alert_level
+    SELECT *, CASE WHEN predicted_risk_score >= {tiers.critical_from} THEN '{CRITICAL}'
+                   WHEN predicted_risk_score >= {tiers.warning_from} THEN '{WARNING}'
+                   ELSE '{STABLE}' END AS alert_level
     FROM ({scores})"""
 
 
-def _alerts(mart: str) -> str:
-    return with_tier(f"""
+def _alerts(mart: str, tiers: Tiers = Tiers()) -> str:
+    scores = f"""
         SELECT * EXCLUDE (margin), (exp(margin) - exp(min(margin) OVER ()))
             / nullif(exp(max(margin) OVER ()) - exp(min(margin) OVER ()), 0) AS predicted_risk_score
-        FROM ({with_margin(mart, mart)})""")
+        FROM ({with_margin(mart, mart)})"""
+    return with_tier(scores, tiers)
+
+
+def on_frozen_scale(rows: str, key: str) -> str:
+    return with_tier(f"""
+    SELECT * EXCLUDE (margin, low, high), exp(margin) AS risk,
+           if(high > low, least(greatest((exp(margin) - low) / (high - low), 0), 1), NULL) AS predicted_risk_score
+    FROM ({with_margin(rows, key=key)}),
+         (SELECT exp(min(margin)) AS low, exp(max(margin)) AS high FROM ({with_margin()}))""")
 
 
 def in_both_scopes(rows: str) -> str:
@@ -71,6 +82,17 @@ ALERT_EXPORT = _alerts("mart_extract")
 
 RAW_CUSTOMER_RESCORING = f"WITH fresh_mart AS MATERIALIZED ({FEATURE_MART}) {_alerts('fresh_mart')}"
 
+RULE_CHANGE_IMPACT = f"""
+    WITH changed_mart AS MATERIALIZED ({mart_of(rules=PROPOSED_RULES)})
+    SELECT user_id, changed.* EXCLUDE (user_id, age, gender, acquisition_channel),
+           usual.is_churned AS default_is_churned, usual.alert_level AS default_alert_level
+    FROM ({_alerts("changed_mart", PROPOSED_SCORING.tiers)}) changed
+    FULL JOIN ({RAW_CUSTOMER_RESCORING}) usual USING (user_id)"""
+
+UPDATE_RESCORING = f"""
+    ({on_frozen_scale("(SELECT DISTINCT * EXCLUDE (published_at, received_at) FROM mart_updates)", "update_id")})
+    UNION ALL BY NAME ({on_frozen_scale("mart_extract", "user_id")})"""
+
 _ON_MAP = f"SELECT * FROM ({ALERT_EXPORT}) WHERE cart_add_velocity_mean BETWEEN 0 AND 180"
 
 CRITICAL_ALERT_LIST = f"""

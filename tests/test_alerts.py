@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from churnspan.operators.alerts import alert_level
+from churnspan.operators.alerts import Tiers
 from churnspan.plans import scoring
 from churnspan.schemas import ALERTS
 from churnspan.sources.csv_export import read_csv
@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, records, stored_rows, write_tables
 
 def test_tiers_start_at_their_limits(spark):
     scores = spark.createDataFrame([(None,), (0.39,), (0.40,), (0.74,), (0.75,)], "score double")
-    assert [row[0] for row in scores.select(alert_level(F.col("score"))).collect()] == [
+    assert [row[0] for row in scores.select(Tiers().level(F.col("score"))).collect()] == [
         "✅ STABLE (Low Risk)",
         "✅ STABLE (Low Risk)",
         "⚠️ WARNING (Medium Risk)",

@@ -27,6 +27,9 @@ def empty_dir(tmp_path_factory):
         (survival.feature_logrank_screen, 0),
         (scoring.raw_customer_rescoring, 0),
         (scoring.dashboard_refresh, 3),
+        (scoring.alert_reasons, 0),
+        (monitoring.mart_drift_report, 10),
+        (monitoring.churn_timing_accuracy, 5),
         (monitoring.feature_importance, 7),
         (monitoring.model_concordance, 1),
         (monitoring.model_partial_loss, 1),

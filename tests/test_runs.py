@@ -1,21 +1,23 @@
 """Whole runs, most of them with fewer trials and trees than their defaults."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from churnspan import cli
 from churnspan.operators.alerts import CRITICAL, STABLE, WARNING
+from churnspan.operators.rules import MartRules
 from churnspan.plans import features_sql, preparation, regression, runs, runs_sql, survival, training
 from churnspan.plans.preparation_sql import filled
 from churnspan.schemas import BURNOUT, MART
 from churnspan.sources.run_record import Run, open_run, unfinished_run
 from churnspan.sources.storage import list_names, read_note
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, stored_rows
+from tests.support import assert_matches_sql, assert_same_rows, records, run_sql, stored_rows, write_tables
 
-EFFORT = {"n_trials": 2, "trial_trees": 3, "final_trees": 6}
+BRIEF = training.Search(n_trials=2, trial_trees=3, final_trees=6)
 
 
 def assert_alerts_on(alerts, mart_sql, data_dir):
@@ -46,7 +48,7 @@ def test_the_records_of_a_full_training_agree_with_its_risks(spark, roomy_dir, t
 
 
 def test_run_from_mart_files(spark, roomy_dir, tmp_path):
-    alerts = records(runs.churn_alert_run(spark, roomy_dir, str(tmp_path), run_id="first", **EFFORT))
+    alerts = records(runs.churn_alert_run(spark, roomy_dir, str(tmp_path), run_id="first", search=BRIEF))
     assert_alerts_on(alerts, runs_sql.MART_CSV_LOAD, roomy_dir)
     folder = tmp_path / "runs" / "first"
     loaded, exported = (read_note(spark, f"{folder}/stages/0/{stage}.json") for stage in ("load", "alerts"))
@@ -67,14 +69,14 @@ def test_a_stopped_run_resumes_to_the_same_alerts(spark, roomy_dir, tmp_path, mo
     def stop(*_, **__):
         raise InterruptedError
 
-    unbroken = records(runs.raw_to_alerts_run(spark, roomy_dir, **EFFORT))
+    unbroken = records(runs.raw_to_alerts_run(spark, roomy_dir, search=BRIEF))
     assert_alerts_on(unbroken, features_sql.FEATURE_MART, roomy_dir)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(runs, "tune_and_refit", stop)
-        runs.raw_to_alerts_run(spark, roomy_dir, str(tmp_path), **EFFORT)
-    for finished in ("feature_mart", "variance_inflation", "burnout_curves", "fit_cox"):
+        runs.raw_to_alerts_run(spark, roomy_dir, str(tmp_path), search=BRIEF)
+    for finished in ("build_mart", "variance_inflation", "burnout_curves", "fit_cox"):
         monkeypatch.setattr(runs, finished, stop)
-    resumed = records(runs.raw_to_alerts_run(spark, roomy_dir, str(tmp_path), **EFFORT))
+    resumed = records(runs.raw_to_alerts_run(spark, roomy_dir, str(tmp_path), search=BRIEF))
     assert_same_rows(resumed, unbroken, tolerance=0)
     [run_id] = list_names(spark, f"{tmp_path}/runs")
     assert [attempt["status"] for attempt in Run(spark, str(tmp_path), run_id).attempts()] == ["failed", "succeeded"]
@@ -91,7 +93,7 @@ def test_only_the_last_run_on_the_same_subject_is_resumed(spark, tmp_path):
 
 
 def test_metrics_of_several_runs_share_one_table(spark, messy_dir, tmp_path):
-    logged = records(runs.run_metrics_log(spark, messy_dir, str(tmp_path), "007", **EFFORT))
+    logged = records(runs.run_metrics_log(spark, messy_dir, str(tmp_path), "007", search=BRIEF))
     values = {(row["metric"], row["item"], row["step"]): row["metric_value"] for row in logged}
     report = records(preparation.collinearity_report(spark, messy_dir))
     assert Counter(metric for metric, _, _ in values) == Counter(row["metric"] for row in logged) == {
@@ -104,7 +106,7 @@ def test_metrics_of_several_runs_share_one_table(spark, messy_dir, tmp_path):
     assert values["cox_aic", "", 0] == pytest.approx(regression.cox_fit_statistics(spark, messy_dir).first().aic)
     assert values["logrank_p_value", "", 0] == survival.burnout_logrank_test(spark, messy_dir).first().p_value
     for run_id in ("another", "007"):
-        runs.run_metrics_log(spark, messy_dir, str(tmp_path), run_id, **EFFORT | {"final_trees": 4})
+        runs.run_metrics_log(spark, messy_dir, str(tmp_path), run_id, replace(BRIEF, final_trees=4))
     stored = Counter(row.run_id for row in runs.read_metrics(spark, str(tmp_path)).collect())
     assert stored == {"007": len(logged) - 4, "another": len(logged) - 4}
 
@@ -117,6 +119,31 @@ def test_the_command_line_runs_a_job(spark, messy_dir, tmp_path):
     assert list_names(spark, f"{tmp_path}/labels") == ["as_of_date=2024-02-29"]
 
 
+def test_the_command_line_trains_and_then_rescores_with_the_saved_model(spark, messy_dir, tmp_path):
+    def run(job, data_dir, *options):
+        cli.main([job, "--input", data_dir, "--output", str(tmp_path), *options])
+        return {row["user_id"]: row["risk"] for row in stored_rows(tmp_path, job)}
+
+    search = "--adaptive --n-trials 2 --trial-trees 2 --final-trees 4"
+    trained = run("boosted_survival_training", messy_dir, *search.split())
+    few = write_tables(tmp_path / "few", mart_extract=stored_rows(messy_dir, "mart_extract")[:40])
+    rescored = run("risk_scores", few, "--model-path", f"{tmp_path}/model")
+    assert len(set(rescored.values())) > 5 and rescored.items() <= trained.items()
+
+
+def test_the_command_line_takes_business_rules_and_keeps_the_other_defaults(spark, messy_dir, tmp_path):
+    options = "--undone-statuses Returned cancelled --night-hours 23 0 1 --lookback-days 2 --first-day-hours 73"
+    cli.main(["feature_mart", "--input", messy_dir, "--output", str(tmp_path), *options.split()])
+    rules = MartRules(("Returned", "cancelled"), lookback_days=2, night_hours=(23, 0, 1), first_day_hours=73)
+    assert_same_rows(stored_rows(tmp_path, "feature_mart"), run_sql(features_sql.mart_of(rules=rules), messy_dir))
+
+    cli.main(["rule_change_impact", "--input", messy_dir, "--output", str(tmp_path), "--warning-from", "0.75"])
+    rows = stored_rows(tmp_path, "rule_change_impact")
+    assert all(row["is_churned"] == row["default_is_churned"] is not None for row in rows)
+    moves = {(row["default_alert_level"], row["alert_level"]) for row in rows}
+    assert moves == {(CRITICAL, CRITICAL), (WARNING, STABLE), (STABLE, STABLE)}
+
+
 def test_the_command_line_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])
