@@ -20,7 +20,9 @@ _UNSEEN_TAGS = frozenset("base link meta".split())
 _SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 
 # Page furniture, which is never part of an article: by element, by role, and by a word of its class or id.
-_FURNITURE_TAGS = frozenset("aside button dialog footer form header iframe menu nav noscript select svg template".split())
+_FURNITURE_TAGS = frozenset(
+    "aside button dialog footer form header iframe menu nav noscript select svg template".split()
+)
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_NAMES = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie
@@ -40,9 +42,7 @@ _TOKEN = re.compile(
     | (<)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_HINT = re.compile(
-    r"""(?<![\w-])([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""",
-)
+_ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -144,7 +144,7 @@ def _hints(name: str, attributes: str) -> tuple[bool, int]:
     rank = 2 if name == "article" else 1 if name == "main" else 0
     if not attributes or name in ("html", "body"):
         return name in _FURNITURE_TAGS, rank
-    values = {key.lower(): "".join(value) for key, *value in _HINT.findall(attributes)}
+    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     role = values.get("role", "").lower()
     if role == "article" or values.get("itemprop") == "articleBody":
         rank = 2

@@ -34,7 +34,8 @@ def expected_targets(rows):
 
 def assert_meets_targets(usage, rows):
     targets = expected_targets(rows)
-    assert Counter((r["doc_id"], r["size"]) for r in usage) == Counter((r["doc_id"], len(split(r["text"]))) for r in rows)
+    sizes = Counter((row["doc_id"], len(split(row["text"]))) for row in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in usage) == sizes
     for source, (size, target) in targets.items():
         own = [row for row in usage if row["source"] == source]
         assert all(row["source_size"] == size and row["target"] == pytest.approx(target) for row in own)

@@ -42,7 +42,8 @@ def expected_classes(texts):
 def found_classes(spark, texts, **options):
     rows = records(near_duplicate_classes(documents(spark, numbered(texts)), **options).orderBy("doc_id"))
     sizes = Counter(row["class_id"] for row in rows)
-    assert [(r["kept"], r["class_size"]) for r in rows] == [(r["doc_id"] == r["class_id"], sizes[r["class_id"]]) for r in rows]
+    assert all(row["kept"] == (row["doc_id"] == row["class_id"]) for row in rows)
+    assert all(row["class_size"] == sizes[row["class_id"]] for row in rows)
     return [row["class_id"] for row in rows]
 
 
@@ -92,7 +93,7 @@ def test_classes_equal_those_from_aligning_all_pairs(spark, thin_slices, block_i
     chain = words(50, 400)
     texts += [chain[start : start + 100] for start in range(0, 200, 9)]
     texts += [words(51, 100) + words(60 + n, 10 + 3 * n) for n in range(20)]
-    texts += [chain[200:] + chain[:200], chain, ["la"] * 50, ["la"] * 55, ["la"] * 90, ["Hi", "there!"], ["hi", "there"]]
+    texts += [chain[200:] + chain[:200], chain, ["la"] * 50, ["la"] * 55, ["la"] * 90, ["Hi", "you!"], ["hi", "you"]]
     texts = [" ".join(text) for text in rng.sample(texts, len(texts))]
     assert found_classes(spark, texts, block_items=block_items) == expected_classes(texts)
 

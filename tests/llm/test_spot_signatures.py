@@ -38,7 +38,8 @@ def test_fingerprints_and_likeness_equal_sets_of_word_chains(spark, length, dist
     pairs += [(long, long), (long, long + " and one more thing")]
     spots = SpotSignatures(chain_length=length, distance=distance)
     one, other = (spots.fingerprint(F.col(name)) for name in "ab")
-    found = spark.createDataFrame(pairs, "a string, b string").select(one, likeness(one, other), likeness(one, other, 0.7))
+    table = spark.createDataFrame(pairs, "a string, b string")
+    found = table.select(one, likeness(one, other), likeness(one, other, 0.7))
     for (fingerprint, exact, pruned), pair in zip(found.collect(), pairs, strict=True):
         sets = [signatures(text, length, distance) for text in pair]
         assert (len(fingerprint), exact, pruned) == (4 * len(sets[0]), jaccard(*sets), exact if exact >= 0.7 else 0)
