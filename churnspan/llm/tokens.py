@@ -1,9 +1,8 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import chain
-from pathlib import Path
+from dataclasses import dataclass, replace
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +15,15 @@ from churnspan.llm.words import Words, bounds_of, owners, portions
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS, _REMEMBERED_IDS = 1_000_000, 8_000_000
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A file of the ``tokenizers`` library, and the id that ends every document.
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. A text's ids are then
-    those of its words in a row, and a task encodes each distinct word once.
+    Set ``by_word`` only for a tokenizer that ignores case, drops white space and parts letters from punctuation. A
+    text's ids are then those of its words in a row, and a worker encodes each distinct word once.
     """
 
     path: str
@@ -41,12 +40,12 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096) ->
     """
     if capacity < 1:
         raise ValueError("A piece must hold at least one token")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
+    # A worker unpacks a broadcast once. An encoder that is kept in it remembers its words from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": Tokenizer.from_file(vocabulary.path)})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
+            encoder = shared.value.setdefault("encoder", _Encoder(shared.value["tokenizer"]))
             for part in portions(batch["text"]):
                 ids, bounds = (encoder.by_word if vocabulary.by_word else encoder.whole)(batch["text"][part])
                 ended = np.insert(ids, bounds[1:], vocabulary.end_id)
@@ -59,31 +58,48 @@ class _Encoder:
     """Turns texts into their ids in a row, and the texts' bounds among them."""
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, tokenizer.model
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
 
     def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_numpy(False)]
-        return np.fromiter(chain.from_iterable(ids), _ID), bounds_of(np.fromiter(map(len, ids), np.int64))
+        return _in_a_row(list(map(self._encode, texts.to_numpy(False))))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
-            self._forget()
         words = Words.split(texts)
-        numbers = pc.index_in(words.vocabulary, self._words).fill_null(-1).to_numpy().copy()
-        is_new = numbers < 0
-        numbers[is_new] = len(self._words) + np.arange(is_new.sum())
-        new_words = words.vocabulary.filter(is_new)
-        ids, bounds = self.whole(new_words)
-        self._words = pa.concat_arrays([self._words, new_words])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
-        self._ids = np.concatenate([self._ids, ids])
-        return Words(self._words, numbers[words.codes], words.bounds).expand(self._ids, self._bounds)
+        # "Word", "word," and "word." need only one encoding. Case is left alone where an accent could still combine.
+        parts = Words.split(pc.replace_substring_regex(words.vocabulary, "([a-zß-öø-ÿ])([,.])$", r"\1 \2"))
+        forms = pc.if_else(pc.utf8_is_alpha(parts.vocabulary), pc.ascii_lower(parts.vocabulary), parts.vocabulary)
+        remembered = replace(parts, codes=self._remember(forms.to_numpy(False))[parts.codes])
+        return words.expand(*remembered.expand(self._ids, self._bounds))
+
+    def _encode(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_word(self, word: str) -> list[int]:
+        """A run of lower-case ASCII letters has nothing to be normalised or split, so it goes straight to the model."""
+        if word.isascii() and word.isalpha():
+            return [token.id for token in self._model.tokenize(word)]
+        return self._encode(word)
+
+    def _remember(self, forms: np.ndarray) -> np.ndarray:
+        """The numbers under which the ids of some words are kept."""
+        if len(self._numbers) > _REMEMBERED_WORDS or len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        new = list(set(forms).difference(self._numbers))
+        ids, bounds = _in_a_row(list(map(self._encode_word, new)))
+        first = len(self._bounds) - 1
+        self._ids, self._bounds = np.append(self._ids, ids), np.append(self._bounds, len(self._ids) + bounds[1:])
+        self._numbers.update(zip(new, count(first)))
+        return np.fromiter(map(self._numbers.__getitem__, forms), np.int32, len(forms))
 
     def _forget(self) -> None:
-        self._words, self._ids, self._bounds = pa.array([], pa.string()), np.empty(0, _ID), np.zeros(1, np.int64)
+        self._numbers, self._ids, self._bounds = {}, np.empty(0, _ID), np.zeros(1, np.int64)
+
+
+def _in_a_row(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(ids), _ID), bounds_of(np.fromiter(map(len, ids), np.int64))
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
