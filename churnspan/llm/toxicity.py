@@ -28,6 +28,8 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _MIN_EVIDENCE = 10.0
 _MIN_TOXIC_SHARE = 0.6
 _RAREST_CLASS = 1e-6
+# A prior that is too high must not condemn texts without any toxic term: training raises their odds at most to these.
+_HIGHEST_BASE_ODDS = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -97,7 +99,7 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
 def fit_toxicity_to_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the rows of ``labels`` (doc_id, toxic) that say 1. Those that say 0 only help to estimate the prior.
 
-    Null labels are ignored.
+    The labelled rows must therefore be a fair sample of the documents. Null labels are ignored.
     """
     is_toxic = F.col("toxic").cast("int") == 1
     prior = labels.agg(F.avg(is_toxic.cast("int"))).first()[0]
@@ -177,6 +179,7 @@ def _minimise_risk(patterns: pa.Table, n_terms: int, prior: float, training: Tra
     clean_mass = unlabelled / max(unlabelled.sum(), 1) - toxic_mass
 
     weights = np.append(np.zeros(n_terms), math.log(prior / (1 - prior)))
+    highest_intercept = max(weights[-1], math.log(_HIGHEST_BASE_ODDS))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, training.steps + 1):
         scores = _sigmoid(np.bincount(rows, weights[terms], len(lists)) + weights[-1])
@@ -187,6 +190,7 @@ def _minimise_risk(patterns: pa.Table, n_terms: int, prior: float, training: Tra
         stride = training.step_size * (1 - 0.95 * step / training.steps)
         weights -= stride * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
         np.maximum(weights[:-1], 0, out=weights[:-1])
+        weights[-1] = min(weights[-1], highest_intercept)
     return weights
 
 

@@ -29,8 +29,8 @@ def write_corpus(spark, folder, rows, labels):
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     """The source tables, and beside them the result of each stage."""
-    labels = [{"doc_id": row["doc_id"], "toxic": int(row in TOXIC)} for row in (CLEAN + TOXIC)[::2]]
     rows = [*CLEAN, *TOXIC, *QUOTING, *NEAR_COPIES, *odd_rows()]
+    labels = [{"doc_id": row["doc_id"], "toxic": int(row in TOXIC)} for row in rows[::2]]
     path = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, labels)
     before = list_names(spark, shared_folder(spark))
     corpus_pipeline.run(spark, path, path)

@@ -54,6 +54,11 @@ def test_the_whole_text_counts_and_length_alone_does_not(spark, model):
     assert 0 < null == empty <= clean < 0.3 < min(toxic, new_form) < 1
 
 
+def test_an_overstated_prior_does_not_condemn_texts_without_toxic_terms(spark, corpus, confirmed):
+    plain, toxic = scores(spark, fit_toxicity(corpus, confirmed, prior=0.29), ["good morning", "zorblat"])
+    assert plain < 0.3 < toxic
+
+
 def test_slopes_follow_the_corrected_risk_and_turn_back_below_zero():
     toxic, clean = np.array([0.2, 0.0, 0.1]), np.array([-0.1, 0.6, 0.2])
 
