@@ -25,6 +25,8 @@ from churnspan.llm.corpus import ROW_KEY, broadcast_if_few, join_on, stored
 from churnspan.llm.words import portions
 from churnspan.sources.storage import settle
 
+BLOCK_ITEMS = 250_000
+
 # What a member costs a tile beyond its items, counted in items.
 _MEMBER_LOAD = 1000
 _MANY_OUTSIDER_BLOCKS = 4
@@ -42,7 +44,7 @@ class Comparison:
     threshold: float
     items: Callable[[bytes], np.ndarray]
     shared: Callable[[np.ndarray, np.ndarray, int], int]
-    block_items: int = 1_000_000
+    block_items: int = BLOCK_ITEMS
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:

@@ -31,7 +31,7 @@ from churnspan.llm.corpus import (
     unboxed,
     without_repeats,
 )
-from churnspan.llm.linking import Comparison, similarity_classes
+from churnspan.llm.linking import BLOCK_ITEMS, Comparison, similarity_classes
 from churnspan.llm.words import Words, hash_strings, portions, scramble
 
 _SKETCHES = "doc_id long, content_hash long, digest binary, n_items long, sketch array<long>"
@@ -63,7 +63,7 @@ class OrderMinHash:
 
     def buckets(self, texts: list[np.ndarray]) -> np.ndarray:
         """A row of ``n_hashes`` bucket names for each text's shingles."""
-        multipliers = scramble(np.arange(self.n_hashes, dtype=np.uint64) + np.uint64(self.seed << 32 | 1)) | np.uint64(1)
+        multipliers = scramble(np.arange(self.n_hashes, dtype=np.uint64) + np.uint64(self.seed << 32 | 1)) | 1
         picked = np.zeros((len(texts), self.n_hashes, self.n_picks), np.uint64)
         for picks, shingles in zip(picked, texts):
             labelled = occurrence_labelled(shingles)
@@ -79,7 +79,7 @@ class OrderMinHash:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.8, sketch: OrderMinHash = OrderMinHash(), block_items: int = 1_000_000
+    docs: DataFrame, threshold: float = 0.8, sketch: OrderMinHash = OrderMinHash(), block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """One row per document: its row key, ``class_id``, ``class_size``, and whether it is the one ``kept``.
 

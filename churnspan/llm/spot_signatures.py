@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnspan.llm.corpus import ROW_KEY, join_on, row_key, text_or_empty
-from churnspan.llm.linking import Comparison, similarity_classes
+from churnspan.llm.linking import BLOCK_ITEMS, Comparison, similarity_classes
 from churnspan.llm.words import Words, bounds_of, hash_strings, owners, portions, scramble, sorted_distinct
 
 # Articles, auxiliaries, conjunctions and prepositions of English, German, French and Spanish.
@@ -88,7 +88,7 @@ def likeness(one: Column, other: Column, floor: float = 0.0) -> Column:
 
 
 def fingerprint_classes(
-    docs: DataFrame, threshold: float = 0.8, spots: SpotSignatures = SpotSignatures(), block_items: int = 1_000_000
+    docs: DataFrame, threshold: float = 0.8, spots: SpotSignatures = SpotSignatures(), block_items: int = BLOCK_ITEMS
 ) -> DataFrame:
     """Group all documents that likenesses of at least ``threshold`` connect. The search is exact.
 
