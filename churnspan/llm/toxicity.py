@@ -23,6 +23,7 @@ from churnspan.llm.corpus import join_on, long_id, sample_ids, shuffle_partition
 from churnspan.llm.words import Words, bounds_of, owners, portions, sorted_distinct
 from churnspan.sources.storage import work_scope
 
+_ROLES = ("confirmed", "unlabelled")
 _STEM_LENGTHS = (4, 5, 6, 7)
 # A term is offered to the model if its likelihood-ratio statistic and its estimated share of toxic texts reach these.
 _MIN_EVIDENCE = 10.0
@@ -81,15 +82,11 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
     if not 0 <= prior <= 1:
         raise ValueError(f"The share of toxic documents must lie between 0 and 1, not at {prior}")
     prior = min(max(prior, _RAREST_CLASS), 1 - _RAREST_CLASS)
-    uninformed = ToxicityModel((), (), math.log(prior / (1 - prior)))
     with work_scope():
         sample = stored(_training_sample(docs, confirmed, training))
-        n_confirmed, n_sampled = sample.agg(F.count_if("confirmed"), F.count("*")).first()
-        if n_confirmed in (0, n_sampled):
-            return uninformed
-        terms = _telling_terms(sample, n_confirmed / n_sampled, prior, training.max_terms)
+        terms = _telling_terms(sample, prior, training.max_terms)
         if not len(terms):
-            return uninformed
+            return ToxicityModel((), (), math.log(prior / (1 - prior)))
         patterns = _term_patterns(sample, terms)
     *weights, intercept = _minimise_risk(patterns, len(terms), prior, training).tolist()
     used = {term: weight for term, weight in zip(terms.to_pylist(), weights) if weight > 0}
@@ -112,6 +109,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 
 
 def _training_sample(docs: DataFrame, confirmed: DataFrame, training: Training) -> DataFrame:
+    """The sampled texts, with a flag for each role. A confirmed document can also be drawn as an unlabelled one."""
     positive = sample_ids(confirmed.select(long_id()).dropna(), training.max_confirmed, training.seed)
     unlabelled = sample_ids(docs.select(long_id()), training.max_unlabelled, training.seed)
     roles = (
@@ -125,28 +123,32 @@ def _training_sample(docs: DataFrame, confirmed: DataFrame, training: Training)
     return spread.groupBy(*roles.columns).agg(F.max("text").alias("text")).drop("doc_id")
 
 
-def _telling_terms(sample: DataFrame, confirmed_share: float, prior: float, most: int) -> pa.Array:
+def _telling_terms(sample: DataFrame, prior: float, most: int) -> pa.Array:
     """The terms that are most clearly overrepresented in the confirmed documents."""
+    n_confirmed, n_unlabelled, n_sampled = sample.agg(*map(F.count_if, _ROLES), F.count("*")).first()
+    if n_confirmed in (0, n_sampled):
+        return pa.array([], pa.string())
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            is_confirmed = batch["confirmed"].to_numpy(zero_copy_only=False)
             for part in portions(batch["text"]):
                 terms, rows, found = _term_uses(batch["text"][part])
-                confirmed = np.bincount(found[is_confirmed[part][rows]], minlength=len(terms))
-                yield pa.record_batch({"term": terms, "hits": confirmed, "uses": np.bincount(found)})
+                in_role = {role: batch[role][part].to_numpy(zero_copy_only=False)[rows] for role in _ROLES}
+                by_role = {role: np.bincount(found[chosen], minlength=len(terms)) for role, chosen in in_role.items()}
+                yield pa.record_batch({"term": terms, "uses": np.bincount(found)} | by_role)
 
     def surprise(observed: Column, share: float) -> Column:
-        return F.when(observed > 0, 2 * observed * F.log(observed / (F.col("uses") * share))).otherwise(0.0)
+        return F.when(observed > 0, 2 * observed * F.log(observed / (uses * share))).otherwise(0.0)
 
-    counts = sample.mapInArrow(count_documents, "term string, hits long, uses long")
-    hits, uses = F.col("hits"), F.col("uses")
-    lift = hits / (uses * confirmed_share)
-    evidence = surprise(hits, confirmed_share) + surprise(uses - hits, 1 - confirmed_share)
+    hits, uses, share = F.col("confirmed"), F.col("uses"), n_confirmed / n_sampled
+    evidence = surprise(hits, share) + surprise(uses - hits, 1 - share)
+    # By Bayes' rule. Only the unlabelled documents tell how common a term is, as the confirmed ones are no fair draw.
+    is_mostly_toxic = prior * hits / n_confirmed >= _MIN_TOXIC_SHARE * F.col("unlabelled") / n_unlabelled
     chosen = (
-        counts.groupBy("term")
-        .agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
-        .filter((lift > 1) & (prior * lift >= _MIN_TOXIC_SHARE) & (evidence >= _MIN_EVIDENCE))
+        sample.mapInArrow(count_documents, "term string, uses long, confirmed long, unlabelled long")
+        .groupBy("term")
+        .agg(*(F.sum(name).alias(name) for name in ("uses", *_ROLES)))
+        .filter((hits > uses * share) & is_mostly_toxic & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .limit(most)
     )
@@ -166,7 +168,7 @@ def _term_patterns(sample: DataFrame, terms: pa.Array) -> pa.Table:
         return pa.concat_arrays(lists)
 
     sets = sample.select(terms_in("text").alias("terms"), "confirmed", "unlabelled")
-    counted = sets.groupBy("terms").agg(*(F.count_if(role).alias(role) for role in ("confirmed", "unlabelled")))
+    counted = sets.groupBy("terms").agg(*(F.count_if(role).alias(role) for role in _ROLES))
     return counted.withColumn("order", F.xxhash64("terms")).toArrow().sort_by("order")
 
 
@@ -174,7 +176,7 @@ def _minimise_risk(patterns: pa.Table, n_terms: int, prior: float, training: Tra
     """Adam on the non-negative risk under the squared loss, which is bounded. Returns weights, then the intercept."""
     lists = patterns["terms"].combine_chunks()
     rows, terms = owners(lists.offsets.to_numpy()), lists.flatten().to_numpy()
-    confirmed, unlabelled = (patterns[role].to_numpy() for role in ("confirmed", "unlabelled"))
+    confirmed, unlabelled = (patterns[role].to_numpy() for role in _ROLES)
     toxic_mass = prior * confirmed / confirmed.sum()
     clean_mass = unlabelled / max(unlabelled.sum(), 1) - toxic_mass
 

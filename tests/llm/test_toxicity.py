@@ -48,6 +48,12 @@ def test_unseen_documents_are_told_apart_without_any_clean_label(spark, model):
     assert ((scores(spark, model, map(text_of, unseen.tolist())) >= 0.3) == (unseen % 5 == 0)).all()
 
 
+def test_a_sample_in_which_confirmed_documents_abound_serves_as_well(spark, corpus):
+    confirmed = spark.range(100, 1000, 5).toDF("doc_id")
+    model, unseen = fit_toxicity(corpus, confirmed, 0.2, Training(150, 300)), np.arange(1000, 1200)
+    assert ((scores(spark, model, map(text_of, unseen.tolist())) >= 0.3) == (unseen % 5 == 0)).all()
+
+
 def test_the_whole_text_counts_and_length_alone_does_not(spark, model):
     long = prose(0, 200_000)
     null, empty, clean, toxic, new_form = scores(spark, model, [None, "", long, f"{long}...ZORBLAT!", "quixnarism"])
