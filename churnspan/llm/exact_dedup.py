@@ -84,10 +84,8 @@ class Snapshot:
         return lanes.applyInArrow(positives, "digest binary")
 
     def buckets(self, digests: DataFrame) -> DataFrame:
-        """The distinct texts that this snapshot brought under some stored digests: digest, content and anchor."""
-        anchors = self.members.filter("is_new").join(broadcast_if_few(digests), "digest", "left_semi")
-        contents = _contents(self.documents, stored(anchors.select(*ROW_KEY, "digest").distinct()))
-        return contents.select("digest", "content", F.struct(*ROW_KEY).alias("anchor"))
+        """For each of some digests, the row keys of the distinct texts that this snapshot brought under it."""
+        return self.members.filter("is_new").join(digests, "digest", "left_semi").select(*ROW_KEY, "digest").distinct()
 
 
 def ingest(
@@ -111,10 +109,11 @@ def ingest(
         )
         rows = stored(described)
         n_rows = rows.count()
-        digests = stored(rows.groupBy("digest").count())
-        known = [stored(old.buckets(stored(old.screen(digests.select("digest"), n_rows)))) for old in earlier]
-        shared = reduce(DataFrame.union, [part.select("digest") for part in (digests.filter("count > 1"), *known)])
+        digests = rows.groupBy("digest").count()
+        buckets = [stored(old.buckets(old.screen(digests.select("digest"), n_rows))) for old in earlier]
+        shared = reduce(DataFrame.union, [part.select("digest") for part in (digests.filter("count > 1"), *buckets)])
         suspects = stored(join_on(rows, shared, ["digest"], "left_semi").select(*ROW_KEY, "digest").distinct())
+        known = [_contents(old.documents, wanted) for old, wanted in zip(earlier, buckets)]
 
         own_key = F.struct(*ROW_KEY)
         members = join_on(rows, _anchors(_contents(batch, suspects), known), ROW_KEY, "left").select(
@@ -166,18 +165,19 @@ def _content() -> Column:
 
 
 def _contents(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of the stored table ``wanted``, each once with the bytes of its document."""
+    """The rows of the stored table ``wanted`` with the bytes of their documents."""
     texts = join_on(documents.select(*row_key(), "text"), broadcast_if_few(wanted), ROW_KEY)
-    return texts.select(*wanted.columns, _content().alias("content")).distinct()
+    return texts.select(*wanted.columns, _content().alias("content"))
 
 
 def _anchors(suspects: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
     """The ``first`` holder of each suspect's bytes: an earlier snapshot's document if there is one."""
     suspects = stored(suspects)
-    own = suspects.select("digest", "content", F.struct(*ROW_KEY).alias("anchor"), F.lit(True).alias("is_own"))
-    holders = reduce(DataFrame.union, [bucket.withColumn("is_own", F.lit(False)) for bucket in known], own)
-    firsts = holders.groupBy("digest", "content").agg(F.min(F.struct("is_own", "anchor")).alias("first"))
-    return join_on(suspects, firsts, ["digest", "content"]).select(*ROW_KEY, "first")
+    earlier = (bucket.withColumn("is_own", F.lit(False)) for bucket in known)
+    holders = reduce(DataFrame.union, earlier, suspects.withColumn("is_own", F.lit(True)))
+    first = F.min(F.struct("is_own", F.struct(*ROW_KEY).alias("anchor"))).alias("first")
+    firsts = holders.groupBy("digest", "content").agg(first)
+    return join_on(suspects, firsts, ["digest", "content"]).select(*ROW_KEY, "first").distinct()
 
 
 def _sharded(digests: DataFrame, n_shards: int) -> DataFrame:
