@@ -29,8 +29,8 @@ _FURNITURE_NAMES = frozenset(
     cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related
     replies reply share sharing sidebar social sponsor sponsored subscribe""".split()
 )
-# A class that starts with one of these describes the page or its topic, as in "has-sidebar" or "tag-cookies".
-_DESCRIBING_PREFIXES = frozenset("category has no tag with".split())
+# A class with one of these words describes the page or its topic, as in "content-with-sidebar" or "tag-cookies".
+_DESCRIBING_WORDS = frozenset("category enabled has no tag with".split())
 # Furniture that sometimes wraps a whole page or is left unclosed.
 _WRAPPERS = frozenset("form header nav".split())
 
@@ -149,7 +149,7 @@ def _hints(name: str, attributes: str) -> tuple[bool, int]:
     if role == "article" or values.get("itemprop") == "articleBody":
         rank = 2
     labels = (_NAME_PARTS.findall(label) for label in f"{values.get('class', '')} {values.get('id', '')}".split())
-    names = {part.lower() for parts in labels if parts and parts[0] not in _DESCRIBING_PREFIXES for part in parts}
+    names = {part.lower() for parts in labels if _DESCRIBING_WORDS.isdisjoint(parts) for part in parts}
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     is_furniture = name in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not names.isdisjoint(_FURNITURE_NAMES)
     if name == "main" or role == "main":

@@ -44,7 +44,7 @@ def test_a_declared_article_is_whole_and_without_furniture():
 
 
 def test_without_any_declaration_the_scores_find_the_article():
-    body = f"<div><h1>A title</h1><p>{sentence(1)}</p><p>Short.</p><p>{sentence(2)}</p></div>"
+    body = f"<div class=text-with-sidebar><h1>A title</h1><p>{sentence(1)}</p><p>Short.</p><p>{sentence(2)}</p></div>"
     page = f"<div>Welcome to our site</div>{LINKS}{body}{LINKS}<div>Some small print here</div>"
     assert Extractor().read(page) == "\n\n".join(["A title", sentence(1), "Short.", sentence(2)])
     assert Extractor().read(LINKS) == ""
