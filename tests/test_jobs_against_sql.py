@@ -2,6 +2,7 @@
 
 import pytest
 
+from churnspan import cli
 from churnspan.plans import (
     features,
     features_sql,
@@ -33,8 +34,8 @@ MODULES = [
 STATED_JOBS = [
     pytest.param(job, getattr(statements, name.upper()), id=name)
     for jobs, statements in MODULES
-    for name, job in vars(jobs).items()
-    if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper())
+    for name, job in cli.jobs([jobs]).items()
+    if hasattr(statements, name.upper())
 ]
 
 

@@ -8,8 +8,9 @@ from pyspark.errors import SparkRuntimeException
 
 from churnspan.operators import concordance, dashboard
 from churnspan.operators.design import CodedRows, shifted_products
-from churnspan.plans import monitoring, preparation, scoring, training
+from churnspan.plans import monitoring, preparation, regression, scoring, training
 from churnspan.schemas import CHANNEL
+from tests import brute_force
 from tests.shop_data import mart_row, messy_tables
 from tests.support import assert_same_rows, records, write_tables
 
@@ -40,6 +41,16 @@ def test_trees_find_the_one_of_five_thousand_channels(spark, wide_dir):
     assert f"{CHANNEL}_é4321" in {node["feature"] for node in nodes if node["node_no"] == 1}
 
 
+def test_a_cox_model_over_many_channels_equals_the_dense_fit(spark, tmp_path):
+    rng = random.Random(6)
+    mart = [mart_row(rng, n) | {"age": 20 + n % 30, CHANNEL: f"{'zé'[n % 2]}{n % 80}"} for n in range(300)]
+    names, x = brute_force.design(mart)
+    coef, se, _ = brute_force.ridge_cox(x, *brute_force.labels(mart), 0.1)
+    found = records(regression.cox_hazard_summary(spark, write_tables(tmp_path, mart_extract=mart)))
+    assert [row["feature"] for row in found] == names
+    assert np.allclose([(row["coef"], row["se"]) for row in found], np.column_stack([coef, se]))
+
+
 def test_sums_over_level_codes_equal_those_over_indicators():
     rng = np.random.default_rng(0)
     number, weights, groups = rng.normal(size=200), rng.random(200), rng.integers(3, size=200)

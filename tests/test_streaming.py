@@ -22,6 +22,7 @@ from churnspan.plans.scoring import Scoring
 from churnspan.schemas import SOURCE_TABLES
 from churnspan.sources.mart_files import read_lines
 from churnspan.sources.tables import read_table
+from churnspan.streaming import clicks
 from churnspan.streaming.alerts import AlertFeed, CriticalEntries, CurrentAlerts
 from churnspan.streaming.clicks import FastCartAdds, SessionOverload
 from churnspan.streaming.landing import EventLanding, MartFileIntake
@@ -153,12 +154,13 @@ def test_clicks_out_of_order_are_rated_within_the_slack_and_counted_beyond_it(sp
     assert "1 clicks came too far out of order" in caplog.text
 
 
-def test_an_endless_burst_stores_each_click_once_and_reads_it_only_to_close(spark, tmp_path, rows_opened):
-    job = SessionOverload(spark, str(tmp_path))
+def test_an_endless_burst_joins_and_stores_each_click_once(spark, tmp_path, rows_opened, monkeypatch):
+    job, inside, joined = SessionOverload(spark, str(tmp_path)), clicks._inside, []
+    monkeypatch.setattr(clicks, "_inside", lambda rows, bursts: joined.append(rows.count()) or inside(rows, bursts))
     for first in (0, 100, 200):
         deliver(job, "web_events", [click(n, "home", n) for n in [*range(first, first + 100), *[first] * 900]])
     assert len(stored_clicks := pq.read_table(tmp_path / "waiting")) == len(set(stored_clicks["id"].to_pylist())) == 300
-    assert rows_opened("waiting") == 0
+    assert set(joined) == {100} and rows_opened("waiting") == 0
     job.close()
     assert [row.n_events for row in job.read().collect()] == [300]
 
