@@ -102,7 +102,7 @@ def hash_slice(spark: SparkSession, order_hash: Column | str, group_rows: Column
 
     The slices are ranges of the hash, so the order of a group does not depend on how many it gets.
     """
-    size = max(1, min(slice_rows(spark), all_rows // (4 * shuffle_partitions(spark))))
+    size = max(1, min(slice_rows(spark), all_rows // (2 * shuffle_partitions(spark))))
     place = F.shiftright(order_hash, 12) / (1 << 52) + 0.5
     return F.floor(place * F.ceil(group_rows / size))
 
