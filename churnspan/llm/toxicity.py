@@ -6,12 +6,14 @@ on the unlabelled ones less ``prior`` times that on the confirmed ones. When thi
 is learning its examples by heart, and training steps back.
 
 The model is linear in the presence of *terms*: lower-case words, and their first 4 to 7 letters, through which
-inflected forms share their evidence. Weights are never negative, so that no padding can hide a toxic passage.
+inflected forms share their evidence. A form that comes two or three times in a short passage is a further term. That
+tells a tirade from a long text in which a harmless word happens to start alike. Weights are never negative, so that
+no text around a toxic passage can hide it.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,10 @@ from churnspan.sources.storage import work_scope
 
 _ROLES = ("confirmed", "unlabelled")
 _STEM_LENGTHS = (4, 5, 6, 7)
+# A form recurs if its uses are on average at most this many words apart. Its term gets a mark for each further use.
+_WORDS_APART = 100
+_MOST_USES = 3
+_AGAIN = "+"
 # A term is offered to the model if its likelihood-ratio statistic and its estimated share of toxic texts reach these.
 _MIN_EVIDENCE = 10.0
 _MIN_TOXIC_SHARE = 0.6
@@ -52,7 +58,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per term. Terms that are whole words end in a space."""
+    """A weight per term. A whole word is followed by a space, and a recurring form by a plus for each further use."""
 
     terms: tuple[str, ...]
     weights: tuple[float, ...]
@@ -210,15 +216,34 @@ def risk_slopes(scores: np.ndarray, toxic_mass: np.ndarray, clean_mass: np.ndarr
 def _term_uses(texts: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The terms, by default all that occur, and the distinct (text, term) pairs as two arrays of numbers."""
     words = Words.split(texts)
+    forms, form, place = _form_uses(words, None if terms is None else pc.utf8_rtrim(terms, _AGAIN))
+    text = owners(words.bounds)[place]
+    names, rows, found = [], [], []
+    for again in range(_MOST_USES):
+        first, last = slice(max(len(form) - again, 0)), slice(again, None)
+        is_close = (text[first] == text[last]) & (place[last] - place[first] <= again * _WORDS_APART)
+        recurs = is_close & (form[first] == form[last])
+        names.append(pc.binary_join_element_wise(forms, _AGAIN * again, ""))
+        rows.append(text[first][recurs])
+        found.append(form[first][recurs] + again * len(forms))
+    names, rows, found = pa.concat_arrays(names), np.concatenate(rows), np.concatenate(found)
+    if terms is None:
+        terms = names.take(sorted_distinct(found))
+    found = pc.index_in(names, terms).fill_null(-1).to_numpy()[found]
+    return terms, *np.divmod(sorted_distinct((rows * len(terms) + found)[found >= 0]), max(len(terms), 1))
+
+
+def _form_uses(words: Words, wanted: pa.Array | None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words and stems, all or those ``wanted``, and the sorted pairs of (form, place among the words)."""
     runs = pc.split_pattern_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM\pN]+")
     whole = pc.binary_join_element_wise(pc.if_else(pc.equal(runs.values, ""), None, runs.values), " ", "")
-    forms = [whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS)]
-    if terms is None:
-        terms = pc.unique(pa.concat_arrays(forms)).drop_null()
-    numbers = pc.index_in(pa.concat_arrays(forms), terms).fill_null(-1).to_numpy().reshape(len(forms), -1).T
-    is_term = numbers >= 0
-    found, bounds = words.expand(numbers[is_term], bounds_of(is_term.sum(axis=1))[runs.offsets])
-    return terms, *np.divmod(sorted_distinct(owners(bounds) * len(terms) + found), max(len(terms), 1))
+    cuts = [whole, *(pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS)]
+    forms = pc.unique(pa.concat_arrays(cuts) if wanted is None else wanted).drop_null()
+    numbers = pc.index_in(pa.concat_arrays(cuts), forms).fill_null(-1).to_numpy().reshape(len(cuts), -1).T
+    is_form, n_words = numbers >= 0, len(words.codes)
+    one_by_one = replace(words, bounds=np.arange(n_words + 1))
+    found, bounds = one_by_one.expand(numbers[is_form].astype(np.int64), bounds_of(is_form.sum(axis=1))[runs.offsets])
+    return forms, *np.divmod(sorted_distinct(found * n_words + owners(bounds)), max(n_words, 1))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -60,6 +60,18 @@ def test_the_whole_text_counts_and_length_alone_does_not(spark, model):
     assert 0 < null == empty <= clean < 0.3 < min(toxic, new_form) < 1
 
 
+def test_a_stem_that_clean_texts_use_too_counts_only_where_it_recurs(spark):
+    def text(number):
+        uses = ["wumbles", "wumbled", "wumbly"] if number % 5 == 0 else [["wumbles", "wumbled", "wumbly"][number % 3]]
+        return " ".join([prose(number, 20), *uses, prose(-number, 20)])
+
+    corpus = documents(spark, [document(number, text(number)) for number in range(600)])
+    model = fit_toxicity(corpus, spark.range(0, 300, 5).toDF("doc_id"), prior=0.2)
+    tirade, filler = "Wumbler, you wumbling wumblehead!", f" {prose(1, 400)} "
+    texts = [tirade, filler + tirade + filler, filler.join(tirade.split()), *["wumbles"] * 40]
+    assert (scores(spark, model, texts) >= 0.3).tolist() == [True, True] + [False] * 41
+
+
 def test_an_overstated_prior_does_not_condemn_texts_without_toxic_terms(spark, corpus, confirmed):
     plain, toxic = scores(spark, fit_toxicity(corpus, confirmed, prior=0.29), ["good morning", "zorblat"])
     assert plain < 0.3 < toxic
