@@ -1,3 +1,5 @@
+from contextlib import closing
+
 import numpy as np
 import pytest
 
@@ -18,6 +20,21 @@ def test_totals_are_the_same_however_many_stages_add_them_up(spark, parts, n_byt
     assert {key: total / count for key, (count, total) in totals.items()} == {0: 149_998.5, 2: 150_000.5}
 
 
+@pytest.mark.parametrize("fan_in", [2, 48])
+def test_a_series_concludes_from_the_totals_of_all_its_passes(spark, monkeypatch, fan_in):
+    def times(factor):
+        return lambda number: {number % 3: np.array([factor * number])}
+
+    def listed(totals):
+        return np.concatenate(totals).tolist()
+
+    monkeypatch.setattr(blocks, "_FAN_IN", fan_in)
+    numbers = spark.sparkContext.parallelize(range(9), 5)
+    with closing(blocks.SumSeries(2)) as series:
+        assert series.run(numbers, times(1), dict.fromkeys(range(3), listed)) == {0: [9], 1: [12], 2: [15]}
+        assert series.run(numbers, times(10), {1: listed, 2: listed}) == {1: [12, 120], 2: [15, 150]}
+
+
 def test_large_sums_are_fetched_only_a_few_at_a_time():
     assert [blocks.tree_depth(32, megabytes << 20) for megabytes in (1, 16, 200)] == [1, 2, 5]
     assert blocks.tree_depth(100_000, 8) == 3
