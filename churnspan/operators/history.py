@@ -3,6 +3,9 @@
 Recent batches are compacted into *runs*: Parquet folders with a partition for each hash bucket of the lookup column,
 and with as many buckets as keep each small. A lookup opens only its own buckets, so its cost follows its keys and
 not the history. A new run swallows the earlier ones of its size, which leaves few runs and rewrites a row rarely.
+
+The keys of a large batch reach every bucket. While such batches follow one another, as in a backfill, compaction
+therefore waits for a small batch, or until ``COMPACT_EVERY`` have gathered.
 """
 
 from collections.abc import Iterator, Sequence
@@ -77,7 +80,9 @@ class History:
         runs, bucket_rows = list(self._live_runs(batch + 1)), slice_rows(self.changes.spark)
         recent = list(self.changes.batches(runs[0][0] if runs else -1, batch + 1))
         n_rows = sum(self.changes.note(number)["rows"] for number in recent)
-        if len(recent) < COMPACT_EVERY and n_rows <= 2 * bucket_rows:
+        last_two = self.changes.note(batch), self.changes.note_before(batch)
+        is_backfill = all(note.get("rows", 0) > 2 * bucket_rows for note in last_two)
+        if len(recent) < COMPACT_EVERY and (is_backfill or n_rows <= 2 * bucket_rows):
             return
         parts = [self.changes.read([number]) for number in reversed(recent)]
         while runs and runs[0][1]["rows"] <= 2 * n_rows:

@@ -41,10 +41,13 @@ class LiveFeatures:
 
     def take_in(self, batch: int, items: DataFrame, events: DataFrame) -> list[KeySet]:
         """Add items and events. Returns the users ``among`` whom features changed; for the first batch, no limit."""
-        self._items.append(batch, self._counted(items.filter("user_id IS NOT NULL").select(*_ITEMS.names)))
-        self._clicks.append(batch, self._counted(sessions.signed_in(events).select(*_CLICKS.names)))
-        self._visits.append(batch, self._clicks.changes.read([batch]).select(*sessions.SESSION).distinct())
         is_first = not self._items.changes.note_before(batch)
+        items = items.filter("user_id IS NOT NULL").select(*_ITEMS.names)
+        clicks = sessions.signed_in(events).select(*_CLICKS.names)
+        # Only the first batch is read as it was stored. Later ones lose their copies when they meet the earlier rows.
+        for history, rows in ((self._items, items), (self._clicks, clicks)):
+            history.append(batch, self._counted(rows) if is_first else rows)
+        self._visits.append(batch, self._clicks.changes.read([batch]).select(*sessions.SESSION).distinct())
 
         def users_in(*tables: History) -> list[KeySet]:
             return [] if is_first else [KeySet.of("user_id", *(table.changes.read([batch]) for table in tables))]
@@ -59,7 +62,7 @@ class LiveFeatures:
         return customer_features(users, self._buyers.read(among=among), self._browsing.read(among=among))
 
     def _update_buyers(self, batch: int, shoppers: list[KeySet]) -> None:
-        taken = purchases.onboarding_items(self._recalled(self._items, shoppers), self._rules)
+        taken = purchases.onboarding_items(self._recalled(self._items, batch, shoppers), self._rules)
         self._buyers.upsert(batch, purchases.purchase_features(taken, rules=self._rules))
 
     def _touched_sessions(self, batch: int) -> KeySet:
@@ -71,7 +74,7 @@ class LiveFeatures:
 
     def _update_sessions(self, batch: int, touched: list[KeySet]) -> None:
         """Sessions are redone whole, for all their users, since one user's click can be another's next one."""
-        events = self._recalled(self._clicks, touched)
+        events = self._recalled(self._clicks, batch, touched)
         visitors, skew = [KeySet(events, "user_id")] if touched else [], sessions.event_skew(events)
         clicks = onboarding_clicks(events, self._buyers.read(among=visitors), skew, self._rules)
         measured = sessions.session_metrics(clicks, sessions.click_window(skew))
@@ -82,8 +85,12 @@ class LiveFeatures:
         window = sessions.visit_window(SkewProfile.of(visits, *sessions.SESSION, "session_start"))
         self._browsing.reconcile(batch, sessions.behaviour_features(visits, window), visitors)
 
-    def _recalled(self, history: History, among: list[KeySet]) -> DataFrame:
-        return materialize(self._counted(history.read(among=among))) if among else history.read()
+    def _recalled(self, history: History, batch: int, among: list[KeySet]) -> DataFrame:
+        """The rows ``among`` the keys that a batch touches. Its own rows all are, so only earlier ones are searched."""
+        if not among:
+            return history.read()
+        own = history.changes.read([batch]).drop("batch").dropna(subset=[keys.key for keys in among])
+        return materialize(self._counted(history.read(batch, among).unionByName(own)))
 
     def _counted(self, rows: DataFrame) -> DataFrame:
         return rows if self._copies_count else rows.distinct()

@@ -52,6 +52,17 @@ def test_a_history_keeps_every_row_in_few_runs_and_deletes_only_what_it_made(spa
     assert rows_opened() - before <= 30 + 2 * 20
 
 
+def test_a_backfill_is_not_rewritten_with_each_of_its_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "COMPACT_EVERY", 3)
+    table, newest_runs = History(spark, str(tmp_path), schema(id=BIGINT), "id"), []
+    with setting(spark, SLICE_ROWS_SETTING, 20):
+        for batch, n_rows in enumerate([50, 50, 50, 50, 50, 8]):
+            table.append(batch, spark.range(n_rows))
+            newest_runs.append(list_names(spark, f"{tmp_path}/runs")[-1])
+            assert table.read(among=[KeySet(spark.range(7, 8), "id")]).count() == batch + 1
+    assert newest_runs == [f"batch={batch}" for batch in (0, 0, 0, 3, 3, 5)]
+
+
 def test_a_scope_deletes_its_own_work_and_nothing_else(spark):
     earlier = materialize(spark.range(3))
     before = stored_files(shared_folder(spark))
