@@ -1,13 +1,15 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import math
 import re
 
 import pytest
 
+from churnspan.operators import skew
 from churnspan.operators.mart import build_mart
 from churnspan.plans import features, monitoring, scoring, survival
 from churnspan.sources.tables import read_shop
-from tests.support import physical_plan, setting
+from tests.support import physical_plan, setting, stored_rows
 
 
 @pytest.fixture(autouse=True)
@@ -53,6 +55,13 @@ def test_events_are_shuffled_to_their_sessions_once(spark, tiny_dir, job):
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*session_id", physical_plan(job(spark, tiny_dir)))) == 1
 
 
+def test_tasks_are_sized_for_events_as_repeated_for_every_window(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_SORTED_ROWS", 10)
+    plan = physical_plan(features.onboarding_window_sensitivity(spark, messy_dir))
+    [n_tasks] = re.findall(r"Exchange hashpartitioning\(session_id#\d+, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(n_tasks) == math.ceil(4 * len(stored_rows(messy_dir, "web_events")) / 10)
+
+
 @pytest.fixture
 def stored_plans(spark, monkeypatch):
     """The plans of the frames that a job stores on the way to its result."""
