@@ -25,6 +25,8 @@ BLOCK_ROWS = 65_536
 # How many partial sums one task or the caller receives at most, and how many bytes unless two of them are more.
 _FAN_IN = 48
 _RECEIVED_BYTES = 128 << 20
+# Partial sums of up to this many bytes in all are not worth a further stage to add them up before they are fetched.
+_FETCHED_BYTES = 2 << 20
 
 # Sizes of a shard, in slices.
 _SMALLEST_SHARD, _AMPLE_SHARD, _LARGEST_SHARD = 0.08, 0.16, 50
@@ -82,8 +84,17 @@ def pack(rows: DataFrame, to_blocks: Callable[[pa.Table], Iterable[Any]]) -> RDD
 
 
 def sum_blocks(blocks: RDD, partial: Callable[[Any], Sums], n_bytes: int) -> Sums:
-    """Add up ``partial(block)`` key by key. The ``n_bytes`` of one partition's sums set the tree's depth."""
-    return _partition_sums(blocks, partial).treeReduce(_added, tree_depth(blocks.getNumPartitions(), n_bytes))
+    """Add up ``partial(block)`` key by key. The ``n_bytes`` of one partition's sums set the tree's depth.
+
+    Unless the sums are small, the tree's root is a task too, so one total is fetched for any number of partitions.
+    """
+    parts, n_parts = _partition_sums(blocks, partial), blocks.getNumPartitions()
+    n_shuffles = tree_depth(n_parts, n_bytes)
+    if n_parts == 1 or n_parts * n_bytes <= _FETCHED_BYTES:
+        n_shuffles -= 1
+    for _ in range(n_shuffles):
+        parts = _merged(parts, _fan_in(n_bytes))
+    return parts.reduce(_added)
 
 
 class SumSeries:
@@ -131,8 +142,23 @@ def conclude_in_place(blocks: RDD, partial: Callable[[Any], Sums], conclude: Con
 
 
 def tree_depth(n_parts: int, n_bytes: int) -> int:
-    fan_in = min(max(_RECEIVED_BYTES // max(n_bytes, 1), 2), _FAN_IN)
-    return next(depth for depth in itertools.count(1) if fan_in**depth >= n_parts)
+    return next(depth for depth in itertools.count(1) if _fan_in(n_bytes) ** depth >= n_parts)
+
+
+def _fan_in(n_bytes: int) -> int:
+    return min(max(_RECEIVED_BYTES // max(n_bytes, 1), 2), _FAN_IN)
+
+
+def _merged(parts: RDD, fan_in: int) -> RDD:
+    """Add up the sums of every ``fan_in`` neighbouring partitions. Their order is kept, so reruns round alike."""
+
+    def added_in_order(own: Iterable[tuple[int, Sums]]) -> Iterator[Sums]:
+        by_part = dict(own)
+        yield reduce(_added, map(by_part.pop, sorted(by_part)), {})
+
+    keyed = parts.mapPartitionsWithIndex(lambda part, own: ((part, sums) for sums in own))
+    n_merged = math.ceil(parts.getNumPartitions() / fan_in)
+    return keyed.partitionBy(n_merged, lambda part: part // fan_in).mapPartitions(added_in_order)
 
 
 def _partition_sums(blocks: RDD, partial: Callable[[Any], Sums]) -> RDD:

@@ -1,7 +1,9 @@
+import pickle
 from contextlib import closing
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from churnspan.operators import blocks
 
@@ -20,6 +22,29 @@ def test_totals_are_the_same_however_many_stages_add_them_up(spark, parts, n_byt
     assert {key: total / count for key, (count, total) in totals.items()} == {0: 149_998.5, 2: 150_000.5}
 
 
+@pytest.mark.parametrize(("parts", "fan_in"), [(3, 48), (12, 48), (12, 4)])
+def test_one_total_is_fetched_however_many_partitions_have_large_sums(spark, monkeypatch, parts, fan_in):
+    fetched, collect, length = [], RDD.collect, 2**17
+
+    def measured(rdd):
+        result = collect(rdd)
+        fetched.append(len(pickle.dumps(result)))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(blocks, "_FAN_IN", fan_in)
+    numbers = spark.sparkContext.parallelize(range(parts), parts)
+    totals = blocks.sum_blocks(numbers, lambda number: {"all": np.full(length, float(number))}, 8 * length)
+    assert np.array_equal(totals["all"], np.full(length, sum(range(parts))))
+    assert 8 * length < sum(fetched) < 9 * length
+
+
+def test_large_sums_round_as_if_added_in_the_order_of_their_partitions(spark):
+    terms = np.random.default_rng(0).lognormal(sigma=10, size=(12, 100))
+    totals = blocks.sum_blocks(spark.sparkContext.parallelize(list(terms), 12), lambda row: {"all": row}, 1 << 20)
+    assert np.array_equal(totals["all"], np.cumsum(terms, axis=0)[-1])
+
+
 @pytest.mark.parametrize("fan_in", [2, 48])
 def test_a_series_concludes_from_the_totals_of_all_its_passes(spark, monkeypatch, fan_in):
     def times(factor):
