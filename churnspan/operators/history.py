@@ -30,6 +30,10 @@ class History:
         self.changes = BatchFolder(spark, f"{path}/changes", columns)
         self._runs = BatchFolder(spark, f"{path}/runs", schema(columns, bucket=INT))
 
+    def start_with(self, rows: DataFrame) -> None:
+        """Add what was known before any delivery, as batch 0. However large, it does not begin a backfill."""
+        self.append(0, rows, {"is_start": True})
+
     def append(self, batch: int, rows: DataFrame, note: dict | None = None) -> None:
         """Add a batch, unless it or a later one is there already.
 
@@ -81,7 +85,7 @@ class History:
         recent = list(self.changes.batches(runs[0][0] if runs else -1, batch + 1))
         n_rows = sum(self.changes.note(number)["rows"] for number in recent)
         last_two = self.changes.note(batch), self.changes.note_before(batch)
-        is_backfill = all(note.get("rows", 0) > 2 * bucket_rows for note in last_two)
+        is_backfill = all(note.get("rows", 0) > 2 * bucket_rows and not note.get("is_start") for note in last_two)
         if len(recent) < COMPACT_EVERY and (is_backfill or n_rows <= 2 * bucket_rows):
             return
         parts = [self.changes.read([number]) for number in reversed(recent)]

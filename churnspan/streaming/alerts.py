@@ -76,7 +76,7 @@ class CriticalEntries(StreamJob):
         self.entries = KeyedTable(spark, f"{folder}/entries", columns, ["user_id", "update_id"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        self._versions.append(0, self._starting)
+        self._versions.start_with(self._starting)
         return each_batch(self._scale.alerts(stream).select(*_UPDATE.names, SCORE), self._take_in)
 
     def read(self) -> DataFrame:
